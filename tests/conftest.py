@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import KINDS, VALENCES, write_odd_tables
+from tests.support import table
+from tickertide.operators.scoring import Lexicon
 from tickertide.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -41,3 +42,28 @@ def tiny(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def small(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def lexicon(spark: SparkSession) -> Lexicon:
+    valences = table(spark, "sentiment_lexicon", VALENCES.items())
+    return Lexicon(valences, table(spark, "sentiment_modifiers", KINDS.items()))
+
+
+@pytest.fixture
+def set_option(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change session options for the length of one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

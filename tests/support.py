@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickertide.operators.features import split_in_time
 from tickertide.plans import sql
+from tickertide.settings import BAR_KEY, FEATURES
 from tickertide.sources.tables import SCHEMAS, local_table
 
 FIRST_DAY = date(2020, 1, 1)
@@ -38,6 +47,12 @@ def bars_of(spark: SparkSession, **closes: Iterable[float | None]) -> DataFrame:
     return table(spark, "daily_bars", rows)
 
 
+def feature_rows_of(spark: SparkSession, **closes: Iterable[float]) -> DataFrame:
+    """Split feature rows with the given closes; the other features are repeatable noise."""
+    noise = {name: F.hash("trade_date", F.lit(name)) / 2**31 for name in FEATURES[1:]}
+    return split_in_time(bars_of(spark, **closes).withColumns(noise).select(*BAR_KEY, *FEATURES))
+
+
 def random_walk(seed: int, length: int, start: float = 50.0) -> list[float]:
     steps = np.random.default_rng(seed).normal(0, 0.02, length)
     return (start * np.exp(steps.cumsum())).round(4).tolist()
@@ -73,6 +88,7 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+@cache
 def stated(data_dir: str, name: str) -> pa.Table:
     """The result of a SQL statement over the input tables in a folder."""
     with duckdb.connect() as database:
@@ -84,6 +100,31 @@ def stated(data_dir: str, name: str) -> pa.Table:
         return pa.table(database.sql(sql.statement(name)))
 
 
+def stated_samples(data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
+    """The samples of both sets according to SQL: their feature rows with scalers, and inputs."""
+    samples = stated(data_dir, "samples").sort_by([(name, "ascending") for name in BAR_KEY])
+    x = pc.list_flatten(samples["x"], recursive=True).to_numpy().reshape(-1, 60, len(FEATURES))
+    rows = stated(data_dir, "feature_table").to_pandas()
+    train_closes = rows.close_price.where(rows.split == "train").groupby(rows.symbol)
+    rows["close_min"], rows["baseline"] = map(train_closes.transform, ("min", "mean"))
+    rows["close_range"] = (train_closes.transform("max") - rows.close_min).replace(0, 1)
+    return samples.drop_columns("x").to_pandas().merge(rows, "left"), x
+
+
+@contextmanager
+def crashing(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
+    """Make a function fail once it has been called a few times, and expect that to stop the job."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def failing(*arguments: object, **options: object) -> object:
+        if next(calls) >= after_calls:
+            raise RuntimeError("simulated crash")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -18,7 +18,7 @@ from tickertide.forecasting import (
 from tickertide.forecasting.run import ForecastRun
 from tickertide.forecasting.shards import TrainingSettings
 from tickertide.forecasting.store import ModelStore
-from tickertide.forecasting.training import sharded, train
+from tickertide.forecasting.training import FINE_TUNING, fine_tune, sharded
 from tickertide.operators import evaluation, features, scaling, sentiment, sequences
 from tickertide.plans import inputs
 from tickertide.settings import BAR_KEY, SEQUENCE_LENGTH, STUDY_PERIOD, Period
@@ -86,14 +86,14 @@ def fine_tune_stored_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TrainingSettings = TrainingSettings(epochs=2),
+    settings: TrainingSettings = FINE_TUNING,
 ) -> DataFrame:
     """Train on from the stored network's weights and save the result as a new version."""
     stored = inputs.stored_model(spark, data_dir)
     rows = materialize(inputs.feature_rows(spark, data_dir), "features")
     segments = sequences.stored_segments(scaling.fit_and_scale(rows))
     with sharded(segments, "train") as data:
-        tuned = train(data, stored, settings).model
+        tuned = fine_tune(data, stored, settings).model
     store = ModelStore(spark, JobOutput(spark, output_dir, "fine_tune_stored_model").path("model"))
     store.save(tuned, scaling.fit_scalers(rows), settings=asdict(settings))
     return inference.losses(segments, loss_before=stored, loss_after=store.load())

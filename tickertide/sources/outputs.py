@@ -27,9 +27,9 @@ class JobOutput:
         """Where the output of that name lives."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, partition: Column | None = None) -> VersionedTable:
+    def table(self, name: str, partition: Column | None = None, schema: str = "") -> VersionedTable:
         """The table of that name, which need not exist yet."""
-        return VersionedTable(self.spark, self.path(name), partition)
+        return VersionedTable(self.spark, self.path(name), partition, schema)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as the current version of a table and return them as stored."""

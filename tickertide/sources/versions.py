@@ -79,13 +79,16 @@ class VersionedTable:
     With ``partition``, an integer expression of few values such as a year or a hash bucket, an
     update rewrites only the partitions it touches. Every write can record a ``progress`` value.
     It is committed together with the rows, which is what lets a restarted job apply each
-    increment exactly once.
+    increment exactly once. A table with a declared ``schema`` reads as empty until its first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition: Column | None = None, schema: str = ""
+    ) -> None:
         self.spark = spark
         self.versions = VersionedFolder(spark, path)
         self._partition = partition
+        self._schema = schema
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
@@ -98,6 +101,8 @@ class VersionedTable:
 
     def read(self, partitions: Collection[int] | None = None, version: str = "") -> DataFrame:
         """The rows of the current or a named version, optionally of some partitions only."""
+        if self._schema and not self.exists():
+            return local_table(self.spark, [], self._schema)
         chosen = self.versions.version(version)
         schema = StructType.fromJson(chosen.details["schema"])
         paths = [
