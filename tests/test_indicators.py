@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bars_of, column, day, random_walk, tuples
-from tickertide.operators import bars, calendar, indicators, signals
+from tickertide.operators import bars, indicators, signals
+from tickertide.operators.calendar import Grid
 from tickertide.operators.windows import with_exponential_averages
 from tickertide.settings import Period
 
@@ -16,16 +17,16 @@ def near(*values):
 
 def test_fill_carries_forward_only(spark):
     rows = bars_of(spark, A=[None, 10, None, 11])
-    filled = indicators.with_returns(calendar.forward_fill(rows))
+    filled = indicators.with_returns(Grid(rows).filled())
     assert column(filled, "close_price") == [None, 10, 10, 11]
     assert column(filled, "observed_on") == [None, day(1), day(1), day(3)]
     assert column(filled, "daily_return") == near(None, None, 0, 0.1)
-    assert tuples(calendar.missing_after_fill(rows)) == [(True, 4, 1, 1)]
+    assert tuples(Grid(rows).missing_after_fill()) == [(True, 4, 1, 1)]
 
 
 def test_grid_has_only_dates_on_which_someone_traded(spark):
     rows = bars_of(spark, A=[1, None, 3, None, 5], B=[None, None, 7]).dropna()
-    assert tuples(calendar.align(rows).filter("symbol = 'B'"), "trade_date", "has_bar") == [
+    assert tuples(Grid(rows).aligned().filter("symbol = 'B'"), "trade_date", "has_bar") == [
         (day(0), False),
         (day(2), True),
         (day(4), False),

@@ -11,6 +11,7 @@ from tests import plain
 from tests.support import (
     assert_same_rows,
     bars_of,
+    column,
     crashing,
     feature_rows_of,
     random_walk,
@@ -23,7 +24,7 @@ from tickertide.forecasting import experiments, linear, per_watchlist, run, vola
 from tickertide.forecasting.shards import TrainingSettings
 from tickertide.forecasting.store import ModelStore
 from tickertide.operators import returns, scaling, sequences
-from tickertide.plans import models
+from tickertide.plans import forecasts, models
 from tickertide.sources.outputs import JobOutput
 
 KEY = ["symbol", "trade_date"]
@@ -53,6 +54,9 @@ def test_full_training_beats_the_baseline_and_its_model_reproduces_it(spark, tin
     baseline_errors = (held_out.baseline - held_out.close_price) / held_out.close_range
     assert history.val_loss.iloc[-1] < np.mean(baseline_errors**2)
 
+    served = forecasts.stored_model_predictions(spark, tiny, model_dir=f"{tmp_path}/model")
+    np.testing.assert_allclose(column(served, "prediction"), found.prediction)
+
 
 def test_end_to_end_run_resumes_without_redoing_finished_stages(spark, small, tmp_path):
     def job():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickertide.forecasting.network import Model, Network
 from tickertide.forecasting.shards import INFERENCE_BATCH, predict_shard
 from tickertide.operators.distribution import task_count, top_per_group
-from tickertide.operators.scaling import fit_and_scale, to_price
+from tickertide.operators.scaling import to_price
 from tickertide.operators.sequences import deal, for_both_splits, of_split, to_segments
 
 
@@ -32,9 +32,9 @@ def predict(segments: DataFrame, model: Model) -> DataFrame:
     return as_predictions(deal(segments).withColumn("outputs", outputs(model)), "symbol")
 
 
-def predict_holdout(rows: DataFrame, model: Model, carry: Sequence[str] = ()) -> DataFrame:
-    """Scale split feature rows and ``predict`` their test samples, keeping the ``carry`` columns."""
-    segments = to_segments(fit_and_scale(rows), model.architecture.time_steps, carry)
+def predict_holdout(scaled: DataFrame, model: Model, carry: Sequence[str] = ()) -> DataFrame:
+    """``predict`` the test samples of scaled rows, keeping their ``carry`` columns."""
+    segments = to_segments(scaled, model.architecture.time_steps, carry)
     return predict(of_split(segments, "test"), model)
 
 

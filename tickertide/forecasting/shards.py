@@ -93,9 +93,9 @@ class State:
         """The state as a row of ``STATE_SCHEMA``."""
         return {"shard": shard, **vars(self), "vectors": self.vectors.tobytes()}
 
-    def model(self, architecture: Architecture) -> Model:
-        """The weights alone, in the double precision that predictions use."""
-        return Model(architecture, self.vectors[0].astype(np.float64))
+    def model(self, architecture: Architecture, precision: type = np.float64) -> Model:
+        """The weights alone, in the precision that predictions are to be computed in."""
+        return Model(architecture, self.vectors[0].astype(precision))
 
 
 def train_shard(

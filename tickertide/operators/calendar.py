@@ -1,100 +1,95 @@
-"""The common calendar: every symbol on every date on which any symbol has a row.
-
-All operators take distinct bars. The grid is never built by pairing symbols with dates. Each
-bar is stretched over the gap that follows it, in the task that holds its symbol, so only real
-bars are shuffled. The counts need no grid at all.
-"""
+"""The common calendar: every symbol on every date on which any symbol has a row."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.operators.windows import following, last_known, previous
 from tickertide.settings import BAR_FIELDS, BAR_KEY
+from tickertide.sources.tables import local_table
 
 
-def market_dates(bars: DataFrame) -> DataFrame:
-    """The distinct dates. At 366 rows a year at most they are always fit to broadcast."""
-    return bars.select("trade_date").distinct()
-
-
-def align(bars: DataFrame) -> DataFrame:
-    """One row per grid cell with ``has_bar``; the fields of a cell without a bar are null."""
-    has_bar = F.col("trade_date") == F.col("bar_date")
-    return _stretch(bars, market_dates(bars)).select(
-        *BAR_KEY,
-        has_bar.alias("has_bar"),
-        *(F.when(has_bar, F.col(name)).alias(name) for name in BAR_FIELDS),
-    )
+class Grid:
+    """Distinct bars seen as a grid of symbols and market dates.
 
-
-def forward_fill(bars: DataFrame, field: str = "close_price") -> DataFrame:
-    """One row per grid cell with the latest known value of a field and its date ``observed_on``.
-
-    A value is carried without limit. Cells before a symbol's first value stay null.
+    The grid is never built by pairing symbols with dates. Each bar is stretched over the gap
+    that follows it, in the task that holds its symbol, so only real bars are shuffled. The
+    counts need no cells at all.
     """
-    observed_on = F.when(F.col(field).isNotNull(), F.col("trade_date"))
-    known = bars.select(
-        *BAR_KEY, last_known(field).alias(field), last_known(observed_on).alias("observed_on")
-    )
-    listed = F.col("trade_date") >= F.col("bar_date")
-    return _stretch(known, market_dates(bars)).select(
-        *BAR_KEY, *(F.when(listed, F.col(name)).alias(name) for name in (field, "observed_on"))
-    )
-
-
-def missing_counts(bars: DataFrame) -> DataFrame:
-    """Per symbol and field, the number of grid dates without a value."""
-    calendar_days = market_dates(bars).agg(F.count("*")).scalar()
-    present = bars.groupBy("symbol").agg(*(F.count(name).alias(name) for name in BAR_FIELDS))
-    return (
-        present.unpivot("symbol", BAR_FIELDS, "field", "present")
-        .withColumn("calendar_days", calendar_days)
-        .withColumn("missing_count", F.col("calendar_days") - F.col("present"))
-        .drop("present")
-    )
-
-
-def missing_after_fill(bars: DataFrame, field: str = "close_price") -> DataFrame:
-    """One row on the cells that ``forward_fill`` leaves null: those before a symbol's first value."""
-    first_known = F.min(F.when(F.col(field).isNotNull(), F.col("trade_date")))
-    starts = bars.groupBy("symbol").agg(first_known.alias("start")).groupBy("start").count()
-    calendar = market_dates(bars).agg(F.sort_array(F.collect_list("trade_date"))).scalar()
-    symbols, days, gap = F.col("count"), F.col("days"), F.col("gap")
-    gaps = starts.select(
-        symbols,
-        F.size(calendar).alias("days"),
-        F.nvl(F.array_position(calendar, F.col("start")) - 1, F.size(calendar)).alias("gap"),
-    )
-
-    def total(value: Column) -> Column:
-        return F.nvl(F.sum(value), F.lit(0))
-
-    return gaps.agg(
-        (total(gap) > 0).alias("any_missing"),
-        total(symbols * days).alias("total_cells"),
-        total(symbols * gap).alias("missing_cells"),
-        total(F.when(gap > 0, symbols)).alias("symbols_affected"),
-    )
-
-
-def _stretch(rows: DataFrame, dates: DataFrame) -> DataFrame:
-    """Repeat each row, as ``bar_date``, on all market dates up to the symbol's next row.
-
-    A symbol's first row also covers the dates before it, and its last row those after it.
-    """
-    day = F.unix_date("trade_date")
-    bounds = dates.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
-    spans = rows.select(
-        "*",
-        F.when(previous(day).isNull(), bounds["first"]).otherwise(day).alias("_from"),
-        F.nvl(following(day) - 1, bounds["last"]).alias("_to"),
-    )
-    return (
-        spans.withColumnRenamed("trade_date", "bar_date")
-        .withColumn("_day", F.explode(F.sequence("_from", "_to")))
-        .withColumn("trade_date", F.date_from_unix_date("_day"))
-        .join(F.broadcast(dates), "trade_date", "left_semi")
-        .drop("_from", "_to", "_day")
-    )
+
+    def __init__(self, bars: DataFrame) -> None:
+        self._bars = bars
+        # At most 366 dates a year, however many bars: safe to collect and to broadcast.
+        self._dates = sorted(row[0] for row in bars.select("trade_date").distinct().collect())
+        numbered = enumerate(self._dates)
+        calendar = local_table(bars.sparkSession, numbered, "dates_before int, trade_date date")
+        self._calendar = F.broadcast(calendar)
+
+    def aligned(self) -> DataFrame:
+        """One row per cell with ``has_bar``; the fields of a cell without a bar are null."""
+        has_bar = F.col("trade_date") == F.col("bar_date")
+        return self._stretch(self._bars).select(
+            *BAR_KEY,
+            has_bar.alias("has_bar"),
+            *(F.when(has_bar, F.col(name)).alias(name) for name in BAR_FIELDS),
+        )
+
+    def filled(self, field: str = "close_price") -> DataFrame:
+        """One row per cell with the latest known value of a field and its date, ``observed_on``.
+
+        A value is carried without limit. Cells before a symbol's first value stay null.
+        """
+        known = self._bars.select(
+            *BAR_KEY,
+            last_known(field).alias(field),
+            last_known(_date_if_known(field)).alias("observed_on"),
+        )
+        listed = F.col("trade_date") >= F.col("bar_date")
+        return self._stretch(known).select(
+            *BAR_KEY, *(F.when(listed, F.col(name)).alias(name) for name in (field, "observed_on"))
+        )
+
+    def missing_counts(self) -> DataFrame:
+        """Per symbol and field, the number of market dates without a value."""
+        days = F.lit(len(self._dates)).cast("bigint")
+        return (
+            self._bars.groupBy("symbol")
+            .agg(*((days - F.count(name)).alias(name) for name in BAR_FIELDS))
+            .unpivot("symbol", BAR_FIELDS, "field", "missing_count")
+            .select("symbol", "field", days.alias("calendar_days"), "missing_count")
+        )
+
+    def missing_after_fill(self, field: str = "close_price") -> DataFrame:
+        """One row on the cells that ``filled`` leaves null: those before a symbol's first value."""
+        starts = self._bars.groupBy("symbol").agg(F.min(_date_if_known(field)).alias("trade_date"))
+        days = F.lit(len(self._dates))
+        gap = F.nvl("dates_before", days)
+        return starts.join(self._calendar, "trade_date", "left").agg(
+            (F.count_if(gap > 0) > 0).alias("any_missing"),
+            (F.count("*") * days).alias("total_cells"),
+            F.nvl(F.sum(gap), F.lit(0)).alias("missing_cells"),
+            F.count_if(gap > 0).alias("symbols_affected"),
+        )
+
+    def _stretch(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row, as ``bar_date``, on all market dates up to the symbol's next row.
+
+        A symbol's first row also covers the dates before it, and its last row those after it.
+        """
+        first, last = (F.lit(pick(self._dates, default=date.max)) for pick in (min, max))
+        day = F.col("trade_date")
+        since = F.when(previous(day).isNull(), first).otherwise(day)
+        until = F.nvl(F.date_sub(following(day), 1), last)
+        return (
+            rows.withColumns({"_from": F.datediff(since, day), "_to": F.datediff(until, day)})
+            .withColumn("_offset", F.explode(F.sequence("_from", "_to")))
+            .withColumns({"bar_date": day, "trade_date": F.date_add(day, "_offset")})
+            .join(self._calendar, "trade_date", "left_semi")
+        )
+
+
+def _date_if_known(field: str) -> Column:
+    return F.when(F.col(field).isNotNull(), F.col("trade_date"))

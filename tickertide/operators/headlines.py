@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.arrays import evaluated_once
 from tickertide.functions.text import has_text, is_blank
 from tickertide.functions.times import parse_timestamp, utc_day
 from tickertide.operators.distribution import number_rows, top_per_group
+from tickertide.sources.storage import materialize
 
 # How many of the newest headlines the news job scores unless told otherwise.
 NEWEST_HEADLINES = 15_000_000
@@ -59,54 +61,66 @@ def rejected(news: DataFrame) -> DataFrame:
     return judged.filter(F.col("reason").isNotNull())
 
 
-def newest_first(tie_break: Sequence[str]) -> list[Column]:
-    """The order of recency: undated headlines last, equal instants by ascending ``tie_break``."""
-    return [F.desc_nulls_last("published_at"), *map(F.asc, tie_break)]
-
-
-def keep_newest(
+def rank_newest(
     headlines: DataFrame, limit: int = NEWEST_HEADLINES, key: Sequence[str] = ("news_id",)
 ) -> DataFrame:
-    """The newest ``limit`` headlines. Only the day that the cut falls into is ever sorted."""
-    cut = _find_cut(headlines, limit)
-    if cut is None:
-        return headlines
-    day, room = cut
-    whole_days = headlines.filter(_is_newer_than(day))
-    cut_day = headlines.filter(F.col("news_date").eqNullSafe(F.lit(day)))
-    ranked = number_rows(cut_day, newest_first(key), "_rank")
-    return whole_days.unionByName(ranked.filter(F.col("_rank") <= room).drop("_rank"))
+    """The newest ``limit`` headlines with their ``recency_rank``, counted from 1.
 
+    Undated headlines rank last, and equal instants in ascending order of the unique ``key``.
+    """
+    return _rank(headlines, _day_counts(headlines), limit, key)
 
-def rank_newest(
+
+def keep_newest(
     headlines: DataFrame, limit: int = NEWEST_HEADLINES, key: Sequence[str] = ("news_id",)
 ) -> DataFrame:
-    """The newest ``limit`` headlines with their ``recency_rank``, counted from 1."""
-    return number_rows(keep_newest(headlines, limit, key), newest_first(key), "recency_rank")
+    """The rows of ``rank_newest`` without the rank. Nothing is sorted if all of them fit."""
+    counts = _day_counts(headlines)
+    if sum(counts.values()) <= limit:
+        return headlines
+    return _rank(headlines, counts, limit, key).drop("recency_rank")
 
 
-def _find_cut(headlines: DataFrame, limit: int) -> tuple[date | None, int] | None:
-    """The newest day that does not fit whole and the room left for it; None if all rows fit."""
+def _day_counts(headlines: DataFrame) -> dict[date | None, int]:
     # The range of valid years bounds this to one small row for each of about 213,000 days.
-    counts = dict(headlines.groupBy("news_date").count().collect())
-    room = limit
-    for day in sorted(counts, key=lambda day: day or date.min, reverse=True):
-        if counts[day] > room:
-            return day, room
-        room -= counts[day]
-    return None
+    return dict(headlines.groupBy("news_date").count().collect())
 
 
-def _is_newer_than(day: date | None) -> Column:
-    return F.col("news_date") > F.lit(day) if day else F.col("news_date").isNotNull()
+def _rank(
+    headlines: DataFrame, counts: dict[date | None, int], limit: int, key: Sequence[str]
+) -> DataFrame:
+    """Sort and number only the days from the newest back to the one that the cut falls into."""
+    days = sorted(filter(None, counts), reverse=True)
+    running = accumulate(counts[day] for day in days)
+    cut_day = next((day for day, total in zip(days, running) if total >= limit), None)
+    if cut_day:
+        headlines = materialize(headlines.filter(F.col("news_date") >= cut_day), "newest-days")
+    order = [F.desc_nulls_last("published_at"), *map(F.asc, key)]
+    return number_rows(headlines, order, "recency_rank").filter(F.col("recency_rank") <= limit)
 
 
 def sample_per_day(headlines: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """Up to ``size`` headlines of each day, drawn uniformly and repeatably by a hash of the id."""
-    draw = F.xxhash64(F.lit(seed), "news_id")
-    order = [F.asc("_draw"), F.asc("news_id")]
-    drawn = top_per_group(headlines.withColumn("_draw", draw), ["news_date"], order, size, "_place")
-    return drawn.drop("_draw", "_place")
+    """Up to ``size`` dated headlines of each day, with the day's full count as ``day_total``.
+
+    Every id is hashed to a lot, and the smallest lots win, which is uniform and repeatable. A
+    first pass counts each day's lots by order of magnitude. That tells exactly which magnitudes
+    can win, so only about twice the sample is ever sorted or shuffled.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "news_id"), 1)
+    entered = headlines.withColumn("_lot", lot).withColumn("_magnitude", F.ceil(F.log1p("_lot")))
+    smaller = Window.partitionBy("news_date").orderBy("_magnitude")
+    can_win = F.sum("count").over(smaller) - F.col("count") < size
+    # One row per day, of which the range of valid years allows about 213,000.
+    days = (
+        entered.groupBy("news_date", "_magnitude")
+        .count()
+        .withColumn("_winning", F.when(can_win, F.col("_magnitude")))
+        .groupBy("news_date")
+        .agg(F.sum("count").alias("day_total"), F.max("_winning").alias("_winning"))
+    )
+    candidates = entered.join(F.broadcast(days), "news_date").filter("_magnitude <= _winning")
+    drawn = top_per_group(candidates, ["news_date"], [F.asc("_lot"), F.asc("news_id")], size)
+    return drawn.select(*headlines.columns, "day_total")
 
 
 def monthly_coverage(headlines: DataFrame) -> DataFrame:

@@ -63,53 +63,60 @@ def with_exponential_averages(
     """Add recursive exponential averages, each given as ``name: (value, span)``.
 
     An average starts at the symbol's first value and then gives each new one the weight
-    ``2 / (span + 1)``. Values may be null only before the first. A later mapping may use the
-    averages of an earlier one.
+    ``2 / (span + 1)``. All values must start on the same row and have no null after it. A later
+    mapping may use the averages of an earlier one.
 
     A window cannot read its own result, so the recursion is unrolled. With ``d`` the decay per
     row, the average is a running sum of ``value / d**i``, multiplied back by ``d**i``. Counting
     ``i`` within blocks of rows keeps the powers finite, and a block is long enough that only
     the one before it still carries weight.
     """
-    sizes = {_block_size(span) for layer in layers for _, span in layer.values() if span != 1}
-    blocks = {f"_block_{size}": F.floor(F.col("_index") / size) for size in sorted(sizes)}
-    averaged = rows.withColumn("_index", F.row_number().over(history()) - 1).withColumns(blocks)
+    values, spans = zip(*(average for layer in layers for average in layer.values()))
+    helpers = {}
+    for span in sorted(set(spans) - {1}):
+        size = _block_size(span)
+        helpers[f"_block_{size}"] = F.floor(F.col("_index") / size)
+        helpers[f"_fade_{span}"] = F.pow(F.lit(_decay(span)), F.col("_index") % size)
+    averaged = rows.withColumn("_index", F.count(values[0]).over(up_to()) - 1).withColumns(helpers)
+
     for layer in layers:
-        steps = zip(*(_unrolled(name, value, span) for name, (value, span) in layer.items()))
-        for step in steps:
-            averaged = averaged.withColumns({k: v for columns in step for k, v in columns.items()})
-    return averaged.select(*rows.columns, *(name for layer in layers for name in layer))
+        averaged = averaged.withColumns(
+            {name: _within_block(value, span) for name, (value, span) in layer.items()}
+        ).withColumns(
+            {name: _with_block_before(F.col(name), span) for name, (_, span) in layer.items()}
+        )
+    return averaged.drop("_index", *helpers)
+
+
+def _decay(span: float) -> float:
+    if span < 1:
+        raise ValueError(f"span must be at least 1, not {span}")
+    return 1 - 2 / (span + 1)
 
 
 def _block_size(span: float) -> int:
     """A power of four, so that similar spans share their blocks and therefore one sort."""
-    if span <= 1:
-        raise ValueError(f"span must be at least 1, not {span}")
-    rows = math.log(_NEGLIGIBLE_WEIGHT) / math.log(1 - 2 / (span + 1))
+    rows = math.log(_NEGLIGIBLE_WEIGHT) / math.log(_decay(span))
     return 4 ** math.ceil(math.log(rows, 4))
 
 
-def _unrolled(name: str, value: Column, span: float) -> tuple[dict[str, Column], ...]:
-    """The columns of one average, in three steps of which each builds on the one before."""
+def _within_block(value: Column, span: float) -> Column:
+    """The part of an average that comes from the rows of the current block."""
+    if span == 1:
+        return value
+    block = Window.partitionBy("symbol", f"_block_{_block_size(span)}").orderBy("trade_date")
+    share = F.when(F.col("_index") == 0, value).otherwise(value * (1 - _decay(span)))
+    fade = F.col(f"`_fade_{span}`")
+    return F.sum(share / fade).over(block.rowsBetween(Window.unboundedPreceding, 0)) * fade
+
+
+def _with_block_before(part: Column, span: float) -> Column:
+    """Complete that part with what remains of the previous block's last value."""
     if span == 1:
-        return {}, {}, {name: value}
-    weight, size = 2 / (span + 1), _block_size(span)
-    block, position = f"_block_{size}", F.col("_index") % size
-    fade, share = F.col(f"_{name}_fade"), F.col(f"_{name}_share")
-    # Both windows sort by symbol, block and date, so Spark need not sort between them.
-    within = Window.partitionBy("symbol", block).orderBy("trade_date")
-    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    across = Window.partitionBy("symbol").orderBy(block, "trade_date")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-
-    is_first = F.lag(value).over(across).isNull()
-    block_end = F.when(position == size - 1, F.col(name))
-    carried = F.coalesce(F.last(block_end, ignorenulls=True).over(earlier), F.lit(0.0))
-    return (
-        {
-            f"_{name}_fade": F.pow(F.lit(1 - weight), position),
-            f"_{name}_share": F.when(is_first, value).otherwise(value * weight),
-        },
-        {name: F.sum(share / fade).over(so_far) * fade},
-        {name: F.col(name) + carried * (1 - weight) * fade},
-    )
+        return part
+    size = _block_size(span)
+    # Ordering by block first changes nothing, but lets Spark reuse the sort of the block window.
+    ordered = Window.partitionBy("symbol").orderBy(f"_block_{size}", "trade_date")
+    block_end = F.last(F.when(F.col("_index") % size == size - 1, part), ignorenulls=True)
+    carried = F.nvl(block_end.over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return part + carried * _decay(span) * F.col(f"`_fade_{span}`")

@@ -1,11 +1,16 @@
-"""Forecasts that need no training, and reports on their accuracy."""
+"""Forecasts that need no training, and reports on their accuracy.
+
+The stored network is the ``network_weights`` table. With ``model_dir``, the ``model`` folder of
+a training job, that job's network and scalers are served instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.forecasting import inference
-from tickertide.operators import evaluation, features, scaling, sequences
+from tickertide.forecasting.network import Model
+from tickertide.operators import evaluation, features, sequences
 from tickertide.plans import inputs
 from tickertide.settings import BAR_KEY
 from tickertide.sources.outputs import JobOutput
@@ -46,47 +51,53 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounded.select(*_FORECAST, "lower_bound", "upper_bound", "is_covered")
 
 
-def stored_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_predictions(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Apply the stored network to every test sequence and turn its outputs into prices."""
-    rows, model = inputs.feature_rows(spark, data_dir), inputs.stored_model(spark, data_dir)
-    return inference.predict_holdout(rows, model).select(*_FORECAST)
+    return inference.predict_holdout(*_served(spark, data_dir, model_dir)).select(*_FORECAST)
 
 
-def stored_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_loss(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Measure the stored network's mean squared error on the train and on the test set."""
-    segments = sequences.to_segments(inputs.scaled_rows(spark, data_dir))
-    return inference.losses(segments, loss=inputs.stored_model(spark, data_dir))
+    scaled, model = _served(spark, data_dir, model_dir)
+    return inference.losses(sequences.to_segments(scaled, model.architecture.time_steps), loss=model)
 
 
-def stored_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_scorecard(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Rate the stored network per symbol, to decide whether it is still fit to serve."""
-    rows, model = inputs.feature_rows(spark, data_dir), inputs.stored_model(spark, data_dir)
-    predictions = inference.predict_holdout(rows, model, carry=["sentiment"])
+    predictions = inference.predict_holdout(*_served(spark, data_dir, model_dir), ["sentiment"])
     return evaluation.scorecard(predictions).select(*_SCORECARD)
 
 
 def actual_vs_predicted(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str = ""
 ) -> DataFrame:
     """Store the data behind the forecast charts: every close, and the predictions of test days."""
-    rows, model = inputs.feature_rows(spark, data_dir), inputs.stored_model(spark, data_dir)
-    chart = evaluation.chart_rows(features.long_enough(rows), inference.predict_holdout(rows, model))
+    scaled, model = _served(spark, data_dir, model_dir)
+    chart = evaluation.chart_rows(scaled, inference.predict_holdout(scaled, model))
     return JobOutput(spark, output_dir, "actual_vs_predicted").publish("actual_vs_predicted", chart)
 
 
-def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_forecasters(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Check per symbol whether the stored network beats a moving average and the last close."""
-    rows = evaluation.with_yardsticks(inputs.feature_rows(spark, data_dir))
+    scaled, model = _served(spark, data_dir, model_dir)
     yardsticks = ["moving_average", "last_close"]
-    predictions = inference.predict_holdout(rows, inputs.stored_model(spark, data_dir), yardsticks)
+    predictions = inference.predict_holdout(evaluation.with_yardsticks(scaled), model, yardsticks)
     forecasts = predictions.withColumnRenamed("prediction", "stored_network")
     return evaluation.compare(forecasts, ["stored_network", *yardsticks], yardstick="last_close")
 
 
-def multi_step_forecast(spark: SparkSession, data_dir: str, horizon: int = 10) -> DataFrame:
+def multi_step_forecast(
+    spark: SparkSession, data_dir: str, model_dir: str = "", horizon: int = 10
+) -> DataFrame:
     """Forecast each symbol's next closes by feeding the stored network its own predictions."""
-    scaled = scaling.fit_and_scale(features.long_enough(inputs.feature_rows(spark, data_dir)))
-    return inference.roll_forward(scaled, inputs.stored_model(spark, data_dir), horizon)
+    return inference.roll_forward(*_served(spark, data_dir, model_dir), horizon)
+
+
+def _served(spark: SparkSession, data_dir: str, model_dir: str) -> tuple[DataFrame, Model]:
+    """The stored network, preceded by the scaled rows of the symbols that are long enough for it."""
+    model = inputs.stored_model(spark, data_dir, model_dir)
+    scaled = inputs.scaled_rows(spark, data_dir, model_dir)
+    return features.long_enough(scaled, model.architecture.time_steps), model
 
 
 def _moving_average_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.forecasting.network import Model
-from tickertide.forecasting.store import from_tensors
+from tickertide.forecasting.store import ModelStore, from_tensors
 from tickertide.operators import bars, features, headlines, returns, scaling, scoring
 from tickertide.operators.distribution import spread_if_small
 from tickertide.operators.scoring import Lexicon
-from tickertide.settings import PANEL_PERIOD, STUDY_PERIOD, Period
+from tickertide.settings import STUDY_PERIOD, Period
 from tickertide.sources.tables import read_table
 
 
@@ -48,7 +48,7 @@ def complete_bars(spark: SparkSession, data_dir: str, period: Period = STUDY_PER
     return bars.complete(read_table(spark, data_dir, "daily_bars"), period)
 
 
-def panel_bars(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
+def distinct_bars(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     """The distinct bars of the period, those without values included."""
     return bars.distinct(read_table(spark, data_dir, "daily_bars"), period)
 
@@ -64,11 +64,16 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_rows(read_table(spark, data_dir, "daily_bars"), series)
 
 
-def scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows with their scaled feature vectors."""
-    return scaling.fit_and_scale(feature_rows(spark, data_dir))
+def scaled_rows(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """The feature rows, scaled by their own train rows or by the scalers of a saved model."""
+    rows = feature_rows(spark, data_dir)
+    if model_dir:
+        return scaling.apply_scalers(rows, ModelStore(spark, model_dir).scalers())
+    return scaling.fit_and_scale(rows)
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> Model:
-    """The network among the input tables, checked against the model's features."""
+def stored_model(spark: SparkSession, data_dir: str, model_dir: str = "") -> Model:
+    """The network among the input tables, or a saved one, checked against its expected shapes."""
+    if model_dir:
+        return ModelStore(spark, model_dir).load()
     return from_tensors(read_table(spark, data_dir, "network_weights"))

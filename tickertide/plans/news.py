@@ -142,9 +142,12 @@ def sampled_daily_sentiment(
     spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0
 ) -> DataFrame:
     """Estimate daily sentiment cheaply by scoring a random sample of each day's headlines."""
-    dated = inputs.dated_headlines(spark, data_dir)
-    drawn = headlines.sample_per_day(dated, size, seed)
-    scored = scoring.score(drawn, inputs.lexicon(spark, data_dir), ["news_date"])
-    estimates = sentiment.by_day(scored).withColumnRenamed("headline_count", "sample_size")
-    counts = dated.groupBy("news_date").agg(F.count("*").alias("headline_count"))
-    return counts.join(estimates, "news_date")
+    drawn = headlines.sample_per_day(inputs.dated_headlines(spark, data_dir), size, seed)
+    day = ["news_date", "day_total"]
+    estimates = sentiment.totals(scoring.score(drawn, inputs.lexicon(spark, data_dir), day), day)
+    return sentiment.with_mean(estimates).select(
+        "news_date",
+        F.col("day_total").alias("headline_count"),
+        F.col("headline_count").alias("sample_size"),
+        "sentiment",
+    )

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.functions.labels import rsi_zone
-from tickertide.operators import bars, calendar, indicators, returns, signals, summaries, watchlists
+from tickertide.operators import bars, indicators, returns, signals, summaries, watchlists
+from tickertide.operators.calendar import Grid
 from tickertide.plans import inputs
 from tickertide.settings import BAR_KEY, PANEL_PERIOD, STUDY_PERIOD, Period
 from tickertide.sources.outputs import JobOutput
+from tickertide.sources.storage import materialize
 from tickertide.sources.tables import read_table
 
 
@@ -17,7 +19,7 @@ def load_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """Load the bars of all symbols on any watchlist, and report the symbols that have none."""
-    history = inputs.panel_bars(spark, data_dir, period)
+    history = inputs.distinct_bars(spark, data_dir, period)
     requested = watchlists.requested_symbols(read_table(spark, data_dir, "watchlists"))
     without_data = requested.join(history.select("symbol").distinct(), "symbol", "left_anti")
     JobOutput(spark, output_dir, "load_price_history").report("symbols_without_data", without_data)
@@ -48,28 +50,28 @@ def data_coverage(spark: SparkSession, data_dir: str, period: Period = STUDY_PER
 
 def align_calendar(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
     """Put all symbols on one calendar, so that every gap in a history shows as a row."""
-    return calendar.align(inputs.panel_bars(spark, data_dir, period))
+    return _grid(spark, data_dir, period).aligned()
 
 
 def missing_value_counts(
     spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
 ) -> DataFrame:
     """Count the missing values of each symbol and field on the common calendar."""
-    return calendar.missing_counts(inputs.panel_bars(spark, data_dir, period))
+    return _grid(spark, data_dir, period).missing_counts()
 
 
 def forward_fill_closes(
     spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
 ) -> DataFrame:
     """Carry each symbol's last known close over the gaps of the common calendar."""
-    return calendar.forward_fill(inputs.panel_bars(spark, data_dir, period))
+    return _grid(spark, data_dir, period).filled()
 
 
 def missing_after_fill(
     spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
 ) -> DataFrame:
     """Tell whether any close is still missing after the forward fill, and how many."""
-    return calendar.missing_after_fill(inputs.panel_bars(spark, data_dir, period))
+    return _grid(spark, data_dir, period).missing_after_fill()
 
 
 def daily_returns(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
@@ -83,10 +85,10 @@ def indicator_panel(
 ) -> DataFrame:
     """Audit and fill the gaps, then store returns, bands, RSI and MACD for every symbol and day."""
     output = JobOutput(spark, output_dir, "indicator_panel")
-    history = inputs.panel_bars(spark, data_dir, period)
-    output.report("missing_before_fill", calendar.missing_counts(history))
-    output.report("missing_after_fill", calendar.missing_after_fill(history))
-    return output.publish("indicator_panel", indicators.panel(calendar.forward_fill(history)))
+    grid = _grid(spark, data_dir, period)
+    output.report("missing_before_fill", grid.missing_counts())
+    output.report("missing_after_fill", grid.missing_after_fill())
+    return output.publish("indicator_panel", indicators.panel(grid.filled()))
 
 
 def technical_indicators(
@@ -183,7 +185,7 @@ def watchlist_close_matrix(
 ) -> DataFrame:
     """Lay out closes as a date-by-symbol table for every watchlist."""
     lists = read_table(spark, data_dir, "watchlists")
-    return watchlists.close_matrix(lists, inputs.panel_bars(spark, data_dir, period))
+    return watchlists.close_matrix(lists, inputs.distinct_bars(spark, data_dir, period))
 
 
 def watchlist_return_correlations(
@@ -191,4 +193,9 @@ def watchlist_return_correlations(
 ) -> DataFrame:
     """Measure how closely the symbols that users follow together also move together."""
     pairs = watchlists.followed_together(read_table(spark, data_dir, "watchlists"))
-    return watchlists.with_return_correlation(pairs, inputs.bar_returns(spark, data_dir, period))
+    moves = inputs.bar_returns(spark, data_dir, period)
+    return watchlists.with_return_correlation(materialize(pairs, "symbol-pairs"), moves)
+
+
+def _grid(spark: SparkSession, data_dir: str, period: Period) -> Grid:
+    return Grid(inputs.distinct_bars(spark, data_dir, period))

@@ -19,6 +19,10 @@ from tickertide.settings import (
 from tickertide.sources.outputs import JobOutput
 from tickertide.sources.tables import read_table
 
+# Neighbouring samples share all but one step. Plain values let the compressor find those long
+# repeats, which makes the files about a third the size of dictionary-encoded ones.
+_SEQUENCE_ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join indicators to daily sentiment, keep the eight features and split each symbol in time."""
@@ -102,11 +106,12 @@ def prepare_training_data(
     rows = output.publish("features", features.feature_rows(raw_bars, series, period, ratio))
     output.publish("scalers", scaling.fit_scalers(rows))
 
-    segments = sequences.to_segments(scaling.fit_and_scale(rows), length)
+    segments = sequences.stored_segments(scaling.fit_and_scale(rows), length)
 
     def store_samples(split: str) -> DataFrame:
         samples = sequences.to_samples(sequences.of_split(segments, split))
-        return output.publish(f"{split}_sequences", samples).withColumn("split", F.lit(split))
+        stored = output.publish(f"{split}_sequences", samples, **_SEQUENCE_ENCODING)
+        return stored.withColumn("split", F.lit(split))
 
     train_set, test_set = map(store_samples, SPLITS)
     totals = sequences.control_totals(train_set.unionByName(test_set))

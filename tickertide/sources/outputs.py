@@ -31,9 +31,9 @@ class JobOutput:
         """The table of that name, which need not exist yet."""
         return VersionedTable(self.spark, self.path(name), partition, schema)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Store rows as the current version of a table and return them as stored."""
-        return self.table(name).replace(rows)
+        return self.table(name).replace(rows, **options)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Store findings in full under ``reports/``, and show the first few in the log."""

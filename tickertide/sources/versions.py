@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered folder, and a commit file written last makes that folder the
 current version. A job that stops midway leaves the previous version in force, and a reader is
-never pulled out from under. Old versions stay until the store's retention policy removes them.
-Each output takes one writer at a time.
+never pulled out from under. Nothing is deleted; ``VersionedTable.superseded`` lists what a
+clean-up may remove. Each output takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -119,15 +119,25 @@ class VersionedTable:
         before = self.versions.version(version).details["folders"]
         return {partition for _, partition in self._folders().items() ^ before.items()}
 
-    def replace(self, rows: DataFrame, progress: Any = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows, {}, progress)
+    def superseded(self) -> list[str]:
+        """The paths of earlier versions from which the current one uses no files."""
+        in_use = {folder.partition("/")[0] for folder in self._folders()}
+        earlier = list(self.versions.history())[1:]
+        return [version.path for version in earlier if version.name not in in_use]
+
+    def replace(self, rows: DataFrame, progress: Any = None, **options: str) -> DataFrame:
+        """Make ``rows`` the whole table, with any writer ``options``, and return them as stored."""
+        self._commit(rows, {}, progress, **options)
         return self.read()
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
         """Add rows to the table."""
         self._commit(rows, self._folders(), progress)
 
+    def compact(self) -> None:
+        """Rewrite a table that many small appends have fragmented, keeping its progress."""
+        self.replace(self.read().hint("rebalance"), self.progress())
+
     def update(
         self,
         changes: DataFrame,
@@ -156,15 +166,17 @@ class VersionedTable:
         current = self.versions.current()
         return current.details["folders"] if current else {}
 
-    def _commit(self, rows: DataFrame, kept: dict[str, int | None], progress: Any) -> None:
+    def _commit(
+        self, rows: DataFrame, kept: dict[str, int | None], progress: Any, **options: str
+    ) -> None:
         draft = self.versions.draft()
         if self._partition is None:
-            rows.write.parquet(draft.path)
+            rows.write.options(**options).parquet(draft.path)
             written = {draft.name: None}
         else:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-            placed.write.partitionBy(_PART).parquet(draft.path)
+            placed.write.options(**options).partitionBy(_PART).parquet(draft.path)
             written = {
                 f"{draft.name}/{name}": int(name.removeprefix(f"{_PART}="))
                 for name in Folder(self.spark, draft.path).names()
