@@ -104,6 +104,7 @@ def download_rows() -> list[tuple]:
         (4, instant(1502), day(30), [quote("LONG", 58.0, None)]),
         (4, instant(1502), day(29), [quote("FLAT", 8.0), quote("LONG", 0.0, 0)]),
         (6, instant(1502), day(31), []),
+        (6, instant(1502), day(0), [quote("ONE", 3.0, 100), quote("VOID", 2.0)]),
         *((7, instant(1400), day(n), [quote("NEW", 10.0 + n % 5)]) for n in range(1500, 1525)),
         *((8, instant(1400), day(n), [quote("TWENTY", 4.0)]) for n in range(20)),
     ]

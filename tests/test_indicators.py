@@ -65,8 +65,8 @@ def test_exponential_averages_follow_the_recursion_across_many_blocks(spark):
 
 
 def test_model_rows_drop_warm_up_and_halts(spark):
-    rows = bars_of(spark, A=range(1, 20), B=range(1, 21), C=[5] * 40)
-    assert tuples(indicators.model_rows(rows), "symbol", "trade_date", "rsi") == [("B", day(19), 100)]
+    rows = indicators.model_rows(bars_of(spark, A=range(1, 20), B=range(1, 21), C=[5] * 40))
+    assert tuples(rows, "symbol", "trade_date", "rsi") == [("B", day(19), 100)]
 
 
 def test_later_bars_and_row_order_never_change_a_row(spark):

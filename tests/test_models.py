@@ -44,12 +44,14 @@ def test_full_training_beats_the_baseline_and_its_model_reproduces_it(spark, tin
     assert {*zip(history.train_samples, history.test_samples)} == {(sum(~is_test), sum(is_test))}
     assert history.loss.iloc[-1] < min(history.loss[0], rows.y[~is_test].var(ddof=0))
 
-    held_out, outputs = rows[is_test], plain.network_outputs(saved_tensors(spark, tmp_path), x[is_test])
+    held_out = rows[is_test]
+    outputs = plain.network_outputs(saved_tensors(spark, tmp_path), x[is_test])
     assert history.val_loss.iloc[-1] == pytest.approx(np.mean((outputs - held_out.y) ** 2))
     assert_same_rows(ModelStore(spark, f"{tmp_path}/model").scalers(), stated(tiny, "fit_scalers"))
 
     found = models.forecast_holdout_prices(spark, tiny, str(tmp_path)).orderBy(*KEY).toPandas()
-    np.testing.assert_allclose(found.prediction, outputs * held_out.close_range + held_out.close_min)
+    prices = outputs * held_out.close_range + held_out.close_min
+    np.testing.assert_allclose(found.prediction, prices)
     np.testing.assert_allclose(found.baseline, held_out.baseline)
     baseline_errors = (held_out.baseline - held_out.close_price) / held_out.close_range
     assert history.val_loss.iloc[-1] < np.mean(baseline_errors**2)
@@ -161,7 +163,8 @@ def test_watchlist_models_are_stored_with_their_member_order(spark, tiny, tmp_pa
 
 def test_a_watchlist_is_sharded_and_blind_to_other_symbols(spark):
     def state_of_first_list(lists, **closes):
-        segments = sequences.stored_segments(scaling.fit_and_scale(feature_rows_of(spark, **closes)))
+        scaled = scaling.fit_and_scale(feature_rows_of(spark, **closes))
+        segments = sequences.stored_segments(scaled)
         watchlists = table(spark, "watchlists", enumerate(lists))
         trainable = per_watchlist.trainable_lists(watchlists, segments, shard_samples=130)
         assert trainable.filter("watchlist_id = 0").first().shards == 3
@@ -225,8 +228,8 @@ def test_backtest_never_sees_the_future(spark):
     rows = rows.filter("symbol = 'A' OR trade_date NOT BETWEEN '2020-11-01' AND '2021-06-01'")
     tripled = F.when(F.col("trade_date") < cut, 1).otherwise(3) * F.col("close_price")
     other_future = rows.filter(F.col("trade_date") <= cut).withColumn("close_price", tripled)
-    both = (linear.walk_forward(known) for known in (rows, other_future))
-    assert_same_rows(*(found.filter(F.col("trade_date") <= cut).drop("close_price") for found in both))
+    both = (linear.walk_forward(known).drop("close_price") for known in (rows, other_future))
+    assert_same_rows(*(found.filter(F.col("trade_date") <= cut) for found in both))
 
 
 def test_volatility_forecast_beats_the_trailing_deviation(spark, small):

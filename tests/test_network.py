@@ -9,7 +9,7 @@ from tickertide.forecasting.store import tensor_rows
 
 SHAPES = [
     Architecture(inputs=3, lstm_units=(4, 3), dropout=(0.3, 0.2), dense_units=(2, 1), time_steps=5),
-    Architecture(inputs=2, lstm_units=(3, 3, 3), dropout=(0, 0.2, 0), dense_units=(1,), time_steps=4),
+    Architecture(inputs=2, lstm_units=(3, 3, 3), dropout=(0, 0.2, 0), dense_units=(1,)),
 ]
 
 

@@ -27,7 +27,8 @@ def read_plainly(files):
     for file_id, name, text in files:
         records = None if text is None else plain.csv_records(text)
         if not records or not {"Date", "Article_title"} <= set(records[0]):
-            broken = "unclosed_quote" if records is None else "missing_column" if records else "empty"
+            readable = "missing_column" if records else "empty"
+            broken = "unclosed_quote" if records is None else readable
             audit.append((file_id, name, "not_found" if text is None else broken, None, None, None))
             continue
         places = [records[0].index(header) for header in ("Date", "Article_title")]
@@ -125,7 +126,8 @@ def test_job_reports_and_a_rerun_replaces_the_file(spark, tmp_path):
 
 def test_export_on_disk(spark, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_text('Body,Date,Article_title\n"two\nlines",2020-01-01,"a ""b"", c"\n,NA,NA\n,x,""\n')
+    records = '"two\nlines",2020-01-01,"a ""b"", c"\n,NA,NA\n,x,""\n'
+    export.write_text(f"Body,Date,Article_title\n{records}")
     loaded = news_csv.read_news_csv(spark, str(export))
     assert tuples(loaded) == [(0, "2020-01-01", 'a "b", c'), (1, None, None), (2, "x", None)]
 

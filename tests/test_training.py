@@ -82,7 +82,8 @@ def test_a_stopped_training_resumes_to_the_same_result(sets, trained, tmp_path):
 
 
 def test_validation_never_affects_the_weights(sets, trained):
-    np.testing.assert_array_equal(train(sets[0], START, SETTINGS).model.weights, trained.model.weights)
+    unvalidated = train(sets[0], START, SETTINGS)
+    np.testing.assert_array_equal(unvalidated.model.weights, trained.model.weights)
 
 
 def test_fine_tuning_backs_off_from_a_rate_that_does_harm(sets, trained):

@@ -58,9 +58,8 @@ def mean_squared_error(output_column: str) -> Column:
 def losses(segments: DataFrame, **models: Model) -> DataFrame:
     """For the train and the test set: its ``samples``, and each model's loss under its name."""
     answered = deal(segments).withColumns({name: outputs(model) for name, model in models.items()})
-    measured = answered.groupBy("split").agg(
-        F.sum("samples").alias("samples"), *(mean_squared_error(name).alias(name) for name in models)
-    )
+    per_model = (mean_squared_error(name).alias(name) for name in models)
+    measured = answered.groupBy("split").agg(F.sum("samples").alias("samples"), *per_model)
     return for_both_splits(measured, counts=["samples"])
 
 
@@ -75,8 +74,8 @@ def roll_forward(scaled: DataFrame, model: Model, horizon: int = 10) -> DataFram
     @F.arrow_udf("array<double>")
     def future_outputs(steps: pa.Array) -> pa.Array:
         values = np.asarray(pc.list_flatten(steps, recursive=True))
-        windows = values.reshape(len(steps), architecture.time_steps, -1)[..., : architecture.inputs]
-        paths = np.pad(windows, ((0, 0), (0, horizon), (0, 0)), mode="edge")
+        windows = values.reshape(len(steps), architecture.time_steps, -1)
+        paths = np.pad(windows[..., : architecture.inputs], ((0, 0), (0, horizon), (0, 0)), "edge")
         network = Network(architecture, model.weights)
         for begin in range(0, len(paths), INFERENCE_BATCH):
             batch = paths[begin : begin + INFERENCE_BATCH]

@@ -115,11 +115,12 @@ def walk_forward(rows: DataFrame, min_rows: int = SEQUENCE_LENGTH + 1) -> DataFr
 
 def _yearly_scalers(lagged: DataFrame, min_rows: int) -> DataFrame:
     """Per symbol and ``fold_year``: the feature extremes and mean close of all earlier years."""
-    ends = (("low", F.min), ("high", F.max))
+    ends = {"low": F.min, "high": F.max}
+    extremes = [(name, f"{name}_{end}", pick) for name in FEATURES for end, pick in ends.items()]
     yearly = lagged.groupBy("symbol", "year").agg(
         F.count("*").alias("rows"),
         F.sum("own_close_price").alias("close_sum"),
-        *(pick(f"own_{name}").alias(f"{name}_{end}") for name in FEATURES for end, pick in ends),
+        *(pick(f"own_{name}").alias(extreme) for name, extreme, pick in extremes),
     )
     last_year = lagged.agg(F.max("year")).scalar()
     return (
@@ -130,7 +131,7 @@ def _yearly_scalers(lagged: DataFrame, min_rows: int) -> DataFrame:
         .agg(
             F.sum("rows").alias("earlier_rows"),
             (F.sum("close_sum") / F.sum("rows")).alias("baseline"),
-            *(pick(f"{name}_{end}").alias(f"{name}_{end}") for name in FEATURES for end, pick in ends),
+            *(pick(extreme).alias(extreme) for _, extreme, pick in extremes),
         )
         .filter(F.col("earlier_rows") >= min_rows)
     )

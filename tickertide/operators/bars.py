@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.functions.numeric import nan_to_null
+from tickertide.functions.numeric import nan_to_null, relative_change
 from tickertide.settings import BAR_FIELDS, BAR_KEY, PRICE_FIELDS, STUDY_PERIOD, Period
 
 # Of two quotes for one symbol and day, the one that is greater in these columns is valid.
@@ -88,11 +88,41 @@ def latest_revision(candidates: DataFrame) -> DataFrame:
     return _greatest(candidates, BAR_KEY, REVISION_ORDER)
 
 
+def winning_quotes(downloads: DataFrame) -> DataFrame:
+    """For each symbol and day, the complete quote that was fetched last."""
+    return latest_revision(quotes(downloads).filter("is_complete"))
+
+
 def latest_per_symbol(candidates: DataFrame) -> DataFrame:
     """For each symbol, the latest revision of its newest day."""
     return _greatest(candidates, ["symbol"], ["trade_date", *REVISION_ORDER])
 
 
+def revision_audit(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per symbol, what its winning quotes would do to the distinct stored bars.
+
+    A quote is ``added`` if there is no bar, ``completed`` if the bar lacks a field, ``confirmed``
+    if all fields agree and ``revised`` otherwise. A large ``largest_close_change``, the greatest
+    relative move of a stored close, points to a split or a bad download.
+    """
+    before = stored.select(
+        *BAR_KEY, F.struct(*BAR_FIELDS).alias("before"), is_complete().alias("was_complete")
+    )
+    was_complete, agrees = F.col("was_complete"), F.col("before") == F.struct(*BAR_FIELDS)
+    close_change = relative_change(F.col("close_price"), F.col("before.close_price"))
+    return (
+        winners.join(before, list(BAR_KEY), "left")
+        .groupBy("symbol")
+        .agg(
+            F.count_if(was_complete.isNull()).alias("added"),
+            F.count_if(~was_complete).alias("completed"),
+            F.count_if(was_complete & ~agrees).alias("revised"),
+            F.count_if(was_complete & agrees).alias("confirmed"),
+            F.max(F.abs(close_change)).alias("largest_close_change"),
+        )
+    )
+
+
 def _greatest(candidates: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """A maximum, so the order, grouping and repetition of the candidates do not matter."""
     winner = F.max(F.struct(*order, *BAR_FIELDS)).alias("winner")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.functions.numeric import relative_change
 from tickertide.operators.windows import following, last_known, previous
 from tickertide.settings import BAR_FIELDS, BAR_KEY
 from tickertide.sources.tables import local_table
@@ -52,6 +53,27 @@ class Grid:
             *BAR_KEY, *(F.when(listed, F.col(name)).alias(name) for name in (field, "observed_on"))
         )
 
+    def filled_gaps(self) -> DataFrame:
+        """Each stretch of market dates over which ``filled`` carries a close.
+
+        ``resumed_on`` and ``resume_return`` are null for a stretch that lasts to the end.
+        """
+        close, position = F.col("close_price"), F.col("dates_before")
+        next_position = F.nvl(following(position), F.lit(len(self._dates)))
+        return (
+            self._bars.filter(close.isNotNull())
+            .join(self._calendar, "trade_date")
+            .select(
+                "symbol",
+                F.col("trade_date").alias("observed_on"),
+                close,
+                (next_position - position - 1).alias("filled_days"),
+                following("trade_date").alias("resumed_on"),
+                relative_change(following(close), close).alias("resume_return"),
+            )
+            .filter(F.col("filled_days") > 0)
+        )
+
     def missing_counts(self) -> DataFrame:
         """Per symbol and field, the number of market dates without a value."""
         days = F.lit(len(self._dates)).cast("bigint")

@@ -103,7 +103,8 @@ def with_status(
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Add to each symbol its row count after every stage, and where it drops out, or ``ok``."""
-    rows = join_sentiment(indicators.with_indicators(bars.complete(raw_bars, period)), series, "left")
+    measured = indicators.with_indicators(bars.complete(raw_bars, period))
+    rows = join_sentiment(measured, series, "left")
     stages = {
         "bar_rows": F.lit(True),
         "indicator_rows": indicators.has_indicators(),

@@ -42,9 +42,14 @@ def with_publication_time(news: DataFrame) -> DataFrame:
     return timed.withColumn("news_date", utc_day(F.col("published_at")))
 
 
+def titled(news: DataFrame) -> DataFrame:
+    """Drop the headlines whose title is null, empty or only white space."""
+    return news.filter(has_text(F.col("title")))
+
+
 def clean(news: DataFrame) -> DataFrame:
     """Drop headlines without text and read the times of the rest. Titles stay as they are."""
-    return with_publication_time(news.filter(has_text(F.col("title"))))
+    return with_publication_time(titled(news))
 
 
 def dated(headlines: DataFrame) -> DataFrame:

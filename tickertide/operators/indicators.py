@@ -41,8 +41,8 @@ def with_bollinger_bands(
             deviation: rolling(F.stddev_samp, "close_price", window),
         }
     )
-    margin = F.col(deviation) * deviations
-    return rows.withColumns({"upper_band": F.col(mean) + margin, "lower_band": F.col(mean) - margin})
+    middle, margin = F.col(mean), F.col(deviation) * deviations
+    return rows.withColumns({"upper_band": middle + margin, "lower_band": middle - margin})
 
 
 def with_rsi(rows: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
@@ -97,7 +97,7 @@ def model_rows(complete_bars: DataFrame) -> DataFrame:
 
 
 def panel(filled_closes: DataFrame) -> DataFrame:
-    """Returns and indicators of gap-filled closes, warm-up rows included, for charts and screens."""
+    """Returns and indicators of gap-filled closes, warm-up rows included, for charts."""
     return with_indicators(with_returns(filled_closes)).select(
         *BAR_KEY,
         "close_price",

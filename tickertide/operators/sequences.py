@@ -128,7 +128,7 @@ def control_totals(samples: DataFrame) -> DataFrame:
 
 
 def set_shapes(rows: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Size, shape and date range of both sets, worked out from feature rows without cutting them."""
+    """Size, shape and date range of both sets, counted without cutting any sample."""
     shapes = (
         long_enough(rows, length)
         .filter(F.col("row_no") > length)

@@ -59,7 +59,8 @@ def stored_model_predictions(spark: SparkSession, data_dir: str, model_dir: str
 def stored_model_loss(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
     """Measure the stored network's mean squared error on the train and on the test set."""
     scaled, model = _served(spark, data_dir, model_dir)
-    return inference.losses(sequences.to_segments(scaled, model.architecture.time_steps), loss=model)
+    segments = sequences.to_segments(scaled, model.architecture.time_steps)
+    return inference.losses(segments, loss=model)
 
 
 def stored_model_scorecard(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
@@ -94,7 +95,7 @@ def multi_step_forecast(
 
 
 def _served(spark: SparkSession, data_dir: str, model_dir: str) -> tuple[DataFrame, Model]:
-    """The stored network, preceded by the scaled rows of the symbols that are long enough for it."""
+    """The scaled rows of the symbols that the stored network can serve, and that network."""
     model = inputs.stored_model(spark, data_dir, model_dir)
     scaled = inputs.scaled_rows(spark, data_dir, model_dir)
     return features.long_enough(scaled, model.architecture.time_steps), model

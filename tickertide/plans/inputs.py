@@ -10,6 +10,7 @@ from tickertide.operators import bars, features, headlines, returns, scaling, sc
 from tickertide.operators.distribution import spread_if_small
 from tickertide.operators.scoring import Lexicon
 from tickertide.settings import STUDY_PERIOD, Period
+from tickertide.sources.sentiment_csv import read_daily_sentiment
 from tickertide.sources.tables import read_table
 
 
@@ -58,9 +59,16 @@ def bar_returns(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIO
     return returns.bar_returns(complete_bars(spark, data_dir, period))
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_series(spark: SparkSession, data_dir: str, sentiment_file: str = "") -> DataFrame:
+    """The market series among the input tables, or the one in a file that a news job published."""
+    if sentiment_file:
+        return read_daily_sentiment(spark, sentiment_file)
+    return read_table(spark, data_dir, "market_sentiment")
+
+
+def feature_rows(spark: SparkSession, data_dir: str, sentiment_file: str = "") -> DataFrame:
     """Indicators and market sentiment per symbol and day, split into train and test."""
-    series = read_table(spark, data_dir, "market_sentiment")
+    series = sentiment_series(spark, data_dir, sentiment_file)
     return features.feature_rows(read_table(spark, data_dir, "daily_bars"), series)
 
 

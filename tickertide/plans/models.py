@@ -54,8 +54,8 @@ def forecast_holdout_prices(
 ) -> DataFrame:
     """Train the forecaster and predict every test day's close in price units."""
     output = JobOutput(spark, output_dir, "forecast_holdout_prices")
-    predictions = _market_run(output, data_dir, settings, period).predictions()
-    return predictions.select(*BAR_KEY, "close_price", "baseline", "scaled_prediction", "prediction")
+    stored = _market_run(output, data_dir, settings, period).predictions()
+    return stored.select(*BAR_KEY, "close_price", "baseline", "scaled_prediction", "prediction")
 
 
 def forecast_from_news_and_prices(
@@ -116,7 +116,7 @@ def tune_forecaster(
     settings: TrainingSettings | None = None,
 ) -> DataFrame:
     """Search network shapes and input lengths on a slice of the train set, and store the best."""
-    rows = materialize(sequences.of_split(inputs.feature_rows(spark, data_dir), "train"), "features")
+    rows = materialize(sequences.of_split(inputs.feature_rows(spark, data_dir), "train"), "train")
     # Splitting the train rows again turns the last fifth of their samples into the held-out set.
     resplit = features.split_in_time(scaling.fit_and_scale(rows), warm_up=SEQUENCE_LENGTH)
     search = experiments.search_shapes(sequences.stored_segments(resplit), settings=settings)

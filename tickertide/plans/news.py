@@ -96,14 +96,16 @@ def latest_headlines(
 
 def score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every headline a rule-based sentiment score from -1 to 1."""
-    cleaned = headlines.clean(inputs.news(spark, data_dir))
+    cleaned = headlines.titled(inputs.news(spark, data_dir))
     return scoring.score(cleaned, inputs.lexicon(spark, data_dir))
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce the whole feed to one market-wide mean score per day, stored for the price jobs."""
-    daily = sentiment.by_day(inputs.scored_headlines(spark, data_dir))
-    return JobOutput(spark, output_dir, "daily_sentiment").publish("daily_sentiment", daily)
+    """Reduce the whole feed to one mean score per day, published as a file for the price jobs."""
+    output = JobOutput(spark, output_dir, "daily_sentiment")
+    daily = output.publish("news_days", sentiment.by_day(inputs.scored_headlines(spark, data_dir)))
+    sentiment_csv.write_daily_sentiment(sentiment.as_series(daily), output.path("daily_sentiment"))
+    return daily
 
 
 def symbol_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def extreme_headlines_per_day(spark: SparkSession, data_dir: str, count: int = 3
 
 def lexicon_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which lexicon words drive the scores and which never occur."""
-    cleaned = headlines.clean(inputs.news(spark, data_dir))
+    cleaned = headlines.titled(inputs.news(spark, data_dir))
     return scoring.token_usage(cleaned, read_table(spark, data_dir, "sentiment_lexicon"))
 
 

@@ -36,6 +36,12 @@ def unpack_price_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.distinct_quotes(read_table(spark, data_dir, "price_downloads"))
 
 
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show before a merge how many bars the downloads would add, complete or revise per symbol."""
+    winners = bars.winning_quotes(read_table(spark, data_dir, "price_downloads"))
+    return bars.revision_audit(inputs.distinct_bars(spark, data_dir, Period()), winners)
+
+
 def data_coverage(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Report first date, last date and row count of every price series and of the sentiment."""
     usable_day = F.when(bars.is_complete() & period.contains("trade_date"), F.col("trade_date"))
@@ -67,6 +73,11 @@ def forward_fill_closes(
     return _grid(spark, data_dir, period).filled()
 
 
+def filled_gaps(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
+    """List the stretches that the forward fill bridges, to tell them from real flat prices."""
+    return _grid(spark, data_dir, period).filled_gaps()
+
+
 def missing_after_fill(
     spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: scored_news, bar_returns
 SELECT symbol,
-       CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative' ELSE 'neutral' END AS tone,
+       CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative'
+            ELSE 'neutral' END AS tone,
        count(*) AS headline_count,
        count(DISTINCT trade_date) AS trading_days,
        avg(daily_return) AS mean_return

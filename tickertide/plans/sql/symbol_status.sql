@@ -3,7 +3,8 @@ WITH counted AS (
     SELECT symbol,
            symbol IN (SELECT symbol FROM watchlist_members) AS is_requested,
            (SELECT count(*) FROM complete_bars WHERE symbol = known.symbol) AS bar_rows,
-           (SELECT count(*) FROM technical_indicators WHERE symbol = known.symbol) AS indicator_rows,
+           (SELECT count(*) FROM technical_indicators WHERE symbol = known.symbol)
+               AS indicator_rows,
            (SELECT count(*) FROM feature_table WHERE symbol = known.symbol) AS joined_rows
     FROM (SELECT symbol FROM daily_bars UNION SELECT symbol FROM watchlist_members) AS known
 )

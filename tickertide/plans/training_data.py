@@ -1,4 +1,8 @@
-"""From bars and sentiment to features, scalers and the sequences a forecaster learns from."""
+"""From bars and sentiment to features, scalers and the sequences a forecaster learns from.
+
+Sentiment comes from the ``market_sentiment`` table, or with ``sentiment_file`` from the
+comma-separated file that a news job published.
+"""
 
 from __future__ import annotations
 
@@ -24,9 +28,9 @@ from tickertide.sources.tables import read_table
 _SEQUENCE_ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, sentiment_file: str = "") -> DataFrame:
     """Join indicators to daily sentiment, keep the eight features and split each symbol in time."""
-    return inputs.feature_rows(spark, data_dir).select(*BAR_KEY, "split", *FEATURES)
+    return inputs.feature_rows(spark, data_dir, sentiment_file).select(*BAR_KEY, "split", *FEATURES)
 
 
 def join_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +98,7 @@ def prepare_training_data(
     period: Period = STUDY_PERIOD,
     ratio: float = TRAIN_RATIO,
     length: int = SEQUENCE_LENGTH,
+    sentiment_file: str = "",
 ) -> DataFrame:
     """Store features, scalers and pooled train and test sequences, and return control totals.
 
@@ -101,7 +106,7 @@ def prepare_training_data(
     """
     output = JobOutput(spark, output_dir, "prepare_training_data")
     raw_bars = read_table(spark, data_dir, "daily_bars")
-    series = read_table(spark, data_dir, "market_sentiment")
+    series = inputs.sentiment_series(spark, data_dir, sentiment_file)
     output.report("skipped_symbols", features.skipped(raw_bars, series, period, ratio, length))
     rows = output.publish("features", features.feature_rows(raw_bars, series, period, ratio))
     output.publish("scalers", scaling.fit_scalers(rows))

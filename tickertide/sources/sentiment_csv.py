@@ -41,7 +41,7 @@ def write_daily_sentiment(
 def read_daily_sentiment(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """Read ``(sentiment_date, sentiment)`` from a published folder or from plain CSV files.
 
-    A missing column raises at once. A missing or unreadable date fails the first action on the
+    A missing column raises at once. A missing or unreadable value fails the first action on the
     result, whatever filter is put on it, so that no day is lost silently.
     """
     published = VersionedFolder(spark, path).current()
@@ -51,7 +51,6 @@ def read_daily_sentiment(spark: SparkSession, path: str, separator: str = ",") -
     header = spark.read.csv(path, **options).columns
     require_columns(header, types, path)
     schema = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    day = F.coalesce(DATE_HEADER, F.raise_error(f"{path} has a row without a date"))
-    return spark.read.csv(path, schema, enforceSchema=False, **options).select(
-        evaluated_once(day).alias("sentiment_date"), F.col(SCORE_HEADER).alias("sentiment")
-    )
+    day, score = (F.coalesce(name, F.raise_error(f"{path}: a row lacks {name}")) for name in types)
+    rows = spark.read.csv(path, schema, enforceSchema=False, **options)
+    return rows.select(evaluated_once(day).alias("sentiment_date"), score.alias("sentiment"))

@@ -63,7 +63,9 @@ def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     return fingerprint(*(Folder(spark, table_path(data_dir, name)).signature() for name in names))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows, such as a loss history, as a table that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -65,7 +65,8 @@ def sliding_totals_writer(
     timely = delay.between(0, max_delay // timedelta(microseconds=1))
 
     def summarize(batch: DataFrame) -> DataFrame:
-        scored = scoring.score(_usable(batch).filter(timely), lexicon, ["stock_symbol", "news_date"])
+        counted = _usable(batch).filter(timely)
+        scored = scoring.score(counted, lexicon, ["stock_symbol", "news_date"])
         return sentiment.sliding_totals(scored, window_days)
 
     return merging(

@@ -28,8 +28,7 @@ def merge_downloads(history: VersionedTable, downloads: DataFrame) -> None:
     Each stored bar remembers when it was fetched, so downloads may be applied twice or out of
     order without an older quote ever displacing a newer one.
     """
-    winners = bars.latest_revision(bars.quotes(downloads).filter("is_complete"))
-    history.merge(winners, bars.latest_revision)
+    history.merge(bars.winning_quotes(downloads), bars.latest_revision)
 
 
 def refresh_indicators(
