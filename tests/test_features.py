@@ -26,7 +26,7 @@ def test_a_constant_feature_has_a_range_of_one(spark):
 def test_stored_scalers_scale_like_freshly_fitted_ones(spark):
     rows = feature_rows_of(spark, A=random_walk(0, 40), B=[3])
     stored = scaling.apply_scalers(rows, scaling.fit_scalers(rows))
-    assert_same_rows(stored, scaling.fit_and_scale(rows), tolerance=0)
+    assert_same_rows(stored.drop("last_train_date"), scaling.fit_and_scale(rows), tolerance=0)
 
 
 @pytest.mark.parametrize("size", [1, 2, 5, 128])

@@ -47,7 +47,8 @@ def test_full_training_beats_the_baseline_and_its_model_reproduces_it(spark, tin
     held_out = rows[is_test]
     outputs = plain.network_outputs(saved_tensors(spark, tmp_path), x[is_test])
     assert history.val_loss.iloc[-1] == pytest.approx(np.mean((outputs - held_out.y) ** 2))
-    assert_same_rows(ModelStore(spark, f"{tmp_path}/model").scalers(), stated(tiny, "fit_scalers"))
+    scalers = ModelStore(spark, f"{tmp_path}/model").scalers()
+    assert_same_rows(scalers.drop("last_train_date"), stated(tiny, "fit_scalers"))
 
     found = models.forecast_holdout_prices(spark, tiny, str(tmp_path)).orderBy(*KEY).toPandas()
     prices = outputs * held_out.close_range + held_out.close_min

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests import plain
+from tickertide.forecasting.inference import outputs
 from tickertide.forecasting.network import Architecture, Model, Network
 from tickertide.forecasting.store import tensor_rows
 
@@ -59,9 +60,12 @@ def test_fresh_weights():
     assert tensors["lstm2_bias"].tolist() == [[0] * 32 + [1] * 32 + [0] * 64]
 
 
-@pytest.mark.parametrize(
-    "layout", [{"dropout": (0.2,)}, {"dense_units": (4,)}, {"lstm_units": (2000, 2000)}]
-)
+@pytest.mark.parametrize("layout", [{"dropout": (0.2,)}, {"dense_units": (4,)}])
 def test_impossible_shapes_are_refused(layout):
     with pytest.raises(ValueError):
         Architecture(**layout)
+
+
+def test_a_huge_network_is_not_sent_to_tasks():
+    with pytest.raises(ValueError, match="too many"):
+        outputs(Model(Architecture(lstm_units=(2000, 2000)), np.empty(0)))

@@ -19,10 +19,11 @@ from tickertide.operators.sequences import deal, for_both_splits, of_split, to_s
 
 def outputs(model: Model) -> Column:
     """For a segment, the array of the network's outputs, one per sample."""
+    model.architecture.require_broadcastable()
 
     @F.arrow_udf("array<double>")
     def network_outputs(steps: pa.Array, counts: pa.Array) -> pa.Array:
-        return predict_shard(steps, counts, model)
+        return predict_shard(pa.table({"steps": steps, "samples": counts}), model)
 
     return network_outputs("steps", "samples")
 
@@ -70,6 +71,7 @@ def roll_forward(scaled: DataFrame, model: Model, horizon: int = 10) -> DataFram
     the other features keep their last observed values.
     """
     architecture = model.architecture
+    architecture.require_broadcastable()
 
     @F.arrow_udf("array<double>")
     def future_outputs(steps: pa.Array) -> pa.Array:

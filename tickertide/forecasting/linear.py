@@ -17,7 +17,7 @@ from tickertide.sources.storage import materialize
 from tickertide.sources.tables import local_table
 
 # Directions of the normal equations weaker than this, relative to the strongest, are noise.
-_RANK_TOLERANCE = 1e-14
+_RANK_TOLERANCE = 1e-13
 
 
 def least_squares(

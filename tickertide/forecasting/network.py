@@ -15,8 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
-# Weights are sent to every task and collected from a few, so their number is bounded.
-MAX_PARAMETERS = 1_000_000
+MAX_BROADCAST_PARAMETERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -34,14 +33,17 @@ class Architecture:
             raise ValueError("a network needs at least one LSTM layer and a dropout rate for each")
         if self.dense_units[-1:] != (1,):
             raise ValueError("the last dense layer must have exactly one unit")
-        if self.parameters > MAX_PARAMETERS:
-            raise ValueError(f"{self.parameters} weights exceed the limit of {MAX_PARAMETERS}")
 
     @property
     def parameters(self) -> int:
         """The length of the flat vector."""
         return sum(rows * columns for rows, columns in self.tensor_shapes().values())
 
+    def require_broadcastable(self) -> None:
+        """Raise unless the weights are small enough to send with every task."""
+        if self.parameters > MAX_BROADCAST_PARAMETERS:
+            raise ValueError(f"{self.parameters} weights are too many to send with every task")
+
     def tensor_shapes(self) -> dict[str, tuple[int, int]]:
         """Name and shape of every tensor, in the order they take in the flat vector."""
         shapes, width = {}, self.inputs

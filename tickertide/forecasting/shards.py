@@ -33,27 +33,34 @@ class TrainingSettings:
 
 
 class Samples:
-    """The samples of some segments, cut from their shared rows one batch at a time."""
+    """The samples of some segments, cut from their shared rows one batch at a time.
 
-    def __init__(self, steps: pa.Array, counts: pa.Array, dtype: type) -> None:
-        counts = np.asarray(counts)
+    If the segments have a ``symbol_index``, every step is widened to the network's number of
+    inputs with flags, of which the one at that index is set.
+    """
+
+    def __init__(self, segments: pa.Table, dtype: type) -> None:
+        steps, counts = segments["steps"], segments["samples"].to_numpy()
         ends = np.cumsum(pc.list_value_length(steps))
         self._rows = np.asarray(pc.list_flatten(steps, recursive=True), dtype).reshape(ends[-1], -1)
         self._targets = np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum())
         self._length = int(self._targets[0])
+        flagged = "symbol_index" in segments.column_names
+        self._flags = np.repeat(segments["symbol_index"].to_numpy(), counts) if flagged else None
 
     def __len__(self) -> int:
         return len(self._targets)
 
     def inputs(self, chosen: np.ndarray | slice, architecture: Architecture) -> np.ndarray:
         """The newest steps and leading features that a network of this shape reads."""
-        steps, width = architecture.time_steps, architecture.inputs
-        if steps > self._length or width > self._rows.shape[1]:
-            raise ValueError(
-                f"the network reads {steps} x {width} values, "
-                f"but samples have {self._length} x {self._rows.shape[1]}"
-            )
-        return self._rows[self._targets[chosen, None] + np.arange(-steps, 0), :width]
+        steps, width = min(architecture.time_steps, self._length), architecture.inputs
+        x = self._rows[self._targets[chosen, None] + np.arange(-steps, 0), :width]
+        if self._flags is not None:
+            flags = self._flags[chosen, None, None] == np.arange(width - x.shape[2])
+            x = np.concatenate([x, flags.repeat(steps, axis=1)], axis=2)
+        if x.shape[1:] != (architecture.time_steps, width):
+            raise ValueError(f"samples of shape {x.shape[1:]} are too small for {architecture}")
+        return x
 
     def labels(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The scaled closes to predict."""
@@ -76,17 +83,23 @@ class State:
         vectors[0] = weights
         return cls(vectors)
 
+    @classmethod
+    def from_row(cls, row: dict) -> State:
+        """The state in a row of ``STATE_SCHEMA``."""
+        vectors = np.frombuffer(row["vectors"], np.float32).reshape(3, -1)
+        return cls(vectors, row["updates"], row["samples"], row["loss"])
+
     @classmethod
     def average(cls, rows: Iterable[dict]) -> State:
         """The mean of states given as rows, each weighted by the samples it was trained on."""
-        rows = sorted(rows, key=lambda row: row["shard"])
-        shares = [row["samples"] for row in rows]
-        vectors = [np.frombuffer(row["vectors"], np.float32).reshape(3, -1) for row in rows]
+        states = [cls.from_row(row) for row in sorted(rows, key=lambda row: row["shard"])]
+        shares = [state.samples for state in states]
+        vectors = np.average([state.vectors for state in states], axis=0, weights=shares)
         return cls(
-            vectors=np.average(vectors, axis=0, weights=shares).astype(np.float32),
-            updates=int(np.average([row["updates"] for row in rows], weights=shares)),
+            vectors=vectors.astype(np.float32),
+            updates=int(np.average([state.updates for state in states], weights=shares)),
             samples=sum(shares),
-            loss=float(np.average([row["loss"] for row in rows], weights=shares)),
+            loss=float(np.average([state.loss for state in states], weights=shares)),
         )
 
     def as_row(self, shard: int) -> dict:
@@ -107,7 +120,7 @@ def train_shard(
 ) -> State:
     """One pass of mini-batch Adam over all samples of a shard, in shuffled order."""
     segments = segments.sort_by([("symbol", "ascending"), ("segment_no", "ascending")])
-    samples = Samples(segments["steps"], segments["samples"], np.float32)
+    samples = Samples(segments, np.float32)
     rng = np.random.default_rng([settings.seed, shard, start.updates])
     vectors = start.vectors.copy()
     weights, first, second = vectors
@@ -127,13 +140,13 @@ def train_shard(
     return State(vectors, updates, len(samples), squared_error / len(samples))
 
 
-def predict_shard(steps: pa.Array, counts: pa.Array, model: Model) -> pa.Array:
+def predict_shard(segments: pa.Table, model: Model) -> pa.Array:
     """For each segment, the list of the network's outputs for its samples."""
-    samples = Samples(steps, counts, model.weights.dtype)
+    samples = Samples(segments, model.weights.dtype)
     network = Network(model.architecture, model.weights)
     outputs = [
         network.predict(samples.inputs(slice(begin, begin + INFERENCE_BATCH), model.architecture))
         for begin in range(0, len(samples), INFERENCE_BATCH)
     ]
-    offsets = np.concatenate([[0], np.cumsum(counts)])
+    offsets = np.concatenate([[0], np.cumsum(segments["samples"])])
     return pa.ListArray.from_arrays(offsets, np.concatenate(outputs, dtype=np.float64))

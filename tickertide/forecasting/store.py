@@ -46,13 +46,19 @@ class ModelStore:
         self.versions = VersionedFolder(spark, path)
 
     def save(self, model: Model, scalers: DataFrame | None = None, **notes: Any) -> Version:
-        """Publish weights, scalers and ``notes`` such as the training settings in one step."""
-        draft = self.versions.draft()
+        """Publish weights, scalers and ``notes`` such as the training settings in one step.
+
+        Without ``scalers`` the new version keeps using those of the version before it.
+        """
+        previous, draft = self.versions.current(), self.versions.draft()
         tensors = local_table(self.spark, tensor_rows(model), TENSOR_SCHEMA)
         tensors.coalesce(1).write.parquet(f"{draft.path}/network_weights.parquet")
+        scalers_in = previous.details["scalers_in"] if previous else None
         if scalers is not None:
             scalers.write.parquet(f"{draft.path}/scalers.parquet")
-        return self.versions.commit(draft, architecture=asdict(model.architecture), **notes)
+            scalers_in = draft.name
+        layout = asdict(model.architecture)
+        return self.versions.commit(draft, architecture=layout, scalers_in=scalers_in, **notes)
 
     def load(self, version: str = "") -> Model:
         """The current or a named version of the network."""
@@ -66,5 +72,8 @@ class ModelStore:
         return from_tensors(tensors, Architecture(**layout))
 
     def scalers(self, version: str = "") -> DataFrame:
-        """The scalers that were saved with the current or a named version."""
-        return self.spark.read.parquet(f"{self.versions.version(version).path}/scalers.parquet")
+        """The scalers that belong to the current or a named version."""
+        holder = self.versions.version(version).details["scalers_in"]
+        if holder is None:
+            raise FileNotFoundError(f"the model at {self.versions.path} was saved without scalers")
+        return self.spark.read.parquet(f"{self.versions.path}/{holder}/scalers.parquet")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertide.sources.storage import materialize
+from tickertide.sources.tables import local_table
 
 MAX_BROADCAST_BYTES = 10 << 20
 _SMALL_SPLIT_BYTES = 4 << 20
@@ -94,11 +96,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     stored = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()), "ranges")
     stored = stored.withColumn("_range", F.shiftright("_id", _POSITION_BITS))
 
-    # One row per task of the sort: few enough to add up in one place and to broadcast.
-    sizes = stored.groupBy("_range").count()
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
-    offsets = sizes.select("_range", before.alias("_before"))
+    # One row per task of the sort: few enough to collect and to broadcast.
+    sizes = dict(sorted(stored.groupBy("_range").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    offsets = local_table(rows.sparkSession, starts, "_range bigint, _before bigint")
 
     position = F.col("_id") - F.shiftleft("_range", _POSITION_BITS)
     numbered = stored.join(F.broadcast(offsets), "_range")

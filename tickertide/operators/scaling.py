@@ -21,34 +21,28 @@ from tickertide.settings import BAR_KEY, FEATURES
 _EDGE = 1e-6
 
 
-def train_ranges(rows: DataFrame) -> DataFrame:
-    """One row per symbol with the input of ``scale_between``, and the extent of its train rows."""
+def fit_scalers(rows: DataFrame) -> DataFrame:
+    """One row per symbol and feature: the extent of the train rows, and their extreme values."""
+    per_feature = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.min(name).cast("double").alias("min_value"),
+            F.max(name).cast("double").alias("max_value"),
+        )
+        for name in FEATURES
+    )
     return (
         rows.filter(F.col("split") == "train")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("train_rows"),
             F.max("trade_date").alias("last_train_date"),
-            *(F.min(name).cast("double").alias(f"{name}_low") for name in FEATURES),
-            *(F.max(name).cast("double").alias(f"{name}_high") for name in FEATURES),
+            F.inline(F.array(*per_feature)),
         )
+        .select("symbol", "feature", "train_rows", "last_train_date", "min_value", "max_value")
     )
 
 
-def fit_scalers(rows: DataFrame) -> DataFrame:
-    """One row per symbol and feature with its ``min_value`` and ``max_value`` in training."""
-    per_feature = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            "train_rows",
-            F.col(f"{name}_low").alias("min_value"),
-            F.col(f"{name}_high").alias("max_value"),
-        )
-        for name in FEATURES
-    )
-    return train_ranges(rows).select("symbol", F.inline(F.array(*per_feature)))
-
-
 def fit_and_scale(rows: DataFrame) -> DataFrame:
     """Scale split feature rows in one pass, with windows in place of a join back."""
     is_train, frame, extremes = F.col("split") == "train", whole_history(), {}
@@ -60,24 +54,30 @@ def fit_and_scale(rows: DataFrame) -> DataFrame:
 
 
 def apply_scalers(rows: DataFrame, scalers: DataFrame) -> DataFrame:
-    """Scale rows, also of a stream, with stored scalers; symbols without one are left out."""
+    """Scale rows, also of a stream, with stored scalers, and add their ``last_train_date``.
+
+    Symbols without a scaler are left out.
+    """
     extremes = (
-        F.max(F.when(F.col("feature") == name, F.col(stored))).alias(f"{name}_{end}")
+        F.expr(f"max({stored}) FILTER (WHERE feature = '{name}') AS {name}_{end}")
         for name in FEATURES
         for stored, end in (("min_value", "low"), ("max_value", "high"))
     )
-    return scale_between(rows.join(scalers.groupBy("symbol").agg(*extremes), "symbol"))
+    per_symbol = scalers.groupBy("symbol", "last_train_date").agg(*extremes)
+    return scale_between(rows.join(per_symbol, "symbol"))
 
 
 def scale_between(rows: DataFrame) -> DataFrame:
     """Scale each feature between the row's own ``<feature>_low`` and ``<feature>_high``."""
-    lows = [F.col(f"{name}_low").cast("double") for name in FEATURES]
-    highs = [F.col(f"{name}_high") for name in FEATURES]
-    ranges = [F.when(high > low, high - low).otherwise(1.0) for low, high in zip(lows, highs)]
-    scaled = [(F.col(name) - low) / span for name, low, span in zip(FEATURES, lows, ranges)]
-    return rows.withColumns(
-        {"features": F.array(*scaled), "close_min": lows[0], "close_range": ranges[0]}
-    ).drop(*(f"{name}_{end}" for name in FEATURES for end in ("low", "high")))
+    ranges = [f"if({name}_high > {name}_low, {name}_high - {name}_low, 1D)" for name in FEATURES]
+    scaled = [f"({name} - {name}_low) / {span}" for name, span in zip(FEATURES, ranges)]
+    added = {
+        "features": F.array(*map(F.expr, scaled)),
+        "close_min": F.col("close_price_low"),
+        "close_range": F.expr(ranges[0]),
+    }
+    extremes = (f"{name}_{end}" for name in FEATURES for end in ("low", "high"))
+    return rows.withColumns(added).drop(*extremes)
 
 
 def to_price(scaled_close: Column) -> Column:

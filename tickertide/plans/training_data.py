@@ -55,7 +55,8 @@ def symbol_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store a min-max scaler for each symbol and feature, on train rows only."""
     scalers = scaling.fit_scalers(inputs.feature_rows(spark, data_dir))
-    return JobOutput(spark, output_dir, "fit_scalers").publish("scalers", scalers)
+    stored = JobOutput(spark, output_dir, "fit_scalers").publish("scalers", scalers)
+    return stored.drop("last_train_date")
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
