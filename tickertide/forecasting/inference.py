@@ -93,7 +93,7 @@ def roll_forward(scaled: DataFrame, model: Model, horizon: int = 10) -> DataFram
             F.sort_array(F.collect_list(F.struct("trade_date", "features"))).alias("rows"),
         )
         .filter(F.size("rows") == architecture.time_steps)
-        .repartition(task_count(scaled.sparkSession), "symbol")
+        .repartition(task_count(scaled), "symbol")
         .select("*", F.posexplode(future_outputs("rows.features")).alias("index", "output"))
         .select(
             "symbol",

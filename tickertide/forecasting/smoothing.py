@@ -27,7 +27,7 @@ def fit_weights(rows: DataFrame) -> DataFrame:
     percent, and the best one's neighbourhood again in finer steps.
     """
     closes = rows.filter("train_rows > 1").select("symbol", "row_no", "train_rows", "close_price")
-    spread = closes.repartition(task_count(rows.sparkSession), "symbol")
+    spread = closes.repartition(task_count(rows), "symbol")
     return spread.groupBy("symbol").applyInArrow(_fit_symbol, _SCHEMA)
 
 

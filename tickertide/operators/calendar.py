@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.numeric import relative_change
+from tickertide.operators.distribution import task_count
 from tickertide.operators.windows import following, last_known, previous
 from tickertide.settings import BAR_FIELDS, BAR_KEY
 from tickertide.sources.tables import local_table
@@ -23,6 +24,8 @@ class Grid:
 
     def __init__(self, bars: DataFrame) -> None:
         self._bars = bars
+        # A few bars can stretch to many cells, so tasks must not be merged by their input size.
+        self._by_symbol = bars.repartition(task_count(bars), "symbol")
         # At most 366 dates a year, however many bars: safe to collect and to broadcast.
         self._dates = sorted(row[0] for row in bars.select("trade_date").distinct().collect())
         numbered = enumerate(self._dates)
@@ -32,7 +35,7 @@ class Grid:
     def aligned(self) -> DataFrame:
         """One row per cell with ``has_bar``; the fields of a cell without a bar are null."""
         has_bar = F.col("trade_date") == F.col("bar_date")
-        return self._stretch(self._bars).select(
+        return self._stretch(self._by_symbol).select(
             *BAR_KEY,
             has_bar.alias("has_bar"),
             *(F.when(has_bar, F.col(name)).alias(name) for name in BAR_FIELDS),
@@ -43,7 +46,7 @@ class Grid:
 
         A value is carried without limit. Cells before a symbol's first value stay null.
         """
-        known = self._bars.select(
+        known = self._by_symbol.select(
             *BAR_KEY,
             last_known(field).alias(field),
             last_known(_date_if_known(field)).alias("observed_on"),

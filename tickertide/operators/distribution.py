@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.sources.storage import materialize
@@ -13,14 +13,27 @@ from tickertide.sources.tables import local_table
 
 MAX_BROADCAST_BYTES = 10 << 20
 _SMALL_SPLIT_BYTES = 4 << 20
+_LEAST_TASK_BYTES = 256 << 10
 # monotonically_increasing_id keeps the row's position in this many low bits.
 _POSITION_BITS = 33
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage gets: the shuffle width, and at least every core."""
+def task_count(*inputs: DataFrame) -> int:
+    """How many tasks a stage gets that does far more work than the size of its input suggests.
+
+    Adaptive execution would merge its partitions by size. It gets every core instead, and the
+    full shuffle width unless the tables it stems from are tiny.
+    """
+    spark = inputs[0].sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(width, spark.sparkContext.defaultParallelism)
+    useful = sum(map(_source_bytes, inputs)) // _LEAST_TASK_BYTES
+    return max(spark.sparkContext.defaultParallelism, min(width, useful))
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(at).computeStats().sizeInBytes() for at in range(leaves.size()))
+    return sum(int(str(size)) for size in sizes)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,11 +46,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
-def spread_if_small(rows: DataFrame, *unique_key: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     """Share out an input that is too small to give every core a split; leave others in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    small = estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES
-    return rows.repartition(cores, *unique_key) if small else rows
+    small = _source_bytes(rows) < cores * _SMALL_SPLIT_BYTES
+    return rows.repartition(cores, *key) if small else rows
 
 
 def fan_out_join(
@@ -55,7 +68,7 @@ def fan_out_join(
         .filter(F.col("_slices") > 1)
     )
     slices = F.coalesce("_slices", F.lit(1))
-    tasks = task_count(requests.sparkSession)
+    tasks = task_count(requests, data)
 
     def sliced(rows: DataFrame, slice_no: Column) -> DataFrame:
         rows = rows.join(popular, key, "left").withColumn("_slice", slice_no).drop("_slices")
@@ -81,7 +94,7 @@ def top_per_group(
         return candidates.withColumn(name, place).filter(F.col(name) <= count)
 
     if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, *group, F.pmod(F.hash(*rows.columns), task_count(spark))).drop(name)
+        rows = cut(rows, *group, F.pmod(F.hash(*rows.columns), task_count(rows))).drop(name)
     return cut(rows, *group)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tickertide.functions.labels import rsi_zone
 from tickertide.functions.numeric import positive_part, relative_change
-from tickertide.operators.windows import previous, rolling, with_exponential_averages
+from tickertide.operators.distribution import spread_if_small
+from tickertide.operators.windows import history, previous, rolling, with_exponential_averages
 from tickertide.settings import BAR_KEY
 
 # The customary settings of the three indicators.
@@ -56,18 +57,16 @@ def with_rsi(rows: DataFrame, window: int = RSI_WINDOW) -> DataFrame:
     moves = rows.withColumn("_change", change).withColumns(
         {"gain": positive_part(F.col("_change")), "loss": positive_part(-F.col("_change"))}
     )
-    no_change = F.when(F.col("close_price").isNotNull(), 0.0)
-    sums = moves.withColumns(
-        {
-            "_gains": rolling(F.sum, F.nvl("gain", no_change), window),
-            "_losses": rolling(F.sum, F.nvl("loss", no_change), window),
-            "_changes": rolling(F.count, "_change", window),
-        }
-    )
+    recent = history().rowsBetween(1 - window, 0)
+    gains, losses = (F.sum(move).over(recent) for move in ("gain", "loss"))
+    closes, changes = (F.count(value).over(recent) for value in ("close_price", "_change"))
+    totals = {"_gains": gains, "_losses": losses, "_closes": closes, "_changes": changes}
     index = 100 * F.try_divide("_gains", F.col("_gains") + F.col("_losses"))
-    return sums.withColumns(
-        {"rsi": index, "rsi_strict": F.when(F.col("_changes").isNotNull(), index)}
-    ).drop("_change", "_gains", "_losses", "_changes")
+    variants = {
+        "rsi": F.when(F.col("_closes") == window, index),
+        "rsi_strict": F.when(F.col("_changes") == window, index),
+    }
+    return moves.withColumns(totals).withColumns(variants).drop("_change", *totals)
 
 
 def with_macd(
@@ -92,13 +91,16 @@ def has_indicators() -> Column:
 
 def model_rows(complete_bars: DataFrame) -> DataFrame:
     """The bars that have all indicators. The others still feed the windows of later bars."""
-    rows = with_indicators(complete_bars.select(*BAR_KEY, "close_price", "volume"))
+    closes = complete_bars.select(*BAR_KEY, "close_price", "volume")
+    rows = with_indicators(spread_if_small(closes, "symbol"))
     return rows.filter(has_indicators()).select(*BAR_KEY, "close_price", "volume", *INDICATORS)
 
 
 def panel(filled_closes: DataFrame) -> DataFrame:
     """Returns and indicators of gap-filled closes, warm-up rows included, for charts."""
-    return with_indicators(with_returns(filled_closes)).select(
+    # Much of a grid lies before its symbols list; those cells need not pass through the windows.
+    is_listed = F.col("close_price").isNotNull()
+    measured = with_indicators(with_returns(filled_closes.filter(is_listed))).select(
         *BAR_KEY,
         "close_price",
         "daily_return",
@@ -110,3 +112,5 @@ def panel(filled_closes: DataFrame) -> DataFrame:
         "macd",
         "signal_line",
     )
+    unlisted = filled_closes.filter(~is_listed).select(*BAR_KEY)
+    return measured.unionByName(unlisted, allowMissingColumns=True)

@@ -85,7 +85,7 @@ def shard_of(shards: Column | int) -> Column:
 
 def deal(segments: DataFrame, shards: int | None = None) -> DataFrame:
     """Spread segments evenly over tasks, since their small size hides how much work they are."""
-    shards = shards or task_count(segments.sparkSession)
+    shards = shards or task_count(segments)
     return segments.repartitionById(shards, shard_of(shards))
 
 
