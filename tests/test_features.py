@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, feature_rows_of, random_walk, tuples
 from tickertide.operators import evaluation, features, scaling, sequences
-from tickertide.plans import training_data
+from tickertide.plans import news, training_data
 from tickertide.sources.outputs import JobOutput
 from tickertide.sources.tables import local_table
 
@@ -58,6 +58,13 @@ def test_overall_rating_weighs_symbols_equally(spark):
     assert tuples(evaluation.overall_rating(card)) == [(3, 2, 0.7, 5.0, "GOOD")]
 
 
+def test_features_can_take_their_sentiment_from_the_news_job(spark, odd, tmp_path):
+    daily = dict(tuples(news.daily_sentiment(spark, odd, str(tmp_path)), "news_date", "sentiment"))
+    rows = training_data.feature_table(spark, odd, sentiment_file=f"{tmp_path}/daily_sentiment")
+    joined = dict(tuples(rows, "trade_date", "sentiment"))
+    assert joined and joined.items() <= daily.items()
+
+
 def test_preparation_takes_parameters_and_reports_skipped_symbols(spark, odd, tmp_path):
     totals = training_data.prepare_training_data(spark, odd, str(tmp_path), ratio=0.5, length=3)
     sizes = tuples(totals, "symbol", "train_rows", "train_samples", "test_rows", "test_samples")

@@ -124,6 +124,14 @@ def test_job_reports_and_a_rerun_replaces_the_file(spark, tmp_path):
     ]
 
 
+def test_job_takes_an_export_on_disk(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text("Date,Article_title\n2020-01-01,Shares gain\n2020-01-01,Shares flat\n")
+    data = add_files(tmp_path, **lexicon_tables())
+    daily = news.news_files_to_daily_sentiment(spark, data, export_path=str(export))
+    assert tuples(daily) == [(date(2020, 1, 1), 0.2294)]
+
+
 def test_export_on_disk(spark, tmp_path):
     export = tmp_path / "export.csv"
     records = '"two\nlines",2020-01-01,"a ""b"", c"\n,NA,NA\n,x,""\n'

@@ -48,19 +48,22 @@ def as_predictions(answered: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def mean_squared_error(output_column: str) -> Column:
-    """Aggregate over segments: the loss of their outputs in scaled units."""
+def mean_squared_error() -> Column:
+    """Aggregate over segments that have ``outputs``: their loss in scaled units."""
     labelled = F.slice("steps", -F.col("samples"), F.col("samples"))
-    errors = F.zip_with(labelled, output_column, lambda step, output: step[0] - output)
+    errors = F.zip_with(labelled, "outputs", lambda step, output: step[0] - output)
     total = F.aggregate(errors, F.lit(0.0), lambda total, error: total + error * error)
-    return F.sum(total) / F.sum("samples")
+    return (F.sum(total) / F.sum("samples")).alias("loss")
 
 
-def losses(segments: DataFrame, **models: Model) -> DataFrame:
-    """For the train and the test set: its ``samples``, and each model's loss under its name."""
-    answered = deal(segments).withColumns({name: outputs(model) for name, model in models.items()})
-    per_model = (mean_squared_error(name).alias(name) for name in models)
-    measured = answered.groupBy("split").agg(F.sum("samples").alias("samples"), *per_model)
+def loss_by_split(segments: DataFrame, model: Model) -> DataFrame:
+    """For the train and the test set: its number of ``samples`` and the model's ``loss``."""
+    measured = (
+        deal(segments)
+        .withColumn("outputs", outputs(model))
+        .groupBy("split")
+        .agg(F.sum("samples").alias("samples"), mean_squared_error())
+    )
     return for_both_splits(measured, counts=["samples"])
 
 

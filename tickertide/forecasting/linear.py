@@ -95,6 +95,7 @@ def walk_forward(rows: DataFrame, min_rows: int = SEQUENCE_LENGTH + 1) -> DataFr
     inputs, label = _elements("features"), _scaled_close("own_close_price")
     earlier = paired.filter(F.col("year") < F.col("fold_year"))
     fits = least_squares(earlier, inputs, label, by=["fold_year"])
+    # One row per calendar year, so it is safe to broadcast.
     models = local_table(
         rows.sparkSession,
         [(year, coefficients) for (year,), coefficients in fits.items()],

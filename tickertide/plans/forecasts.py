@@ -60,7 +60,7 @@ def stored_model_loss(spark: SparkSession, data_dir: str, model_dir: str = "") -
     """Measure the stored network's mean squared error on the train and on the test set."""
     scaled, model = _served(spark, data_dir, model_dir)
     segments = sequences.to_segments(scaled, model.architecture.time_steps)
-    return inference.losses(segments, loss=model)
+    return inference.loss_by_split(segments, model)
 
 
 def stored_model_scorecard(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:

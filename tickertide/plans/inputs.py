@@ -19,6 +19,11 @@ def news(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, "news_articles"), "news_id")
 
 
+def news_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw CSV exports, one file per row."""
+    return spread_if_small(read_table(spark, data_dir, "news_files"), "file_id")
+
+
 def dated_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines that have both a title and a readable publication time."""
     return headlines.dated(headlines.clean(news(spark, data_dir)))

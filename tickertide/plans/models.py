@@ -7,14 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertide.forecasting import (
-    experiments,
-    inference,
-    linear,
-    per_watchlist,
-    smoothing,
-    volatility,
-)
+from tickertide.forecasting import experiments, linear, per_watchlist, smoothing, volatility
 from tickertide.forecasting.run import ForecastRun
 from tickertide.forecasting.shards import TrainingSettings
 from tickertide.forecasting.store import ModelStore
@@ -24,9 +17,10 @@ from tickertide.plans import inputs
 from tickertide.settings import BAR_KEY, SEQUENCE_LENGTH, STUDY_PERIOD, Period
 from tickertide.sources import sentiment_csv
 from tickertide.sources.outputs import JobOutput
-from tickertide.sources.storage import materialize
-from tickertide.sources.tables import local_table, read_table, tables_fingerprint
+from tickertide.sources.storage import files_fingerprint, materialize
+from tickertide.sources.tables import local_table, read_table, table_path
 
+_TUNING_SCHEMA = "split string, samples bigint, loss_before double, loss_after double"
 _SEARCH_SCHEMA = (
     "layers string, time_steps int, fit_samples bigint, validation_samples bigint, "
     "baseline_loss double, val_loss double, is_best boolean"
@@ -39,10 +33,11 @@ def train_forecaster(
     output_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
     period: Period = STUDY_PERIOD,
+    sentiment_file: str = "",
 ) -> DataFrame:
     """Train one recurrent next-close forecaster on all symbols and report its loss per epoch."""
     output = JobOutput(spark, output_dir, "train_forecaster")
-    return _market_run(output, data_dir, settings, period).loss_history()
+    return _market_run(output, data_dir, sentiment_file, settings, period).loss_history()
 
 
 def forecast_holdout_prices(
@@ -51,10 +46,11 @@ def forecast_holdout_prices(
     output_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
     period: Period = STUDY_PERIOD,
+    sentiment_file: str = "",
 ) -> DataFrame:
     """Train the forecaster and predict every test day's close in price units."""
     output = JobOutput(spark, output_dir, "forecast_holdout_prices")
-    stored = _market_run(output, data_dir, settings, period).predictions()
+    stored = _market_run(output, data_dir, sentiment_file, settings, period).predictions()
     return stored.select(*BAR_KEY, "close_price", "baseline", "scaled_prediction", "prediction")
 
 
@@ -74,11 +70,12 @@ def forecast_from_news_and_prices(
     raw_bars = read_table(spark, data_dir, "daily_bars")
 
     news_tables = ("news_articles", "sentiment_lexicon", "sentiment_modifiers")
-    path, news = output.path("daily_sentiment"), tables_fingerprint(spark, data_dir, *news_tables)
+    news = files_fingerprint(spark, *(table_path(data_dir, name) for name in news_tables))
+    path = output.path("daily_sentiment")
     sentiment_csv.write_daily_sentiment(sentiment.as_series(daily), path, run=news)
     series = sentiment_csv.read_daily_sentiment(spark, path)
 
-    source = tables_fingerprint(spark, data_dir, *news_tables, "daily_bars")
+    source = news + files_fingerprint(spark, table_path(data_dir, "daily_bars"))
     return ForecastRun(output, raw_bars, series, source, settings, period).scorecard()
 
 
@@ -92,11 +89,15 @@ def fine_tune_stored_model(
     stored = inputs.stored_model(spark, data_dir)
     rows = materialize(inputs.feature_rows(spark, data_dir), "features")
     segments = sequences.stored_segments(scaling.fit_and_scale(rows))
-    with sharded(segments, "train") as data:
-        tuned = fine_tune(data, stored, settings).model
+    with sharded(segments, "train") as data, sharded(segments, "test") as held_out:
+        tuned = fine_tune(data, stored, settings)
+        losses = [
+            ("train", data.samples, tuned.loss_before, tuned.loss_after),
+            ("test", held_out.samples, held_out.loss(stored), held_out.loss(tuned.model)),
+        ]
     store = ModelStore(spark, JobOutput(spark, output_dir, "fine_tune_stored_model").path("model"))
-    store.save(tuned, scaling.fit_scalers(rows), settings=asdict(settings))
-    return inference.losses(segments, loss_before=stored, loss_after=store.load())
+    store.save(tuned.model, scaling.fit_scalers(rows), settings=asdict(settings))
+    return local_table(spark, losses, _TUNING_SCHEMA)
 
 
 def sentiment_ablation(
@@ -148,14 +149,16 @@ def watchlist_forecasters(
     settings: TrainingSettings = per_watchlist.LIST_TRAINING,
 ) -> DataFrame:
     """Train one forecaster per watchlist, with symbol flags as inputs, and rate it per member."""
-    rows = evaluation.with_yardsticks(inputs.scaled_rows(spark, data_dir))
-    segments = sequences.stored_segments(rows, carry=["baseline"])
+    output = JobOutput(spark, output_dir, "watchlist_forecasters")
+    rows = materialize(inputs.feature_rows(spark, data_dir), "features")
+    scaled = evaluation.with_yardsticks(scaling.fit_and_scale(rows))
+    segments = sequences.stored_segments(scaled, carry=["baseline"])
     lists = per_watchlist.trainable_lists(read_table(spark, data_dir, "watchlists"), segments)
     states = per_watchlist.train_lists(lists, segments, settings)
 
     member_order = lists.select("watchlist_id", F.col("symbols").alias("members"))
-    models = member_order.join(per_watchlist.list_tensors(states), "watchlist_id")
-    JobOutput(spark, output_dir, "watchlist_forecasters").publish("models", models)
+    output.publish("scalers", scaling.fit_scalers(rows))
+    output.publish("models", member_order.join(per_watchlist.list_tensors(states), "watchlist_id"))
 
     predictions = per_watchlist.predict_lists(lists, sequences.of_split(segments, "test"), states)
     key = ["watchlist_id", "symbol", "train_samples"]
@@ -185,9 +188,15 @@ def volatility_forecast(
 
 
 def _market_run(
-    output: JobOutput, data_dir: str, settings: TrainingSettings, period: Period
+    output: JobOutput,
+    data_dir: str,
+    sentiment_file: str,
+    settings: TrainingSettings,
+    period: Period,
 ) -> ForecastRun:
-    names = ("daily_bars", "market_sentiment")
-    raw_bars, series = (read_table(output.spark, data_dir, name) for name in names)
-    source = tables_fingerprint(output.spark, data_dir, *names)
+    spark = output.spark
+    raw_bars = read_table(spark, data_dir, "daily_bars")
+    series = inputs.sentiment_series(spark, data_dir, sentiment_file)
+    series_path = sentiment_file or table_path(data_dir, "market_sentiment")
+    source = files_fingerprint(spark, table_path(data_dir, "daily_bars"), series_path)
     return ForecastRun(output, raw_bars, series, source, settings, period)

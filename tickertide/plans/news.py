@@ -20,7 +20,7 @@ def ingest_news_files(
 ) -> DataFrame:
     """Load time and title of every record of the raw CSV exports, setting bad files aside."""
     output = JobOutput(spark, output_dir, "ingest_news_files")
-    files = read_table(spark, data_dir, "news_files")
+    files = inputs.news_files(spark, data_dir)
     output.report("rejected_files", news_csv.rejected_files(files))
     # File sizes are very uneven; rebalancing keeps that from carrying over into the table.
     return output.publish("news_records", news_csv.file_records(files).hint("rebalance"))
@@ -28,7 +28,7 @@ def ingest_news_files(
 
 def news_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each raw export whether it can be loaded, why not, and how much it holds."""
-    return news_csv.audit_files(read_table(spark, data_dir, "news_files"))
+    return news_csv.audit_files(inputs.news_files(spark, data_dir))
 
 
 def news_files_to_daily_sentiment(
@@ -37,10 +37,17 @@ def news_files_to_daily_sentiment(
     output_dir: str | None = None,
     limit: int = NEWEST_HEADLINES,
     separator: str = ",",
+    export_path: str = "",
 ) -> DataFrame:
-    """Score the newest headlines of the raw exports and publish their daily mean as a CSV file."""
+    """Score the newest headlines of the raw exports and publish their daily mean as a CSV file.
+
+    The exports are the ``news_files`` table, or the CSV files at ``export_path`` if it is given.
+    """
     output = JobOutput(spark, output_dir, "news_files_to_daily_sentiment")
-    records, key = ingest_news_files(spark, data_dir, output.root), ["file_id", "record_no"]
+    if export_path:
+        records, key = news_csv.read_news_csv(spark, export_path), ["news_id"]
+    else:
+        records, key = ingest_news_files(spark, data_dir, output.root), ["file_id", "record_no"]
     output.report("title_quality", headlines.title_quality(records))
 
     # Undated records rank last and count for no day, so they can go before the cut.

@@ -14,6 +14,8 @@ _OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Indicator windows and scoring do much work per byte, so small shuffles stay spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One chain of windows generates dozens of classes; the default cache of 100 keeps losing them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

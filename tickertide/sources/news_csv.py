@@ -1,4 +1,9 @@
-"""Headlines from raw CSV exports, of which only the time and the title matter."""
+"""Headlines from raw CSV exports, of which only the time and the title matter.
+
+Exports come as a table with one file per row, whose layouts may differ, or as files on disk. A
+row's file is a single value and so under 2 GB. The task that reads it cuts it down to the two
+fields, and only those narrow records are shuffled.
+"""
 
 from __future__ import annotations
 
@@ -83,13 +88,15 @@ def _lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_news_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_news_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Headlines from CSV files of one layout and any size, read record by record.
 
-    The files carry no key, so each record is given a ``news_id``. The rows are stored once,
-    which fixes those ids and makes the result splittable, unlike CSV with quoted line breaks.
+    A file that may have line breaks inside quotes has to be read by one task; without
+    ``multi_line`` it is split. The files carry no key, so each record is given a ``news_id``.
+    The rows are stored once, which fixes those ids and lets all later steps run in parallel.
     """
-    export = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    options = {"header": True, "multiLine": multi_line, "escape": '"', "enforceSchema": False}
+    export = spark.read.csv(path, **options)
     require_columns(export.columns, HEADERS.values(), path)
     headlines = export.select(
         F.monotonically_increasing_id().alias("news_id"),

@@ -41,6 +41,11 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest that changes when files are added to, or replaced under, any of these paths."""
+    return fingerprint(*(Folder(spark, path).signature() for path in paths))
+
+
 class Folder:
     """A folder in shared storage, for the few small files that are not tables."""
 

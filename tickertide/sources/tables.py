@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickertide.sources.storage import Folder, fingerprint
-
 _QUOTE = "open_price double, high_price double, low_price double, close_price double, volume bigint"
 
 SCHEMAS = {
@@ -58,11 +56,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """A digest that changes when the files of any of these input tables change."""
-    return fingerprint(*(Folder(spark, table_path(data_dir, name)).signature() for name in names))
-
-
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
