@@ -10,12 +10,15 @@ Activations are laid out as ``[step, unit, sample]``, which keeps every gate con
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
 MAX_BROADCAST_PARAMETERS = 1_000_000
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -171,23 +174,22 @@ class _LstmLayer:
     """
 
     def __init__(self, matrix: np.ndarray, steps: int, samples: int, remember: bool) -> None:
-        rows, units, dtype = len(matrix), matrix.shape[1] // 4, matrix.dtype
+        rows, units, zeros = len(matrix), matrix.shape[1] // 4, partial(_aligned, matrix.dtype)
 
-        def per_step(count: int, *shape: int) -> np.ndarray:
+        def per_step(count: int, height: int) -> np.ndarray:
             if remember:
-                return np.empty((count, *shape, samples), dtype)
-            one = np.empty((*shape, samples), dtype)
-            return as_strided(one, (count, *one.shape), (0, *one.strides))
+                return zeros(count, height, samples)
+            shared = zeros(height, samples)
+            return as_strided(shared, (count, *shared.shape), (0, *shared.strides))
 
         self._matrix, self._width = matrix, rows - units - 1
         # A step multiplies the matrix with [input, previous output, 1] in a single call.
-        self._operands = np.zeros((steps + 1, rows, samples), dtype)
+        self._operands = zeros(steps + 1, rows, samples)
         self._operands[:, -1] = 1
-        self._d_operands = np.zeros((steps + 1, rows - 1, samples), dtype)
-        self._d_sums = np.empty((4 * units, steps, samples), dtype)
+        self._d_operands = per_step(steps + 1, rows - 1)
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four blocks.
-        self._halving = np.repeat(np.array([[0.5], [0.5], [1], [0.5]], dtype), units, axis=0)
-        self._halved = np.empty(matrix.T.shape, dtype)
+        self._halving = np.repeat(np.array([[0.5], [0.5], [1], [0.5]], matrix.dtype), units, axis=0)
+        self._halved, self._d_total, self._d_step = zeros(3, 4 * units, rows)
 
         gates, cells = per_step(steps, 4 * units), per_step(steps + 1, units)
         self._first_cell, self._outputs = cells[0], self._operands[1:, self._width : -1]
@@ -207,30 +209,41 @@ class _LstmLayer:
                 sigmoid *= half
                 sigmoid += half
             np.multiply(forget, cell_before, out=cell)
-            cell += admit * candidate
+            cell += np.multiply(admit, candidate, out=squashed)
             np.multiply(emit, np.tanh(cell, out=squashed), out=output)
         return self._outputs
 
     def backward(self, d_outputs: np.ndarray, d_matrix: np.ndarray) -> np.ndarray:
         """Propagate back through time: fill ``d_matrix`` and return the inputs' gradient."""
-        d_gates, d_cell = np.empty_like(self._steps[0][0]), np.zeros_like(self._first_cell)
-        d_admit, d_forget, d_candidate, d_emit = np.split(d_gates, 4)
-        one, kernels = d_gates.dtype.type(1), self._matrix[:-1]
+        work = _aligned(d_matrix.dtype, 8, *self._first_cell.shape)
+        d_admit, d_forget, d_candidate, d_emit, d_cell, d_output, d_admitted, term = work
+        d_gates = work[:4].reshape(-1, work.shape[2])
+        one, kernels = d_matrix.dtype.type(1), self._matrix[:-1]
+        self._d_total[:] = 0
         for at, step in reversed(list(enumerate(self._steps))):
             gates, admit, forget, candidate, emit, cell_before, _, squashed, output = step
-            d_output = d_outputs[at] + self._d_operands[at + 1, self._width :]
-            d_cell += d_output * (emit - output * squashed)
+            np.add(d_outputs[at], self._d_operands[at + 1, self._width :], out=d_output)
+            np.subtract(emit, np.multiply(output, squashed, out=term), out=term)
+            d_cell += np.multiply(d_output, term, out=term)
+
             # The slope of a sigmoid s is (1 - s) * s, and that of a tanh t is (1 - t) * (1 + t).
             np.subtract(one, gates, out=d_gates)
-            d_emit *= output * d_output
-            d_admitted = d_cell * admit
-            d_product = d_admitted * candidate
-            d_admit *= d_product
-            d_candidate *= d_admitted + d_product
+            d_emit *= np.multiply(d_output, output, out=term)
+            np.multiply(d_cell, admit, out=d_admitted)
+            d_admit *= np.multiply(d_admitted, candidate, out=term)
+            d_candidate *= np.add(d_admitted, term, out=term)
             d_cell *= forget
-            d_forget *= d_cell * cell_before
+            d_forget *= np.multiply(d_cell, cell_before, out=term)
+
             np.dot(kernels, d_gates, out=self._d_operands[at])
-            self._d_sums[:, at] = d_gates
-        operands = self._operands[:-1].swapaxes(0, 1).reshape(len(d_matrix), -1)
-        np.dot(operands, self._d_sums.reshape(len(d_gates), -1).T, out=d_matrix)
+            self._d_total += np.dot(d_gates, self._operands[at].T.copy(), out=self._d_step)
+        d_matrix[:] = self._d_total.T
         return self._d_operands[:-1, : self._width]
+
+
+def _aligned(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """Zeros that start on a cache line, where vector instructions read them fastest."""
+    size = math.prod(shape) * dtype.itemsize
+    raw = np.zeros(size + _CACHE_LINE, np.uint8)
+    start = -raw.ctypes.data % _CACHE_LINE
+    return raw[start : start + size].view(dtype).reshape(shape)
