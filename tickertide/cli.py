@@ -14,6 +14,15 @@ from tickertide.plans.catalog import QUERIES
 from tickertide.session import build_session
 
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+_HELP = {
+    "first": "first day of the period",
+    "last": "last day of the period",
+    "model_dir": "model folder of a training job, in place of the network_weights table",
+    "sentiment_file": "daily_sentiment folder of a news job, in place of market_sentiment",
+    "export_path": "CSV files to read in place of the news_files table",
+    "deliveries": "micro-batches to cut the new rows into",
+    "limit": "how many of the newest headlines to keep",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,9 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
         if "output_dir" in inspect.signature(query).parameters:
             command.add_argument("--output-dir", help="folder for the job's tables and reports")
         for option, default in _settings(query):
-            flag = "--" + option.replace("_", "-")
-            parse = _PARSERS[type(default)]
-            command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+            notes = (_HELP.get(option), None if default == "" else f"default: {default}")
+            command.add_argument(
+                "--" + option.replace("_", "-"),
+                type=_PARSERS[type(default)],
+                default=default,
+                help="; ".join(filter(None, notes)),
+            )
     return parser
 
 

@@ -1,8 +1,8 @@
 """Outputs that change in one step.
 
 Every write goes to a new numbered folder, and a commit file written last makes that folder the
-current version. A job that stops midway leaves the previous version in force, and a reader is
-never pulled out from under. Nothing is deleted; ``VersionedTable.superseded`` lists what a
+current version. A job that stops midway leaves the previous version in force, and a reader
+never loses its files. Nothing is deleted; ``VersionedTable.superseded`` lists what a
 clean-up may remove. Each output takes one writer at a time.
 """
 
@@ -132,6 +132,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
         """Add rows to the table."""
+        self._adopt_partitioning()
         self._commit(rows, self._folders(), progress)
 
     def compact(self) -> None:
@@ -145,6 +146,7 @@ class VersionedTable:
         progress: Any = None,
     ) -> None:
         """Rewrite the partitions that ``changes`` falls into as ``apply(stored, changes)``."""
+        self._adopt_partitioning()
         changes = changes.persist()
         try:
             touched = {None}
@@ -162,6 +164,12 @@ class VersionedTable:
         """Upsert: ``combine`` reduces the stored and the new rows together to one row per key."""
         self.update(changes, lambda stored, new: combine(stored.unionByName(new)), progress)
 
+    def _adopt_partitioning(self) -> None:
+        """Rewrite a table that was stored under another partitioning, before changing a part."""
+        current = self.versions.current()
+        if current and current.details["partitioning"] != str(self._partition):
+            self.compact()
+
     def _folders(self) -> dict[str, int | None]:
         current = self.versions.current()
         return current.details["folders"] if current else {}
@@ -183,5 +191,9 @@ class VersionedTable:
                 if name.startswith(f"{_PART}=")
             }
         self.versions.commit(
-            draft, folders=kept | written, schema=rows.schema.jsonValue(), progress=progress
+            draft,
+            folders=kept | written,
+            partitioning=str(self._partition),
+            schema=rows.schema.jsonValue(),
+            progress=progress,
         )
