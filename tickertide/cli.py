@@ -45,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickertide", description=__doc__)
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in QUERIES.items():
-        summary = inspect.getdoc(query).splitlines()[0]
+        summary = inspect.getdoc(query).splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")

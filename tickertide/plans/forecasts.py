@@ -30,41 +30,50 @@ _SCORECARD = (
 
 
 def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each test day's close as the mean of the previous 20, as a simple yardstick."""
+    """Forecast each test close as the mean of the 20 before it: the mark a model has to beat."""
     return sequences.of_split(_moving_average_rows(spark, data_dir), "test").select(*_FORECAST)
 
 
 def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the moving-average forecast per symbol: errors, a label and the period's sentiment."""
+    """Grade the moving-average forecast for each symbol by MAE, RMSE and R squared.
+
+    Errors are in price units. The sentiment of the test days is shown next to them for context.
+    """
     test_rows = sequences.of_split(_moving_average_rows(spark, data_dir), "test")
     return evaluation.scorecard(test_rows).select(*_SCORECARD)
 
 
 def overall_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the moving-average forecast over all symbols in one rating."""
+    """Condense the moving-average scorecard to one verdict, with all symbols weighing the same."""
     return evaluation.overall_rating(forecast_scorecard(spark, data_dir))
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 90 percent interval around each moving-average forecast, from its train errors."""
+    """Give each moving-average forecast bounds that held nine times out of ten in training.
+
+    ``is_covered`` tells whether the actual close fell between them.
+    """
     bounded = evaluation.with_intervals(_moving_average_rows(spark, data_dir))
     return bounded.select(*_FORECAST, "lower_bound", "upper_bound", "is_covered")
 
 
 def stored_model_predictions(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
-    """Apply the stored network to every test sequence and turn its outputs into prices."""
+    """Forecast every test close with the stored network, in price units."""
     return inference.predict_holdout(*_served(spark, data_dir, model_dir)).select(*_FORECAST)
 
 
 def stored_model_loss(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
-    """Measure the stored network's mean squared error on the train and on the test set."""
+    """Compute the stored network's mean squared error, in scaled units, on both sets.
+
+    A test loss far above the train loss is the sign to retrain.
+    """
     scaled, model = _served(spark, data_dir, model_dir)
     segments = sequences.to_segments(scaled, model.architecture.time_steps)
     return inference.loss_by_split(segments, model)
 
 
 def stored_model_scorecard(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
-    """Rate the stored network per symbol, to decide whether it is still fit to serve."""
+    """Grade the stored network for each symbol, to decide whether it is still fit to serve."""
     predictions = inference.predict_holdout(*_served(spark, data_dir, model_dir), ["sentiment"])
     return evaluation.scorecard(predictions).select(*_SCORECARD)
 
@@ -72,14 +81,20 @@ def stored_model_scorecard(spark: SparkSession, data_dir: str, model_dir: str =
 def actual_vs_predicted(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str = ""
 ) -> DataFrame:
-    """Store the data behind the forecast charts: every close, and the predictions of test days."""
+    """Store each symbol's closes next to the network's forecasts, ready for plotting.
+
+    Train rows have no forecast. Stores ``actual_vs_predicted``, sorted by symbol and date.
+    """
     scaled, model = _served(spark, data_dir, model_dir)
     chart = evaluation.chart_rows(scaled, inference.predict_holdout(scaled, model))
     return JobOutput(spark, output_dir, "actual_vs_predicted").publish("actual_vs_predicted", chart)
 
 
 def compare_forecasters(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
-    """Check per symbol whether the stored network beats a moving average and the last close."""
+    """Set the stored network against the moving average and the last close, symbol by symbol.
+
+    All three are rated on the same rows. An ``rmse_ratio`` below 1 beats repeating the last close.
+    """
     scaled, model = _served(spark, data_dir, model_dir)
     yardsticks = ["moving_average", "last_close"]
     predictions = inference.predict_holdout(evaluation.with_yardsticks(scaled), model, yardsticks)
@@ -90,7 +105,7 @@ def compare_forecasters(spark: SparkSession, data_dir: str, model_dir: str = "")
 def multi_step_forecast(
     spark: SparkSession, data_dir: str, model_dir: str = "", horizon: int = 10
 ) -> DataFrame:
-    """Forecast each symbol's next closes by feeding the stored network its own predictions."""
+    """Look ``horizon`` closes past each symbol's last row, each forecast building on the last."""
     return inference.roll_forward(*_served(spark, data_dir, model_dir), horizon)
 
 

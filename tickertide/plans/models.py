@@ -35,7 +35,11 @@ def train_forecaster(
     period: Period = STUDY_PERIOD,
     sentiment_file: str = "",
 ) -> DataFrame:
-    """Train one recurrent next-close forecaster on all symbols and report its loss per epoch."""
+    """Train the LSTM forecaster on the pooled samples of all symbols; return each epoch's loss.
+
+    The test set is measured after every epoch but never steers training. Stores ``features``,
+    ``model`` with its scalers, and ``loss_history``. A stopped run resumes at its last epoch.
+    """
     output = JobOutput(spark, output_dir, "train_forecaster")
     return _market_run(output, data_dir, sentiment_file, settings, period).loss_history()
 
@@ -48,7 +52,11 @@ def forecast_holdout_prices(
     period: Period = STUDY_PERIOD,
     sentiment_file: str = "",
 ) -> DataFrame:
-    """Train the forecaster and predict every test day's close in price units."""
+    """Train the forecaster, then forecast each test close from the 60 rows before it.
+
+    ``baseline`` is the symbol's mean train close, for comparison. Stores ``predictions`` besides
+    the outputs of ``train_forecaster``, whose model it reuses if given the same ``output_dir``.
+    """
     output = JobOutput(spark, output_dir, "forecast_holdout_prices")
     stored = _market_run(output, data_dir, sentiment_file, settings, period).predictions()
     return stored.select(*BAR_KEY, "close_price", "baseline", "scaled_prediction", "prediction")
@@ -61,9 +69,11 @@ def forecast_from_news_and_prices(
     settings: TrainingSettings = TrainingSettings(),
     period: Period = STUDY_PERIOD,
 ) -> DataFrame:
-    """Run end to end: score the news, join prices, train the forecaster and rate it per symbol.
+    """Run everything from raw headlines and bars to a scorecard of the trained forecaster.
 
-    All inputs are opened, and so checked for their columns, before any work starts.
+    All inputs are checked for their columns before work starts. Besides the outputs of
+    ``forecast_holdout_prices`` it stores the ``daily_sentiment`` file, ``actual_vs_predicted``,
+    ``scorecard`` and ``overall_rating``. A rerun skips the stages that are finished.
     """
     output = JobOutput(spark, output_dir, "forecast_from_news_and_prices")
     daily = sentiment.by_day(inputs.scored_headlines(spark, data_dir))
@@ -85,7 +95,10 @@ def fine_tune_stored_model(
     output_dir: str | None = None,
     settings: TrainingSettings = FINE_TUNING,
 ) -> DataFrame:
-    """Train on from the stored network's weights and save the result as a new version."""
+    """Teach the stored network the current train set; return both sets' loss before and after.
+
+    The new weights are saved as a version of ``model``. The old ones are not touched.
+    """
     stored = inputs.stored_model(spark, data_dir)
     rows = materialize(inputs.feature_rows(spark, data_dir), "features")
     segments = sequences.stored_segments(scaling.fit_and_scale(rows))
@@ -103,7 +116,10 @@ def fine_tune_stored_model(
 def sentiment_ablation(
     spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None
 ) -> DataFrame:
-    """Measure what sentiment adds, by training the forecaster with and without it."""
+    """Train the forecaster twice, once blind to sentiment, and rate both on each symbol.
+
+    The difference shows whether the news feed earns its keep.
+    """
     rows = evaluation.with_yardsticks(inputs.scaled_rows(spark, data_dir))
     segments = sequences.stored_segments(rows, carry=["baseline"])
     predictions = experiments.ablate_sentiment(segments, settings)
@@ -116,7 +132,11 @@ def tune_forecaster(
     output_dir: str | None = None,
     settings: TrainingSettings | None = None,
 ) -> DataFrame:
-    """Search network shapes and input lengths on a slice of the train set, and store the best."""
+    """Try two network shapes on 30 and 60 input steps, and keep the one that validates best.
+
+    Validation uses the last fifth of each symbol's train samples, so the test set stays unseen.
+    The winner is saved as ``model``.
+    """
     rows = materialize(sequences.of_split(inputs.feature_rows(spark, data_dir), "train"), "train")
     # Splitting the train rows again turns the last fifth of their samples into the held-out set.
     resplit = features.split_in_time(scaling.fit_and_scale(rows), warm_up=SEQUENCE_LENGTH)
@@ -148,7 +168,10 @@ def watchlist_forecasters(
     output_dir: str | None = None,
     settings: TrainingSettings = per_watchlist.LIST_TRAINING,
 ) -> DataFrame:
-    """Train one forecaster per watchlist, with symbol flags as inputs, and rate it per member."""
+    """Give each watchlist its own network, trained on its members only, and rate it per member.
+
+    Stores ``scalers`` and ``models``, which holds each list's tensors and the order of its flags.
+    """
     output = JobOutput(spark, output_dir, "watchlist_forecasters")
     rows = materialize(inputs.feature_rows(spark, data_dir), "features")
     scaled = evaluation.with_yardsticks(scaling.fit_and_scale(rows))
@@ -166,24 +189,36 @@ def watchlist_forecasters(
 
 
 def linear_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one linear next-close model on all symbols, as a cheap learned yardstick."""
+    """Forecast each test close by least squares on the previous row's eight features.
+
+    It takes one pass over the data, and a network that cannot beat it is not worth its cost.
+    """
     return linear.forecast_next_close(inputs.scaled_rows(spark, data_dir))
 
 
 def fit_smoothing_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune an exponential moving-average forecast for each symbol on its train rows."""
+    """Find for each symbol the smoothing weight that best forecasts its next train close.
+
+    A weight near 1 means that the last close is all that matters. The test error is reported too.
+    """
     return smoothing.fit_weights(features.long_enough(inputs.feature_rows(spark, data_dir)))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest with yearly refits and one cut date, so that no model sees any symbol's future."""
+    """Replay history year by year, forecasting each with a linear model of the years before.
+
+    All symbols share the cut at each new year, so the result is free of hindsight.
+    """
     return linear.walk_forward(inputs.feature_rows(spark, data_dir))
 
 
 def volatility_forecast(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Learn to predict each symbol's volatility over the next 20 bars, for risk analysis."""
+    """Forecast how much each symbol will swing over its next 20 returns, from its past swings.
+
+    Each test row also has the deviation of the last 20 returns, and the one that came about.
+    """
     return volatility.forecast_volatility(inputs.bar_returns(spark, data_dir, period))
 
 

@@ -18,7 +18,12 @@ from tickertide.sources.tables import read_table
 def ingest_news_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load time and title of every record of the raw CSV exports, setting bad files aside."""
+    """Extract the time and title of each record from CSV exports of any layout.
+
+    Records are numbered per file and otherwise left as written, except that empty fields and
+    markers such as ``NA`` become null. A file is taken whole or not at all, so a damaged one
+    cannot skew a day's sentiment. Stores ``news_records`` and the report ``rejected_files``.
+    """
     output = JobOutput(spark, output_dir, "ingest_news_files")
     files = inputs.news_files(spark, data_dir)
     output.report("rejected_files", news_csv.rejected_files(files))
@@ -27,7 +32,10 @@ def ingest_news_files(
 
 
 def news_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each raw export whether it can be loaded, why not, and how much it holds."""
+    """Check the CSV exports without loading them: one row per file with its status.
+
+    Loadable files also get their numbers of records, missing titles and missing dates.
+    """
     return news_csv.audit_files(inputs.news_files(spark, data_dir))
 
 
@@ -39,9 +47,11 @@ def news_files_to_daily_sentiment(
     separator: str = ",",
     export_path: str = "",
 ) -> DataFrame:
-    """Score the newest headlines of the raw exports and publish their daily mean as a CSV file.
+    """Go from CSV exports to the published file of daily mean sentiment in one run.
 
-    The exports are the ``news_files`` table, or the CSV files at ``export_path`` if it is given.
+    The exports are the ``news_files`` table, or the CSV files at ``export_path``. Only the newest
+    ``limit`` headlines are scored, so the oldest day may be partial. Stores the
+    ``daily_sentiment`` file and the report ``title_quality``, and returns the file as read back.
     """
     output = JobOutput(spark, output_dir, "news_files_to_daily_sentiment")
     if export_path:
@@ -67,7 +77,11 @@ def load_daily_sentiment(
     separator: str = ";",
     period: Period = STUDY_PERIOD,
 ) -> DataFrame:
-    """Pass the market series through its exchange file, validate it and keep the period."""
+    """Hand the market series over as a CSV file and load the days of the period from it.
+
+    A file with a missing column or a bad date stops the job. The report ``coverage`` shows the
+    dates and row count before and after the period is applied.
+    """
     output = JobOutput(spark, output_dir, "load_daily_sentiment")
     series, path = read_table(spark, data_dir, "market_sentiment"), output.path("daily_sentiment")
     sentiment_csv.write_daily_sentiment(series, path, separator)
@@ -77,18 +91,25 @@ def load_daily_sentiment(
 
 
 def preview_headlines(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
-    """Show the first raw records of the feed, exactly as stored."""
+    """Look at the raw feed: the ``count`` records with the lowest ids, uncleaned."""
     first = summaries.preview(read_table(spark, data_dir, "news_articles"), ["news_id"], count)
     return first.select("news_id", "row_no", "published_raw", "title")
 
 
 def headline_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count null, empty and blank titles and unreadable times in the feed."""
+    """Sum up in one row what cleaning would drop from the feed, and why.
+
+    Null, empty, blank and kept titles add up to the total. ``undated_rows`` are the kept ones
+    whose time cannot be read.
+    """
     return headlines.title_quality(read_table(spark, data_dir, "news_articles"))
 
 
 def clean_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop headlines without text, and read publication times into timestamps and UTC days."""
+    """List the headlines that have text, with their publication instant and UTC day.
+
+    Titles are not altered. A headline with an unreadable time stays, with both set to null.
+    """
     cleaned = headlines.clean(read_table(spark, data_dir, "news_articles"))
     return cleaned.select("news_id", "title", "published_at", "news_date")
 
@@ -96,19 +117,30 @@ def clean_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_headlines(
     spark: SparkSession, data_dir: str, limit: int = NEWEST_HEADLINES
 ) -> DataFrame:
-    """Number the cleaned headlines from the newest on and keep the first ``limit``."""
+    """Rank headlines by recency and keep the newest ``limit``, to bound the cost of scoring.
+
+    Undated headlines come last, and equal instants go to the lower id.
+    """
     ranked = headlines.rank_newest(clean_headlines(spark, data_dir), limit)
     return ranked.select("news_id", "recency_rank", "published_at", "title")
 
 
 def score_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every headline a rule-based sentiment score from -1 to 1."""
+    """Rate the tone of each headline from -1 to 1, to four decimals.
+
+    Lexicon words carry the score. Capitals, preceding modifiers, "but" and punctuation shift it,
+    and a headline without a lexicon word gets 0.
+    """
     cleaned = headlines.titled(inputs.news(spark, data_dir))
     return scoring.score(cleaned, inputs.lexicon(spark, data_dir))
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce the whole feed to one mean score per day, published as a file for the price jobs."""
+    """Average all headline scores per UTC day into the market's sentiment.
+
+    Neutral and repeated headlines count; undated ones do not. Stores the table ``news_days`` and
+    the ``daily_sentiment`` file that the price jobs accept as ``sentiment_file``.
+    """
     output = JobOutput(spark, output_dir, "daily_sentiment")
     daily = output.publish("news_days", sentiment.by_day(inputs.scored_headlines(spark, data_dir)))
     sentiment_csv.write_daily_sentiment(sentiment.as_series(daily), output.path("daily_sentiment"))
@@ -116,24 +148,37 @@ def daily_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def symbol_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each tagged symbol's scores per day, with counts of good and bad headlines."""
+    """Break sentiment down by tag and day, for models that want company news.
+
+    Each row has the mean and deviation of the scores and how many were positive and negative. Tags
+    are taken as written and need not have prices.
+    """
     return sentiment.by_symbol_and_day(inputs.scored_tagged_headlines(spark, data_dir))
 
 
 def extreme_headlines_per_day(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Explain each day's sentiment by its most positive and most negative headlines."""
+    """Pick the ``count`` best and worst headlines of each day, to see what moved its mean.
+
+    Neutral headlines never appear, and equal scores go to the lower id.
+    """
     extremes = sentiment.extremes_per_day(inputs.scored_headlines(spark, data_dir, "title"), count)
     return extremes.select("news_date", "tone", "place", "news_id", "title", "score")
 
 
 def lexicon_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which lexicon words drive the scores and which never occur."""
+    """Count how often each lexicon word is met, to see whether the lexicon suits this news.
+
+    Words that never occur stay in the result with zeros.
+    """
     cleaned = headlines.titled(inputs.news(spark, data_dir))
     return scoring.token_usage(cleaned, read_table(spark, data_dir, "sentiment_lexicon"))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the monthly spread of headline scores, which the daily mean hides."""
+    """Sketch five percentiles of each month's scores, accurate to one percent in rank.
+
+    They tell a month of mild news from one of strong opinions that cancel out.
+    """
     scored = inputs.scored_headlines(spark, data_dir)
     monthly = scored.withColumn("month_start", F.trunc("news_date", "month"))
     spread = summaries.sketched_percentiles(
@@ -143,14 +188,21 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different stories, symbols and publishers stand behind each month."""
+    """Gauge each month's breadth of news: days covered and distinct titles, tags and outlets.
+
+    Headlines and days are counted exactly, the rest by sketches with about one percent of error.
+    """
     return headlines.monthly_coverage(inputs.dated_headlines(spark, data_dir))
 
 
 def sampled_daily_sentiment(
     spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Estimate daily sentiment cheaply by scoring a random sample of each day's headlines."""
+    """Approximate daily sentiment from at most ``size`` randomly drawn headlines per day.
+
+    Unlike a cut to the newest headlines, this bounds the scoring work and still covers every day.
+    Quiet days come out exact, and the same ``seed`` draws the same sample.
+    """
     drawn = headlines.sample_per_day(inputs.dated_headlines(spark, data_dir), size, seed)
     day = ["news_date", "day_total"]
     estimates = sentiment.totals(scoring.score(drawn, inputs.lexicon(spark, data_dir), day), day)

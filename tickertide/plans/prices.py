@@ -18,7 +18,11 @@ from tickertide.sources.tables import read_table
 def load_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Load the bars of all symbols on any watchlist, and report the symbols that have none."""
+    """Fetch the period's bars for every symbol that is on a watchlist.
+
+    Copies are merged and NaN becomes null, but incomplete bars stay. Requested symbols that have
+    no bars go to the report ``symbols_without_data``.
+    """
     history = inputs.distinct_bars(spark, data_dir, period)
     requested = watchlists.requested_symbols(read_table(spark, data_dir, "watchlists"))
     without_data = requested.join(history.select("symbol").distinct(), "symbol", "left_anti")
@@ -27,23 +31,34 @@ def load_price_history(
 
 
 def complete_bars(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Keep the distinct bars of the period that have every field."""
+    """List the bars fit for modelling: one per symbol and day, with no field missing.
+
+    A price or volume of zero is a value. Null and NaN are not.
+    """
     return inputs.complete_bars(spark, data_dir, period)
 
 
 def unpack_price_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn wide download panels into one row per symbol and day, marking incomplete quotes."""
+    """Flatten downloaded panels to one quote per download, symbol and day.
+
+    Entries without any value are padding and are dropped; ``is_complete`` marks quotes that have
+    all five fields. Overlapping downloads are not reconciled here.
+    """
     return bars.distinct_quotes(read_table(spark, data_dir, "price_downloads"))
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show before a merge how many bars the downloads would add, complete or revise per symbol."""
+    """Preview a merge: per symbol, the bars that downloads would add, complete or revise."""
     winners = bars.winning_quotes(read_table(spark, data_dir, "price_downloads"))
     return bars.revision_audit(inputs.distinct_bars(spark, data_dir, Period()), winners)
 
 
 def data_coverage(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Report first date, last date and row count of every price series and of the sentiment."""
+    """Show which dates each input covers, to catch series that do not line up.
+
+    There is a row per stored symbol, counting its complete bars in the period, and two for the
+    sentiment series: all of it, and its part in the period.
+    """
     usable_day = F.when(bars.is_complete() & period.contains("trade_date"), F.col("trade_date"))
     stored = read_table(spark, data_dir, "daily_bars").withColumnRenamed("symbol", "series")
     series = read_table(spark, data_dir, "market_sentiment")
@@ -55,38 +70,51 @@ def data_coverage(spark: SparkSession, data_dir: str, period: Period = STUDY_PER
 
 
 def align_calendar(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
-    """Put all symbols on one calendar, so that every gap in a history shows as a row."""
+    """Give every symbol a row on every market date, null where it has no bar.
+
+    A market date is one on which any symbol has a row. Dates before a listing and after a
+    delisting are included.
+    """
     return _grid(spark, data_dir, period).aligned()
 
 
 def missing_value_counts(
     spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
 ) -> DataFrame:
-    """Count the missing values of each symbol and field on the common calendar."""
+    """Tally, per symbol and field, the market dates that have no value."""
     return _grid(spark, data_dir, period).missing_counts()
 
 
 def forward_fill_closes(
     spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
 ) -> DataFrame:
-    """Carry each symbol's last known close over the gaps of the common calendar."""
+    """Give every symbol a close on every market date by repeating its last known one.
+
+    ``observed_on`` is the date the close comes from. Nothing is filled backwards.
+    """
     return _grid(spark, data_dir, period).filled()
 
 
 def filled_gaps(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
-    """List the stretches that the forward fill bridges, to tell them from real flat prices."""
+    """List the stretches that the forward fill bridges, to tell them from real flat prices.
+
+    Each has its length in market dates and, if trading resumed, the return across it.
+    """
     return _grid(spark, data_dir, period).filled_gaps()
 
 
 def missing_after_fill(
     spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
 ) -> DataFrame:
-    """Tell whether any close is still missing after the forward fill, and how many."""
+    """Check in one row what the forward fill cannot reach: cells before a symbol's first close."""
     return _grid(spark, data_dir, period).missing_after_fill()
 
 
 def daily_returns(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
-    """Compute each symbol's daily price change and simple return on gap-filled closes."""
+    """Compute day-to-day changes and returns, as fractions, from the filled closes.
+
+    A filled day returns 0, so the whole move across a gap lands on the day trading resumes.
+    """
     filled = forward_fill_closes(spark, data_dir, period).select(*BAR_KEY, "close_price")
     return indicators.with_returns(filled.filter("close_price IS NOT NULL"))
 
@@ -94,7 +122,11 @@ def daily_returns(spark: SparkSession, data_dir: str, period: Period = PANEL_PER
 def indicator_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = PANEL_PERIOD
 ) -> DataFrame:
-    """Audit and fill the gaps, then store returns, bands, RSI and MACD for every symbol and day."""
+    """Build the analysts' table: filled close, return, bands, RSI and MACD on every market date.
+
+    Warm-up rows stay, with nulls. Stores ``indicator_panel`` and the reports
+    ``missing_before_fill`` and ``missing_after_fill``.
+    """
     output = JobOutput(spark, output_dir, "indicator_panel")
     grid = _grid(spark, data_dir, period)
     output.report("missing_before_fill", grid.missing_counts())
@@ -105,12 +137,19 @@ def indicator_panel(
 def technical_indicators(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Add RSI, MACD and Bollinger bands to complete bars, keeping the rows that have them all."""
+    """Compute the forecaster's price inputs: RSI, MACD and bands over complete bars.
+
+    Gaps are skipped, not filled. A symbol's first 19 bars, and bars with no price change in the
+    last 14, lack an indicator and are left out.
+    """
     return indicators.model_rows(complete_bars(spark, data_dir, period))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Compute the 20-bar mean and deviation of the close, and bands two deviations away."""
+    """Put bands two sample deviations around the mean of each bar's last 20 closes.
+
+    A symbol's first 19 bars have no bands.
+    """
     rows = indicators.with_bollinger_bands(complete_bars(spark, data_dir, period))
     return rows.select(*BAR_KEY, "close_price", "sma_20", "std_20", "upper_band", "lower_band")
 
@@ -118,14 +157,21 @@ def bollinger_bands(spark: SparkSession, data_dir: str, period: Period = STUDY_P
 def relative_strength(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Compute the 14-bar RSI in both warm-up variants, and label it overbought or oversold."""
+    """Measure momentum from 0 to 100 as the share of gains in the last 14 price moves.
+
+    ``rsi`` starts on a symbol's 14th bar and ``rsi_strict`` on its 15th. ``rsi_zone`` reads the
+    latter as overbought above 70 and oversold below 30.
+    """
     rows = indicators.with_rsi(complete_bars(spark, data_dir, period))
     zone = rsi_zone(F.col("rsi_strict")).alias("rsi_zone")
     return rows.select(*BAR_KEY, "gain", "loss", "rsi", "rsi_strict", zone)
 
 
 def macd_lines(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Compute the exponential averages of the close, the MACD line and its signal line."""
+    """Follow each symbol's trend by the gap between its 12- and 26-bar exponential averages.
+
+    ``signal_line`` is the 9-bar exponential average of that gap. Both start at 0 on the first bar.
+    """
     rows = indicators.with_macd(complete_bars(spark, data_dir, period))
     return rows.select(*BAR_KEY, "ema_12", "ema_26", "macd", "signal_line")
 
@@ -133,40 +179,53 @@ def macd_lines(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 def rsi_zone_episodes(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """List the stretches in which a symbol stayed overbought or oversold."""
+    """Group consecutive overbought or oversold bars into episodes with their length and peak.
+
+    ``is_open`` marks an episode that reaches the symbol's last bar.
+    """
     return signals.zone_episodes(relative_strength(spark, data_dir, period))
 
 
 def bollinger_breakouts(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Find the days on which a close left its bands, and how the price moved afterwards."""
+    """Report each first close outside the bands, with the return over the next five bars."""
     return signals.band_breakouts(bollinger_bands(spark, data_dir, period))
 
 
 def macd_crossovers(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Spot trend changes: the days on which the MACD line crosses its signal line."""
+    """Report each bullish or bearish crossing of MACD and signal line, and the one before it."""
     return signals.macd_crossovers(macd_lines(spark, data_dir, period))
 
 
 def latest_indicator_screen(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Screen all symbols by their newest indicators, showing how stale those are."""
+    """Show one row per symbol with its newest indicators and its position within the bands.
+
+    ``days_stale`` is their age at the end of the period, which exposes halted and delisted
+    symbols.
+    """
     return signals.screen(technical_indicators(spark, data_dir, period), as_of=period.last)
 
 
 def most_volatile_symbols(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, count: int = 10
 ) -> DataFrame:
-    """Pick the most volatile symbols of each year."""
+    """Rank each year's ``count`` riskiest symbols by the deviation of their daily returns.
+
+    A symbol needs 20 returns in a year to be ranked. The figure is not annualised.
+    """
     return returns.most_volatile(inputs.bar_returns(spark, data_dir, period), count)
 
 
 def approx_return_quantiles(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Estimate each year's market-wide distribution of returns, and its tails."""
+    """Sketch the median and tails of all symbols' returns per year, as a gauge of market risk.
+
+    Each percentile is one of the year's returns, within 0.1 percent of its exact rank.
+    """
     pooled = inputs.bar_returns(spark, data_dir, period)
     spread = summaries.sketched_percentiles(
         pooled, "trade_year", "daily_return", percentiles=(1, 5, 50, 95, 99), rank_error=0.001
@@ -177,7 +236,11 @@ def approx_return_quantiles(
 def sentiment_return_correlation(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, max_lag: int = 5
 ) -> DataFrame:
-    """Test per symbol whether market sentiment moves with, or ahead of, its returns."""
+    """Correlate each symbol's returns with the sentiment of 0 to ``max_lag`` days earlier.
+
+    A correlation at a lag above 0 would mean that sentiment leads prices. Lags are calendar days,
+    so weekend sentiment counts.
+    """
     moves = inputs.bar_returns(spark, data_dir, period)
     series = read_table(spark, data_dir, "market_sentiment")
     return returns.sentiment_correlation(moves, series, max_lag)
@@ -186,7 +249,10 @@ def sentiment_return_correlation(
 def headline_price_reaction(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Relate the tone of each symbol's headlines to its return on the next trading day."""
+    """Average, per symbol and tone, the first return that follows a tagged headline.
+
+    The return must come within seven days. Every headline weighs the same.
+    """
     scored = inputs.scored_tagged_headlines(spark, data_dir)
     return returns.reaction_to_headlines(inputs.bar_returns(spark, data_dir, period), scored)
 
@@ -194,7 +260,10 @@ def headline_price_reaction(
 def watchlist_close_matrix(
     spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
 ) -> DataFrame:
-    """Lay out closes as a date-by-symbol table for every watchlist."""
+    """Line up the closes of a watchlist's members side by side, one row per list and date.
+
+    Members keep the user's order, and a missing close is null.
+    """
     lists = read_table(spark, data_dir, "watchlists")
     return watchlists.close_matrix(lists, inputs.distinct_bars(spark, data_dir, period))
 
@@ -202,7 +271,11 @@ def watchlist_close_matrix(
 def watchlist_return_correlations(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Measure how closely the symbols that users follow together also move together."""
+    """Correlate the returns of every two symbols that share a watchlist.
+
+    High values show lists that are less diversified than they look. Each pair appears once,
+    however many lists hold it.
+    """
     pairs = watchlists.followed_together(read_table(spark, data_dir, "watchlists"))
     moves = inputs.bar_returns(spark, data_dir, period)
     return watchlists.with_return_correlation(materialize(pairs, "symbol-pairs"), moves)

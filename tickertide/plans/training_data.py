@@ -29,18 +29,26 @@ _SEQUENCE_ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false
 
 
 def feature_table(spark: SparkSession, data_dir: str, sentiment_file: str = "") -> DataFrame:
-    """Join indicators to daily sentiment, keep the eight features and split each symbol in time."""
+    """Assemble the forecaster's eight features per symbol and day, marked train or test.
+
+    Days without a sentiment are dropped. The first 80 percent of what remains of each symbol are
+    its train rows, so the cut date differs between symbols.
+    """
     return inputs.feature_rows(spark, data_dir, sentiment_file).select(*BAR_KEY, "split", *FEATURES)
 
 
 def join_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many trading days each symbol loses in the join with daily sentiment."""
+    """Count, per symbol, the indicator rows that are lost for want of a sentiment on their day."""
     rows = indicators.model_rows(inputs.complete_bars(spark, data_dir))
     return features.join_attrition(rows, read_table(spark, data_dir, "market_sentiment"))
 
 
 def symbol_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every requested or stored symbol whether it can be modelled, or why not."""
+    """Explain why a symbol has no forecast, by following its row count through each stage.
+
+    It covers all stored symbols and all on a watchlist. ``status`` is ``no_data``,
+    ``no_indicators``, ``no_sentiment``, ``too_short`` or ``ok``.
+    """
     raw_bars = read_table(spark, data_dir, "daily_bars")
     requested = watchlists.requested_symbols(read_table(spark, data_dir, "watchlists"))
     symbols = (
@@ -53,42 +61,60 @@ def symbol_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store a min-max scaler for each symbol and feature, on train rows only."""
+    """Find each symbol's lowest and highest train value of every feature.
+
+    Test rows are left out so that they cannot leak into training. Stores ``scalers``.
+    """
     scalers = scaling.fit_scalers(inputs.feature_rows(spark, data_dir))
     stored = JobOutput(spark, output_dir, "fit_scalers").publish("scalers", scalers)
     return stored.drop("last_train_date")
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale all train and test features with each symbol's train-only scaler."""
+    """Map every feature to the range its symbol had in training, from 0 to 1.
+
+    Test values may fall outside that range.
+    """
     return scaling.as_columns(inputs.scaled_rows(spark, data_dir))
 
 
 def holdout_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find features whose test values leave the train range, where forecasts tend to fail."""
+    """Count, per symbol and feature, the test values below and above the train range.
+
+    The network has never seen such inputs, which explains many a poor scorecard.
+    """
     return scaling.range_drift(inputs.scaled_rows(spark, data_dir))
 
 
 def one_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each watchlist's feature vectors: the scaled features plus one flag per member."""
+    """Append to each watchlist member's scaled features a flag that says which member it is.
+
+    This is what a model of that list reads. Members without data keep their flag's position.
+    """
     lists = read_table(spark, data_dir, "watchlists")
     return watchlists.flagged_features(lists, inputs.scaled_rows(spark, data_dir))
 
 
 def train_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut all symbols' train rows into sliding 60-step inputs with next-close labels."""
+    """List the training samples: 60 scaled rows as ``x``, and the close after them as ``y``.
+
+    All symbols are pooled, but a sample never mixes symbols or touches a test row.
+    """
     segments = sequences.to_segments(inputs.scaled_rows(spark, data_dir))
     return sequences.to_samples(sequences.of_split(segments, "train"))
 
 
 def holdout_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one 60-step input per test day, reaching back into train rows where needed."""
+    """List the test samples: for each test row, the 60 observed rows before it and its close.
+
+    Symbols with fewer than 60 train rows have none.
+    """
     segments = sequences.to_segments(inputs.scaled_rows(spark, data_dir))
     return sequences.to_samples(sequences.of_split(segments, "test"))
 
 
 def sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the shape of the pooled train and test sets, to size a training run."""
+    """Size up the train and the test set without building them: samples, symbols and dates."""
     return sequences.set_shapes(inputs.feature_rows(spark, data_dir))
 
 
@@ -101,9 +127,11 @@ def prepare_training_data(
     length: int = SEQUENCE_LENGTH,
     sentiment_file: str = "",
 ) -> DataFrame:
-    """Store features, scalers and pooled train and test sequences, and return control totals.
+    """Write everything a trainer needs, and return control totals per symbol.
 
-    The totals are computed from the stored tables, so they vouch for what a trainer will read.
+    Stores ``features``, ``scalers``, ``train_sequences``, ``test_sequences`` and the report
+    ``skipped_symbols``. The totals are computed from the stored tables, so they vouch for what
+    will be read.
     """
     output = JobOutput(spark, output_dir, "prepare_training_data")
     raw_bars = read_table(spark, data_dir, "daily_bars")
