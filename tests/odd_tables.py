@@ -76,6 +76,7 @@ def odd_bar_rows() -> list[tuple]:
         *bar_rows("ZERO", walk[:30] + [0.0, 0.0] + walk[30:120] + [0.0] + walk[120:]),
         *bar_rows("SPIKE", walk[:25] + [1e6] + walk[25:]),
         *bar_rows("LATE.B", [None, NAN, *walk[:60], NAN, None, *walk[60:]], first=200),
+        *bar_rows("BELOW", [-close for close in walk]),
         *bar_rows("FLAT", [7.1] * 50),
         *bar_rows("VOID", [None, NAN]),
         *bar_rows("ONE", [3.0]),

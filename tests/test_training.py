@@ -8,7 +8,7 @@ import pytest
 from tests.support import crashing, feature_rows_of, table
 from tickertide.forecasting import store, training
 from tickertide.forecasting.network import Architecture, Model
-from tickertide.forecasting.shards import State, TrainingSettings, train_shard
+from tickertide.forecasting.shards import State, TrainingSettings, predict_shard, train_shard
 from tickertide.forecasting.training import fine_tune, run_epoch, sharded, train
 from tickertide.operators import scaling, sequences
 
@@ -92,6 +92,12 @@ def test_fine_tuning_backs_off_from_a_rate_that_does_harm(sets, trained):
     assert sets[0].loss(tuned.model) == pytest.approx(tuned.loss_after)
 
 
+@pytest.mark.parametrize("too_large", [{"time_steps": 11}, {"inputs": 9}])
+def test_a_network_cannot_read_more_than_the_samples_hold(segments, too_large):
+    with pytest.raises(ValueError, match="too small"):
+        predict_shard(segments.toArrow(), Model.untrained(replace(SHAPE, **too_large)))
+
+
 def test_saved_models_come_back_exactly_and_old_versions_stay(spark, trained, tmp_path):
     models = store.ModelStore(spark, str(tmp_path))
     first = models.save(START)

@@ -21,6 +21,7 @@ _HELP = {
     "sentiment_file": "daily_sentiment folder of a news job, in place of market_sentiment",
     "export_path": "CSV files to read in place of the news_files table",
     "deliveries": "micro-batches to cut the new rows into",
+    "partition_months": "months per stored partition; fewer make small updates cheaper",
     "limit": "how many of the newest headlines to keep",
 }
 

@@ -76,7 +76,7 @@ def fan_out_join(
 
     requests = sliced(requests, F.pmod(F.xxhash64(spread_by), slices))
     data = sliced(data, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return requests.hint("shuffle_hash").join(data, [key, "_slice"]).drop("_slice")
+    return requests.join(data, [key, "_slice"]).drop("_slice")
 
 
 def top_per_group(

@@ -9,6 +9,7 @@ WITH ratios AS (
 SELECT symbol, trade_date, close_price, prediction,
        prediction * factors[1] AS lower_bound,
        prediction * factors[2] AS upper_bound,
-       close_price BETWEEN lower_bound - 1e-8 AND upper_bound + 1e-8 AS is_covered
+       close_price BETWEEN least(lower_bound, upper_bound) - 1e-8
+                       AND greatest(lower_bound, upper_bound) + 1e-8 AS is_covered
 FROM averaged_closes JOIN ratios USING (symbol)
 WHERE split = 'test'
