@@ -44,7 +44,8 @@ def odd_title(rng: random.Random, length: int | None = None) -> str:
 def news_rows(count: int = 900) -> list[tuple]:
     rng, rows = random.Random(1), []
     formats = ["%F %T UTC", "%FT%TZ", "%F %T-04:00", "%FT%T+05:30", "%F %T", "%F"]
-    bad_times = [None, "", "soon", "2021-02-30", "1500-01-01", "2042-03-05", "1969-12-31 23:59:59"]
+    odd_times = [None, "", "soon", "2021-02-30", "1500-01-01", "2042-03-05", "1969-12-31 23:59:59"]
+    odd_times += ["1678-01-01 00:00:00+05:30", "2261-12-31T23:59:59-04:00"]
     for news_id in range(count):
         published = instant(rng.randint(0, 70), rng.randint(0, 23))
         raw = published.strftime(rng.choice(formats))
@@ -52,7 +53,7 @@ def news_rows(count: int = 900) -> list[tuple]:
         if news_id % 3 == 0:
             published, raw, tag = instant(45), "2020-02-15 00:00:00 UTC", "LONG"
         if news_id % 17 == 0:
-            raw = rng.choice(bad_times)
+            raw = rng.choice(odd_times)
         if news_id % 19 == 0:
             title = rng.choice([None, "", " \t", "\u3000", "\u200b", "NA", "!"])
         received = published + timedelta(hours=rng.choice([-1, 0, 5, 168, 169, 35_000, 36_000]))

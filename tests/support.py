@@ -125,6 +125,14 @@ def crashing(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
         yield
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all cached blocks and shuffle output, as happens when an executor is lost."""
+    environment = spark._jsc.sc().env()
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

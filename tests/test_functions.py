@@ -1,4 +1,4 @@
-"""Column functions on values with known answers."""
+"""Column functions on values with known answers. The garbled texts are made up for the tests."""
 
 from datetime import datetime, timezone
 

@@ -1,4 +1,4 @@
-"""Scoring, ordering, sampling and sketching headlines."""
+"""Scoring, ordering, sampling and sketching headlines. The titles are made up for the tests."""
 
 import random
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.support import crashing, feature_rows_of, table
+from tests.support import crashing, feature_rows_of, lose_executor_data, table
 from tickertide.forecasting import store, training
 from tickertide.forecasting.network import Architecture, Model
 from tickertide.forecasting.shards import State, TrainingSettings, predict_shard, train_shard
@@ -81,6 +81,14 @@ def test_a_stopped_training_resumes_to_the_same_result(sets, trained, tmp_path):
     assert other.history[0] != trained.history[0]
 
 
+def test_losing_the_executors_data_between_epochs_changes_nothing(spark, sets, trained):
+    state = State.starting_from(START.weights)
+    for _ in range(SETTINGS.epochs):
+        lose_executor_data(spark)
+        state = run_epoch(sets[0], SHAPE, state, SETTINGS)
+    np.testing.assert_array_equal(state.model(SHAPE).weights, trained.model.weights)
+
+
 def test_validation_never_affects_the_weights(sets, trained):
     unvalidated = train(sets[0], START, SETTINGS)
     np.testing.assert_array_equal(unvalidated.model.weights, trained.model.weights)

@@ -65,6 +65,12 @@ def _usable(stored_bars: DataFrame, period: Period) -> DataFrame:
     return usable.select(*BAR_KEY, "close_price", "volume")
 
 
+def not_loaded(news: DataFrame, table: VersionedTable) -> DataFrame:
+    """The headlines received after the last increment that the table has taken."""
+    done = table.progress()
+    return news.filter(F.col("received_at") > F.timestamp_micros(F.lit(done[-1]))) if done else news
+
+
 def monthly_marks(news: DataFrame, first_month: date) -> list[int]:
     """The last arrival, in epoch microseconds, before ``first_month`` and in each month since."""
     day = utc_day(F.col("received_at"))
@@ -79,16 +85,16 @@ def load_arrivals(
     """Add headlines to stored daily totals, in one increment per mark of ``received_at``.
 
     The marks that are done are committed with the totals, and an increment starts where the
-    last one ended, so no headline is scored or counted twice however the marks are chosen.
+    last one ended, so no headline is scored or counted twice however the marks are chosen. The
+    feed must not later gain rows that were received before a finished mark.
     """
     key = ["news_date"]
     for mark in sorted(marks):
         done = table.progress() or []
         if done and mark <= done[-1]:
             continue
-        arrived = news.filter(F.col("received_at") <= F.timestamp_micros(F.lit(mark)))
-        if done:
-            arrived = arrived.filter(F.col("received_at") > F.timestamp_micros(F.lit(done[-1])))
+        is_due = F.col("received_at") <= F.timestamp_micros(F.lit(mark))
+        arrived = not_loaded(news, table).filter(is_due)
         usable = headlines.dated(headlines.clean(arrived))
         scored = scoring.score(usable, lexicon, [*key, "received_at"])
         table.merge(
