@@ -21,21 +21,14 @@ def parse_timestamp(text: Column) -> Column:
     The time follows a space or ``T``. The zone is `` UTC``, ``Z`` or an offset like ``-04:00``,
     and UTC if absent.
     """
-
-    def hours_and_minutes(start: int) -> Column:
-        hours, minutes = (F.substring(text, at, 2).cast("int") for at in (start, start + 3))
-        return hours * 3600 + minutes * 60
-
-    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint")
-    clock = hours_and_minutes(12) + F.substring(text, 18, 2).cast("int")
-    sign, offset = F.substring(text, 20, 1), hours_and_minutes(21)
-    seconds = (
-        day * SECONDS_PER_DAY
-        + F.when(F.octet_length(text) > 10, clock).otherwise(0)
-        + F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
-    )
-    plausible = F.substring(text, 1, 4).between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(plausible & text.rlike(_TIMESTAMP), F.timestamp_seconds(seconds))
+    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    seconds = (wall_clock - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+    hours, minutes = (F.substring(text, at, 2).try_cast("int") for at in (21, 24))
+    sign = F.when(F.substring(text, 20, 1) == "-", -1).otherwise(1)
+    has_offset = F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss+HH:mm")
+    offset = F.when(has_offset, sign * (hours * 3600 + minutes * 60)).otherwise(0)
+    plausible = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1))
+    return F.when(plausible & text.rlike(_TIMESTAMP), F.timestamp_seconds(seconds - offset))
 
 
 def utc_day(instant: Column) -> Column:
