@@ -89,6 +89,12 @@ def test_losing_the_executors_data_between_epochs_changes_nothing(spark, sets, t
     np.testing.assert_array_equal(state.model(SHAPE).weights, trained.model.weights)
 
 
+def test_the_rate_decays_only_after_the_first_epoch(sets):
+    first = train(sets[0], START, replace(SETTINGS, epochs=1))
+    frozen = train(sets[0], START, replace(SETTINGS, epochs=2, rate_decay=1e-9))
+    np.testing.assert_allclose(frozen.model.weights, first.model.weights, atol=1e-6)
+
+
 def test_validation_never_affects_the_weights(sets, trained):
     unvalidated = train(sets[0], START, SETTINGS)
     np.testing.assert_array_equal(unvalidated.model.weights, trained.model.weights)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +20,25 @@ STATE_SCHEMA = "shard bigint, vectors binary, updates bigint, samples bigint, lo
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How long and in what steps a network is trained. ``seed`` fixes sample order and dropout."""
+    """How long and in what steps a network is trained.
+
+    The learning rate is multiplied by ``rate_decay`` after each epoch, which lets a short training
+    settle. ``seed`` fixes sample order and dropout.
+    """
 
     epochs: int = 30
     batch_size: int = 32
     learning_rate: float = 0.001
+    rate_decay: float = 1.0
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_size, self.learning_rate) <= 0:
-            raise ValueError("epochs, batch size and learning rate must be above 0")
+        if min(self.epochs, self.batch_size, self.learning_rate, self.rate_decay) <= 0:
+            raise ValueError("epochs, batch size, learning rate and its decay must be above 0")
+
+    def after(self, epochs: int) -> TrainingSettings:
+        """The settings in force once that many epochs are finished."""
+        return replace(self, learning_rate=self.learning_rate * self.rate_decay**epochs)
 
 
 class Samples:

@@ -24,15 +24,18 @@ _MEMORIES = (5, 20, 60)
 _LARGEST_MOVE = 0.2
 # Residuals below this all get the same weight, which keeps the weights finite.
 _SMALLEST_RESIDUAL = 1e-3
-# With fewer train rows than this a fit is mostly noise, and the trailing deviation is kept.
+# Neighbouring rows share most of their returns, so a fit on few rows is mostly noise. It is
+# blended with the trailing deviation, which weighs as much as this many rows.
+_TRAILING_WEIGHT = 4000
 _MIN_FIT_ROWS = 200
 
 
 def forecast_volatility(
     returns: DataFrame, horizon: int = 20, ratio: float = TRAIN_RATIO, passes: int = 3
 ) -> DataFrame:
-    """For each test return: the deviation of the last and the next ``horizon`` returns, and a
-    forecast of the latter. The fit uses only rows whose whole horizon lies in the train part.
+    """For each test return, the deviation of the last and next ``horizon`` returns and a forecast.
+
+    The fit uses only rows whose whole horizon lies in the train part.
     """
     move = F.least(F.abs("daily_return"), F.lit(_LARGEST_MOVE))
     measures = {
@@ -47,12 +50,15 @@ def forecast_volatility(
     fitting = rows.filter(F.col("row_no") + horizon <= F.col("train_rows"))
     inputs, realized = [F.col(name) for name in measures], F.col("realized_vol")
     coefficients = [0.0, *(float(name == "trailing_vol") for name in measures)]
-    for _ in range(passes if fitting.count() >= _MIN_FIT_ROWS else 0):
+    fit_rows = fitting.count()
+    for _ in range(passes if fit_rows >= _MIN_FIT_ROWS else 0):
         residual = F.abs(realized - fitted_value(inputs, coefficients))
         weight = 1 / F.greatest(residual, F.lit(_SMALLEST_RESIDUAL))
         coefficients = least_squares(fitting, inputs, realized, weight=weight)[()]
 
-    predicted = F.greatest(fitted_value(inputs, coefficients), F.lit(0.0))
+    fitted = F.greatest(fitted_value(inputs, coefficients), F.lit(0.0))
+    trust = fit_rows / (fit_rows + _TRAILING_WEIGHT)
+    predicted = fitted * trust + F.col("trailing_vol") * (1 - trust)
     return of_split(rows, "test").select(
         *BAR_KEY, "trailing_vol", "realized_vol", predicted.alias("predicted_vol")
     )
