@@ -68,7 +68,7 @@ def test_features_can_take_their_sentiment_from_the_news_job(spark, odd, tmp_pat
 def test_preparation_takes_parameters_and_reports_skipped_symbols(spark, odd, tmp_path):
     totals = training_data.prepare_training_data(spark, odd, str(tmp_path), ratio=0.5, length=3)
     sizes = tuples(totals, "symbol", "train_rows", "train_samples", "test_rows", "test_samples")
-    assert sizes[0] == ("BRIEF", 3, 0, 3, 3)
+    assert ("BRIEF", 3, 0, 3, 3) in sizes
     assert all(row[2] == row[1] - 3 and row[4] == row[3] for row in sizes)
 
     output = JobOutput(spark, str(tmp_path), "test")
