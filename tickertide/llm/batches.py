@@ -1,13 +1,28 @@
-"""Cutting the Arrow batches of a task into portions of bounded size."""
+"""What Python tasks share: portions of bounded size, a few array idioms, and their models."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+Model = TypeVar("Model")
+MAX_MODEL_BYTES = 256 << 20
+
+
+def shipped(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a model of checked size with its code, and return the function that fetches it."""
+    content = cloudpickle.dumps(model)
+    if len(content) > MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {len(content)} bytes is too large to broadcast")
+    shared = spark.sparkContext.broadcast(content)
+    return lambda: cloudpickle.loads(shared.value)
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
