@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertide.llm import decontamination, exact_dedup, simhash, substring_dedup
+from tickertide.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    line_dedup,
+    mixing,
+    pii,
+    simhash,
+    substring_dedup,
+    token_counts,
+)
 from tickertide.llm.documents import read_corpus_table
+from tickertide.llm.pii_patterns import KINDS
+from tickertide.llm.vocabularies import Vocabulary
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +39,66 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of two or more lines that have occurred before."""
+    return line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its menus, adverts, comments and markup."""
+    return html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and its group of fingerprints linked at up to 4 differing bits."""
     return simhash.near_duplicate_groups(read_corpus_table(spark, data_dir))
 
 
+def section_tokens(spark: SparkSession, data_dir: str, vocabulary: str = "") -> DataFrame:
+    """The tokens of each document, counted once and attributed to its title and body lines."""
+    docs = read_corpus_table(spark, data_dir)
+    return token_counts.tokens_by_section(docs, Vocabulary.read(vocabulary))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those equal to it but for white space."""
     return exact_dedup.duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out third of them."""
+    docs = read_corpus_table(spark, data_dir)
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    model = language_id.train_language_model(docs.filter(fold != 1))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id",
+        fold.eqNullSafe(1).alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("spans").cast("long").alias("n_language_spans"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses, card and phone numbers in each document, by pattern and by a trained tagger."""
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("base_spans", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    docs = read_corpus_table(spark, data_dir)
+    return pii.find_personal_data(docs, pii.train_tagger(pii.pattern_labels(docs))).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training order as long as the corpus, with sources weighted by the root of their size."""
+    return mixing.mix_sources(read_corpus_table(spark, data_dir))
