@@ -20,7 +20,7 @@ Example = tuple[str, Sequence[Span]]
 
 CORE_CHARS, MARGIN_CHARS = 448, 32
 MIN_SPAN_CHARS = 7
-_WINDOWS_PER_BATCH, _WINDOWS_PER_DECODING = 640, 2560
+_WINDOWS_PER_BATCH, _WINDOWS_PER_DECODING = 512, 2560
 _TRAINING_CHARS, _TRAINING_WINDOWS = 96, 48
 _OTHER_SCRIPT = 128
 _ADAM_DECAYS = 0.9, 0.99
