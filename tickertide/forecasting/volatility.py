@@ -20,24 +20,25 @@ from tickertide.sources.storage import materialize
 
 # A week, a month and a quarter of trading days.
 _MEMORIES = (5, 20, 60)
-# One extreme day counts as no more than this in the mean absolute returns.
-_LARGEST_MOVE = 0.2
+LARGEST_MOVE = 0.2
 # Residuals below this all get the same weight, which keeps the weights finite.
 _SMALLEST_RESIDUAL = 1e-3
-# Neighbouring rows share most of their returns, so a fit on few rows is mostly noise. It is
-# blended with the trailing deviation, which weighs as much as this many rows.
-_TRAILING_WEIGHT = 4000
-_MIN_FIT_ROWS = 200
 
 
 def forecast_volatility(
-    returns: DataFrame, horizon: int = 20, ratio: float = TRAIN_RATIO, passes: int = 3
+    returns: DataFrame,
+    horizon: int = 20,
+    ratio: float = TRAIN_RATIO,
+    passes: int = 3,
+    largest_move: float = LARGEST_MOVE,
 ) -> DataFrame:
     """For each test return, the deviation of the last and next ``horizon`` returns and a forecast.
 
-    The fit uses only rows whose whole horizon lies in the train part.
+    The fit uses only rows whose whole horizon lies in the train part; if there is no such row,
+    the forecast is the trailing deviation. In the mean absolute returns that the model reads, one
+    extreme day counts as no more than ``largest_move``. The two deviations are never clipped.
     """
-    move = F.least(F.abs("daily_return"), F.lit(_LARGEST_MOVE))
+    move = F.least(F.abs("daily_return"), F.lit(largest_move))
     measures = {
         "trailing_vol": rolling(F.stddev_samp, "daily_return", horizon),
         **{f"move_{n}": F.avg(move).over(history().rowsBetween(1 - n, 0)) for n in _MEMORIES},
@@ -50,15 +51,12 @@ def forecast_volatility(
     fitting = rows.filter(F.col("row_no") + horizon <= F.col("train_rows"))
     inputs, realized = [F.col(name) for name in measures], F.col("realized_vol")
     coefficients = [0.0, *(float(name == "trailing_vol") for name in measures)]
-    fit_rows = fitting.count()
-    for _ in range(passes if fit_rows >= _MIN_FIT_ROWS else 0):
+    for _ in range(passes):
         residual = F.abs(realized - fitted_value(inputs, coefficients))
         weight = 1 / F.greatest(residual, F.lit(_SMALLEST_RESIDUAL))
-        coefficients = least_squares(fitting, inputs, realized, weight=weight)[()]
+        coefficients = least_squares(fitting, inputs, realized, weight=weight).get((), coefficients)
 
-    fitted = F.greatest(fitted_value(inputs, coefficients), F.lit(0.0))
-    trust = fit_rows / (fit_rows + _TRAILING_WEIGHT)
-    predicted = fitted * trust + F.col("trailing_vol") * (1 - trust)
+    predicted = F.greatest(fitted_value(inputs, coefficients), F.lit(0.0))
     return of_split(rows, "test").select(
         *BAR_KEY, "trailing_vol", "realized_vol", predicted.alias("predicted_vol")
     )
