@@ -94,3 +94,8 @@ def test_periods_include_both_ends(spark):
     assert column(bars.distinct(bars_of(spark, A=[1, 2, 3, 4]), period), "close_price") == [2, 3]
     with pytest.raises(ValueError, match="before it starts"):
         Period(day(1), day(0))
+
+
+def test_a_flat_price_of_any_size_has_no_macd(spark):
+    rows = indicators.with_macd(bars_of(spark, A=[1e8] * 1500))
+    assert tuples(rows.select("macd", "signal_line").distinct()) == [(0, 0)]

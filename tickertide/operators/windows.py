@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -67,9 +68,10 @@ def with_exponential_averages(
     mapping may use the averages of an earlier one.
 
     A window cannot read its own result, so the recursion is unrolled. With ``d`` the decay per
-    row, the average is a running sum of ``value / d**i``, multiplied back by ``d**i``. Counting
-    ``i`` within blocks of rows keeps the powers finite, and a block is long enough that only
-    the one before it still carries weight.
+    row, the average trails the value by a running sum of ``d * change / d**i``, multiplied back by
+    ``d**i``. Working on changes keeps a flat series exactly flat at any price. Counting ``i``
+    within blocks of rows keeps the powers finite, and a block is long enough that only the one
+    before it still carries weight.
     """
     values, spans = zip(*(average for layer in layers for average in layer.values()))
     helpers = {}
@@ -80,11 +82,15 @@ def with_exponential_averages(
     averaged = rows.withColumn("_index", F.count(values[0]).over(up_to()) - 1).withColumns(helpers)
 
     for layer in layers:
-        averaged = averaged.withColumns(
-            {name: _within_block(value, span) for name, (value, span) in layer.items()}
-        ).withColumns(
-            {name: _with_block_before(F.col(name), span) for name, (_, span) in layer.items()}
+        steps = (
+            {name: _change(value, span) for name, (value, span) in layer.items()},
+            {name: _within_block(F.col(name), span) for name, (_, span) in layer.items()},
+            {
+                name: value - _with_block_before(F.col(name), span)
+                for name, (value, span) in layer.items()
+            },
         )
+        averaged = reduce(DataFrame.withColumns, steps, averaged)
     return averaged.drop("_index", *helpers)
 
 
@@ -100,12 +106,23 @@ def _block_size(span: float) -> int:
     return 4 ** math.ceil(math.log(rows, 4))
 
 
-def _within_block(value: Column, span: float) -> Column:
-    """The part of an average that comes from the rows of the current block."""
+def _block_order(span: float) -> WindowSpec:
+    """Ordering by block first changes nothing, but lets Spark reuse the block window's sort."""
+    return Window.partitionBy("symbol").orderBy(f"_block_{_block_size(span)}", "trade_date")
+
+
+def _change(value: Column, span: float) -> Column:
+    """By how much each row's move puts the average further behind the value."""
+    if span == 1:
+        return F.lit(0.0)
+    return F.nvl(value - F.lag(value).over(_block_order(span)), F.lit(0.0)) * _decay(span)
+
+
+def _within_block(share: Column, span: float) -> Column:
+    """The part of that distance that comes from the rows of the current block."""
     if span == 1:
-        return value
+        return share
     block = Window.partitionBy("symbol", f"_block_{_block_size(span)}").orderBy("trade_date")
-    share = F.when(F.col("_index") == 0, value).otherwise(value * (1 - _decay(span)))
     fade = F.col(f"`_fade_{span}`")
     return F.sum(share / fade).over(block.rowsBetween(Window.unboundedPreceding, 0)) * fade
 
@@ -114,9 +131,7 @@ def _with_block_before(part: Column, span: float) -> Column:
     """Complete that part with what remains of the previous block's last value."""
     if span == 1:
         return part
-    size = _block_size(span)
-    # Ordering by block first changes nothing, but lets Spark reuse the sort of the block window.
-    ordered = Window.partitionBy("symbol").orderBy(f"_block_{size}", "trade_date")
+    size, ordered = _block_size(span), _block_order(span)
     block_end = F.last(F.when(F.col("_index") % size == size - 1, part), ignorenulls=True)
     carried = F.nvl(block_end.over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return part + carried * _decay(span) * F.col(f"`_fade_{span}`")
