@@ -19,6 +19,13 @@ _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# The streams keep a state for every symbol for ever. RocksDB holds it on disk, off the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -27,10 +34,13 @@ def build_session(
     """Start or reuse a session.
 
     With ``local_cores`` it runs on this machine with as many shuffle partitions as cores.
-    Without, the master and all sizing come from ``spark-submit`` and the cluster's defaults.
+    Without, the master and all sizing come from ``spark-submit`` and the cluster's defaults, and
+    streams keep their ``STATE_ON_DISK``. ``options`` override everything.
     """
     builder = SparkSession.builder.appName("tickertide").config(map=_OPTIONS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    else:
+        builder = builder.config(map=STATE_ON_DISK)
     return builder.config(map=dict(options or {})).getOrCreate()

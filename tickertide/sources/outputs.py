@@ -35,11 +35,12 @@ class JobOutput:
         """Store rows as the current version of a table and return them as stored."""
         return self.table(name).replace(rows, **options)
 
-    def report(self, name: str, rows: DataFrame) -> None:
-        """Store findings in full under ``reports/``, and show the first few in the log."""
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store findings in full under ``reports/``, log the first few, and return them."""
         stored = self.publish(f"reports/{name}", rows)
         if logger.isEnabledFor(logging.INFO):
             logger.info("%s: %s", name, [row.asDict() for row in stored.take(_LOGGED_ROWS)])
+        return stored
 
     def stage(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Publish ``build()``, unless the run with this fingerprint has done so before a stop."""

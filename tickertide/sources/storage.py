@@ -9,6 +9,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickertide-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return f"{root.rstrip('/')}/tickertide/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_root() -> str:
+    """Stands in for the shared folder when everything runs in one process."""
+    return Path(tempfile.mkdtemp(prefix="tickertide-")).as_uri()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to a work folder and read them back.
 
@@ -66,6 +73,14 @@ class Folder:
         """Whether an entry exists, or the folder itself if no name is given."""
         return self._store.exists(self._locate(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._store.getFileStatus(self._locate()).isFile()
+
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._store.getContentSummary(self._locate(name)).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.has():

@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path, schema = table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
     require_columns(spark.read.parquet(path).columns, schema.names, path)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def local_table(

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertide.sources.storage import Folder
@@ -22,6 +23,9 @@ from tickertide.sources.tables import local_table
 
 _COMMIT_FILE = "_commit.json"
 _PART = "part"
+_REPLACED_KEYS = "_replaced/keys"
+# Beyond these numbers a write also tidies up, which bounds the commit file and a reader's work.
+MAX_APPENDS, MAX_DELTAS = 64, 16
 
 
 @dataclass(frozen=True)
@@ -104,15 +108,15 @@ class VersionedTable:
         if self._schema and not self.exists():
             return local_table(self.spark, [], self._schema)
         chosen = self.versions.version(version)
-        schema = StructType.fromJson(chosen.details["schema"])
-        paths = [
-            f"{self.versions.path}/{folder}"
-            for folder, partition in chosen.details["folders"].items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        folders = chosen.details["folders"].items()
+        wanted = [name for name, part in folders if partitions is None or part in partitions]
+        return self._scan(chosen, wanted)
+
+    def partitions_of(self, rows: DataFrame) -> set[int | None]:
+        """The partitions that some rows fall into."""
+        if self._partition is None:
+            return {None}
+        return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
     def partitions_changed_since(self, version: str) -> set[int]:
         """The partitions that were written after the named version."""
@@ -121,19 +125,35 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The paths of earlier versions from which the current one uses no files."""
-        in_use = {folder.partition("/")[0] for folder in self._folders()}
+        in_use = {folder.partition("/")[0] for folder in [*self._folders(), *self._deltas()]}
         earlier = list(self.versions.history())[1:]
         return [version.path for version in earlier if version.name not in in_use]
 
     def replace(self, rows: DataFrame, progress: Any = None, **options: str) -> DataFrame:
         """Make ``rows`` the whole table, with any writer ``options``, and return them as stored."""
-        self._commit(rows, {}, progress, **options)
+        self._commit(rows, {}, [], progress, **options)
         return self.read()
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
-        """Add rows to the table."""
+        """Add rows to the table. After many appends, the smaller half is rewritten with them."""
         self._adopt_partitioning()
-        self._commit(rows, self._folders(), progress)
+        kept = self._folders()
+        if len({name.partition("/")[0] for name in kept}) >= MAX_APPENDS:
+            small = sorted(kept, key=Folder(self.spark, self.versions.path).size)[: len(kept) // 2]
+            rows = rows.unionByName(self._scan(self.versions.version(), small)).hint("rebalance")
+            kept = {name: part for name, part in kept.items() if name not in small}
+        self._commit(rows, kept, self._deltas(), progress)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, progress: Any = None) -> None:
+        """Let ``rows`` take the place of all stored rows with one of the ``keys``.
+
+        Only they and the keys are written, and readers skip what they supersede. Once there are
+        ``MAX_DELTAS`` such writes, the table is compacted first.
+        """
+        self._adopt_partitioning()
+        if len(self._deltas()) >= MAX_DELTAS:
+            self.compact()
+        self._commit(rows, self._folders(), self._deltas(), progress, keys)
 
     def compact(self) -> None:
         """Rewrite a table that many small appends have fragmented, keeping its progress."""
@@ -149,12 +169,10 @@ class VersionedTable:
         self._adopt_partitioning()
         changes = changes.persist()
         try:
-            touched = {None}
-            if self._partition is not None:
-                touched = {row[0] for row in changes.select(self._partition).distinct().collect()}
+            touched = self.partitions_of(changes)
             stored = self.read(touched) if self.exists() else changes.limit(0)
             kept = {name: part for name, part in self._folders().items() if part not in touched}
-            self._commit(apply(stored, changes), kept, progress)
+            self._commit(apply(stored, changes), kept, self._deltas(), progress)
         finally:
             changes.unpersist()
 
@@ -174,8 +192,33 @@ class VersionedTable:
         current = self.versions.current()
         return current.details["folders"] if current else {}
 
+    def _deltas(self) -> list[str]:
+        current = self.versions.current()
+        return current.details.get("deltas", []) if current else []
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders of a version, without those that a later delta replaced."""
+        root, schema = self.versions.path, StructType.fromJson(version.details["schema"])
+        if not folders:
+            return local_table(self.spark, [], schema)
+        paths = (f"{root}/{folder}" for folder in folders)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if deltas := version.details.get("deltas"):
+            keys = self.spark.read.parquet(*(f"{root}/{name}/{_REPLACED_KEYS}" for name in deltas))
+            origin = F.regexp_extract("_metadata.file_path", r".*/(v\d{8})/", 1).alias("_origin")
+            old, new = rows.select("*", origin), keys.select("*", origin)
+            replaced = [old._origin < new._origin, *(old[key] == new[key] for key in keys.columns)]
+            rows = old.join(new, replaced, "left_anti").drop("_origin")
+        return rows
+
     def _commit(
-        self, rows: DataFrame, kept: dict[str, int | None], progress: Any, **options: str
+        self,
+        rows: DataFrame,
+        kept: dict[str, int | None],
+        deltas: list[str],
+        progress: Any,
+        replaced_keys: DataFrame | None = None,
+        **options: str,
     ) -> None:
         draft = self.versions.draft()
         if self._partition is None:
@@ -190,9 +233,13 @@ class VersionedTable:
                 for name in Folder(self.spark, draft.path).names()
                 if name.startswith(f"{_PART}=")
             }
+        if replaced_keys is not None:
+            replaced_keys.write.parquet(f"{draft.path}/{_REPLACED_KEYS}")
+            deltas = [*deltas, draft.name]
         self.versions.commit(
             draft,
             folders=kept | written,
+            deltas=deltas,
             partitioning=str(self._partition),
             schema=rows.schema.jsonValue(),
             progress=progress,
