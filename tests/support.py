@@ -26,6 +26,7 @@ from tickertide.operators.features import split_in_time
 from tickertide.plans import sql
 from tickertide.settings import BAR_KEY, FEATURES
 from tickertide.sources.tables import SCHEMAS, local_table
+from tickertide.sources.versions import VersionedTable
 
 FIRST_DAY = date(2020, 1, 1)
 
@@ -78,6 +79,10 @@ def add_files(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def stored(spark: SparkSession, output_dir: Path | str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/{name}")
+
+
 def column(rows: DataFrame, name: str, order: Sequence[str] = ("symbol", "trade_date")) -> list:
     return [row[name] for row in rows.orderBy(*order).collect()]
 

@@ -4,15 +4,16 @@ import logging
 
 import pytest
 
-from tests.support import day, tuples
+from tests.support import assert_same_rows, day, stated, tuples
 from tickertide.cli import build_parser, main
 from tickertide.plans.catalog import QUERIES
+from tickertide.session import STATE_ON_DISK
 
 
 @pytest.fixture(autouse=True)
 def restore_session_and_logging(spark, set_option):
-    zone = "spark.sql.session.timeZone"
-    set_option(zone, spark.conf.get(zone))
+    for name, value in {"spark.sql.session.timeZone": "UTC", **STATE_ON_DISK}.items():
+        set_option(name, value)
     yield
     logging.getLogger("tickertide").setLevel(logging.NOTSET)
 
@@ -29,8 +30,21 @@ def test_options_reach_the_query_and_the_result_is_saved(spark, odd, tmp_path):
     assert tuples(saved.select("trade_date").distinct()) == [(day(2),), (day(3),)]
 
 
+def test_grouped_options_reach_a_study(spark, odd, tmp_path):
+    study = ["--symbols", "LONG,IDLE", "--last", "2020-01-20"]
+    main(["feature_table", odd, *study, "--save", f"{tmp_path}/result"])
+    saved = spark.read.parquet(f"{tmp_path}/result")
+    assert tuples(saved, "symbol", "trade_date") == [("IDLE", day(19)), ("LONG", day(19))]
+
+
 def test_a_job_prints_its_result_and_logs_its_reports(odd, tmp_path, capsys, caplog):
     main(["ingest_news_files", odd, "--output-dir", str(tmp_path), "--show", "2"])
     assert "record_no" in capsys.readouterr().out
     assert "unclosed_quote" in caplog.text
     assert (tmp_path / "news_records").is_dir()
+
+
+def test_a_stream_runs_with_its_state_on_disk(spark, odd, tmp_path):
+    main(["stream_indicators", odd, "--deliveries", "2", "--save", f"{tmp_path}/result"])
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), stated(odd, "stream_indicators"))

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, feature_rows_of, random_walk, tuples
+from tests.support import assert_same_rows, column, day, feature_rows_of, random_walk, tuples
 from tickertide.operators import evaluation, features, scaling, sequences
 from tickertide.plans import news, training_data
+from tickertide.settings import BAR_KEY, Period, Study
 from tickertide.sources.outputs import JobOutput
 from tickertide.sources.tables import local_table
 
@@ -60,11 +61,22 @@ def test_overall_rating_weighs_symbols_equally(spark):
 
 def test_features_can_take_their_sentiment_from_the_news_job(spark, odd, tmp_path):
     daily = dict(tuples(news.daily_sentiment(spark, odd, str(tmp_path)), "news_date", "sentiment"))
-    rows = training_data.feature_table(spark, odd, sentiment_file=f"{tmp_path}/daily_sentiment")
+    study = Study(sentiment_file=f"{tmp_path}/daily_sentiment")
+    rows = training_data.feature_table(spark, odd, study)
     joined = dict(tuples(rows, "trade_date", "sentiment"))
     assert joined and joined.items() <= daily.items()
 
 
+def test_a_study_picks_symbols_dates_and_a_semicolon_file(spark, odd, tmp_path):
+    file = tmp_path / "own.csv"
+    lines = ["date;sentiment_score_mean_day", *(f"{day(offset)};0.5" for offset in range(99))]
+    file.write_text("\n".join(lines))
+    study = Study(("LONG", "IDLE"), Period(day(10), day(30)), str(file), separator=";")
+    assert tuples(training_data.feature_table(spark, odd, study), *BAR_KEY, "sentiment") == [
+        (symbol, day(offset), 0.5) for symbol in ("IDLE", "LONG") for offset in (29, 30)
+    ]
+
+
 def test_preparation_takes_parameters_and_reports_skipped_symbols(spark, odd, tmp_path):
     totals = training_data.prepare_training_data(spark, odd, str(tmp_path), ratio=0.5, length=3)
     sizes = tuples(totals, "symbol", "train_rows", "train_samples", "test_rows", "test_samples")

@@ -1,9 +1,9 @@
 """The training jobs: held-out accuracy, what they store, and what they must never look at."""
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,10 +17,10 @@ from tests.support import (
     random_walk,
     stated,
     stated_samples,
-    table,
+    stored,
     tuples,
 )
-from tickertide.forecasting import experiments, linear, per_watchlist, run, volatility
+from tickertide.forecasting import experiments, linear, run, training, volatility
 from tickertide.forecasting.shards import TrainingSettings
 from tickertide.forecasting.store import ModelStore
 from tickertide.operators import returns, scaling, sequences
@@ -101,6 +101,19 @@ def test_fine_tuning_lowers_the_train_loss_and_saves_those_weights(spark, tiny,
     assert found.loss_after[1] < found.loss_before[1]
 
 
+def test_a_fine_tuning_that_cannot_improve_says_so_and_saves_nothing(
+    spark, tiny, tmp_path, monkeypatch
+):
+    def harmful_epoch(data, architecture, start, settings):
+        return replace(start, vectors=start.vectors + 1)
+
+    monkeypatch.setattr(training, "run_epoch", harmful_epoch)
+    found = models.fine_tune_stored_model(spark, tiny, str(tmp_path))
+    assert found.filter("loss_after = loss_before").count() == 2
+    assert tuples(stored(spark, tmp_path, "reports/outcome").read()) == [(0, False)]
+    assert not (tmp_path / "model").exists()
+
+
 def test_both_ablation_variants_beat_the_baseline(spark, small):
     found = models.sentiment_ablation(spark, small).toPandas()
     wins = (found.rmse < found.baseline_rmse).groupby(found.variant).mean()
@@ -127,8 +140,7 @@ def test_search_validates_on_the_end_of_the_train_set(spark, tiny, tmp_path):
     held_out = train[place.cumcount() >= (4 * place.transform("size") + 4) // 5]
     fitting = train.drop(held_out.index)
 
-    settings = TrainingSettings(epochs=3, learning_rate=0.003)
-    found = models.tune_forecaster(spark, tiny, str(tmp_path), settings)
+    found = models.tune_forecaster(spark, tiny, str(tmp_path))
     assert tuples(found, "layers", "time_steps") == [
         (layers, steps) for layers in ("50-50-50", "64-32") for steps in (30, 60)
     ]
@@ -141,43 +153,6 @@ def test_search_validates_on_the_end_of_the_train_set(spark, tiny, tmp_path):
     assert best.val_loss == pytest.approx(np.mean((outputs - held_out.y) ** 2))
 
 
-def test_watchlist_models_are_stored_with_their_member_order(spark, tiny, tmp_path):
-    rows, x = stated_samples(tiny)
-    found = models.watchlist_forecasters(spark, tiny, str(tmp_path)).collect()
-    stored = JobOutput(spark, str(tmp_path), "test").table("models").read().collect()
-    lists = dict(zip(*pq.read_table(f"{tiny}/watchlists.parquet").to_pydict().values()))
-    assert {(row.watchlist_id, row.symbol) for row in found} == {
-        (number, symbol) for number in lists for symbol in set(lists[number]) & set(rows.symbol)
-    }
-    assert np.mean([row.rmse < row.baseline_rmse for row in found]) >= 0.5
-
-    for row in found:
-        tensors = [tensor for tensor in stored if tensor.watchlist_id == row.watchlist_id]
-        members = tensors[0].members
-        assert members == list(dict.fromkeys(lists[row.watchlist_id]))
-        assert row.train_samples == (rows.symbol.isin(members) & (rows.split == "train")).sum()
-        own = rows[(rows.symbol == row.symbol) & (rows.split == "test")]
-        flags = np.tile(np.equal(members, row.symbol), (len(own), 60, 1))
-        outputs = plain.network_outputs(plain.tensors_of(tensors), np.dstack([x[own.index], flags]))
-        assert row.mae == pytest.approx(np.mean(abs(outputs - own.y) * own.close_range))
-
-
-def test_a_watchlist_is_sharded_and_blind_to_other_symbols(spark):
-    def state_of_first_list(lists, **closes):
-        scaled = scaling.fit_and_scale(feature_rows_of(spark, **closes))
-        segments = sequences.stored_segments(scaled)
-        watchlists = table(spark, "watchlists", enumerate(lists))
-        trainable = per_watchlist.trainable_lists(watchlists, segments, shard_samples=130)
-        assert trainable.filter("watchlist_id = 0").first().shards == 3
-        states = per_watchlist.train_lists(trainable, segments, ONE_EPOCH)
-        return states.filter("watchlist_id = 0").collect()
-
-    own = {"A": random_walk(0, 400), "B": random_walk(1, 200)}
-    alone = state_of_first_list([["A", "B"]], **own)
-    assert [state.samples for state in alone] == [260 + 100]
-    assert alone == state_of_first_list([["A", "B"], ["C", "A"]], C=random_walk(2, 300), **own)
-
-
 def test_linear_forecaster_is_the_least_squares_fit(spark, odd):
     rows, x = stated_samples(odd)
     design, is_test = np.c_[np.ones(len(x)), x[:, -1]], (rows.split == "test").to_numpy()
@@ -256,3 +231,9 @@ def test_volatility_forecast_never_sees_later_returns(spark):
     calm, wild = first_forecast(closes), first_forecast(closes[:402] + [10.0, 90.0, 40.0] * 33)
     assert wild.realized_vol > calm.realized_vol
     assert wild.predicted_vol == pytest.approx(calm.predicted_vol) != calm.trailing_vol
+
+
+def test_volatility_is_fitted_however_few_the_rows(spark):
+    few = returns.bar_returns(bars_of(spark, A=random_walk(0, 150)))
+    found = volatility.forecast_volatility(few).collect()
+    assert found and all(row.predicted_vol != pytest.approx(row.trailing_vol) for row in found)

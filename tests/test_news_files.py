@@ -107,7 +107,7 @@ def test_daily_file_equals_a_plain_computation(spark, small):
 
 def test_job_reports_and_a_rerun_replaces_the_file(spark, tmp_path):
     data, out = add_files(tmp_path, news_files=file_rows(), **lexicon_tables()), f"{tmp_path}/out"
-    assert news.news_files_to_daily_sentiment(spark, data, out).count() == 2
+    assert news.news_files_to_daily_sentiment(spark, data, out, limit=None).count() == 2
     newest = news.news_files_to_daily_sentiment(spark, data, out, limit=1)
     assert tuples(newest) == [(date(2020, 1, 3), -0.4199)]
 
@@ -115,6 +115,7 @@ def test_job_reports_and_a_rerun_replaces_the_file(spark, tmp_path):
     assert file.read_text() == "date,sentiment_score_mean_day\n2020-01-03,-0.4199\n"
     output = JobOutput(spark, out, "test")
     assert tuples(output.table("reports/title_quality").read()) == [(8, 2, 0, 0, 6, 2)]
+    assert tuples(output.table("reports/headline_cut").read()) == [(1, 3, date(2020, 1, 3), 1)]
     assert tuples(output.table("reports/rejected_files").read(), "file_id", "reason") == [
         (0, "not_found"),
         (1, "empty"),

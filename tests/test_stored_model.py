@@ -1,13 +1,18 @@
 """Queries on the stored network, against the textbook equations over samples stated in SQL."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tests import plain
-from tests.support import assert_same_rows, stated, stated_samples
+from tests.support import assert_same_rows, crashing, day, stated, stated_samples, stored, tuples
 from tickertide.plans import forecasts, updates
+from tickertide.settings import FEATURES
+from tickertide.streaming import feeds
 
 KEY = ["symbol", "trade_date"]
 
@@ -102,9 +107,67 @@ def test_multi_step_forecast(spark, odd, outlook):
     assert_matches(forecasts.multi_step_forecast(spark, odd), outlook)
 
 
-def test_live_forecasts_are_the_batch_predictions_of_the_next_row(spark, odd, holdout, outlook):
+def test_live_forecasts_are_the_batch_predictions_of_the_next_row_even_after_a_stop(
+    spark, odd, holdout, outlook, tmp_path
+):
     rows = stated(odd, "feature_table").to_pandas().merge(holdout[[*KEY, "prediction"]], "left")
     rows = rows.sort_values(KEY).rename(columns={"trade_date": "as_of_date"})
     rows["prediction"] = rows.groupby("symbol").prediction.shift(-1)
     expected = pd.concat([rows.dropna(), outlook[outlook.step == 1]])
-    assert_matches(updates.stream_live_forecasts(spark, odd, deliveries=5), expected)
+    with crashing(feeds, "catch_up", after_calls=3):
+        updates.stream_live_forecasts(spark, odd, str(tmp_path), deliveries=5)
+    assert_matches(updates.stream_live_forecasts(spark, odd, str(tmp_path), deliveries=5), expected)
+
+
+def test_trading_on_the_forecasts(spark, odd, holdout):
+    rows = stated(odd, "feature_table").to_pandas().sort_values(KEY)
+    rows["before"] = rows.groupby("symbol").close_price.shift()
+    rows = rows.merge(holdout[[*KEY, "prediction"]]).query("close_price > 0 and before > 0")
+
+    def outcome(symbol, days):
+        gain, held = days.close_price / days.before - 1, days.prediction > days.before
+        value = (1 + gain * held).cumprod()
+        drawdown = 1 - value / value.cummax().clip(lower=1)
+        returns = value.iloc[-1] - 1, (1 + gain).prod() - 1
+        return symbol, len(days), held.sum(), (held == (gain > 0)).mean(), *returns, drawdown.max()
+
+    found = forecasts.forecast_trading_returns(spark, odd)
+    expected = [outcome(*group) for group in rows.groupby("symbol")]
+    assert_matches(found, pd.DataFrame(expected, columns=found.columns))
+
+
+def plain_serving(data, symbols, since):
+    """Every 60 refreshed rows through the network, with the scalers of the original bars."""
+    tensors = plain.read_tensors(f"{data}/network_weights.parquet")
+    series = pd.read_parquet(f"{data}/market_sentiment.parquet")
+    rows = stated(data, "refresh_indicators").to_pandas()
+    rows = rows.merge(series, left_on="trade_date", right_on="sentiment_date").sort_values(KEY)
+    scalers = stated(data, "fit_scalers").to_pandas()
+    scalers = scalers[(scalers.train_rows >= 60) & scalers.symbol.isin(symbols)]
+    for symbol, scaler in scalers.set_index("feature").groupby("symbol"):
+        own, low = rows[rows.symbol == symbol], scaler.min_value[list(FEATURES)].to_numpy()
+        span = (scaler.max_value - scaler.min_value)[list(FEATURES)].replace(0, 1).to_numpy()
+        x = sliding_window_view((own[list(FEATURES)].to_numpy() - low) / span, 60, axis=0)
+        ends = own.assign(as_of_date=own.trade_date, next_close=own.close_price.shift(-1))[59:]
+        prices = plain.network_outputs(tensors, x.swapaxes(1, 2)) * span[0] + low[0]
+        yield ends.assign(prediction=prices)[ends.trade_date >= since]
+
+
+def test_serving_after_downloads(spark, small):
+    symbols = stated(small, "watchlist_members")["symbol"].to_pylist()
+    expected = pd.concat(plain_serving(small, symbols, date(2024, 1, 10)))
+    assert len(expected) > 0
+    assert_matches(updates.forecast_from_downloads(spark, small), expected)
+
+
+def test_serving_takes_symbols_and_a_date_and_a_rerun_replaces_it(spark, odd, tmp_path):
+    symbols = ["LONG", "HALT", "HALT", "SHORT", "NEW", "long"]
+    for since in (day(0), day(500)):
+        found = updates.forecast_from_downloads(spark, odd, str(tmp_path), symbols, since)
+        assert_matches(found, pd.concat(plain_serving(odd, symbols, since)))
+    assert tuples(stored(spark, tmp_path, "reports/symbols_without_forecast").read()) == [
+        ("HALT", "no_recent_rows"),
+        ("NEW", "no_scaler"),
+        ("SHORT", "no_scaler"),
+        ("long", "no_data"),
+    ]

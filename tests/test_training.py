@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tests.support import crashing, feature_rows_of, lose_executor_data, table
 from tickertide.forecasting import store, training
@@ -14,7 +15,7 @@ from tickertide.operators import scaling, sequences
 
 SHAPE = Architecture(lstm_units=(8, 4), dense_units=(4, 1), time_steps=10)
 START = Model.untrained(SHAPE)
-SETTINGS = TrainingSettings(epochs=4, learning_rate=0.02)
+SETTINGS = TrainingSettings(epochs=4, learning_rate=0.02, shard_samples=520)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,10 @@ def segments(spark):
 
 @pytest.fixture(scope="module")
 def sets(segments):
-    with sharded(segments, "train") as data, sharded(segments, "test") as held_out:
+    with (
+        sharded(segments, "train", SETTINGS) as data,
+        sharded(segments, "test", SETTINGS) as held_out,
+    ):
         yield data, held_out
 
 
@@ -56,9 +60,8 @@ def test_an_epoch_is_the_weighted_mean_of_its_shards(sets):
 
 
 def test_many_shards_are_averaged_in_a_tree(segments, monkeypatch):
-    monkeypatch.setattr(training, "MAX_SHARD_SAMPLES", 130)
     start = State.starting_from(START.weights)
-    with sharded(segments, "train") as data:
+    with sharded(segments, "train", replace(SETTINGS, shard_samples=130)) as data:
         assert data.shards == 12
         flat = run_epoch(data, SHAPE, start, SETTINGS)
         monkeypatch.setattr(training, "AVERAGING_FAN_IN", 3)
@@ -67,6 +70,16 @@ def test_many_shards_are_averaged_in_a_tree(segments, monkeypatch):
     np.testing.assert_allclose(tree.vectors, flat.vectors, atol=1e-6)
 
 
+def test_the_number_of_cores_changes_the_tasks_but_not_the_weights(segments, monkeypatch):
+    monkeypatch.setattr(training, "AVERAGING_FAN_IN", 3)
+    settings, weights = replace(SETTINGS, epochs=2, shard_samples=130), {}
+    for cores in (4, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with sharded(segments, "train", settings) as data:
+            weights[data.shards_per_task] = train(data, START, settings).model.weights
+    np.testing.assert_array_equal(weights[1], weights[3])
+
+
 def test_a_stopped_training_resumes_to_the_same_result(sets, trained, tmp_path):
     data, held_out = sets
     with crashing(training, "run_epoch", after_calls=3):

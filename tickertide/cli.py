@@ -6,21 +6,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, is_dataclass, replace
+from dataclasses import is_dataclass, replace
 from datetime import date
 from typing import Any
 
 from tickertide.plans.catalog import QUERIES
 from tickertide.session import build_session
 
-_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+_PARSERS = {
+    int: int,
+    float: float,
+    str: str,
+    bool: lambda text: ("false", "true").index(text.lower()) == 1,
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(text.split(",")),
+}
 _HELP = {
     "first": "first day of the period",
     "last": "last day of the period",
     "model_dir": "model folder of a training job, in place of the network_weights table",
-    "sentiment_file": "daily_sentiment folder of a news job, in place of market_sentiment",
+    "symbols": "comma-separated symbols, in place of all",
+    "sentiment_file": "CSV file of daily sentiment, in place of market_sentiment",
+    "multi_line": "false if no field holds a line break, so that large files can be split",
     "export_path": "CSV files to read in place of the news_files table",
-    "deliveries": "micro-batches to cut the new rows into",
+    "deliveries": "least number of micro-batches to cut the new rows into",
     "partition_months": "months per stored partition; fewer make small updates cheaper",
     "limit": "how many of the newest headlines to keep",
 }
@@ -34,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     query = QUERIES[options["query"]]
     spark = build_session(options["local_cores"])
-    result = query(spark, options["data_dir"], **_arguments(query, options))
+    result = query(spark, options["data_dir"], **_arguments(_defaults(query), options))
     if options["save"]:
         result.write.parquet(options["save"])
     else:
@@ -54,8 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--local-cores", type=int, metavar="N", help="run on this machine")
         if "output_dir" in inspect.signature(query).parameters:
             command.add_argument("--output-dir", help="folder for the job's tables and reports")
-        for option, default in _settings(query):
-            notes = (_HELP.get(option), None if default == "" else f"default: {default}")
+        for option, default in _settings(_defaults(query)):
+            notes = (_HELP.get(option), None if default in ("", ()) else f"default: {default}")
             command.add_argument(
                 "--" + option.replace("_", "-"),
                 type=_PARSERS[type(default)],
@@ -65,21 +74,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _settings(query: Callable) -> Iterator[tuple[str, Any]]:
+def _defaults(query: Callable) -> dict[str, Any]:
+    parameters = inspect.signature(query).parameters.items()
+    return {name: one.default for name, one in parameters if one.default is not one.empty}
+
+
+def _settings(defaults: dict[str, Any]) -> Iterator[tuple[str, Any]]:
     """The plain parameters of a query and the fields of its grouped ones, with their defaults."""
-    for name, parameter in inspect.signature(query).parameters.items():
-        if is_dataclass(parameter.default):
-            yield from asdict(parameter.default).items()
-        elif type(parameter.default) in _PARSERS:
-            yield name, parameter.default
+    for name, default in defaults.items():
+        if is_dataclass(default):
+            yield from _settings(vars(default))
+        elif type(default) in _PARSERS:
+            yield name, default
 
 
-def _arguments(query: Callable, options: dict[str, Any]) -> dict[str, Any]:
-    arguments = {}
-    for name, parameter in inspect.signature(query).parameters.items():
-        if is_dataclass(parameter.default):
-            fields = {field: options[field] for field in asdict(parameter.default)}
-            arguments[name] = replace(parameter.default, **fields)
-        elif name in options and parameter.default is not parameter.empty:
-            arguments[name] = options[name]
-    return arguments
+def _arguments(defaults: dict[str, Any], options: dict[str, Any]) -> dict[str, Any]:
+    return {
+        name: replace(default, **_arguments(vars(default), options))
+        if is_dataclass(default)
+        else options.get(name, default)
+        for name, default in defaults.items()
+    }

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.forecasting.network import Model, Network
 from tickertide.forecasting.shards import INFERENCE_BATCH, predict_shard
 from tickertide.operators.distribution import task_count, top_per_group
 from tickertide.operators.scaling import to_price
-from tickertide.operators.sequences import deal, for_both_splits, of_split, to_segments
+from tickertide.operators.sequences import (
+    TARGET_COLUMNS,
+    deal,
+    for_both_splits,
+    of_split,
+    to_segments,
+)
+from tickertide.operators.windows import following, history, whole_history
 
 
 def outputs(model: Model) -> Column:
@@ -39,6 +47,38 @@ def predict_holdout(scaled: DataFrame, model: Model, carry: Sequence[str] = ())
     return predict(of_split(segments, "test"), model)
 
 
+def predict_next(scaled: DataFrame, model: Model, since: date) -> DataFrame:
+    """For each row from ``since`` on that ends a full input: the forecast of the next close.
+
+    Each row's target is moved to the row after it, and a symbol's last row gets a stand-in to
+    receive its own, so that the usual segments serve.
+    """
+    length, is_last = model.architecture.time_steps, following("trade_date").isNull()
+    numbered = scaled.select(
+        "symbol",
+        "features",
+        *TARGET_COLUMNS,
+        F.row_number().over(history()).alias("number"),
+        F.count_if(F.col("trade_date") < since).over(whole_history()).alias("earlier"),
+        F.sequence(F.lit(0), is_last.cast("int")).alias("stand_ins"),
+    ).withColumn("stand_in", F.explode("stand_ins"))
+
+    order = Window.partitionBy("symbol").orderBy("trade_date", "stand_in")
+    shifted = {
+        "row_no": F.col("number") + F.col("stand_in"),
+        "train_rows": F.greatest(F.col("earlier") + 1, F.lit(length)),
+        "next_close": F.when(F.col("stand_in") == 0, F.col("close_price")),
+        "as_of": F.lag(F.struct("trade_date", "close_price")).over(order),
+    }
+    return predict_holdout(numbered.withColumns(shifted), model, ["as_of", "next_close"]).select(
+        "symbol",
+        F.col("as_of.trade_date").alias("as_of_date"),
+        "as_of.close_price",
+        "prediction",
+        "next_close",
+    )
+
+
 def as_predictions(answered: DataFrame, *keep: str) -> DataFrame:
     """Unpack segments that have ``outputs`` into one row per sample, priced by its own scaler."""
     return (
@@ -48,10 +88,10 @@ def as_predictions(answered: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def mean_squared_error() -> Column:
-    """Aggregate over segments that have ``outputs``: their loss in scaled units."""
+def mean_squared_error(answers: str = "outputs") -> Column:
+    """Aggregate over segments that have a column of outputs: their loss in scaled units."""
     labelled = F.slice("steps", -F.col("samples"), F.col("samples"))
-    errors = F.zip_with(labelled, "outputs", lambda step, output: step[0] - output)
+    errors = F.zip_with(labelled, answers, lambda step, output: step[0] - output)
     total = F.aggregate(errors, F.lit(0.0), lambda total, error: total + error * error)
     return (F.sum(total) / F.sum("samples")).alias("loss")
 

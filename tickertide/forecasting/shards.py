@@ -23,7 +23,9 @@ class TrainingSettings:
     """How long and in what steps a network is trained.
 
     The learning rate is multiplied by ``rate_decay`` after each epoch, which lets a short training
-    settle. ``seed`` fixes sample order and dropout.
+    settle. ``seed`` fixes sample order and dropout. An epoch averages shards of about
+    ``shard_samples``: larger ones make more updates in a row, smaller ones keep more cores busy.
+    Nothing else, and in particular not the size of the cluster, affects the weights.
     """
 
     epochs: int = 30
@@ -31,10 +33,13 @@ class TrainingSettings:
     learning_rate: float = 0.001
     rate_decay: float = 1.0
     seed: int = 0
+    shard_samples: int = 2048
 
     def __post_init__(self) -> None:
         if min(self.epochs, self.batch_size, self.learning_rate, self.rate_decay) <= 0:
             raise ValueError("epochs, batch size, learning rate and its decay must be above 0")
+        if self.shard_samples < 1:
+            raise ValueError("a shard must hold at least one sample")
 
     def after(self, epochs: int) -> TrainingSettings:
         """The settings in force once that many epochs are finished."""

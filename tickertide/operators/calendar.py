@@ -56,6 +56,25 @@ class Grid:
             *BAR_KEY, *(F.when(listed, F.col(name)).alias(name) for name in (field, "observed_on"))
         )
 
+    def carried(self) -> DataFrame:
+        """The cells of ``filled`` that have a close: those from a symbol's first close on."""
+        closes = self._by_symbol.select(*BAR_KEY, "close_price").dropna()
+        return self._stretch(closes, from_start=False).select(*closes.columns)
+
+    def unlisted(self) -> DataFrame:
+        """The other cells, found from each symbol's first close alone."""
+        first_close = F.min(_date_if_known("close_price")).alias("first_close")
+        starts = self._bars.groupBy("symbol").agg(first_close)
+        first, last = self._ends()
+        until = F.nvl(F.date_sub("first_close", 1), last)
+        offsets = F.when(until >= first, F.sequence(F.lit(0), F.datediff(until, first)))
+        return (
+            starts.repartition(task_count(self._bars), "symbol")
+            .withColumn("_offset", F.explode(offsets))
+            .select("symbol", F.date_add(first, "_offset").alias("trade_date"))
+            .join(self._calendar, "trade_date", "left_semi")
+        )
+
     def filled_gaps(self) -> DataFrame:
         """Each stretch of market dates over which ``filled`` carries a close.
 
@@ -99,14 +118,17 @@ class Grid:
             F.count_if(gap > 0).alias("symbols_affected"),
         )
 
-    def _stretch(self, rows: DataFrame) -> DataFrame:
+    def _ends(self) -> list[Column]:
+        return [F.lit(pick(self._dates, default=date.max)) for pick in (min, max)]
+
+    def _stretch(self, rows: DataFrame, from_start: bool = True) -> DataFrame:
         """Repeat each row, as ``bar_date``, on all market dates up to the symbol's next row.
 
-        A symbol's first row also covers the dates before it, and its last row those after it.
+        A symbol's last row covers all dates after it, and ``from_start`` its first those before.
         """
-        first, last = (F.lit(pick(self._dates, default=date.max)) for pick in (min, max))
+        first, last = self._ends()
         day = F.col("trade_date")
-        since = F.when(previous(day).isNull(), first).otherwise(day)
+        since = F.when(previous(day).isNull(), first).otherwise(day) if from_start else day
         until = F.nvl(F.date_sub(following(day), 1), last)
         return (
             rows.withColumns({"_from": F.datediff(since, day), "_to": F.datediff(until, day)})

@@ -12,6 +12,7 @@ from tickertide.sources.storage import materialize
 from tickertide.sources.tables import local_table
 
 MAX_BROADCAST_BYTES = 10 << 20
+MAX_POPULAR_KEYS = 10_000
 _SMALL_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 256 << 10
 # monotonically_increasing_id keeps the row's position in this many low bits.
@@ -54,29 +55,41 @@ def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def fan_out_join(
-    requests: DataFrame, data: DataFrame, key: str, spread_by: str, per_slice: int = 32
+    requests: DataFrame,
+    data: DataFrame,
+    key: str,
+    spread_by: str,
+    per_slice: int = 32,
+    also_on: Sequence[str] = (),
+    demand: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join for when the data of one key is requested many times over.
+    """Inner or left join for when the data of one key is requested many times over.
 
     Such a join is skewed in its output, which adaptive execution cannot see. The requests of a
     popular key are therefore hashed on ``spread_by`` into slices of about ``per_slice``, and
-    its data is copied once per slice. Other keys are joined as usual.
+    its data is copied once per slice. Only the ``MAX_POPULAR_KEYS`` most requested keys are
+    broadcast for this; each of the others has less than that fraction of the requests and is
+    joined as usual. If ``requests`` is costly to compute, keys are counted in ``demand`` instead.
     """
     popular = (
-        requests.groupBy(key)
+        (requests if demand is None else demand)
+        .groupBy(key)
         .agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
         .filter(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), key)
+        .limit(MAX_POPULAR_KEYS)
     )
-    slices = F.coalesce("_slices", F.lit(1))
+    slices, on = F.coalesce("_slices", F.lit(1)), [key, *also_on, "_slice"]
     tasks = task_count(requests, data)
 
     def sliced(rows: DataFrame, slice_no: Column) -> DataFrame:
-        rows = rows.join(popular, key, "left").withColumn("_slice", slice_no).drop("_slices")
-        return rows.repartition(tasks, key, "_slice")
+        rows = rows.join(F.broadcast(popular), key, "left").withColumn("_slice", slice_no)
+        return rows.drop("_slices").repartition(tasks, *on)
 
     requests = sliced(requests, F.pmod(F.xxhash64(spread_by), slices))
     data = sliced(data, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return requests.join(data, [key, "_slice"]).drop("_slice")
+    return requests.join(data, on, how).drop("_slice")
 
 
 def top_per_group(

@@ -135,3 +135,15 @@ def skipped(
     symbols = raw_bars.select("symbol").distinct()
     judged = with_status(symbols, raw_bars, series, period, ratio, length)
     return judged.filter(F.col("status") != "ok").withColumnRenamed("status", "reason")
+
+
+def unserved(
+    requested: DataFrame, stored_bars: DataFrame, scalers: DataFrame, forecasts: DataFrame
+) -> DataFrame:
+    """Requested symbols without a forecast: ``no_data``, ``no_scaler`` or ``no_recent_rows``."""
+    missing = requested.join(forecasts, "symbol", "left_anti")
+    for name, rows in {"has_bars": stored_bars, "has_scaler": scalers}.items():
+        known = rows.select("symbol", F.lit(True).alias(name)).distinct()
+        missing = missing.join(known, "symbol", "left")
+    reason = F.when(F.col("has_scaler"), "no_recent_rows").when(F.col("has_bars"), "no_scaler")
+    return missing.select("symbol", reason.otherwise("no_data").alias("reason"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +17,22 @@ from tickertide.functions.times import parse_timestamp, utc_day
 from tickertide.operators.distribution import number_rows, top_per_group
 from tickertide.sources.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 # How many of the newest headlines the news job scores unless told otherwise.
 NEWEST_HEADLINES = 15_000_000
 # 2**14 registers give a sketch a standard error below one percent.
 _SKETCH_BITS = 14
+CUT_SCHEMA = "rows_kept bigint, rows_cut bigint, oldest_day date, cut_from_oldest_day bigint"
+
+
+class Cut(NamedTuple):
+    """What a limit leaves out. The oldest day kept, if the cut falls into one, may be partial."""
+
+    rows_kept: int
+    rows_cut: int
+    oldest_day: date | None
+    cut_from_oldest_day: int
 
 
 def title_quality(news: DataFrame) -> DataFrame:
@@ -67,41 +81,41 @@ def rejected(news: DataFrame) -> DataFrame:
 
 
 def rank_newest(
-    headlines: DataFrame, limit: int = NEWEST_HEADLINES, key: Sequence[str] = ("news_id",)
+    headlines: DataFrame, limit: int | None = NEWEST_HEADLINES, key: Sequence[str] = ("news_id",)
 ) -> DataFrame:
-    """The newest ``limit`` headlines with their ``recency_rank``, counted from 1.
+    """The newest ``limit`` headlines, or all, with their ``recency_rank``, counted from 1.
 
     Undated headlines rank last, and equal instants in ascending order of the unique ``key``.
     """
-    return _rank(headlines, _day_counts(headlines), limit, key)
+    return _rank(headlines, find_cut(headlines, limit), key)
 
 
-def keep_newest(
-    headlines: DataFrame, limit: int = NEWEST_HEADLINES, key: Sequence[str] = ("news_id",)
-) -> DataFrame:
-    """The rows of ``rank_newest`` without the rank. Nothing is sorted if all of them fit."""
-    counts = _day_counts(headlines)
-    if sum(counts.values()) <= limit:
-        return headlines
-    return _rank(headlines, counts, limit, key).drop("recency_rank")
+def keep_newest(headlines: DataFrame, cut: Cut, key: Sequence[str] = ("news_id",)) -> DataFrame:
+    """The rows that a cut keeps. Nothing is sorted if it keeps them all."""
+    return _rank(headlines, cut, key).drop("recency_rank") if cut.rows_cut else headlines
 
 
-def _day_counts(headlines: DataFrame) -> dict[date | None, int]:
+def find_cut(headlines: DataFrame, limit: int | None) -> Cut:
+    """Work out from the daily counts what keeping the newest ``limit`` headlines leaves out."""
     # The range of valid years bounds this to one small row for each of about 213,000 days.
-    return dict(headlines.groupBy("news_date").count().collect())
+    counts = dict(headlines.groupBy("news_date").count().collect())
+    total = sum(counts.values())
+    if limit is None or total <= limit:
+        return Cut(total, 0, None, 0)
+    days = sorted(filter(None, counts), reverse=True)
+    running = zip(days, accumulate(counts[day] for day in days))
+    day, reached = next(((day, rows) for day, rows in running if rows >= limit), (None, limit))
+    cut = Cut(limit, total - limit, day, reached - limit)
+    logger.warning("only the newest headlines are kept: %s", cut)
+    return cut
 
 
-def _rank(
-    headlines: DataFrame, counts: dict[date | None, int], limit: int, key: Sequence[str]
-) -> DataFrame:
+def _rank(headlines: DataFrame, cut: Cut, key: Sequence[str]) -> DataFrame:
     """Sort and number only the days from the newest back to the one that the cut falls into."""
-    days = sorted(filter(None, counts), reverse=True)
-    running = accumulate(counts[day] for day in days)
-    cut_day = next((day for day, total in zip(days, running) if total >= limit), None)
-    if cut_day:
-        headlines = materialize(headlines.filter(F.col("news_date") >= cut_day), "newest-days")
-    order = [F.desc_nulls_last("published_at"), *map(F.asc, key)]
-    return number_rows(headlines, order, "recency_rank").filter(F.col("recency_rank") <= limit)
+    if cut.oldest_day:
+        headlines = materialize(headlines.filter(F.col("news_date") >= cut.oldest_day), "newest")
+    ranked = number_rows(headlines, [F.desc_nulls_last("published_at"), *key], "recency_rank")
+    return ranked.filter(F.col("recency_rank") <= cut.rows_kept)
 
 
 def sample_per_day(headlines: DataFrame, size: int, seed: int = 0) -> DataFrame:

@@ -96,11 +96,12 @@ def model_rows(complete_bars: DataFrame) -> DataFrame:
     return rows.filter(has_indicators()).select(*BAR_KEY, "close_price", "volume", *INDICATORS)
 
 
-def panel(filled_closes: DataFrame) -> DataFrame:
-    """Returns and indicators of gap-filled closes, warm-up rows included, for charts."""
-    # Much of a grid lies before its symbols list; those cells need not pass through the windows.
-    is_listed = F.col("close_price").isNotNull()
-    measured = with_indicators(with_returns(filled_closes.filter(is_listed))).select(
+def panel(filled_closes: DataFrame, unlisted: DataFrame) -> DataFrame:
+    """Returns and indicators of gap-filled closes, warm-up rows included, for charts.
+
+    The ``unlisted`` cells, those before a symbol's first close, join them without any value.
+    """
+    measured = with_indicators(with_returns(filled_closes)).select(
         *BAR_KEY,
         "close_price",
         "daily_return",
@@ -112,5 +113,4 @@ def panel(filled_closes: DataFrame) -> DataFrame:
         "macd",
         "signal_line",
     )
-    unlisted = filled_closes.filter(~is_listed).select(*BAR_KEY)
-    return measured.unionByName(unlisted, allowMissingColumns=True)
+    return measured.unionByName(unlisted.select(*BAR_KEY), allowMissingColumns=True)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.forecasting import inference
 from tickertide.forecasting.network import Model
-from tickertide.operators import evaluation, features, sequences
+from tickertide.operators import evaluation, features, portfolios, sequences
 from tickertide.plans import inputs
-from tickertide.settings import BAR_KEY
+from tickertide.settings import BAR_KEY, Study
 from tickertide.sources.outputs import JobOutput
 
 _FORECAST = (*BAR_KEY, "close_price", "prediction")
@@ -29,93 +29,128 @@ _SCORECARD = (
 )
 
 
-def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average_forecast(
+    spark: SparkSession, data_dir: str, study: Study = Study()
+) -> DataFrame:
     """Forecast each test close as the mean of the 20 before it: the mark a model has to beat."""
-    return sequences.of_split(_moving_average_rows(spark, data_dir), "test").select(*_FORECAST)
+    rows = _moving_average_rows(spark, data_dir, study)
+    return sequences.of_split(rows, "test").select(*_FORECAST)
 
 
-def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_scorecard(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Grade the moving-average forecast for each symbol by MAE, RMSE and R squared.
 
     Errors are in price units. The sentiment of the test days is shown next to them for context.
     """
-    test_rows = sequences.of_split(_moving_average_rows(spark, data_dir), "test")
+    test_rows = sequences.of_split(_moving_average_rows(spark, data_dir, study), "test")
     return evaluation.scorecard(test_rows).select(*_SCORECARD)
 
 
-def overall_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_rating(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Condense the moving-average scorecard to one verdict, with all symbols weighing the same."""
-    return evaluation.overall_rating(forecast_scorecard(spark, data_dir))
+    return evaluation.overall_rating(forecast_scorecard(spark, data_dir, study))
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_intervals(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Give each moving-average forecast bounds that held nine times out of ten in training.
 
     ``is_covered`` tells whether the actual close fell between them.
     """
-    bounded = evaluation.with_intervals(_moving_average_rows(spark, data_dir))
+    bounded = evaluation.with_intervals(_moving_average_rows(spark, data_dir, study))
     return bounded.select(*_FORECAST, "lower_bound", "upper_bound", "is_covered")
 
 
-def stored_model_predictions(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+def stored_model_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str = "", study: Study = Study()
+) -> DataFrame:
     """Forecast every test close with the stored network, in price units."""
-    return inference.predict_holdout(*_served(spark, data_dir, model_dir)).select(*_FORECAST)
+    scaled, model = _served(spark, data_dir, model_dir, study)
+    return inference.predict_holdout(scaled, model).select(*_FORECAST)
 
 
-def stored_model_loss(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+def stored_model_loss(
+    spark: SparkSession, data_dir: str, model_dir: str = "", study: Study = Study()
+) -> DataFrame:
     """Compute the stored network's mean squared error, in scaled units, on both sets.
 
     A test loss far above the train loss is the sign to retrain.
     """
-    scaled, model = _served(spark, data_dir, model_dir)
+    scaled, model = _served(spark, data_dir, model_dir, study)
     segments = sequences.to_segments(scaled, model.architecture.time_steps)
     return inference.loss_by_split(segments, model)
 
 
-def stored_model_scorecard(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+def stored_model_scorecard(
+    spark: SparkSession, data_dir: str, model_dir: str = "", study: Study = Study()
+) -> DataFrame:
     """Grade the stored network for each symbol, to decide whether it is still fit to serve."""
-    predictions = inference.predict_holdout(*_served(spark, data_dir, model_dir), ["sentiment"])
+    scaled, model = _served(spark, data_dir, model_dir, study)
+    predictions = inference.predict_holdout(scaled, model, ["sentiment"])
     return evaluation.scorecard(predictions).select(*_SCORECARD)
 
 
 def actual_vs_predicted(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str = "",
+    study: Study = Study(),
 ) -> DataFrame:
     """Store each symbol's closes next to the network's forecasts, ready for plotting.
 
     Train rows have no forecast. Stores ``actual_vs_predicted``, sorted by symbol and date.
     """
-    scaled, model = _served(spark, data_dir, model_dir)
+    scaled, model = _served(spark, data_dir, model_dir, study)
     chart = evaluation.chart_rows(scaled, inference.predict_holdout(scaled, model))
     return JobOutput(spark, output_dir, "actual_vs_predicted").publish("actual_vs_predicted", chart)
 
 
-def compare_forecasters(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+def compare_forecasters(
+    spark: SparkSession, data_dir: str, model_dir: str = "", study: Study = Study()
+) -> DataFrame:
     """Set the stored network against the moving average and the last close, symbol by symbol.
 
     All three are rated on the same rows. An ``rmse_ratio`` below 1 beats repeating the last close.
     """
-    scaled, model = _served(spark, data_dir, model_dir)
+    scaled, model = _served(spark, data_dir, model_dir, study)
     yardsticks = ["moving_average", "last_close"]
     predictions = inference.predict_holdout(evaluation.with_yardsticks(scaled), model, yardsticks)
     forecasts = predictions.withColumnRenamed("prediction", "stored_network")
     return evaluation.compare(forecasts, ["stored_network", *yardsticks], yardstick="last_close")
 
 
+def forecast_trading_returns(
+    spark: SparkSession, data_dir: str, model_dir: str = "", study: Study = Study()
+) -> DataFrame:
+    """Hold each symbol on the test days that the network forecasts a rise, and tally the outcome.
+
+    There are no costs. ``buy_hold_return`` is what holding on all those days would have brought.
+    """
+    scaled, model = _served(spark, data_dir, model_dir, study)
+    forecast = inference.predict_holdout(evaluation.with_yardsticks(scaled), model, ["last_close"])
+    return portfolios.trading_outcome(forecast)
+
+
 def multi_step_forecast(
-    spark: SparkSession, data_dir: str, model_dir: str = "", horizon: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str = "",
+    horizon: int = 10,
+    study: Study = Study(),
 ) -> DataFrame:
     """Look ``horizon`` closes past each symbol's last row, each forecast building on the last."""
-    return inference.roll_forward(*_served(spark, data_dir, model_dir), horizon)
+    return inference.roll_forward(*_served(spark, data_dir, model_dir, study), horizon)
 
 
-def _served(spark: SparkSession, data_dir: str, model_dir: str) -> tuple[DataFrame, Model]:
+def _served(
+    spark: SparkSession, data_dir: str, model_dir: str, study: Study
+) -> tuple[DataFrame, Model]:
     """The scaled rows of the symbols that the stored network can serve, and that network."""
     model = inputs.stored_model(spark, data_dir, model_dir)
-    scaled = inputs.scaled_rows(spark, data_dir, model_dir)
+    scaled = inputs.scaled_rows(spark, data_dir, study, model_dir)
     return features.long_enough(scaled, model.architecture.time_steps), model
 
 
-def _moving_average_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = evaluation.with_yardsticks(inputs.feature_rows(spark, data_dir))
+def _moving_average_rows(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    rows = evaluation.with_yardsticks(inputs.feature_rows(spark, data_dir, study))
     return rows.withColumnRenamed("moving_average", "prediction")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.forecasting.network import Model
 from tickertide.forecasting.store import ModelStore, from_tensors
-from tickertide.operators import bars, features, headlines, returns, scaling, scoring
+from tickertide.operators import bars, features, headlines, returns, scaling, scoring, watchlists
 from tickertide.operators.distribution import spread_if_small
 from tickertide.operators.scoring import Lexicon
-from tickertide.settings import STUDY_PERIOD, Period
+from tickertide.settings import STUDY_PERIOD, Period, Study
 from tickertide.sources.sentiment_csv import read_daily_sentiment
-from tickertide.sources.tables import read_table
+from tickertide.sources.storage import files_fingerprint, fingerprint
+from tickertide.sources.tables import SCHEMAS, local_table, read_table, table_path
 
 
 def news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,37 +52,70 @@ def scored_tagged_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score(tagged, lexicon(spark, data_dir), ["stock_symbol", "news_date"])
 
 
-def complete_bars(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def symbol_lists(spark: SparkSession, data_dir: str, symbols: Sequence[str] = ()) -> DataFrame:
+    """The stored watchlists, or the given symbols as the only list, with id 0."""
+    if symbols:
+        return local_table(spark, [(0, list(symbols))], SCHEMAS["watchlists"])
+    return read_table(spark, data_dir, "watchlists")
+
+
+def requested_symbols(spark: SparkSession, data_dir: str, symbols: Sequence[str] = ()) -> DataFrame:
+    """The given symbols, or else all that are on a watchlist, each once."""
+    return watchlists.requested_symbols(symbol_lists(spark, data_dir, symbols))
+
+
+def raw_bars(spark: SparkSession, data_dir: str, symbols: Sequence[str] = ()) -> DataFrame:
+    """The stored bars of the given symbols, or of all; the choice is pushed into the scan."""
+    stored = read_table(spark, data_dir, "daily_bars")
+    return bars.of_symbols(stored, symbols) if symbols else stored
+
+
+def complete_bars(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
     """The distinct bars of the period that have every field."""
-    return bars.complete(read_table(spark, data_dir, "daily_bars"), period)
+    return bars.complete(raw_bars(spark, data_dir, symbols), period)
 
 
-def distinct_bars(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+def distinct_bars(
+    spark: SparkSession, data_dir: str, period: Period, symbols: Sequence[str] = ()
+) -> DataFrame:
     """The distinct bars of the period, those without values included."""
-    return bars.distinct(read_table(spark, data_dir, "daily_bars"), period)
+    return bars.distinct(raw_bars(spark, data_dir, symbols), period)
 
 
-def bar_returns(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def bar_returns(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
     """The returns from each complete bar to the next."""
-    return returns.bar_returns(complete_bars(spark, data_dir, period))
+    return returns.bar_returns(complete_bars(spark, data_dir, period, symbols))
 
 
-def sentiment_series(spark: SparkSession, data_dir: str, sentiment_file: str = "") -> DataFrame:
-    """The market series among the input tables, or the one in a file that a news job published."""
-    if sentiment_file:
-        return read_daily_sentiment(spark, sentiment_file)
+def sentiment_series(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """The market series among the input tables, or the one in the study's file."""
+    if study.sentiment_file:
+        return read_daily_sentiment(spark, study.sentiment_file, study.separator)
     return read_table(spark, data_dir, "market_sentiment")
 
 
-def feature_rows(spark: SparkSession, data_dir: str, sentiment_file: str = "") -> DataFrame:
+def study_fingerprint(spark: SparkSession, data_dir: str, study: Study) -> str:
+    """A digest that changes with the study, its bars or its sentiment."""
+    series_path = study.sentiment_file or table_path(data_dir, "market_sentiment")
+    files = files_fingerprint(spark, table_path(data_dir, "daily_bars"), series_path)
+    return fingerprint(study, files)
+
+
+def feature_rows(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Indicators and market sentiment per symbol and day, split into train and test."""
-    series = sentiment_series(spark, data_dir, sentiment_file)
-    return features.feature_rows(read_table(spark, data_dir, "daily_bars"), series)
+    series = sentiment_series(spark, data_dir, study)
+    return features.feature_rows(raw_bars(spark, data_dir, study.symbols), series, study.period)
 
 
-def scaled_rows(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+def scaled_rows(
+    spark: SparkSession, data_dir: str, study: Study = Study(), model_dir: str = ""
+) -> DataFrame:
     """The feature rows, scaled by their own train rows or by the scalers of a saved model."""
-    rows = feature_rows(spark, data_dir)
+    rows = feature_rows(spark, data_dir, study)
     if model_dir:
         return scaling.apply_scalers(rows, ModelStore(spark, model_dir).scalers())
     return scaling.fit_and_scale(rows)

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickertide.forecasting import experiments, linear, per_watchlist, smoothing, volatility
+from tickertide.forecasting import experiments, linear, smoothing, volatility
+from tickertide.forecasting.per_watchlist import LIST_TRAINING
 from tickertide.forecasting.run import ForecastRun
 from tickertide.forecasting.shards import TrainingSettings
 from tickertide.forecasting.store import ModelStore
 from tickertide.forecasting.training import FINE_TUNING, fine_tune, sharded
+from tickertide.forecasting.watchlist_run import WatchlistRun
 from tickertide.operators import evaluation, features, scaling, sentiment, sequences
 from tickertide.plans import inputs
-from tickertide.settings import BAR_KEY, SEQUENCE_LENGTH, STUDY_PERIOD, Period
+from tickertide.settings import BAR_KEY, SEQUENCE_LENGTH, STUDY_PERIOD, Period, Study
 from tickertide.sources import sentiment_csv
 from tickertide.sources.outputs import JobOutput
-from tickertide.sources.storage import files_fingerprint, materialize
-from tickertide.sources.tables import local_table, read_table, table_path
+from tickertide.sources.storage import files_fingerprint, fingerprint, materialize
+from tickertide.sources.tables import local_table, table_path
 
 _TUNING_SCHEMA = "split string, samples bigint, loss_before double, loss_after double"
 _SEARCH_SCHEMA = (
@@ -32,8 +34,7 @@ def train_forecaster(
     data_dir: str,
     output_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
-    period: Period = STUDY_PERIOD,
-    sentiment_file: str = "",
+    study: Study = Study(),
 ) -> DataFrame:
     """Train the LSTM forecaster on the pooled samples of all symbols; return each epoch's loss.
 
@@ -41,7 +42,7 @@ def train_forecaster(
     ``model`` with its scalers, and ``loss_history``. A stopped run resumes at its last epoch.
     """
     output = JobOutput(spark, output_dir, "train_forecaster")
-    return _market_run(output, data_dir, sentiment_file, settings, period).loss_history()
+    return _market_run(output, data_dir, settings, study).loss_history()
 
 
 def forecast_holdout_prices(
@@ -49,8 +50,7 @@ def forecast_holdout_prices(
     data_dir: str,
     output_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
-    period: Period = STUDY_PERIOD,
-    sentiment_file: str = "",
+    study: Study = Study(),
 ) -> DataFrame:
     """Train the forecaster, then forecast each test close from the 60 rows before it.
 
@@ -58,7 +58,7 @@ def forecast_holdout_prices(
     the outputs of ``train_forecaster``, whose model it reuses if given the same ``output_dir``.
     """
     output = JobOutput(spark, output_dir, "forecast_holdout_prices")
-    stored = _market_run(output, data_dir, sentiment_file, settings, period).predictions()
+    stored = _market_run(output, data_dir, settings, study).predictions()
     return stored.select(*BAR_KEY, "close_price", "baseline", "scaled_prediction", "prediction")
 
 
@@ -68,6 +68,7 @@ def forecast_from_news_and_prices(
     output_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
     period: Period = STUDY_PERIOD,
+    symbols: Sequence[str] = (),
 ) -> DataFrame:
     """Run everything from raw headlines and bars to a scorecard of the trained forecaster.
 
@@ -77,7 +78,7 @@ def forecast_from_news_and_prices(
     """
     output = JobOutput(spark, output_dir, "forecast_from_news_and_prices")
     daily = sentiment.by_day(inputs.scored_headlines(spark, data_dir))
-    raw_bars = read_table(spark, data_dir, "daily_bars")
+    raw_bars = inputs.raw_bars(spark, data_dir, symbols)
 
     news_tables = ("news_articles", "sentiment_lexicon", "sentiment_modifiers")
     news = files_fingerprint(spark, *(table_path(data_dir, name) for name in news_tables))
@@ -85,7 +86,8 @@ def forecast_from_news_and_prices(
     sentiment_csv.write_daily_sentiment(sentiment.as_series(daily), path, run=news)
     series = sentiment_csv.read_daily_sentiment(spark, path)
 
-    source = news + files_fingerprint(spark, table_path(data_dir, "daily_bars"))
+    prices = files_fingerprint(spark, table_path(data_dir, "daily_bars"))
+    source = fingerprint(news, prices, tuple(symbols))
     return ForecastRun(output, raw_bars, series, source, settings, period).scorecard()
 
 
@@ -94,33 +96,45 @@ def fine_tune_stored_model(
     data_dir: str,
     output_dir: str | None = None,
     settings: TrainingSettings = FINE_TUNING,
+    study: Study = Study(),
 ) -> DataFrame:
     """Teach the stored network the current train set; return both sets' loss before and after.
 
-    The new weights are saved as a version of ``model``. The old ones are not touched.
+    The new weights are saved as a version of ``model``. The old ones are not touched. If no epoch
+    lowers the train loss, nothing is saved; the report ``outcome`` tells which was the case.
     """
+    output = JobOutput(spark, output_dir, "fine_tune_stored_model")
     stored = inputs.stored_model(spark, data_dir)
-    rows = materialize(inputs.feature_rows(spark, data_dir), "features")
+    rows = materialize(inputs.feature_rows(spark, data_dir, study), "features")
     segments = sequences.stored_segments(scaling.fit_and_scale(rows))
-    with sharded(segments, "train") as data, sharded(segments, "test") as held_out:
+    with (
+        sharded(segments, "train", settings) as data,
+        sharded(segments, "test", settings) as held_out,
+    ):
         tuned = fine_tune(data, stored, settings)
         losses = [
             ("train", data.samples, tuned.loss_before, tuned.loss_after),
-            ("test", held_out.samples, held_out.loss(stored), held_out.loss(tuned.model)),
+            ("test", held_out.samples, *held_out.losses(stored, tuned.model)),
         ]
-    store = ModelStore(spark, JobOutput(spark, output_dir, "fine_tune_stored_model").path("model"))
-    store.save(tuned.model, scaling.fit_scalers(rows), settings=asdict(settings))
+    if tuned.epochs_kept:
+        store = ModelStore(spark, output.path("model"))
+        store.save(tuned.model, scaling.fit_scalers(rows), settings=asdict(settings))
+    outcome = [(tuned.epochs_kept, tuned.epochs_kept > 0)]
+    output.report("outcome", local_table(spark, outcome, "epochs_kept int, is_saved boolean"))
     return local_table(spark, losses, _TUNING_SCHEMA)
 
 
 def sentiment_ablation(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = experiments.SHORT_TRAINING,
+    study: Study = Study(),
 ) -> DataFrame:
     """Train the forecaster twice, once blind to sentiment, and rate both on each symbol.
 
     The difference shows whether the news feed earns its keep.
     """
-    rows = evaluation.with_yardsticks(inputs.scaled_rows(spark, data_dir))
+    rows = evaluation.with_yardsticks(inputs.scaled_rows(spark, data_dir, study))
     segments = sequences.stored_segments(rows, carry=["baseline"])
     predictions = experiments.ablate_sentiment(segments, settings)
     return evaluation.errors(predictions, ["symbol", "variant"], evaluation.baseline_rmse())
@@ -130,14 +144,16 @@ def tune_forecaster(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TrainingSettings | None = None,
+    settings: TrainingSettings = experiments.SHORT_TRAINING,
+    study: Study = Study(),
 ) -> DataFrame:
     """Try two network shapes on 30 and 60 input steps, and keep the one that validates best.
 
     Validation uses the last fifth of each symbol's train samples, so the test set stays unseen.
     The winner is saved as ``model``.
     """
-    rows = materialize(sequences.of_split(inputs.feature_rows(spark, data_dir), "train"), "train")
+    rows = sequences.of_split(inputs.feature_rows(spark, data_dir, study), "train")
+    rows = materialize(rows, "train")
     # Splitting the train rows again turns the last fifth of their samples into the held-out set.
     resplit = features.split_in_time(scaling.fit_and_scale(rows), warm_up=SEQUENCE_LENGTH)
     search = experiments.search_shapes(sequences.stored_segments(resplit), settings=settings)
@@ -146,7 +162,7 @@ def tune_forecaster(
 
     best_loss, best = search.trials[0]
     store = ModelStore(spark, JobOutput(spark, output_dir, "tune_forecaster").path("model"))
-    store.save(best, scaling.fit_scalers(rows), settings=asdict(search.settings), loss=best_loss)
+    store.save(best, scaling.fit_scalers(rows), settings=asdict(settings), loss=best_loss)
     trials = [
         (
             "-".join(map(str, model.architecture.lstm_units)),
@@ -166,72 +182,100 @@ def watchlist_forecasters(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TrainingSettings = per_watchlist.LIST_TRAINING,
+    settings: TrainingSettings = LIST_TRAINING,
+    study: Study = Study(),
 ) -> DataFrame:
     """Give each watchlist its own network, trained on its members only, and rate it per member.
 
-    Stores ``scalers`` and ``models``, which holds each list's tensors and the order of its flags.
+    A study's symbols are taken as the only list. Stores ``scalers``, ``loss_history``,
+    ``predictions`` and ``models``, which holds each list's tensors and the order of its flags, and
+    the report ``skipped``. A stopped run resumes at its last epoch.
     """
     output = JobOutput(spark, output_dir, "watchlist_forecasters")
-    rows = materialize(inputs.feature_rows(spark, data_dir), "features")
-    scaled = evaluation.with_yardsticks(scaling.fit_and_scale(rows))
-    segments = sequences.stored_segments(scaled, carry=["baseline"])
-    lists = per_watchlist.trainable_lists(read_table(spark, data_dir, "watchlists"), segments)
-    states = per_watchlist.train_lists(lists, segments, settings)
-
-    member_order = lists.select("watchlist_id", F.col("symbols").alias("members"))
-    output.publish("scalers", scaling.fit_scalers(rows))
-    output.publish("models", member_order.join(per_watchlist.list_tensors(states), "watchlist_id"))
-
-    predictions = per_watchlist.predict_lists(lists, sequences.of_split(segments, "test"), states)
+    predictions = _list_run(output, data_dir, settings, study).predictions()
     key = ["watchlist_id", "symbol", "train_samples"]
     return evaluation.errors(predictions, key, evaluation.baseline_rmse())
 
 
-def linear_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_watchlist_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TrainingSettings = LIST_TRAINING,
+    study: Study = Study(),
+) -> DataFrame:
+    """Forecast every member's test closes with the saved network of its watchlist.
+
+    It reuses what ``watchlist_forecasters`` stored under the same ``output_dir``, and trains only
+    if that is missing. Besides that job's outputs it stores ``actual_vs_predicted``.
+    """
+    output = JobOutput(spark, output_dir, "serve_watchlist_models")
+    run = _list_run(output, data_dir, settings, study)
+    run.chart()
+    values = ("symbol_index", "close_price", "baseline", "scaled_prediction", "prediction")
+    return run.predictions().select("watchlist_id", *BAR_KEY, *values)
+
+
+def linear_forecaster(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Forecast each test close by least squares on the previous row's eight features.
 
     It takes one pass over the data, and a network that cannot beat it is not worth its cost.
     """
-    return linear.forecast_next_close(inputs.scaled_rows(spark, data_dir))
+    return linear.forecast_next_close(inputs.scaled_rows(spark, data_dir, study))
 
 
-def fit_smoothing_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_smoothing_weight(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Find for each symbol the smoothing weight that best forecasts its next train close.
 
     A weight near 1 means that the last close is all that matters. The test error is reported too.
     """
-    return smoothing.fit_weights(features.long_enough(inputs.feature_rows(spark, data_dir)))
+    return smoothing.fit_weights(features.long_enough(inputs.feature_rows(spark, data_dir, study)))
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Replay history year by year, forecasting each with a linear model of the years before.
 
     All symbols share the cut at each new year, so the result is free of hindsight.
     """
-    return linear.walk_forward(inputs.feature_rows(spark, data_dir))
+    return linear.walk_forward(inputs.feature_rows(spark, data_dir, study))
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_PERIOD,
+    symbols: Sequence[str] = (),
+    largest_move: float = volatility.LARGEST_MOVE,
 ) -> DataFrame:
     """Forecast how much each symbol will swing over its next 20 returns, from its past swings.
 
     Each test row also has the deviation of the last 20 returns, and the one that came about.
     """
-    return volatility.forecast_volatility(inputs.bar_returns(spark, data_dir, period))
+    returns = inputs.bar_returns(spark, data_dir, period, symbols)
+    return volatility.forecast_volatility(returns, largest_move=largest_move)
 
 
 def _market_run(
-    output: JobOutput,
-    data_dir: str,
-    sentiment_file: str,
-    settings: TrainingSettings,
-    period: Period,
+    output: JobOutput, data_dir: str, settings: TrainingSettings, study: Study
 ) -> ForecastRun:
     spark = output.spark
-    raw_bars = read_table(spark, data_dir, "daily_bars")
-    series = inputs.sentiment_series(spark, data_dir, sentiment_file)
-    series_path = sentiment_file or table_path(data_dir, "market_sentiment")
-    source = files_fingerprint(spark, table_path(data_dir, "daily_bars"), series_path)
-    return ForecastRun(output, raw_bars, series, source, settings, period)
+    raw_bars = inputs.raw_bars(spark, data_dir, study.symbols)
+    series = inputs.sentiment_series(spark, data_dir, study)
+    source = inputs.study_fingerprint(spark, data_dir, study)
+    return ForecastRun(output, raw_bars, series, source, settings, study.period)
+
+
+def _list_run(
+    output: JobOutput, data_dir: str, settings: TrainingSettings, study: Study
+) -> WatchlistRun:
+    spark, paths = output.spark, [] if study.symbols else [table_path(data_dir, "watchlists")]
+    source = inputs.study_fingerprint(spark, data_dir, study) + files_fingerprint(spark, *paths)
+    return WatchlistRun(
+        output,
+        inputs.symbol_lists(spark, data_dir, study.symbols),
+        inputs.raw_bars(spark, data_dir, study.symbols),
+        inputs.sentiment_series(spark, data_dir, study),
+        source,
+        settings,
+        study.period,
+    )

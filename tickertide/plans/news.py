@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertide.operators import headlines, scoring, sentiment, summaries
-from tickertide.operators.distribution import spread_if_small
+from tickertide.operators import features, headlines, scoring, sentiment, summaries
+from tickertide.operators.distribution import broadcast_if_small, spread_if_small
 from tickertide.operators.headlines import NEWEST_HEADLINES
 from tickertide.plans import inputs
 from tickertide.settings import STUDY_PERIOD, Period
 from tickertide.sources import news_csv, sentiment_csv
 from tickertide.sources.outputs import JobOutput
-from tickertide.sources.tables import read_table
+from tickertide.sources.storage import materialize
+from tickertide.sources.tables import local_table, read_table
 
 
 def ingest_news_files(
@@ -26,9 +27,9 @@ def ingest_news_files(
     """
     output = JobOutput(spark, output_dir, "ingest_news_files")
     files = inputs.news_files(spark, data_dir)
-    output.report("rejected_files", news_csv.rejected_files(files))
+    rejected = output.report("rejected_files", news_csv.rejected_files(files))
     # File sizes are very uneven; rebalancing keeps that from carrying over into the table.
-    return output.publish("news_records", news_csv.file_records(files).hint("rebalance"))
+    return output.publish("news_records", news_csv.file_records(files, rejected).hint("rebalance"))
 
 
 def news_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,26 +44,32 @@ def news_files_to_daily_sentiment(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    limit: int = NEWEST_HEADLINES,
+    limit: int | None = NEWEST_HEADLINES,
     separator: str = ",",
     export_path: str = "",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Go from CSV exports to the published file of daily mean sentiment in one run.
 
     The exports are the ``news_files`` table, or the CSV files at ``export_path``. Only the newest
-    ``limit`` headlines are scored, so the oldest day may be partial. Stores the
-    ``daily_sentiment`` file and the report ``title_quality``, and returns the file as read back.
+    ``limit`` headlines are scored, or all if it is None; the report ``headline_cut`` tells what
+    that left out and whether the oldest day is partial. Stores the ``daily_sentiment`` file and
+    the report ``title_quality``, and returns the file as read back.
     """
     output = JobOutput(spark, output_dir, "news_files_to_daily_sentiment")
     if export_path:
-        records, key = news_csv.read_news_csv(spark, export_path), ["news_id"]
+        records, key = news_csv.read_news_csv(spark, export_path, multi_line), ["news_id"]
     else:
         records, key = ingest_news_files(spark, data_dir, output.root), ["file_id", "record_no"]
-    output.report("title_quality", headlines.title_quality(records))
+    quality = output.report("title_quality", headlines.title_quality(records)).first()
 
     # Undated records rank last and count for no day, so they can go before the cut.
     usable = headlines.dated(headlines.clean(spread_if_small(records, *key)))
-    newest = headlines.keep_newest(usable, limit, key)
+    cut = headlines.Cut(quality.kept_rows - quality.undated_rows, 0, None, 0)
+    if limit is not None and cut.rows_kept > limit:
+        cut = headlines.find_cut(usable, limit)
+    output.report("headline_cut", local_table(spark, [cut], headlines.CUT_SCHEMA))
+    newest = headlines.keep_newest(usable, cut, key)
     scored = scoring.score(newest, inputs.lexicon(spark, data_dir), ["news_date"], key)
     series, path = sentiment.as_series(sentiment.by_day(scored)), output.path("daily_sentiment")
     sentiment_csv.write_daily_sentiment(series, path, separator)
@@ -76,20 +83,59 @@ def load_daily_sentiment(
     output_dir: str | None = None,
     separator: str = ";",
     period: Period = STUDY_PERIOD,
+    sentiment_file: str = "",
 ) -> DataFrame:
-    """Hand the market series over as a CSV file and load the days of the period from it.
+    """Load the days of the period from a CSV file of daily sentiment.
 
-    A file with a missing column or a bad date stops the job. The report ``coverage`` shows the
-    dates and row count before and after the period is applied.
+    Without a ``sentiment_file``, the market series is first handed over as one. A missing column
+    or a bad date stops the job. The report ``coverage`` shows the dates and row count before and
+    after the period is applied.
     """
     output = JobOutput(spark, output_dir, "load_daily_sentiment")
-    series, path = read_table(spark, data_dir, "market_sentiment"), output.path("daily_sentiment")
-    sentiment_csv.write_daily_sentiment(series, path, separator)
+    path = sentiment_file or _market_file(output, data_dir, "daily_sentiment", separator)
     loaded = sentiment_csv.read_daily_sentiment(spark, path, separator)
     output.report("coverage", summaries.series_coverage(loaded, "sentiment_date", period))
     return loaded.filter(period.contains("sentiment_date"))
 
 
+def merge_sentiment_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    outside_file: str = "",
+    outside_separator: str = ";",
+    news_file: str = "",
+    news_separator: str = ",",
+    separator: str = ";",
+    period: Period = STUDY_PERIOD,
+) -> DataFrame:
+    """Fill the missing days of an outside sentiment file from the news, and feed it to the prices.
+
+    Without files of your own, they are written from ``market_sentiment`` and the headline feed.
+    Stores ``merged_sentiment.csv`` and the ``features`` built from it, and returns each day's
+    values with the number of feature rows it feeds.
+    """
+    output = JobOutput(spark, output_dir, "merge_sentiment_files")
+    if not outside_file:
+        outside_file = _market_file(output, data_dir, "outside_sentiment", outside_separator)
+    if not news_file:
+        daily = sentiment.as_series(sentiment.by_day(inputs.scored_headlines(spark, data_dir)))
+        path = output.path("news_sentiment")
+        news_file = sentiment_csv.write_daily_sentiment(daily, path, news_separator)
+    both = sentiment.fill_series(
+        sentiment_csv.read_daily_sentiment(spark, outside_file, outside_separator),
+        sentiment_csv.read_daily_sentiment(spark, news_file, news_separator),
+    )
+    merged = materialize(both.filter(period.contains("sentiment_date")), "merged-sentiment")
+
+    file = sentiment_csv.write_daily_sentiment(merged, output.path("merged_sentiment"), separator)
+    series = sentiment_csv.read_daily_sentiment(spark, file, separator)
+    rows = features.feature_rows(inputs.raw_bars(spark, data_dir), series, period)
+    fed = output.publish("features", rows).groupBy(F.col("trade_date").alias("sentiment_date"))
+    counts = fed.agg(F.count("*").alias("feature_rows"))
+    return merged.join(counts, "sentiment_date", "left").fillna({"feature_rows": 0})
+
+
 def preview_headlines(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """Look at the raw feed: the ``count`` records with the lowest ids, uncleaned."""
     first = summaries.preview(read_table(spark, data_dir, "news_articles"), ["news_id"], count)
@@ -115,7 +161,7 @@ def clean_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_headlines(
-    spark: SparkSession, data_dir: str, limit: int = NEWEST_HEADLINES
+    spark: SparkSession, data_dir: str, limit: int | None = NEWEST_HEADLINES
 ) -> DataFrame:
     """Rank headlines by recency and keep the newest ``limit``, to bound the cost of scoring.
 
@@ -161,7 +207,10 @@ def extreme_headlines_per_day(spark: SparkSession, data_dir: str, count: int = 3
 
     Neutral headlines never appear, and equal scores go to the lower id.
     """
-    extremes = sentiment.extremes_per_day(inputs.scored_headlines(spark, data_dir, "title"), count)
+    winners = sentiment.extremes_per_day(inputs.scored_headlines(spark, data_dir), count)
+    # Titles are fetched for the winners only, which keeps them out of the scoring shuffle.
+    titles = read_table(spark, data_dir, "news_articles").select("news_id", "title")
+    extremes = titles.join(broadcast_if_small(materialize(winners, "extremes")), "news_id")
     return extremes.select("news_date", "tone", "place", "news_id", "title", "score")
 
 
@@ -212,3 +261,8 @@ def sampled_daily_sentiment(
         F.col("headline_count").alias("sample_size"),
         "sentiment",
     )
+
+
+def _market_file(output: JobOutput, data_dir: str, name: str, separator: str) -> str:
+    series = read_table(output.spark, data_dir, "market_sentiment")
+    return sentiment_csv.write_daily_sentiment(series, output.path(name), separator)

@@ -1,13 +1,27 @@
-"""Prices: loading and auditing bars, indicators, signals and studies of returns."""
+"""Prices: loading and auditing bars, indicators, signals and studies of returns.
+
+A query that takes ``symbols`` reads only their bars, or all bars if none is named.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.functions.labels import rsi_zone
-from tickertide.operators import bars, indicators, returns, signals, summaries, watchlists
+from tickertide.operators import (
+    bars,
+    indicators,
+    portfolios,
+    returns,
+    signals,
+    summaries,
+    watchlists,
+)
 from tickertide.operators.calendar import Grid
+from tickertide.operators.distribution import broadcast_if_small
 from tickertide.plans import inputs
 from tickertide.settings import BAR_KEY, PANEL_PERIOD, STUDY_PERIOD, Period
 from tickertide.sources.outputs import JobOutput
@@ -16,26 +30,32 @@ from tickertide.sources.tables import read_table
 
 
 def load_price_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = STUDY_PERIOD,
+    symbols: Sequence[str] = (),
 ) -> DataFrame:
-    """Fetch the period's bars for every symbol that is on a watchlist.
+    """Fetch the period's bars for the named symbols, or for all that are on a watchlist.
 
     Copies are merged and NaN becomes null, but incomplete bars stay. Requested symbols that have
     no bars go to the report ``symbols_without_data``.
     """
-    history = inputs.distinct_bars(spark, data_dir, period)
-    requested = watchlists.requested_symbols(read_table(spark, data_dir, "watchlists"))
+    history = inputs.distinct_bars(spark, data_dir, period, symbols)
+    requested = inputs.requested_symbols(spark, data_dir, symbols)
     without_data = requested.join(history.select("symbol").distinct(), "symbol", "left_anti")
     JobOutput(spark, output_dir, "load_price_history").report("symbols_without_data", without_data)
     return bars.of_symbols(history, requested)
 
 
-def complete_bars(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def complete_bars(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
     """List the bars fit for modelling: one per symbol and day, with no field missing.
 
     A price or volume of zero is a value. Null and NaN are not.
     """
-    return inputs.complete_bars(spark, data_dir, period)
+    return inputs.complete_bars(spark, data_dir, period, symbols)
 
 
 def unpack_price_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,58 +89,68 @@ def data_coverage(spark: SparkSession, data_dir: str, period: Period = STUDY_PER
     )
 
 
-def align_calendar(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
+def align_calendar(
+    spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
     """Give every symbol a row on every market date, null where it has no bar.
 
     A market date is one on which any symbol has a row. Dates before a listing and after a
     delisting are included.
     """
-    return _grid(spark, data_dir, period).aligned()
+    return _grid(spark, data_dir, period, symbols).aligned()
 
 
 def missing_value_counts(
-    spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
     """Tally, per symbol and field, the market dates that have no value."""
-    return _grid(spark, data_dir, period).missing_counts()
+    return _grid(spark, data_dir, period, symbols).missing_counts()
 
 
 def forward_fill_closes(
-    spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
     """Give every symbol a close on every market date by repeating its last known one.
 
     ``observed_on`` is the date the close comes from. Nothing is filled backwards.
     """
-    return _grid(spark, data_dir, period).filled()
+    return _grid(spark, data_dir, period, symbols).filled()
 
 
-def filled_gaps(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
+def filled_gaps(
+    spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
     """List the stretches that the forward fill bridges, to tell them from real flat prices.
 
     Each has its length in market dates and, if trading resumed, the return across it.
     """
-    return _grid(spark, data_dir, period).filled_gaps()
+    return _grid(spark, data_dir, period, symbols).filled_gaps()
 
 
 def missing_after_fill(
-    spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
     """Check in one row what the forward fill cannot reach: cells before a symbol's first close."""
-    return _grid(spark, data_dir, period).missing_after_fill()
+    return _grid(spark, data_dir, period, symbols).missing_after_fill()
 
 
-def daily_returns(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
+def daily_returns(
+    spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
     """Compute day-to-day changes and returns, as fractions, from the filled closes.
 
     A filled day returns 0, so the whole move across a gap lands on the day trading resumes.
     """
-    filled = forward_fill_closes(spark, data_dir, period).select(*BAR_KEY, "close_price")
+    filled = forward_fill_closes(spark, data_dir, period, symbols).select(*BAR_KEY, "close_price")
     return indicators.with_returns(filled.filter("close_price IS NOT NULL"))
 
 
 def indicator_panel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = PANEL_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = PANEL_PERIOD,
+    symbols: Sequence[str] = (),
 ) -> DataFrame:
     """Build the analysts' table: filled close, return, bands, RSI and MACD on every market date.
 
@@ -128,85 +158,91 @@ def indicator_panel(
     ``missing_before_fill`` and ``missing_after_fill``.
     """
     output = JobOutput(spark, output_dir, "indicator_panel")
-    grid = _grid(spark, data_dir, period)
+    grid = Grid(materialize(inputs.distinct_bars(spark, data_dir, period, symbols), "bars"))
     output.report("missing_before_fill", grid.missing_counts())
     output.report("missing_after_fill", grid.missing_after_fill())
-    return output.publish("indicator_panel", indicators.panel(grid.filled()))
+    return output.publish("indicator_panel", indicators.panel(grid.carried(), grid.unlisted()))
 
 
 def technical_indicators(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
     """Compute the forecaster's price inputs: RSI, MACD and bands over complete bars.
 
     Gaps are skipped, not filled. A symbol's first 19 bars, and bars with no price change in the
     last 14, lack an indicator and are left out.
     """
-    return indicators.model_rows(complete_bars(spark, data_dir, period))
+    return indicators.model_rows(complete_bars(spark, data_dir, period, symbols))
 
 
-def bollinger_bands(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def bollinger_bands(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
     """Put bands two sample deviations around the mean of each bar's last 20 closes.
 
     A symbol's first 19 bars have no bands.
     """
-    rows = indicators.with_bollinger_bands(complete_bars(spark, data_dir, period))
+    rows = indicators.with_bollinger_bands(complete_bars(spark, data_dir, period, symbols))
     return rows.select(*BAR_KEY, "close_price", "sma_20", "std_20", "upper_band", "lower_band")
 
 
 def relative_strength(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
     """Measure momentum from 0 to 100 as the share of gains in the last 14 price moves.
 
     ``rsi`` starts on a symbol's 14th bar and ``rsi_strict`` on its 15th. ``rsi_zone`` reads the
     latter as overbought above 70 and oversold below 30.
     """
-    rows = indicators.with_rsi(complete_bars(spark, data_dir, period))
+    rows = indicators.with_rsi(complete_bars(spark, data_dir, period, symbols))
     zone = rsi_zone(F.col("rsi_strict")).alias("rsi_zone")
     return rows.select(*BAR_KEY, "gain", "loss", "rsi", "rsi_strict", zone)
 
 
-def macd_lines(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def macd_lines(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
     """Follow each symbol's trend by the gap between its 12- and 26-bar exponential averages.
 
     ``signal_line`` is the 9-bar exponential average of that gap. Both start at 0 on the first bar.
     """
-    rows = indicators.with_macd(complete_bars(spark, data_dir, period))
+    rows = indicators.with_macd(complete_bars(spark, data_dir, period, symbols))
     return rows.select(*BAR_KEY, "ema_12", "ema_26", "macd", "signal_line")
 
 
 def rsi_zone_episodes(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
     """Group consecutive overbought or oversold bars into episodes with their length and peak.
 
     ``is_open`` marks an episode that reaches the symbol's last bar.
     """
-    return signals.zone_episodes(relative_strength(spark, data_dir, period))
+    return signals.zone_episodes(relative_strength(spark, data_dir, period, symbols))
 
 
 def bollinger_breakouts(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
     """Report each first close outside the bands, with the return over the next five bars."""
-    return signals.band_breakouts(bollinger_bands(spark, data_dir, period))
+    return signals.band_breakouts(bollinger_bands(spark, data_dir, period, symbols))
 
 
-def macd_crossovers(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
+def macd_crossovers(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
     """Report each bullish or bearish crossing of MACD and signal line, and the one before it."""
-    return signals.macd_crossovers(macd_lines(spark, data_dir, period))
+    return signals.macd_crossovers(macd_lines(spark, data_dir, period, symbols))
 
 
 def latest_indicator_screen(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
     """Show one row per symbol with its newest indicators and its position within the bands.
 
     ``days_stale`` is their age at the end of the period, which exposes halted and delisted
     symbols.
     """
-    return signals.screen(technical_indicators(spark, data_dir, period), as_of=period.last)
+    return signals.screen(technical_indicators(spark, data_dir, period, symbols), as_of=period.last)
 
 
 def most_volatile_symbols(
@@ -257,6 +293,23 @@ def headline_price_reaction(
     return returns.reaction_to_headlines(inputs.bar_returns(spark, data_dir, period), scored)
 
 
+def close_table(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = PANEL_PERIOD,
+    symbols: Sequence[str] = (),
+    count: int = 4,
+) -> DataFrame:
+    """Pivot the closes of a few symbols into a row per date and a column per symbol, for a chart.
+
+    Without ``symbols`` it shows the ``count`` that are on the most watchlists and have bars.
+    """
+    history = inputs.distinct_bars(spark, data_dir, period)
+    if not symbols:
+        symbols = watchlists.most_followed(inputs.symbol_lists(spark, data_dir), history, count)
+    return bars.field_by_symbol(history, symbols)
+
+
 def watchlist_close_matrix(
     spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD
 ) -> DataFrame:
@@ -276,10 +329,56 @@ def watchlist_return_correlations(
     High values show lists that are less diversified than they look. Each pair appears once,
     however many lists hold it.
     """
-    pairs = watchlists.followed_together(read_table(spark, data_dir, "watchlists"))
-    moves = inputs.bar_returns(spark, data_dir, period)
-    return watchlists.with_return_correlation(materialize(pairs, "symbol-pairs"), moves)
+    lists = read_table(spark, data_dir, "watchlists")
+    pairs = materialize(watchlists.followed_together(lists), "symbol-pairs")
+    listed = bars.complete(_listed_bars(spark, data_dir, lists), period)
+    return watchlists.with_return_correlation(pairs, returns.bar_returns(listed))
+
+
+def watchlist_price_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = PANEL_PERIOD,
+    symbols: Sequence[str] = (),
+    lists: DataFrame | None = None,
+) -> DataFrame:
+    """Build the analysts' table for each watchlist, on the dates that its own members traded.
+
+    The lists are the stored ones, a table of ``lists``, or ``symbols`` as the only one. Stores
+    ``watchlist_panels``, sorted by list, and the reports ``members_without_data``,
+    ``missing_before_fill`` and ``missing_after_fill``.
+    """
+    output = JobOutput(spark, output_dir, "watchlist_price_analysis")
+    lists = inputs.symbol_lists(spark, data_dir, symbols) if lists is None else lists
+    history = materialize(bars.distinct(_listed_bars(spark, data_dir, lists), period), "bars")
+    cells = materialize(portfolios.list_cells(lists, history), "list-cells")
+
+    coverage = materialize(portfolios.member_coverage(lists, history, cells), "member-coverage")
+    output.report("members_without_data", portfolios.without_data(coverage))
+    output.report("missing_before_fill", portfolios.missing_counts(coverage))
+    output.report("missing_after_fill", portfolios.missing_after_fill(coverage))
+    panels = portfolios.list_panels(cells).hint("rebalance", "watchlist_id")
+    return output.publish("watchlist_panels", panels.sortWithinPartitions("watchlist_id", *BAR_KEY))
+
+
+def watchlist_portfolio_risk(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
+) -> DataFrame:
+    """Rate each watchlist, held in equal parts, by yearly return, volatility and worst losses.
+
+    ``value_at_risk`` is the daily loss reached on one day in twenty, and ``max_drawdown`` the
+    deepest fall from a peak within the year. Closes that are not positive are skipped.
+    """
+    lists = inputs.symbol_lists(spark, data_dir, symbols)
+    priced = bars.complete(_listed_bars(spark, data_dir, lists).filter("close_price > 0"), period)
+    return portfolios.yearly_risk(lists, returns.bar_returns(priced))
+
+
+def _listed_bars(spark: SparkSession, data_dir: str, lists: DataFrame) -> DataFrame:
+    listed = materialize(watchlists.requested_symbols(lists), "listed-symbols")
+    return bars.of_symbols(inputs.raw_bars(spark, data_dir), broadcast_if_small(listed))
 
 
-def _grid(spark: SparkSession, data_dir: str, period: Period) -> Grid:
-    return Grid(inputs.distinct_bars(spark, data_dir, period))
+def _grid(spark: SparkSession, data_dir: str, period: Period, symbols: Sequence[str]) -> Grid:
+    return Grid(inputs.distinct_bars(spark, data_dir, period, symbols))

@@ -1,7 +1,6 @@
 """From bars and sentiment to features, scalers and the sequences a forecaster learns from.
 
-Sentiment comes from the ``market_sentiment`` table, or with ``sentiment_file`` from the
-comma-separated file that a news job published.
+Each query takes a ``Study``: the symbols, the period and the sentiment series to use.
 """
 
 from __future__ import annotations
@@ -12,120 +11,114 @@ from pyspark.sql import functions as F
 from tickertide.operators import features, indicators, scaling, sequences, watchlists
 from tickertide.operators.features import SPLITS
 from tickertide.plans import inputs
-from tickertide.settings import (
-    BAR_KEY,
-    FEATURES,
-    SEQUENCE_LENGTH,
-    STUDY_PERIOD,
-    TRAIN_RATIO,
-    Period,
-)
+from tickertide.settings import BAR_KEY, FEATURES, SEQUENCE_LENGTH, TRAIN_RATIO, Study
 from tickertide.sources.outputs import JobOutput
-from tickertide.sources.tables import read_table
 
 # Neighbouring samples share all but one step. Plain values let the compressor find those long
 # repeats, which makes the files about a third the size of dictionary-encoded ones.
 _SEQUENCE_ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
-def feature_table(spark: SparkSession, data_dir: str, sentiment_file: str = "") -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Assemble the forecaster's eight features per symbol and day, marked train or test.
 
     Days without a sentiment are dropped. The first 80 percent of what remains of each symbol are
     its train rows, so the cut date differs between symbols.
     """
-    return inputs.feature_rows(spark, data_dir, sentiment_file).select(*BAR_KEY, "split", *FEATURES)
+    return inputs.feature_rows(spark, data_dir, study).select(*BAR_KEY, "split", *FEATURES)
 
 
-def join_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_attrition(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Count, per symbol, the indicator rows that are lost for want of a sentiment on their day."""
-    rows = indicators.model_rows(inputs.complete_bars(spark, data_dir))
-    return features.join_attrition(rows, read_table(spark, data_dir, "market_sentiment"))
+    rows = indicators.model_rows(inputs.complete_bars(spark, data_dir, study.period, study.symbols))
+    return features.join_attrition(rows, inputs.sentiment_series(spark, data_dir, study))
 
 
-def symbol_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_status(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Explain why a symbol has no forecast, by following its row count through each stage.
 
     It covers all stored symbols and all on a watchlist. ``status`` is ``no_data``,
     ``no_indicators``, ``no_sentiment``, ``too_short`` or ``ok``.
     """
-    raw_bars = read_table(spark, data_dir, "daily_bars")
-    requested = watchlists.requested_symbols(read_table(spark, data_dir, "watchlists"))
+    raw_bars = inputs.raw_bars(spark, data_dir, study.symbols)
+    requested = inputs.requested_symbols(spark, data_dir, study.symbols)
     symbols = (
         requested.withColumn("is_requested", F.lit(True))
         .unionByName(raw_bars.select("symbol", F.lit(False).alias("is_requested")))
         .groupBy("symbol")
         .agg(F.bool_or("is_requested").alias("is_requested"))
     )
-    return features.with_status(symbols, raw_bars, read_table(spark, data_dir, "market_sentiment"))
+    series = inputs.sentiment_series(spark, data_dir, study)
+    return features.with_status(symbols, raw_bars, series, study.period)
 
 
-def fit_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_scalers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
     """Find each symbol's lowest and highest train value of every feature.
 
     Test rows are left out so that they cannot leak into training. Stores ``scalers``.
     """
-    scalers = scaling.fit_scalers(inputs.feature_rows(spark, data_dir))
+    scalers = scaling.fit_scalers(inputs.feature_rows(spark, data_dir, study))
     stored = JobOutput(spark, output_dir, "fit_scalers").publish("scalers", scalers)
     return stored.drop("last_train_date")
 
 
-def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_features(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Map every feature to the range its symbol had in training, from 0 to 1.
 
     Test values may fall outside that range.
     """
-    return scaling.as_columns(inputs.scaled_rows(spark, data_dir))
+    return scaling.as_columns(inputs.scaled_rows(spark, data_dir, study))
 
 
-def holdout_range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_range_drift(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Count, per symbol and feature, the test values below and above the train range.
 
     The network has never seen such inputs, which explains many a poor scorecard.
     """
-    return scaling.range_drift(inputs.scaled_rows(spark, data_dir))
+    return scaling.range_drift(inputs.scaled_rows(spark, data_dir, study))
 
 
-def one_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_symbols(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Append to each watchlist member's scaled features a flag that says which member it is.
 
     This is what a model of that list reads. Members without data keep their flag's position.
     """
-    lists = read_table(spark, data_dir, "watchlists")
-    return watchlists.flagged_features(lists, inputs.scaled_rows(spark, data_dir))
+    lists = inputs.symbol_lists(spark, data_dir, study.symbols)
+    return watchlists.flagged_features(lists, inputs.scaled_rows(spark, data_dir, study))
 
 
-def train_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sequences(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """List the training samples: 60 scaled rows as ``x``, and the close after them as ``y``.
 
     All symbols are pooled, but a sample never mixes symbols or touches a test row.
     """
-    segments = sequences.to_segments(inputs.scaled_rows(spark, data_dir))
+    segments = sequences.to_segments(inputs.scaled_rows(spark, data_dir, study))
     return sequences.to_samples(sequences.of_split(segments, "train"))
 
 
-def holdout_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_sequences(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """List the test samples: for each test row, the 60 observed rows before it and its close.
 
     Symbols with fewer than 60 train rows have none.
     """
-    segments = sequences.to_segments(inputs.scaled_rows(spark, data_dir))
+    segments = sequences.to_segments(inputs.scaled_rows(spark, data_dir, study))
     return sequences.to_samples(sequences.of_split(segments, "test"))
 
 
-def sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_counts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Size up the train and the test set without building them: samples, symbols and dates."""
-    return sequences.set_shapes(inputs.feature_rows(spark, data_dir))
+    return sequences.set_shapes(inputs.feature_rows(spark, data_dir, study))
 
 
 def prepare_training_data(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    period: Period = STUDY_PERIOD,
     ratio: float = TRAIN_RATIO,
     length: int = SEQUENCE_LENGTH,
-    sentiment_file: str = "",
+    study: Study = Study(),
 ) -> DataFrame:
     """Write everything a trainer needs, and return control totals per symbol.
 
@@ -134,8 +127,8 @@ def prepare_training_data(
     will be read.
     """
     output = JobOutput(spark, output_dir, "prepare_training_data")
-    raw_bars = read_table(spark, data_dir, "daily_bars")
-    series = inputs.sentiment_series(spark, data_dir, sentiment_file)
+    raw_bars = inputs.raw_bars(spark, data_dir, study.symbols)
+    series, period = inputs.sentiment_series(spark, data_dir, study), study.period
     output.report("skipped_symbols", features.skipped(raw_bars, series, period, ratio, length))
     rows = output.publish("features", features.feature_rows(raw_bars, series, period, ratio))
     output.publish("scalers", scaling.fit_scalers(rows))

@@ -43,6 +43,21 @@ PANEL_PERIOD = Period.ending_before(STUDY_PERIOD.first, STUDY_PERIOD.last)
 # Tables that are kept current have no last day.
 RUNNING_PERIOD = Period(STUDY_PERIOD.first)
 
+
+@dataclass(frozen=True)
+class Study:
+    """What a feature, training or serving job looks at.
+
+    Without ``symbols`` it takes all. Without a ``sentiment_file``, which may be a plain CSV file
+    or the folder that a news job published, it reads the ``market_sentiment`` table.
+    """
+
+    symbols: tuple[str, ...] = ()
+    period: Period = STUDY_PERIOD
+    sentiment_file: str = ""
+    separator: str = ","
+
+
 PRICE_FIELDS = ("open_price", "high_price", "low_price", "close_price")
 BAR_FIELDS = (*PRICE_FIELDS, "volume")
 BAR_KEY = ("symbol", "trade_date")

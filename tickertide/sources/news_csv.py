@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertide.functions import csv
 from tickertide.functions.arrays import evaluated_once
+from tickertide.operators.distribution import broadcast_if_small
 from tickertide.sources.storage import materialize
 from tickertide.sources.tables import require_columns
 
@@ -44,9 +45,17 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_name", F.col("status").alias("reason"))
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """Time and title of every record of the loadable files, numbered from 1 per file."""
-    return _lines(files).filter(F.col("record_no") > 0).select("file_id", "record_no", *HEADERS)
+def file_records(files: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Time and title of every record of the loadable files, numbered from 1 per file.
+
+    Given the stored ``rejected_files``, it does not validate the files a second time.
+    """
+    if rejected is None:
+        judged = with_status(files)
+    else:
+        loadable = files.join(broadcast_if_small(rejected), "file_id", "left_anti")
+        judged = with_status(loadable).withColumn("status", F.lit("ok"))
+    return _lines(judged).filter(F.col("record_no") > 0).select("file_id", "record_no", *HEADERS)
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -59,13 +68,13 @@ def audit_files(files: DataFrame) -> DataFrame:
     }
     loadable = F.col("status") == "ok"
     return (
-        _lines(files)
+        _lines(with_status(files))
         .groupBy("file_id", "file_name", "status")
         .agg(*(F.when(loadable, F.count_if(rule)).alias(name) for name, rule in counted.items()))
     )
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _lines(judged: DataFrame) -> DataFrame:
     """One row per record, with the header as record 0, and one empty row per rejected file."""
     identity = ("file_id", "file_name", "status")
     loadable_records = F.when(F.col("status") == "ok", csv.records(F.col("csv_text")))
@@ -74,8 +83,7 @@ def _lines(files: DataFrame) -> DataFrame:
         for column, header in HEADERS.items()
     }
     return (
-        with_status(files)
-        .withColumns(positions)
+        judged.withColumns(positions)
         .select(*identity, *positions, F.posexplode_outer(loadable_records).alias("line", "record"))
         .withColumn("fields", csv.fields(F.col("record")))
         .withColumns({column: F.get("fields", F.col(f"{column}_at")) for column in HEADERS})

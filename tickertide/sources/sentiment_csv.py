@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from tickertide.functions.arrays import evaluated_once
+from tickertide.sources.storage import Folder
 from tickertide.sources.tables import require_columns
-from tickertide.sources.versions import VersionedFolder
+from tickertide.sources.versions import Version, VersionedFolder
+
+logger = logging.getLogger(__name__)
 
 # Header names and date format of the published file.
 DATE_HEADER, SCORE_HEADER = "date", "sentiment_score_mean_day"
@@ -24,25 +29,41 @@ def published_layout(series: DataFrame) -> DataFrame:
 def write_daily_sentiment(
     series: DataFrame, path: str, separator: str = ",", run: str | None = None
 ) -> str:
-    """Publish a series as the current version under ``path``; return the folder of its files.
+    """Publish a series as the current version under ``path``, and as the file ``<path>.csv``.
 
-    Nothing is computed if the current version was written with the same ``run`` fingerprint.
+    That file, whose path is returned, is for other programs; it always holds the current version.
+    Nothing is computed if that version was written with the same ``run`` fingerprint.
     """
     versions = VersionedFolder(series.sparkSession, path)
     current = versions.current()
-    if run and current and current.details["run"] == run:
-        return current.path
-    draft = versions.draft()
-    rows = published_layout(series).hint("rebalance").sortWithinPartitions(DATE_HEADER)
-    rows.write.csv(draft.path, sep=separator, header=True, dateFormat=DATE_FORMAT)
-    return versions.commit(draft, run=run).path
+    if not (run and current and current.details["run"] == run):
+        draft = versions.draft()
+        # A series has one row per calendar day, so a single small file holds it.
+        rows = published_layout(series).repartition(1).sortWithinPartitions(DATE_HEADER)
+        rows.write.csv(draft.path, sep=separator, header=True, dateFormat=DATE_FORMAT)
+        _copy_to_fixed_path(series.sparkSession, draft, versions.path)
+        versions.commit(draft, run=run)
+    logger.info("the daily sentiment is in %s.csv", versions.path)
+    return f"{versions.path}.csv"
+
+
+def _copy_to_fixed_path(spark: SparkSession, version: Version, path: str) -> None:
+    """The file that was there before is kept, as ``_previous`` in the new version's folder."""
+    written = Folder(spark, version.path)
+    (part,) = (name for name in written.names() if name.startswith("part-"))
+    content = written.read(part)
+    parent, _, name = path.rpartition("/")
+    folder = Folder(spark, parent or ".")
+    if folder.has(f"{name}.csv"):
+        folder.rename(f"{name}.csv", f"{name}/{version.name}/_previous")
+    folder.write(f"{name}.csv", content)
 
 
 def read_daily_sentiment(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """Read ``(sentiment_date, sentiment)`` from a published folder or from plain CSV files.
 
-    A missing column raises at once. A missing or unreadable value fails the first action on the
-    result, whatever filter is put on it, so that no day is lost silently.
+    A missing column raises at once. A missing or unreadable value or a repeated date fails the
+    first action on the result, whatever filter is put on it, so that no day is lost or doubled.
     """
     published = VersionedFolder(spark, path).current()
     path = published.path if published else str(path)
@@ -53,4 +74,8 @@ def read_daily_sentiment(spark: SparkSession, path: str, separator: str = ",") -
     schema = StructType([StructField(name, types.get(name, StringType())) for name in header])
     day, score = (F.coalesce(name, F.raise_error(f"{path}: a row lacks {name}")) for name in types)
     rows = spark.read.csv(path, schema, enforceSchema=False, **options)
-    return rows.select(evaluated_once(day).alias("sentiment_date"), score.alias("sentiment"))
+    rows = rows.select(evaluated_once(day).alias("day"), score.alias("score"))
+    days = rows.groupBy("day").agg(F.max("score").alias("sentiment"), F.count("*").alias("rows"))
+    repeated = F.raise_error(f"{path}: a date is repeated")
+    unique_day = F.when(F.col("rows") == 1, F.col("day")).otherwise(repeated)
+    return days.select(evaluated_once(unique_day).alias("sentiment_date"), "sentiment")

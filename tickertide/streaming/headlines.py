@@ -70,7 +70,7 @@ def sliding_totals_writer(
         return sentiment.sliding_totals(scored, window_days)
 
     return merging(
-        news.filter(F.col("stock_symbol").isNotNull()).drop("publisher"),
+        tagged(news),
         summarize,
         lambda rows: sentiment.add_totals(rows, ["stock_symbol", "window_start"]),
         table,
@@ -78,5 +78,10 @@ def sliding_totals_writer(
     )
 
 
+def tagged(news: DataFrame) -> DataFrame:
+    """The rows and columns that totals per tag can use."""
+    return headlines.titled(news).filter(F.col("stock_symbol").isNotNull()).drop("publisher")
+
+
 def _usable(batch: DataFrame) -> DataFrame:
     return headlines.dated(headlines.clean(spread_if_small(batch, "news_id")))

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.times import utc_day
 from tickertide.operators import bars, headlines, indicators, scoring, sentiment
+from tickertide.operators.distribution import broadcast_if_small
 from tickertide.operators.scoring import Lexicon
 from tickertide.settings import BAR_KEY, RUNNING_PERIOD, Period
 from tickertide.sources.storage import materialize
 from tickertide.sources.versions import VersionedTable
+from tickertide.streaming.prices import usable_bars
+
+ARRIVAL_TOTALS = (
+    f"received_on date, news_date date, {sentiment.TOTALS_SCHEMA}, last_received_at timestamp"
+)
 
 
 def seed_history(history: VersionedTable, raw_bars: DataFrame) -> None:
@@ -26,9 +32,22 @@ def merge_downloads(history: VersionedTable, downloads: DataFrame) -> None:
     """Insert or revise bars from complete quotes.
 
     Each stored bar remembers when it was fetched, so downloads may be applied twice or out of
-    order without an older quote ever displacing a newer one.
+    order without an older quote ever displacing a newer one. Only quotes that beat the stored
+    revision are merged, so a partition for which nothing is new keeps its files.
     """
-    history.merge(bars.winning_quotes(downloads), bars.latest_revision)
+    key, revision = list(BAR_KEY), F.struct(*bars.REVISION_ORDER)
+    offered = materialize(bars.winning_quotes(downloads), "winning-quotes")
+    revised = history.read(history.partitions_of(offered)).filter("download_id IS NOT NULL")
+    compared = offered.join(revised.select(*key, revision.alias("stored")), key, "left")
+    is_newer = F.col("stored").isNull() | (revision > F.col("stored"))
+    newer = materialize(compared.filter(is_newer).drop("stored"), "newer-quotes")
+    replaced = broadcast_if_small(newer.select(*key))
+
+    def upsert(stored: DataFrame, quotes: DataFrame) -> DataFrame:
+        return stored.join(replaced, key, "left_anti").unionByName(quotes)
+
+    if not newer.isEmpty():
+        history.update(newer, upsert)
 
 
 def refresh_indicators(
@@ -38,69 +57,68 @@ def refresh_indicators(
 
     The table records which version of the history it reflects. Comparing the partitions written
     since then finds the symbols with a new or different bar, even if the job that merged them
-    stopped before it got here. A symbol is redone whole, as its averages remember every bar.
+    stopped before it got here. A symbol is redone whole, as its averages remember every bar,
+    and its new rows are all that is written.
     """
     version, reflected = history.versions.current().name, table.progress()
     current = history.read(version=version)
     if reflected is None:
-        table.replace(indicators.model_rows(_usable(current, period)), progress=version)
+        table.replace(indicators.model_rows(usable_bars(current, period)), progress=version)
         return current.select("symbol").distinct()
 
     rewritten = history.partitions_changed_since(reflected)
-    now, before = (_usable(history.read(rewritten, name), period) for name in (version, reflected))
+    now = usable_bars(history.read(rewritten, version), period)
+    before = usable_bars(history.read(rewritten, reflected), period)
     changed = now.join(before, now.columns, "left_anti").select("symbol").distinct()
     changed = materialize(changed, "changed-symbols")
-
-    def redo(stored: DataFrame, symbols: DataFrame) -> DataFrame:
-        fresh = indicators.model_rows(_usable(bars.of_symbols(current, symbols), period))
-        return stored.join(symbols, "symbol", "left_anti").unionByName(fresh)
-
-    table.update(changed, redo, progress=version)
+    if version != reflected:
+        theirs = bars.of_symbols(current, broadcast_if_small(changed))
+        table.replace_keys(changed, indicators.model_rows(usable_bars(theirs, period)), version)
     return changed
 
 
-def _usable(stored_bars: DataFrame, period: Period) -> DataFrame:
-    """What the indicators read of stored bars, which need no deduplication."""
-    usable = stored_bars.filter(bars.is_complete() & period.contains("trade_date"))
-    return usable.select(*BAR_KEY, "close_price", "volume")
+def pending_increments(
+    table: VersionedTable, news: DataFrame, first_month: date
+) -> list[dict[str, str]]:
+    """The arrival days whose headlines are not those that the table has taken, with signatures.
 
-
-def not_loaded(news: DataFrame, table: VersionedTable) -> DataFrame:
-    """The headlines received after the last increment that the table has taken."""
-    done = table.progress()
-    return news.filter(F.col("received_at") > F.timestamp_micros(F.lit(done[-1]))) if done else news
-
-
-def monthly_marks(news: DataFrame, first_month: date) -> list[int]:
-    """The last arrival, in epoch microseconds, before ``first_month`` and in each month since."""
-    day = utc_day(F.col("received_at"))
-    month = F.when(day >= F.lit(first_month), F.trunc(day, "month"))
-    marks = news.groupBy(month).agg(F.unix_micros(F.max("received_at")).alias("mark"))
-    return sorted(row.mark for row in marks.collect())
+    Days before ``first_month`` form one increment, and those of each later month another. A
+    signature is a day's count and a digest of its ids, so a row is noticed whatever its
+    ``received_at``. Only those two columns are read, and one row per day is collected.
+    """
+    signature = F.concat_ws(":", F.count("*"), F.hex(F.bit_xor(F.xxhash64("news_id"))))
+    days = sorted(news.groupBy(utc_day(F.col("received_at"))).agg(signature).collect())
+    taken = table.progress() or {}
+    due = [(day, found) for day, found in days if taken.get(str(day)) != found]
+    months = groupby(due, lambda entry: entry[0] >= first_month and entry[0].replace(day=1))
+    return [{str(day): found for day, found in entries} for _, entries in months]
 
 
-def load_arrivals(
-    table: VersionedTable, news: DataFrame, lexicon: Lexicon, marks: Sequence[int]
+def load_increment(
+    table: VersionedTable, news: DataFrame, lexicon: Lexicon, increment: dict[str, str]
 ) -> None:
-    """Add headlines to stored daily totals, in one increment per mark of ``received_at``.
+    """Score the headlines of some arrival days into a table of ``ARRIVAL_TOTALS``.
 
-    The marks that are done are committed with the totals, and an increment starts where the
-    last one ended, so no headline is scored or counted twice however the marks are chosen. The
-    feed must not later gain rows that were received before a finished mark.
+    Their totals take the place of any that the table has for those days, and are committed with
+    the days' signatures. Applying an increment twice therefore changes nothing.
     """
-    key = ["news_date"]
-    for mark in sorted(marks):
-        done = table.progress() or []
-        if done and mark <= done[-1]:
-            continue
-        is_due = F.col("received_at") <= F.timestamp_micros(F.lit(mark))
-        arrived = not_loaded(news, table).filter(is_due)
-        usable = headlines.dated(headlines.clean(arrived))
-        scored = scoring.score(usable, lexicon, [*key, "received_at"])
-        table.merge(
-            sentiment.totals(scored, key, F.max("received_at").alias("last_received_at")),
-            lambda rows: sentiment.add_totals(
-                rows, key, F.max("last_received_at").alias("last_received_at")
-            ),
-            progress=[*done, mark],
-        )
+    days, received = sorted(increment), F.col("received_at")
+    # Plain bounds reach the scan, where they skip the files of other increments.
+    since, until = (F.to_timestamp(F.lit(f"{day} 00:00:00Z")) for day in (days[0], days[-1]))
+    nearby = news.filter(received.between(since, until + F.expr("INTERVAL 26 HOURS")))
+    is_due = F.expr("received_on IN ({})".format(", ".join(f"DATE '{day}'" for day in days)))
+    arrived = nearby.withColumn("received_on", utc_day(received)).filter(is_due)
+
+    key, usable = ["received_on", "news_date"], headlines.dated(headlines.clean(arrived))
+    scored = scoring.score(usable, lexicon, [*key, "received_at"])
+    table.update(
+        sentiment.totals(scored, key, F.max(received).alias("last_received_at")),
+        lambda stored, fresh: stored.filter(~is_due).unionByName(fresh),
+        progress=(table.progress() or {}) | increment,
+    )
+
+
+def daily_totals(arrival_totals: DataFrame) -> DataFrame:
+    """The totals of each publication day over all arrival days."""
+    last_received = F.max("last_received_at").alias("last_received_at")
+    return sentiment.add_totals(arrival_totals, ["news_date"], last_received)
