@@ -17,7 +17,8 @@ from tickertide.llm.language_id import (
 def other_prose(seed, n_words):
     """A second made-up language, which shares letters and the word "da" with the first."""
     chance, syllables = random.Random(seed), ["ko", "ta", "mi", "da", "ru"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words))
+    return " ".join(words)
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,8 @@ def test_code_switched_text_is_split_where_the_language_changes(model):
     [(language, score, spans)] = model.judge([f"{first}. {second}, {third}"])
     switch, back = len(first) + 2, len(first) + len(second) + 4
     assert (language, score) == ("aa", pytest.approx(0.75, abs=0.02))
-    assert spans == [("aa", 0, switch - 2), ("kk", switch, back - 2), ("aa", back, back + len(third))]
+    end = back + len(third)
+    assert spans == [("aa", 0, switch - 2), ("kk", switch, back - 2), ("aa", back, end)]
 
 
 def test_a_shared_word_takes_the_language_of_its_neighbours(model):

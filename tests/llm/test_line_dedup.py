@@ -15,7 +15,7 @@ COMPARED = ("doc_id", "text", "n_lines", "n_removed")
 
 def plain_removal(rows, min_lines):
     seen, results = set(), {}
-    for doc_id, text in sorted(set(map(tuple, rows)), key=lambda row: (row[0] is None, row[0] or 0)):
+    for doc_id, text in sorted(set(map(tuple, rows)), key=lambda row: (row[0] is None, row[0])):
         lines, gone = (text or "").split("\n"), set()
         filled = [at for at, line in enumerate(lines) if line.strip()]
         for run in zip(*(filled[step:] for step in range(min_lines))):

@@ -43,7 +43,7 @@ class Network(NamedTuple):
         return cls(*(array.astype(np.float32) for array in arrays))
 
     def scores(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """Scores ``[step, label, window]`` of symbols ``[step, window]``; a tape records the way."""
+        """Scores ``[step, label, window]`` of symbols ``[step, window]``; a tape records all."""
         (n_steps, n_windows), (_, n_labels, units) = symbols.shape, self.readout.shape
         embedded = self.embedding.take(symbols, axis=1)
         inputs = np.ones((2, self.gates.shape[2], n_windows), self.gates.dtype)

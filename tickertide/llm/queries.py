@@ -80,7 +80,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses, card and phone numbers in each document, by pattern and by a trained tagger."""
+    """The addresses, card and phone numbers in each document, by pattern and by a tagger."""
 
     def count(kind: str) -> Column:
         of_kind = F.filter("base_spans", lambda span: span["kind"] == kind)

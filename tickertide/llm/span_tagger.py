@@ -76,7 +76,8 @@ class SpanTagger:
         padded = (text.ljust(count * CORE_CHARS) for text, count in zip(texts, n_windows))
         symbols = _symbols(margin.join(["", *padded, ""]))
         owner = np.repeat(np.arange(len(texts)), n_windows)
-        labels = self._core_labels(symbols, np.arange(len(owner)) * CORE_CHARS + owner * len(margin))
+        starts = np.arange(len(owner)) * CORE_CHARS + owner * MARGIN_CHARS
+        labels = self._core_labels(symbols, starts)
         left = sizes[owner] - count_up(n_windows) * CORE_CHARS
         labels = (labels * (np.arange(CORE_CHARS) < left[:, None])).ravel()
 

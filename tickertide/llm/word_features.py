@@ -62,7 +62,7 @@ class Words:
         return self._hash(self._firsts, self._stops)
 
     def letter_features(self) -> Iterator[np.ndarray]:
-        """For each letter of each word: itself, its bigram and its trigram, word borders included."""
+        """For each letter: itself, its bigram and its trigram, word borders included."""
         at = np.flatnonzero(self._chars)
         gram = np.uint64(0)
         for kind, neighbour in enumerate((at, at + 1, at - 1)):
