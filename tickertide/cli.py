@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
 from typing import Any
@@ -35,13 +35,13 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Callable] = QUERIES) -> None:
     """Run the chosen query, then show its first rows or save all of them."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(queries).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickertide").setLevel(logging.INFO)
 
-    query = QUERIES[options["query"]]
+    query = queries[options["query"]]
     spark = build_session(options["local_cores"])
     result = query(spark, options["data_dir"], **_arguments(_defaults(query), options))
     if options["save"]:
@@ -50,11 +50,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options["show"], truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Callable] = QUERIES) -> argparse.ArgumentParser:
     """One sub-command per query, whose options are the parameters of its function."""
     parser = argparse.ArgumentParser(prog="tickertide", description=__doc__)
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         summary = inspect.getdoc(query).splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("data_dir", help="folder of the input tables")

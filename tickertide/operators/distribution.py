@@ -42,9 +42,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is small enough to be sent to every executor."""
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if its size allows; a larger one is joined by shuffle."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
