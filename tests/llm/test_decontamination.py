@@ -1,7 +1,9 @@
+from unittest import mock
+
 import pytest
 
 from tests.llm.corpora import bag, documents, odd_rows, prose, sql_bag, with_clashing_columns
-from tickertide.llm import queries
+from tickertide.llm import decontamination, queries
 from tickertide.llm.decontamination import CONTAINED_ITEMS_SQL, contained_items, drop_contaminated
 from tickertide.llm.documents import read_corpus_table
 from tickertide.operators import distribution
@@ -40,8 +42,19 @@ def test_odd_rows_on_both_sides(spark):
     items = [(1, None), (2, "?!"), (3, quoted), (3, quoted), (3, prose(1, 9)), (None, prose(8, 30))]
     docs, benchmark = documents(spark, odd_rows()), items_of(spark, items)
     found = bag(contained_items(with_clashing_columns(docs), with_clashing_columns(benchmark)))
-    assert found == sql_bag(CONTAINED_ITEMS_SQL, documents=docs, benchmark=benchmark)
-    assert {row[0] for row in found} == {4, 5, 6, 7, None}
+    expected = [(4, 3, 16), (5, 3, 16), (6, 3, 5), (7, None, 26), (None, None, 26)]
+    assert found == {(doc_id, item_id, size, size, 1.0): 1 for doc_id, item_id, size in expected}
+
+
+def test_an_instruction_that_all_items_share_makes_no_candidates(spark):
+    instruction = prose(0, 25)
+    items = [(at, f"{instruction} {prose(at, 20)}") for at in range(1, 200)]
+    docs = documents(spark, [(at, instruction) for at in range(1, 200)] + [(0, items[6][1])])
+    verify = decontamination._shared_shingles
+    with mock.patch.object(decontamination, "_shared_shingles", wraps=verify) as verified:
+        found = contained_items(docs, items_of(spark, items))
+    assert list(bag(found.select("doc_id", "item_id"))) == [(0, 7)]
+    assert verified.call_args.args[2].count() == 1
 
 
 def test_dropping_spares_a_clean_text_under_the_same_id(spark):

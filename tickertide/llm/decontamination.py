@@ -3,12 +3,14 @@
 Containment is the share of an item's distinct word shingles that a document has. Unlike Jaccard
 similarity it does not fade when the document is long.
 
-Items are partitioned by size, in powers of two. Each partition has its own length of bottom-k
-MinHash sketch and its own ceiling, the largest hash in any of its sketches. A document is sketched
-by its hashes up to the ceiling, which is its bottom-k sketch for a k that grows with its size.
-An item becomes a candidate if the document lacks no more of its sketch than it may lack of the
-whole item. Sketches are longer than that allowance, so no contained item is missed. Candidates
-are then verified on the shingles themselves.
+Items are partitioned by size, in powers of two, and each partition has its own length of bottom-k
+MinHash sketch. A document is sketched by its hashes up to the largest that any partition needs,
+which is its bottom-k sketch for a k that grows with its size. An item becomes a candidate if the
+document lacks no more of its sketch than it may lack of the whole item. Sketches are longer than
+that allowance, so no contained item is missed. Candidates are verified on the shingles themselves.
+
+Shingles that many items share, such as a common instruction, enter a sketch last. A document that
+quotes only those is therefore not paired with all these items.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.llm.documents import KEY, drop_documents, id_of, key_columns, whole_text
-from tickertide.operators.distribution import broadcast_if_small, spread_if_small
+from tickertide.llm.skew import replicated_join, salted_join
+from tickertide.operators.distribution import broadcast_if_small, fits_broadcast, spread_if_small
 from tickertide.sources.storage import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_FEW_ITEMS = 4
 
 CONTAINED_ITEMS_SQL = r"""
 WITH texts AS (
@@ -92,11 +96,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: ContainmentSetting
     texts = spread_if_small(docs.select(*key_columns(), whole_text()), *KEY)
     items = materialize(_sketched_items(benchmark, settings), "benchmark-items")
 
-    # One row per shingle width and power of two: a few dozen at most.
-    partitions = items.groupBy("width", "size_class").agg(F.max(F.array_max("sketch"))).collect()
-    ceilings: dict[int, int] = {}
-    for width, _, ceiling in partitions:
-        ceilings[width] = max(ceiling, ceilings.get(width, ceiling))
+    # One row per shingle width; only items that are shorter than a shingle add any.
+    ceilings = dict(items.groupBy("width").agg(F.max(F.array_max("sketch"))).collect())
 
     candidates = materialize(_candidates(texts, items, ceilings), "candidates")
     shared = _shared_shingles(texts, items, candidates, sorted(ceilings))
@@ -110,26 +111,44 @@ def _sketched_items(benchmark: DataFrame, settings: ContainmentSettings) -> Data
     def may_lack(size: Column) -> Column:
         return F.floor(size * (1 - settings.threshold) + 1e-6)
 
-    items = (
-        benchmark.select("item_id", "text")
-        .filter(F.col("text").rlike(_WORD))
-        .distinct()
-        .select("item_id", F.monotonically_increasing_id().alias("item"), _words())
-        .withColumn("width", F.least(F.size("words"), F.lit(settings.shingle_words)))
+    items = materialize(_shingled_items(benchmark, settings.shingle_words), "benchmark-shingles")
+    hashes = F.array_distinct(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+    hashed = items.select("item", F.explode(hashes).alias("hash"))
+    shared = materialize(hashed.groupBy("hash").count().filter(f"count > {_FEW_ITEMS}"), "shared")
+    ranked = (
+        salted_join(hashed, shared, ["hash"], "count", ["item"], "left")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "hash"))).alias("ranked"))
     )
+    size_class = F.pow(2, F.ceil(F.log2("n_shingles")))
+    sketch = F.slice("ranked.hash", 1, (may_lack(size_class) + settings.sure_hits).cast("int"))
+    sketched = items.join(ranked, "item").select(*items.columns, sketch.alias("sketch"))
+    return sketched.withColumn("needed", F.size("sketch") - may_lack(F.col("n_shingles")))
+
+
+def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)
     shingles = F.transform(starts, lambda at: F.array_join(F.slice("words", at, "width"), " "))
-    hashes = F.array_sort(F.array_distinct(F.transform("shingles", lambda one: F.xxhash64(one))))
-    sketch_length = may_lack(F.pow(2, "size_class")) + settings.sure_hits
     return (
-        items.select("item_id", "item", "width", F.array_distinct(shingles).alias("shingles"))
+        benchmark.select("item_id", "text")
+        .filter(F.col("text").rlike(_WORD))
+        .distinct()
+        .select("item_id", F.monotonically_increasing_id().alias("item"), _words())
+        .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
+        .select("item_id", "item", "width", F.array_distinct(shingles).alias("shingles"))
         .withColumn("n_shingles", F.size("shingles").cast("long"))
-        .withColumn("size_class", F.ceil(F.log2("n_shingles")))
-        .withColumn("sketch", F.slice(hashes, 1, sketch_length.cast("int")))
-        .withColumn("needed", F.size("sketch") - may_lack(F.col("n_shingles")))
     )
 
 
+def _meet_items(
+    rows: DataFrame, items: DataFrame, on: str, *columns: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows of documents to some columns of the items, however often one item is quoted."""
+    if fits_broadcast(items):
+        return rows.join(F.broadcast(items.select(*columns)), on, how)
+    return replicated_join(rows, items.select(*columns), on, KEY, how)
+
+
 def _candidates(texts: DataFrame, items: DataFrame, ceilings: dict[int, int]) -> DataFrame:
     """The pairs of document and item whose sketches share enough hashes."""
 
@@ -138,9 +157,8 @@ def _candidates(texts: DataFrame, items: DataFrame, ceilings: dict[int, int]) ->
 
     sketches = F.concat(F.array().cast("array<long>"), *map(sketch, ceilings, ceilings.values()))
     probes = texts.select(*KEY, _words()).select(*KEY, F.explode(sketches).alias("hash"))
-    index = broadcast_if_small(items).select("item", "needed", F.explode("sketch").alias("hash"))
-    hits = probes.join(index, "hash").groupBy(*KEY, "item", "needed")
-    hits = hits.agg(F.count_distinct("hash").alias("hits"))
+    hits = _meet_items(probes, items, "hash", "item", "needed", F.explode("sketch").alias("hash"))
+    hits = hits.groupBy(*KEY, "item", "needed").agg(F.count_distinct("hash").alias("hits"))
     return hits.filter("hits >= needed").select(*KEY, "item")
 
 
@@ -150,13 +168,12 @@ def _shared_shingles(
     """Count exactly, on the words themselves, the shingles that each candidate pair shares."""
     suspects = texts.join(broadcast_if_small(candidates), KEY, "left_semi").select(*KEY, _words())
     shingles = F.concat(F.array().cast("array<string>"), *map(_shingles, widths))
-    known = broadcast_if_small(items).select(F.explode("shingles").alias("shingle"))
+    each_shingle = F.explode("shingles").alias("shingle")
     present = suspects.select(*KEY, F.explode(shingles).alias("shingle"))
-    present = present.join(known, "shingle", "left_semi")
+    present = _meet_items(present, items, "shingle", each_shingle, how="left_semi")
 
     pair = [*KEY, "item", "item_id", "n_shingles"]
-    wanted = candidates.join(broadcast_if_small(items), "item")
-    wanted = wanted.select(*pair, F.explode("shingles").alias("shingle"))
+    wanted = _meet_items(candidates, items, "item", "*").select(*pair, each_shingle)
     found = wanted.join(present, [*KEY, "shingle"], "left_semi")
     return found.groupBy(*pair).agg(F.count("*").alias("n_shared"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SLICE = 128
+MAX_REPLICAS = 128
 
 
 def salted_join(
@@ -48,6 +49,19 @@ def salted_join(
     return rows.join(lookup, [*on, "_slice"], how).drop("_slice")
 
 
+def replicated_join(
+    rows: DataFrame, lookup: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a much smaller table when it is not known which keys are hot.
+
+    The rows of every key are hashed on ``spread_by`` into slices, and each gets the whole lookup.
+    """
+    slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_REPLICAS)
+    rows = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))
+    lookup = lookup.withColumn("_slice", F.explode(F.lit(list(range(slices)))))
+    return rows.join(lookup, [on, "_slice"], how).drop("_slice")
+
+
 def with_total_before(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str, band_bits: int
 ) -> DataFrame:
