@@ -26,19 +26,21 @@ def test_query_returns_exactly_the_articles(spark, small):
 
 def test_ratios_alone_find_the_article_where_no_name_gives_it_away():
     page = f"""<body><div class=a><ul>{MENU}</ul></div><div class=b>Buy shoes now!</div>
-        <div class=c><h1>Title</h1><div class=d><p>{STORY}<p>Short<p>{STORY}
+        <div class=c><h1>Title</h1><div class=f>Lead</div><div class=d><p>{STORY}<p>Short<p>{STORY}
         <ul><li>one<li>two</ul><table><tr><td>x<td>y</table></div></div>
+        <div class=g><div class=h><p>Nice one, thanks!</div><div class=h><p>{STORY}</div></div>
         <div class=e><p>All rights reserved.</p></div>"""
-    assert main_text(page) == f"Title {STORY} Short {STORY} one two x y"
+    assert main_text(page) == f"Title Lead {STORY} Short {STORY} one two x y"
 
 
 def test_marked_furniture_goes_however_long_it_is():
     page = f"""<body class="with-sidebar"><header><h1>Site</h1></header>
-        <div class="cookie-notice">{STORY}</div><form><main><article class="post tag-social">
+        <div class="cookie-notice">{STORY}</div><div class="sidebar-left">
+        <form><main><article class="post tag-social">
         <header><h1><a href="/">Title</a></h1></header><p>Brief.<span class=ad>Buy!</span></p>
         <aside>{STORY}</aside><p hidden>{STORY}<p>End</p><form><p>{STORY}</p></form>
         <section id="readerComments"><article><p>{STORY * 9}</p></article></section>
-        </article></main></form><footer>{STORY}</footer>"""
+        </article></main></form></div><footer>{STORY}</footer>"""
     assert main_text(page) == "Title Brief. End"
 
 

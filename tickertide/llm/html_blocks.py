@@ -11,7 +11,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
-# What the markup says about a region. Content may lie inside a form, but not inside furniture.
+# What the markup says about a region. Content may lie in a form, and a main element anywhere.
 PLAIN, CONTENT, ARTICLE, FORM, FURNITURE = range(5)
 
 _MARKUP = re.compile(
@@ -56,11 +56,12 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 @dataclass(eq=False)
 class TagPath:
-    """A chain of block elements from the root; all elements with the same chain share it."""
+    """A chain of block elements from the root; all ``elements`` with the same chain share it."""
 
     parent: TagPath | None
     tag: str
     region: int
+    elements: int = 0
 
 
 @dataclass
@@ -77,13 +78,13 @@ class Page:
     """A page's blocks in order, and its paths with every parent before its children."""
 
     blocks: list[Block] = field(default_factory=list)
-    paths: list[TagPath] = field(default_factory=lambda: [TagPath(None, "", PLAIN)])
+    paths: list[TagPath] = field(default_factory=lambda: [TagPath(None, "", PLAIN, elements=1)])
 
 
 def read_page(html: str) -> Page:
     """The blocks of a page, without scripts, styles, hidden text and marked furniture."""
     reader = _Reader()
-    first, *pieces = _MARKUP.split(html.removeprefix("﻿"))
+    first, *pieces = _MARKUP.split(html.removeprefix("\ufeff"))
     reader.add_text(first)
     for _, slash, tag, attributes, text in zip(*[iter(pieces)] * 5):
         if tag and slash:
@@ -136,13 +137,16 @@ class _Reader:
             return
 
         _, path, region = self._stack[-1]
-        name, region = ("", region) if region == FURNITURE else _describe(tag, attributes, region)
+        name = ""
+        if region != FURNITURE or tag == "main":
+            name, region = _describe(tag, attributes, region)
         if tag in _BLOCKS:
             step = (path, tag, name, region)
             if step not in self._known:
                 self._known[step] = TagPath(path, tag, region)
                 self.page.paths.append(self._known[step])
             path = self._known[step]
+            path.elements += 1
         self._stack.append((tag, path, region))
         self._open[tag] += 1
 

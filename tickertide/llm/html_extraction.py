@@ -22,11 +22,14 @@ from tickertide.operators.distribution import spread_if_small
 _PUNCTUATION = ".,;:!?。，、；：！？؟،।"
 # How much more a path counts inside an element that calls itself content, or an article.
 _REGION_WEIGHTS = {PLAIN: 1.0, CONTENT: 8.0, ARTICLE: 64.0}
-# The share of a score that passes to a path one step away in the tree, or one block on the page.
-_TREE_DECAY, _PAGE_DECAY = 0.9, 0.5
+# The share of a score that passes to a path one step away in the tree, or to a heading above.
+_TREE_DECAY, _PAGE_DECAY = 0.97, 0.9
+# How many blocks ahead a heading looks for its text; a lead paragraph may follow the title.
+_HEADING_REACH = {"h1": 3, "h2": 1, "h3": 1}
+THRESHOLD = 0.6
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For every row with ``page_id, url, html``: ``page_id, url, text, n_chars``.
 
     Character references are decoded, and all white space becomes single spaces. A path is kept
@@ -44,24 +47,27 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(html: str, threshold: float = 0.3) -> str:
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose path passes the threshold, in page order."""
     page = read_page(html)
     by_path = defaultdict(list)
     for block in page.blocks:
         by_path[block.path].append(block)
-    smooth = _smoothed({path: _fused(path, blocks) for path, blocks in by_path.items()}, page)
+    smooth = _smoothed(by_path, page)
     scores = {path: smooth[path] * _unlinked(path, blocks) for path, blocks in by_path.items()}
     bar = threshold * max(scores.values(), default=0)
     return " ".join(block.text for block in page.blocks if 0 < scores[block.path] >= bar)
 
 
 def _fused(path: TagPath, blocks: list[Block]) -> float:
-    """The geometric mean of both ratios, growing with the number of blocks that show them."""
+    """The geometric mean of both ratios, growing with the blocks that stand side by side.
+
+    An article's paragraphs share one parent, while each comment or teaser has its own.
+    """
     length = sum(len(block.text) - block.link_chars for block in blocks)
     marks = sum(map("".join(block.text for block in blocks).count, _PUNCTUATION))
     text_ratio, punctuation_ratio = length / len(blocks), marks / len(blocks)
-    fused = math.sqrt(text_ratio * (1 + punctuation_ratio) * len(blocks))
+    fused = math.sqrt(text_ratio * (1 + punctuation_ratio) * len(blocks) / path.parent.elements)
     return fused * _REGION_WEIGHTS[path.region]
 
 
@@ -71,17 +77,24 @@ def _unlinked(path: TagPath, blocks: list[Block]) -> float:
     return 1.0 if path.tag == "h1" else min(1.0, 2 * (1 - linked))
 
 
-def _smoothed(fused: dict[TagPath, float], page: Page) -> dict[TagPath, float]:
+def _smoothed(by_path: dict[TagPath, list[Block]], page: Page) -> dict[TagPath, float]:
     """Spread scores to the enclosing element and down from there, then to the headings above."""
+    fused = {path: _fused(path, blocks) for path, blocks in by_path.items()}
     scores = {path: fused.get(path, 0.0) for path in page.paths}
     for path in reversed(page.paths[1:]):
-        # Within an article a score climbs to the top; elsewhere one level, and never to the body.
-        offered = scores[path] if path.parent.region == ARTICLE else fused.get(path, 0.0)
-        if path.region == path.parent.region and (path.tag == "p" or path.parent.tag != "body"):
-            scores[path.parent] = max(scores[path.parent], offered)
+        # Within an article a score climbs to the top. Elsewhere only paragraphs lift their parent.
+        parent = path.parent
+        if parent.region == ARTICLE:
+            scores[parent] = max(scores[parent], scores[path])
+        elif path.region == parent.region and (path.tag == "p" or len(by_path.get(path, ())) > 1):
+            scores[parent] = max(scores[parent], fused.get(path, 0.0))
     for path in page.paths[1:]:
         scores[path] = max(scores[path], scores[path.parent] * _TREE_DECAY)
-    for heading, following in zip(page.blocks[-2::-1], page.blocks[::-1]):
-        if heading.path.tag in ("h1", "h2", "h3"):
-            scores[heading.path] = max(scores[heading.path], scores[following.path] * _PAGE_DECAY)
+
+    paths = [block.path for block in page.blocks]
+    for at in reversed(range(len(paths))):
+        nearby = paths[at : at + 1 + _HEADING_REACH.get(paths[at].tag, 0)]
+        best = max(nearby, key=scores.get)
+        for path in nearby[: nearby.index(best)]:
+            scores[path] = max(scores[path], scores[best] * _PAGE_DECAY)
     return scores
