@@ -67,7 +67,8 @@ def _fused(path: TagPath, blocks: list[Block]) -> float:
     length = sum(len(block.text) - block.link_chars for block in blocks)
     marks = sum(map("".join(block.text for block in blocks).count, _PUNCTUATION))
     text_ratio, punctuation_ratio = length / len(blocks), marks / len(blocks)
-    fused = math.sqrt(text_ratio * (1 + punctuation_ratio) * len(blocks) / path.parent.elements)
+    side_by_side = len(blocks) / (path.parent or path).elements
+    fused = math.sqrt(text_ratio * (1 + punctuation_ratio) * side_by_side)
     return fused * _REGION_WEIGHTS[path.region]
 
 
