@@ -37,7 +37,8 @@ def test_eight_runs_merge_pairwise_in_three_sorted_rounds(spark):
     entries = spark.range(64).withColumns(numbers).withColumn("run", F.col("id") % 8)
     entries = entries.select("*", *exact_dedup.identity((F.col("id") % 5).cast("string")))
     merged = exact_dedup.merge_runs(entries, fan_in=2)
-    assert physical_plan(merged).count("Exchange") == 3
+    assert physical_plan(merged).count("Exchange shufflepartitionid") == 3
+    assert physical_plan(merged).count("Exchange hash") == 1
     assert "HashAggregate" not in physical_plan(merged)
     assert sorted(row.group_size for row in merged.collect()) == [12, 13, 13, 13, 13]
 

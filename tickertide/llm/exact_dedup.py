@@ -65,21 +65,17 @@ def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
     """Merge the numbered runs of a stored table into one entry per text."""
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    last_run = entries.agg(F.max("run")).first()[0] or 0
+    n_runs = (entries.agg(F.max("run")).first()[0] or 0) + 1
     leading_bits = F.conv(F.hex(F.substring("digest", 1, _RANGE_BITS // 8)), 16, 10).cast("long")
-    runs = entries.select("run", *_IDENTITY, _merit().alias("best"), F.lit(1).alias("group_size"))
+    runs = _fold(entries.withColumns({"best": _merit(), "group_size": F.lit(1)}))
     reach = 1
-    while True:
+    while reach < n_runs:
         reach *= fan_in
-        partners = F.floor(F.col("run") / fan_in).alias("run")
-        share = F.shiftright(leading_bits * reach, _RANGE_BITS).alias("share")
-        # The minimum of a struct is a sort-based aggregate: each side sends its entries reduced
-        # and in digest order, and the receiver folds equal neighbours of the merged order.
-        runs = runs.groupBy(partners, share, *_IDENTITY).agg(
-            F.min("best").alias("best"), F.sum("group_size").alias("group_size")
-        )
-        if reach > last_run:
-            return runs.drop("run", "share")
+        first_partner = F.col("run") - F.col("run") % reach
+        n_partners = F.least(n_runs - first_partner, F.lit(reach))
+        owner = first_partner + F.shiftright(leading_bits * n_partners, _RANGE_BITS)
+        runs = _fold(runs.withColumn("run", owner.cast("int")).repartitionById(n_runs, "run"))
+    return runs.drop("run")
 
 
 def identity(normal: Column) -> list[Column]:
@@ -91,6 +87,13 @@ def identity(normal: Column) -> list[Column]:
     ]
 
 
+def _fold(entries: DataFrame) -> DataFrame:
+    """One entry per text and run; the minimum of a struct makes Spark merge in digest order."""
+    return entries.groupBy("run", *_IDENTITY).agg(
+        F.min("best").alias("best"), F.sum("group_size").alias("group_size")
+    )
+
+
 def _verdicts(docs: DataFrame, fan_in: int) -> DataFrame:
     texts = spread_if_small(docs.select(*key_columns(), whole_text()), *KEY)
     entries = texts.select(*KEY, F.length("text").alias("n_chars"), _normal()).select(
