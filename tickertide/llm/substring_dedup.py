@@ -21,14 +21,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.llm import bwt
 from tickertide.llm.batches import count_up, portions, run_starts, small_batches, whole_groups
-from tickertide.llm.cuts import kept_parts, merge_cuts
+from tickertide.llm.cuts import merge_cuts
 from tickertide.llm.documents import KEY, id_of, key_columns, whole_text
 from tickertide.llm.skew import salted_join
 from tickertide.operators.distribution import broadcast_if_small, spread_if_small, task_count
@@ -83,12 +82,18 @@ def remove_repeated_substrings(
         F.coalesce("spans", F.array()).alias("spans"),
         "data",
     )
-    parts = kept_parts("spans", F.col("n_bytes"), lambda at, n: F.col("data").substr(at, n))
-    return rows.withColumn("kept", F.arrow_udf(_join_bytes, "binary")(parts)).drop("data")
+    return rows.withColumn("kept", F.arrow_udf(_without, "binary")("data", "spans")).drop("data")
 
 
-def _join_bytes(parts: pa.Array) -> pa.Array:
-    return pc.binary_join(parts, pa.scalar(b"", parts.type.value_type))
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Spark would copy a whole binary value for every part that it takes from it."""
+
+    def kept(text: pa.Scalar, removed: pa.Scalar) -> bytes:
+        data = text.as_py()
+        ends = [0, *(at for span in removed.as_py() for at in span.values()), len(data)]
+        return b"".join(data[start:end] for start, end in zip(ends[::2], ends[1::2]))
+
+    return pa.array(map(kept, texts, spans), pa.binary())
 
 
 def _repeats(
@@ -109,15 +114,16 @@ def _repeats(
     loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
     crowded = materialize(loads.filter(F.col("load") > settings.crowded_bytes), "crowded-anchors")
 
+    # A merge join reads each text once for all its pieces, and shares the final join's shuffle.
     if not longer or crowded.isEmpty():
-        found = _merge_shards(_cut_out(distinct, strings), settings)
+        found = _merge_shards(_cut_out(distinct.hint("merge"), strings), settings)
     else:
         routed = salted_join(distinct, crowded, ["anchor"], "load", _PIECE, "left")
         heavy = broadcast_if_small(materialize(routed.filter("load IS NOT NULL"), "heavy-pieces"))
         heavy = _cut_out(heavy, strings).select(*_PIECE, "data", "copies")
         heavy = materialize(heavy.toDF(*KEY, "data", "copies"), "heavy-texts")
         found = _repeats(heavy, longer, settings).toDF(*_PIECE, "first", "stop")
-        light = _cut_out(routed.filter("load IS NULL"), strings)
+        light = _cut_out(routed.filter("load IS NULL").hint("merge"), strings)
         found = found.unionByName(_merge_shards(light, settings))
 
     counts = distinct.select(*_PIECE, "copies")
