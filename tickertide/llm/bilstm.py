@@ -12,6 +12,10 @@ import numpy as np
 
 from tickertide.llm import crf
 
+# A cell keeps at most this much per character. Its state then cannot drift in windows that are
+# longer than those it was trained on, and a window's margin holds nearly all the context it needs.
+MAX_RETENTION = 0.95
+
 
 class Network(NamedTuple):
     """The parameters, or their gradients.
@@ -53,12 +57,13 @@ class Network(NamedTuple):
         active = np.empty((2, 4 * units, n_windows), inputs.dtype)
         gates, (admit, retain, show, candidate) = active[:, : 3 * units], np.split(active, 4, 1)
         scores = np.empty((n_steps, 2, n_labels, n_windows), inputs.dtype)
+        half_range = self._half_range()
 
         for step in range(n_steps):
             inputs[0, units:-1], inputs[1, units:-1] = embedded[:, step], embedded[:, ~step]
             np.tanh(np.matmul(self.gates, inputs, out=active), out=active)
             gates += 1
-            gates *= 0.5
+            gates *= half_range
             if tape is not None:
                 tape.append((inputs.copy(), active.copy(), cell.copy()))
             cell *= retain
@@ -83,7 +88,7 @@ class Network(NamedTuple):
 
         by_gates, by_readout = np.zeros_like(self.gates), np.zeros_like(self.readout)
         by_embedded = np.zeros((len(self.embedding), n_steps, n_windows), scores.dtype)
-        by_hidden = by_cell = 0
+        by_hidden, by_cell, half_range = 0, 0, self._half_range()
         for step in reversed(range(n_steps)):
             inputs, active, before = tape[step]
             admit, retain, show, candidate = active.reshape(2, 4, units, -1).swapaxes(0, 1)
@@ -93,7 +98,7 @@ class Network(NamedTuple):
             by_cell = by_cell + by_hidden * show * (1 - squashed * squashed)
             parts = by_cell * candidate, by_cell * before, by_hidden * squashed, by_cell * admit
             by_active, gates = np.concatenate(parts, axis=1), active[:, : 3 * units]
-            by_active[:, : 3 * units] *= 2 * gates * (1 - gates)
+            by_active[:, : 3 * units] *= gates * (2 - gates / half_range)
             by_active[:, 3 * units :] *= 1 - candidate * candidate
             by_gates += by_active @ inputs.swapaxes(1, 2)
             by_inputs = self.gates.swapaxes(1, 2) @ by_active
@@ -105,3 +110,8 @@ class Network(NamedTuple):
         by_embedding = [np.bincount(symbols.ravel(), row.ravel(), size) for row in by_embedded]
         by_bias = by_score.sum(axis=(0, 2))[:, None]
         return Network(np.array(by_embedding), by_gates, by_readout, by_bias, by_transition)
+
+    def _half_range(self) -> np.ndarray:
+        """A gate is its tanh plus 1, times this."""
+        ranges = np.array([[1], [MAX_RETENTION], [1]], self.gates.dtype)
+        return ranges.repeat(self.readout.shape[2], axis=0) / 2

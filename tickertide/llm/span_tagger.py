@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -21,7 +20,7 @@ Example = tuple[str, Sequence[Span]]
 CORE_CHARS, MARGIN_CHARS = 448, 32
 MIN_SPAN_CHARS = 7
 _WINDOWS_PER_BATCH, _WINDOWS_PER_DECODING = 512, 2560
-_TRAINING_CHARS, _TRAINING_WINDOWS = 96, 48
+_TRAINING_CHARS, _TRAINING_WINDOWS = 64, 48
 _OTHER_SCRIPT = 128
 _ADAM_DECAYS = 0.9, 0.99
 
@@ -46,8 +45,8 @@ class TaggerTraining:
     sample_rows: int = 1000
     excerpt_chars: int = 2000
     embedding_width: int = 8
-    units: int = 12
-    steps: int = 500
+    units: int = 16
+    steps: int = 700
     learning_rate: float = 0.03
     seed: int = 0
 
@@ -64,7 +63,7 @@ class SpanTagger:
 
         Windows overlap by two margins and are decoded alone. Each character then takes its label
         from the window in whose core it lies. Labelled characters that touch are joined across
-        windows into one span, of the kind that most of them have.
+        windows into one span, of the kind that most of them have, and widened to whole words.
         """
         spans: list[list[Span]] = [[] for _ in texts]
         if not self.kinds:
@@ -87,7 +86,7 @@ class SpanTagger:
                 text = owner[start // CORE_CHARS]
                 kind = self.kinds[np.bincount(labels[start:end]).argmax() - 1]
                 spans[text].append((kind, int(start - origins[text]), int(end - origins[text])))
-        return spans
+        return [list(_on_word_borders(text, found)) for text, found in zip(texts, spans)]
 
     def _core_labels(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Every window is scored; those that are provably blank need no search for a path."""
@@ -126,17 +125,32 @@ def fit_tagger(examples: Sequence[Example], settings: TaggerTraining) -> SpanTag
     return SpanTagger(kinds, network)
 
 
+def _on_word_borders(text: str, spans: list[Span]) -> Iterator[Span]:
+    """No number is left half visible; a span that is only a small part of its words is dropped."""
+    done = 0
+    for kind, start, end in spans:
+        first, stop = start, end
+        while first > done and text[first - 1 : first + 1].isalnum():
+            first -= 1
+        while done < stop < len(text) and text[stop - 1 : stop + 1].isalnum():
+            stop += 1
+        if first >= done and 3 * (end - start) >= 2 * (stop - first):
+            yield kind, first, stop
+        done = max(done, stop)
+
+
 def _training_batches(
     examples: Sequence[Example], kinds: list[str], chance: random.Random
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows around spans, some in another spelling, and windows with numbers to leave alone."""
     labelled = [(text, _labels(text, spans, kinds)) for text, spans in examples]
     spots = [(*labelled[at], *span) for at, (_, spans) in enumerate(examples) for span in spans]
+    by_kind = [[spot for spot in spots if spot[2] == kind] for kind in kinds]
     blank = " " * _TRAINING_CHARS
 
     def window() -> tuple[str, bytes]:
         if chance.random() < 0.55:
-            text, labels, kind, start, end = chance.choice(spots)
+            text, labels, kind, start, end = chance.choice(chance.choice(by_kind))
             middle = _respelled(text[start:end], kind, chance)
             marks = bytes([labels[start]]) * len(middle)
         else:
@@ -168,21 +182,36 @@ def _respelled(found: str, kind: str, chance: random.Random) -> str:
         return found
     if kind in _SPELLINGS:
         return chance.choice(_SPELLINGS[kind]).replace("#", "0")
+    if kind == "ip":
+        return ".".join("0" * chance.choice((1, 2, 2, 3, 3)) for _ in range(4))
     if kind == "email":
-        plain = re.sub(r"\.?[0-9]+", "", found) if chance.random() < 0.5 else found
-        return plain.replace("@", chance.choice(("@", "[at]", "(at)")))
+        name = _word(chance) + chance.choice(("", "00", ".00", f".{_word(chance)}"))
+        return name + chance.choice(("@", "@", "[at]", "(at)")) + _host(chance)
     return found
 
 
 def _distraction(chance: random.Random) -> str:
-    """Harmless numbers or stray signs, which a corpus may hold too few of to learn from."""
-    if chance.random() < 0.3:
+    """Stray signs, hashes, host names and numbers, of which a corpus may hold too few to learn."""
+    which = chance.random()
+    if which < 0.2:
         signs = string.punctuation.replace("@", "") + string.ascii_lowercase + "é" * 8
-        return "".join(chance.choices(signs, k=chance.randint(1, 6))) * chance.randint(1, 5) + " "
+        return _word(chance, signs) * chance.randint(1, 4) + " "
+    if which < 0.3:
+        return "".join(chance.choices("00000abcdef", k=chance.randint(16, 40))) + " "
+    if which < 0.4:
+        return chance.choice(("", "www.", "https://")) + _host(chance) + chance.choice(" /")
     numbers = chance.choices(_HARMLESS_NUMBERS, k=chance.choice((1, 1, 2, 3)))
     return ", ".join(numbers).replace("#", "0") + chance.choice((" ", " ", ". ", ", "))
 
 
+def _word(chance: random.Random, alphabet: str = string.ascii_lowercase) -> str:
+    return "".join(chance.choices(alphabet, k=chance.randint(2, 8)))
+
+
+def _host(chance: random.Random) -> str:
+    return f"{_word(chance)}.{chance.choice(('com', 'org', 'net'))}"
+
+
 def _symbols(text: str) -> np.ndarray:
     """Case, the value of a digit and the kind of white space are left out."""
     alike = str.maketrans(string.digits + string.whitespace, "0" * 10 + " " * 6)
