@@ -48,6 +48,12 @@ def test_code_switched_text_is_split_where_the_language_changes(model):
     assert spans == [("aa", 0, switch - 2), ("kk", switch, back - 2), ("aa", back, end)]
 
 
+def test_spans_run_on_across_the_pieces_of_a_very_long_text(model):
+    first, second = prose(1, 50) * 300, other_prose(1, 50) * 100
+    [(language, _, spans)] = model.judge([f"{first} {second}"])
+    assert (language, [span[1] for span in spans]) == ("aa", [0, len(first) + 1])
+
+
 def test_a_shared_word_takes_the_language_of_its_neighbours(model):
     texts = [f"{write(1, 5)} da {write(2, 5)}" for write in (prose, other_prose)]
     assert [[span[0] for span in spans] for *_, spans in model.judge(texts)] == [["aa"], ["kk"]]

@@ -10,12 +10,14 @@ from fragments of a bounded sample.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -30,6 +32,8 @@ from tickertide.operators.distribution import spread_if_small, top_per_group
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
 _VERDICT = "lang_pred string, score double, spans array<struct<lang string, start long, end long>>"
+# A very long text is labelled in pieces that end with a word, so that memory stays bounded.
+_PIECE = re.compile(r".{1,16384}\w{0,256}", re.DOTALL)
 _SCORES_AT_ONCE = 1 << 21
 _MEAN_FRAGMENT_WORDS, _FRAGMENTS_PER_SEQUENCE, _SEQUENCES_PER_STEP = 16, 3, 64
 
@@ -67,23 +71,41 @@ class LanguageModel:
 
     def judge(self, texts: Sequence[str]) -> list[tuple[str, float, list[tuple]]]:
         """For each text: its language, that language's share, and its one-language spans."""
-        verdicts = [(UNDETERMINED, 0.0, [])] * len(texts)
-        lettered = [at for at, text in enumerate(texts) if any(map(str.isalpha, text))]
-        if not (self.languages and lettered):
-            return verdicts
-        words, names = Words([texts[at] for at in lettered]), np.array(self.languages, object)
+        pieces = [
+            (piece[0], at, piece.start())
+            for at, text in enumerate(texts if self.languages else ())
+            for piece in _PIECE.finditer(text)
+            if any(map(str.isalpha, piece[0]))
+        ]
+        # Pieces of like length go together, as a portion takes as many steps as its longest.
+        pieces.sort(key=lambda piece: len(piece[0]))
+        sizes = np.array([len(piece[0]) for piece in pieces], int)
+        expected, runs = np.zeros((len(texts), len(self.languages))), [[] for _ in texts]
+        for part in portions(sizes, _SCORES_AT_ONCE // max(len(self.languages), 4)):
+            strings, owners, offsets = zip(*pieces[part])
+            expected_words, found = self._label(strings)
+            np.add.at(expected, list(owners), expected_words)
+            for piece, start, end, label in found:
+                runs[owners[piece]].append((offsets[piece] + start, offsets[piece] + end, label))
+        return list(map(self._verdict, expected, runs))
+
+    def _label(self, texts: Sequence[str]) -> tuple[np.ndarray, list[list[int]]]:
+        """Each text's expected words per language, and text, start, end and label of each run."""
+        words = Words(texts)
         posterior = crf.label_probabilities(self.scores(words), words.per_text, self.transitions)
-        firsts = words.per_text.cumsum() - words.per_text
-        shares = np.add.reduceat(posterior, firsts, dtype=float) / words.per_text[:, None]
-
-        labels = posterior.argmax(axis=1)
+        firsts, labels = words.per_text.cumsum() - words.per_text, posterior.argmax(axis=1)
         opens = np.union1d(run_starts(labels), firsts)
         ends = words.ends[np.append(opens[1:], len(labels)) - 1]
-        spans = list(zip(names[labels[opens]], words.starts[opens].tolist(), ends.tolist()))
-        cuts = [*opens.searchsorted(firsts), len(spans)]
-        for at, share, begin, end in zip(lettered, shares, cuts, cuts[1:]):
-            verdicts[at] = names[share.argmax()], round(float(share.max()), 5), spans[begin:end]
-        return verdicts
+        runs = firsts.searchsorted(opens, "right") - 1, words.starts[opens], ends, labels[opens]
+        return np.add.reduceat(posterior, firsts, dtype=float), np.transpose(runs).tolist()
+
+    def _verdict(self, expected: np.ndarray, runs: list[tuple]) -> tuple[str, float, list[tuple]]:
+        if not runs:
+            return UNDETERMINED, 0.0, []
+        stretches = ((label, list(same)) for label, same in groupby(sorted(runs), itemgetter(2)))
+        spans = [(self.languages[label], same[0][0], same[-1][1]) for label, same in stretches]
+        share = round(float(expected.max() / expected.sum()), 5)
+        return self.languages[expected.argmax()], share, spans
 
 
 def train_language_model(
@@ -115,7 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     alphabetical order wins. Null and repeated ids pass through, other columns are ignored, and
     an empty table gives an empty result.
     """
-    judged = spread_if_small(docs).select("doc_id", _verdict(docs, model).alias("verdict"))
+    judged = spread_if_small(docs).select("doc_id", _judged(docs, model).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
 
 
@@ -127,24 +149,16 @@ def keep_languages(
 ) -> DataFrame:
     """The unchanged rows that reach ``min_score`` in a wanted language, by default any learned."""
     wanted = list(model.languages if wanted is None else wanted)
-    verdict = _verdict(docs, model)
+    verdict = _judged(docs, model)
     accepted = verdict["lang_pred"].isin(wanted) & (verdict["score"] >= min_score)
     return spread_if_small(docs).filter(accepted)
 
 
-def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
+def _judged(docs: DataFrame, model: LanguageModel) -> Column:
     fetch_model, schema = shipped(docs.sparkSession, model), StructType.fromDDL(_VERDICT)
-    arrow_type, limit = to_arrow_type(schema), _SCORES_AT_ONCE // max(len(model.languages), 4)
 
     def judge(texts: pa.Array) -> pa.Array:
-        # Texts of like length go together, as a portion takes as many steps as its longest.
-        sizes, task_model = pc.binary_length(texts).to_numpy(), fetch_model()
-        order = np.argsort(sizes, kind="stable")
-        verdicts = [
-            pa.array(task_model.judge(texts.take(order[part]).to_pylist()), arrow_type)
-            for part in portions(sizes[order], limit)
-        ]
-        return pa.chunked_array(verdicts, arrow_type).combine_chunks().take(np.argsort(order))
+        return pa.array(fetch_model().judge(texts.to_pylist()), to_arrow_type(schema))
 
     return F.arrow_udf(judge, schema)(whole_text())
 
