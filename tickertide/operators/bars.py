@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.numeric import nan_to_null, relative_change
+from tickertide.operators.distribution import spread_if_small
 from tickertide.settings import BAR_FIELDS, BAR_KEY, PRICE_FIELDS, STUDY_PERIOD, Period
 
 # Of two quotes for one symbol and day, the one that is greater in these columns is valid.
@@ -42,6 +43,18 @@ def complete(bars: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     return distinct(bars.filter(is_complete()), period)
 
 
+def histories(bars: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Close and volume of the ``complete`` bars, already partitioned for per-symbol windows.
+
+    Each task packs its bars into one set per symbol, which merges copies and is no larger than
+    the calendar. A single shuffle then serves both the merge and the windows.
+    """
+    usable = spread_if_small(bars.filter(is_complete() & period.contains("trade_date")), "symbol")
+    # Adding zero gives -0.0 and 0.0 the same bytes.
+    bar = F.struct("trade_date", (F.col("close_price") + 0.0).alias("close_price"), "volume")
+    return usable.groupBy("symbol").agg(F.inline(F.collect_set(bar)))
+
+
 def of_symbols(bars: DataFrame, symbols: DataFrame | Sequence[str]) -> DataFrame:
     """The rows of some symbols, given as a short list or as a table with a ``symbol`` column."""
     if isinstance(symbols, DataFrame):

@@ -56,7 +56,7 @@ def feature_rows(
 
     The order matters: indicators see every complete bar, the split only the days that remain.
     """
-    indicator_rows = indicators.model_rows(bars.complete(raw_bars, period))
+    indicator_rows = indicators.model_rows(bars.histories(raw_bars, period))
     return split_in_time(join_sentiment(indicator_rows, series).select(*BAR_KEY, *FEATURES), ratio)
 
 
@@ -103,7 +103,7 @@ def with_status(
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
     """Add to each symbol its row count after every stage, and where it drops out, or ``ok``."""
-    measured = indicators.with_indicators(bars.complete(raw_bars, period))
+    measured = indicators.with_indicators(bars.histories(raw_bars, period))
     rows = join_sentiment(measured, series, "left")
     stages = {
         "bar_rows": F.lit(True),

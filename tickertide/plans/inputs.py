@@ -70,11 +70,11 @@ def raw_bars(spark: SparkSession, data_dir: str, symbols: Sequence[str] = ()) ->
     return bars.of_symbols(stored, symbols) if symbols else stored
 
 
-def complete_bars(
+def histories(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
-    """The distinct bars of the period that have every field."""
-    return bars.complete(raw_bars(spark, data_dir, symbols), period)
+    """Close and volume of the distinct bars of the period that have every field."""
+    return bars.histories(raw_bars(spark, data_dir, symbols), period)
 
 
 def distinct_bars(
@@ -88,7 +88,7 @@ def bar_returns(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, symbols: Sequence[str] = ()
 ) -> DataFrame:
     """The returns from each complete bar to the next."""
-    return returns.bar_returns(complete_bars(spark, data_dir, period, symbols))
+    return returns.bar_returns(histories(spark, data_dir, period, symbols))
 
 
 def sentiment_series(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

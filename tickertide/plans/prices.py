@@ -55,7 +55,7 @@ def complete_bars(
 
     A price or volume of zero is a value. Null and NaN are not.
     """
-    return inputs.complete_bars(spark, data_dir, period, symbols)
+    return bars.complete(inputs.raw_bars(spark, data_dir, symbols), period)
 
 
 def unpack_price_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def technical_indicators(
     Gaps are skipped, not filled. A symbol's first 19 bars, and bars with no price change in the
     last 14, lack an indicator and are left out.
     """
-    return indicators.model_rows(complete_bars(spark, data_dir, period, symbols))
+    return indicators.model_rows(inputs.histories(spark, data_dir, period, symbols))
 
 
 def bollinger_bands(
@@ -182,7 +182,7 @@ def bollinger_bands(
 
     A symbol's first 19 bars have no bands.
     """
-    rows = indicators.with_bollinger_bands(complete_bars(spark, data_dir, period, symbols))
+    rows = indicators.with_bollinger_bands(inputs.histories(spark, data_dir, period, symbols))
     return rows.select(*BAR_KEY, "close_price", "sma_20", "std_20", "upper_band", "lower_band")
 
 
@@ -194,7 +194,7 @@ def relative_strength(
     ``rsi`` starts on a symbol's 14th bar and ``rsi_strict`` on its 15th. ``rsi_zone`` reads the
     latter as overbought above 70 and oversold below 30.
     """
-    rows = indicators.with_rsi(complete_bars(spark, data_dir, period, symbols))
+    rows = indicators.with_rsi(inputs.histories(spark, data_dir, period, symbols))
     zone = rsi_zone(F.col("rsi_strict")).alias("rsi_zone")
     return rows.select(*BAR_KEY, "gain", "loss", "rsi", "rsi_strict", zone)
 
@@ -206,7 +206,7 @@ def macd_lines(
 
     ``signal_line`` is the 9-bar exponential average of that gap. Both start at 0 on the first bar.
     """
-    rows = indicators.with_macd(complete_bars(spark, data_dir, period, symbols))
+    rows = indicators.with_macd(inputs.histories(spark, data_dir, period, symbols))
     return rows.select(*BAR_KEY, "ema_12", "ema_26", "macd", "signal_line")
 
 
@@ -331,7 +331,7 @@ def watchlist_return_correlations(
     """
     lists = read_table(spark, data_dir, "watchlists")
     pairs = materialize(watchlists.followed_together(lists), "symbol-pairs")
-    listed = bars.complete(_listed_bars(spark, data_dir, lists), period)
+    listed = bars.histories(_listed_bars(spark, data_dir, lists), period)
     return watchlists.with_return_correlation(pairs, returns.bar_returns(listed))
 
 
@@ -371,7 +371,7 @@ def watchlist_portfolio_risk(
     deepest fall from a peak within the year. Closes that are not positive are skipped.
     """
     lists = inputs.symbol_lists(spark, data_dir, symbols)
-    priced = bars.complete(_listed_bars(spark, data_dir, lists).filter("close_price > 0"), period)
+    priced = bars.histories(_listed_bars(spark, data_dir, lists).filter("close_price > 0"), period)
     return portfolios.yearly_risk(lists, returns.bar_returns(priced))
 
 

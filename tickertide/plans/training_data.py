@@ -30,7 +30,7 @@ def feature_table(spark: SparkSession, data_dir: str, study: Study = Study()) ->
 
 def join_attrition(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Count, per symbol, the indicator rows that are lost for want of a sentiment on their day."""
-    rows = indicators.model_rows(inputs.complete_bars(spark, data_dir, study.period, study.symbols))
+    rows = indicators.model_rows(inputs.histories(spark, data_dir, study.period, study.symbols))
     return features.join_attrition(rows, inputs.sentiment_series(spark, data_dir, study))
 
 
