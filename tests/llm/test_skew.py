@@ -1,9 +1,11 @@
 import pyarrow as pa
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag
 from tickertide.llm.batches import whole_groups
+from tickertide.llm.sampling import smallest_draws
 from tickertide.llm.skew import salted_join, with_total_before
 
 
@@ -24,6 +26,16 @@ def test_banded_totals_equal_those_of_one_window(spark):
     assert bag(banded) == bag(rows.withColumn("before", plain))
 
 
+def test_a_sample_is_bounded_per_group_and_counts_copies_once(spark):
+    text = F.greatest(F.col("id"), F.lit(5000))
+    rows = spark.range(9000).select((text < 8995).alias("common"), F.xxhash64(text).alias("draw"))
+    sample = smallest_draws(rows, "common", count=50, max_groups=2)
+    assert [row.common for row in sample] == [False] * 5 + [True] * 50
+    assert len(set(sample)) == 55 and sample == smallest_draws(rows.repartition(3), "common", 50, 2)
+    with pytest.raises(ValueError, match="more than 1"):
+        smallest_draws(rows, "common", count=50, max_groups=1)
+
+
 def test_regrouping_never_splits_a_key():
     batches = pa.table({"key": [1, 1, 1, 1, 1, 2, 3, 3, 4, 5]}).to_batches(max_chunksize=2)
     groups = [table["key"].to_pylist() for table in whole_groups(batches, "key", limit=3)]

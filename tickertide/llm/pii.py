@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tickertide.llm.batches import portions, shipped
 from tickertide.llm.documents import whole_text
 from tickertide.llm.pii_patterns import KINDS, Span, checked_spans, plausible_spans
+from tickertide.llm.sampling import smallest_draws
 from tickertide.llm.span_tagger import Example, SpanTagger, TaggerTraining, fit_tagger
-from tickertide.operators.distribution import spread_if_small, top_per_group
+from tickertide.operators.distribution import spread_if_small
 
 SPANS = "array<struct<kind string, start long, end long>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -83,9 +84,8 @@ def train_tagger(labelled: DataFrame, settings: TaggerTraining = TaggerTraining(
         F.filter(F.coalesce("spans", F.array()), nearby).alias("spans"),
         draw.alias("draw"),
     ).withColumn("has_spans", F.size("spans") > 0)
-    sample = top_per_group(excerpts, ["has_spans"], [F.col("draw")], settings.sample_rows)
-    drawn = {row.draw: _example(*row[:3]) for row in sample.collect()}
-    return fit_tagger([drawn[key] for key in sorted(drawn)], settings)
+    sample = smallest_draws(excerpts, "has_spans", settings.sample_rows, max_groups=2)
+    return fit_tagger([_example(row.excerpt, row.first, row.spans) for row in sample], settings)
 
 
 def _example(excerpt: str, first: int, spans: Sequence[Span]) -> Example:
