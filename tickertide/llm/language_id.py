@@ -26,8 +26,9 @@ from pyspark.sql.types import StructType
 from tickertide.llm import crf
 from tickertide.llm.batches import portions, run_starts, shipped
 from tickertide.llm.documents import whole_text
+from tickertide.llm.sampling import smallest_draws
 from tickertide.llm.word_features import FEATURE_BITS, Lexicon, Words
-from tickertide.operators.distribution import spread_if_small, top_per_group
+from tickertide.operators.distribution import spread_if_small
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
@@ -170,14 +171,9 @@ def _sample(labelled: DataFrame, settings: LanguageTraining) -> dict[str, list[s
     excerpt = F.substring("text", (F.pmod(draw, places) + 1).cast("int"), settings.excerpt_chars)
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.select(F.col("lang").cast("string"), excerpt.alias("text"), draw.alias("draw"))
-    rows = top_per_group(rows, ["lang"], [F.col("draw")], settings.sample_rows)
-
     sample: dict[str, list[str]] = {}
-    drawn = rows.select("lang", "text").limit(MAX_LANGUAGES * settings.sample_rows + 1).collect()
-    for lang, text in sorted(set(drawn)):
-        sample.setdefault(lang, []).append(text)
-    if len(sample) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    for row in smallest_draws(rows, "lang", settings.sample_rows, MAX_LANGUAGES):
+        sample.setdefault(row.lang, []).append(row.text)
     return sample
 
 
