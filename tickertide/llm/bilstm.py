@@ -49,28 +49,33 @@ class Network(NamedTuple):
     def scores(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
         """Scores ``[step, label, window]`` of symbols ``[step, window]``; a tape records all."""
         (n_steps, n_windows), (_, n_labels, units) = symbols.shape, self.readout.shape
-        embedded = self.embedding.take(symbols, axis=1)
-        inputs = np.ones((2, self.gates.shape[2], n_windows), self.gates.dtype)
-        hidden = inputs[:, :units]
+        # The direction is the middle axis, so that each gate of both lies in one stretch of memory.
+        read = np.stack([symbols, symbols[::-1]], axis=1).copy()
+        inputs = np.ones((self.gates.shape[2], 2, n_windows), self.gates.dtype)
+        active = np.empty((4 * units, 2, n_windows), inputs.dtype)
+        hidden, (cell, spare) = inputs[:units], np.zeros((2, units, 2, n_windows), inputs.dtype)
         hidden[:] = 0
-        cell, spare = np.zeros_like(hidden), np.empty_like(hidden)
-        active = np.empty((2, 4 * units, n_windows), inputs.dtype)
-        gates, (admit, retain, show, candidate) = active[:, : 3 * units], np.split(active, 4, 1)
-        scores = np.empty((n_steps, 2, n_labels, n_windows), inputs.dtype)
-        half_range = self._half_range()
+        gates, (admit, retain, show, candidate) = active[: 3 * units], np.split(active, 4)
+        each_input, each_active, each_cell = (one.swapaxes(0, 1) for one in (inputs, active, cell))
+        vectors, embedded = self.embedding.T.copy(), inputs[units:-1].transpose(1, 2, 0)
+        scores = np.broadcast_to(self.bias, (n_steps, n_labels, n_windows)).copy()
 
         for step in range(n_steps):
-            inputs[0, units:-1], inputs[1, units:-1] = embedded[:, step], embedded[:, ~step]
-            np.tanh(np.matmul(self.gates, inputs, out=active), out=active)
+            embedded[:] = vectors.take(read[step], axis=0)
+            np.matmul(self.gates, each_input, out=each_active)
+            np.tanh(active, out=active)
             gates += 1
-            gates *= half_range
+            gates *= 0.5
+            cell *= MAX_RETENTION
             if tape is not None:
-                tape.append((inputs.copy(), active.copy(), cell.copy()))
+                tape.append((each_input.copy(), each_active.copy(), each_cell.copy()))
             cell *= retain
             cell += np.multiply(admit, candidate, out=spare)
             np.multiply(show, np.tanh(cell, out=spare), out=hidden)
-            np.matmul(self.readout, hidden, out=scores[step])
-        return scores[:, 0] + scores[::-1, 1] + self.bias
+            forward, backward = self.readout @ each_input[:, :units]
+            scores[step] += forward
+            scores[~step] += backward
+        return scores
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Network:
         """The gradient of the negative log-likelihood of labels ``[step, window]``."""
@@ -88,7 +93,7 @@ class Network(NamedTuple):
 
         by_gates, by_readout = np.zeros_like(self.gates), np.zeros_like(self.readout)
         by_embedded = np.zeros((len(self.embedding), n_steps, n_windows), scores.dtype)
-        by_hidden, by_cell, half_range = 0, 0, self._half_range()
+        by_hidden = by_cell = 0
         for step in reversed(range(n_steps)):
             inputs, active, before = tape[step]
             admit, retain, show, candidate = active.reshape(2, 4, units, -1).swapaxes(0, 1)
@@ -98,11 +103,11 @@ class Network(NamedTuple):
             by_cell = by_cell + by_hidden * show * (1 - squashed * squashed)
             parts = by_cell * candidate, by_cell * before, by_hidden * squashed, by_cell * admit
             by_active, gates = np.concatenate(parts, axis=1), active[:, : 3 * units]
-            by_active[:, : 3 * units] *= gates * (2 - gates / half_range)
+            by_active[:, : 3 * units] *= 2 * gates * (1 - gates)
             by_active[:, 3 * units :] *= 1 - candidate * candidate
             by_gates += by_active @ inputs.swapaxes(1, 2)
             by_inputs = self.gates.swapaxes(1, 2) @ by_active
-            by_hidden, by_cell = by_inputs[:, :units], by_cell * retain
+            by_hidden, by_cell = by_inputs[:, :units], by_cell * retain * MAX_RETENTION
             by_embedded[:, step] += by_inputs[0, units:-1]
             by_embedded[:, ~step] += by_inputs[1, units:-1]
 
@@ -110,8 +115,3 @@ class Network(NamedTuple):
         by_embedding = [np.bincount(symbols.ravel(), row.ravel(), size) for row in by_embedded]
         by_bias = by_score.sum(axis=(0, 2))[:, None]
         return Network(np.array(by_embedding), by_gates, by_readout, by_bias, by_transition)
-
-    def _half_range(self) -> np.ndarray:
-        """A gate is its tanh plus 1, times this."""
-        ranges = np.array([[1], [MAX_RETENTION], [1]], self.gates.dtype)
-        return ranges.repeat(self.readout.shape[2], axis=0) / 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from tickertide.llm.batches import count_up
@@ -86,9 +88,13 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 def may_leave_zero(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """False for the sequences whose best path is provably label 0 throughout.
 
-    That holds where no other label makes up its deficit even with the best way in and out.
+    That holds if no stretch of other labels gains anything, even with the best of them at each
+    step and the best transitions into, within and out of it.
     """
     gain = transitions - transitions[0, 0]
-    bonus = gain[:, 1:].max(axis=0).clip(0) + gain[1:, 0].clip(0)
-    lead = (scores[:, 1:] - scores[:, :1]).max(axis=0)
-    return (lead + bonus[:, None] >= 0).any(axis=0)
+    enter, stay, leave = gain[0, 1:].max(), gain[1:, 1:].max(), gain[1:, 0].max()
+    best = scores[:, 1:].max(axis=1) - scores[:, 0]
+    for before, now in pairwise(best):
+        now += np.maximum(before + stay, enter)
+    best[:-1] += leave
+    return best.max(axis=0) >= 0

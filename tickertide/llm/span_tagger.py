@@ -45,7 +45,7 @@ class TaggerTraining:
     sample_rows: int = 1000
     excerpt_chars: int = 2000
     embedding_width: int = 8
-    units: int = 16
+    units: int = 12
     steps: int = 700
     learning_rate: float = 0.03
     seed: int = 0
