@@ -18,6 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -35,7 +36,7 @@ MAX_LANGUAGES = 250
 _VERDICT = "lang_pred string, score double, spans array<struct<lang string, start long, end long>>"
 # A very long text is labelled in pieces that end with a word, so that memory stays bounded.
 _PIECE = re.compile(r".{1,16384}\w{0,256}", re.DOTALL)
-_SCORES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE, _SCORES_AT_ONCE = 1 << 22, 1 << 20
 _MEAN_FRAGMENT_WORDS, _FRAGMENTS_PER_SEQUENCE, _SEQUENCES_PER_STEP = 16, 3, 64
 
 
@@ -159,7 +160,10 @@ def _judged(docs: DataFrame, model: LanguageModel) -> Column:
     fetch_model, schema = shipped(docs.sparkSession, model), StructType.fromDDL(_VERDICT)
 
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.array(fetch_model().judge(texts.to_pylist()), to_arrow_type(schema))
+        task_model, verdicts = fetch_model(), []
+        for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+            verdicts += task_model.judge(texts[part].to_pylist())
+        return pa.array(verdicts, to_arrow_type(schema))
 
     return F.arrow_udf(judge, schema)(whole_text())
 
