@@ -48,6 +48,12 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def identical_rows() -> list[tuple[int | None, str | None]]:
+    """Two large groups of rows that nothing tells apart, and a text that quotes one of them."""
+    text = "\n".join(prose(30 + line, 40) for line in range(3))
+    return [(None, None)] * 150 + [(41, f"{text}\nend")] * 200 + [(40, f"start\n{text}")]
+
+
 def documents(spark: SparkSession, rows: Iterable[Sequence], more: str = "") -> DataFrame:
     return local_table(spark, rows, "doc_id long, text string" + more)
 

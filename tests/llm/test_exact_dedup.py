@@ -3,11 +3,19 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import bag, documents, odd_rows, sql_bag, with_clashing_columns
+from tests.llm.corpora import (
+    bag,
+    documents,
+    identical_rows,
+    odd_rows,
+    sql_bag,
+    with_clashing_columns,
+)
 from tests.support import physical_plan
 from tickertide.llm import exact_dedup, queries
 from tickertide.llm.documents import read_corpus_table
 from tickertide.llm.exact_dedup import DUPLICATE_GROUPS_SQL, drop_exact_copies, duplicate_groups
+from tickertide.operators import distribution
 
 
 def test_query_agrees_with_its_sql(spark, small):
@@ -23,6 +31,13 @@ def test_odd_rows_and_a_hot_group(spark, fan_in):
     assert bag(groups) == sql_bag(DUPLICATE_GROUPS_SQL, documents=docs)
 
 
+def test_identical_rows_when_the_copies_are_too_many_to_broadcast(spark, monkeypatch, set_option):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_BYTES", 0)
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(spark, odd_rows() + identical_rows())
+    assert bag(duplicate_groups(docs)) == sql_bag(DUPLICATE_GROUPS_SQL, documents=docs)
+
+
 def test_colliding_hashes_do_not_merge_different_texts(spark):
     docs = documents(spark, enumerate(["ab", "a b", "cd", "c  d", "cd", "ef"]))
     colliding = [F.lit(b"same").alias("digest"), F.lit(0).alias("n_bytes")]

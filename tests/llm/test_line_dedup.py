@@ -4,7 +4,7 @@ from os.path import commonprefix
 
 import pytest
 
-from tests.llm.corpora import bag, documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import bag, documents, identical_rows, odd_rows, with_clashing_columns
 from tickertide.llm import queries, suffix_array
 from tickertide.llm.documents import read_corpus_table
 from tickertide.llm.line_dedup import remove_repeated_lines
@@ -43,6 +43,11 @@ def test_odd_rows_blank_lines_and_a_hot_run(spark, min_lines):
     assert bag(result.select(*COMPARED)) == plain_removal(rows, min_lines)
 
 
+def test_each_of_many_identical_rows_gets_their_one_result(spark):
+    result = remove_repeated_lines(documents(spark, identical_rows()))
+    assert bag(result.select(*COMPARED)) == plain_removal(identical_rows(), 2)
+
+
 def test_suffix_array_and_common_prefixes_are_exact(spark, monkeypatch):
     monkeypatch.setattr(suffix_array, "RANK_BAND_BITS", 2)
     chance = random.Random(5)

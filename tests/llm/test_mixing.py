@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import bag, documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import bag, documents, identical_rows, odd_rows, with_clashing_columns
 from tickertide.llm import queries
 from tickertide.llm.documents import read_corpus_table
 from tickertide.llm.mixing import MixSettings, mix_sources, pfair_period, whole_shares
@@ -66,6 +66,14 @@ def test_odd_rows_are_each_used(spark):
     assert first_pass.select("position").distinct().count() == len(odd_rows())
 
 
+def test_identical_rows_each_get_their_own_stretch_of_the_stream(spark):
+    docs = documents(spark, identical_rows()).withColumn("source", F.lit("web"))
+    first_pass = mix_sources(docs, keep=("doc_id", "text")).filter("epoch = 0")
+    rows = sorted(first_pass.collect(), key=lambda row: row.position)
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(identical_rows())
+    assert all(b.position - a.position == len(a.text or " ") for a, b in zip(rows, rows[1:]))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "text", "unlisted")]])
 def test_nothing_to_mix(spark, rows):
     assert mix_sources(documents(spark, rows, ", source string"), {"web": 1}).collect() == []

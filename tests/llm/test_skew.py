@@ -4,9 +4,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag
+from tests.support import physical_plan
 from tickertide.llm.batches import whole_groups
 from tickertide.llm.sampling import smallest_draws
-from tickertide.llm.skew import salted_join, with_total_before
+from tickertide.llm.skew import fold_repeats, salted_join, unfold_repeats, with_total_before
 
 
 def test_salted_join_is_exact_and_spreads_a_hot_key(spark, set_option):
@@ -19,6 +20,22 @@ def test_salted_join_is_exact_and_spreads_a_hot_key(spark, set_option):
     assert max(bag(joined.select(F.spark_partition_id(), "count")).values()) < 5000
 
 
+def test_equal_rows_travel_once_and_come_back_spread_out(spark):
+    rows = spark.range(20_000).select(F.greatest(F.col("id") - 19_000, F.lit(0)).alias("key"))
+    folded = fold_repeats(rows, ["key"])
+    assert bag(folded.select("copies")) == {(1,): 999, (19_001,): 1}
+
+    unfolded = unfold_repeats(folded)
+    assert bag(unfolded.select("key")) == bag(rows)
+    assert set(bag(unfolded.select("copy"))) == set(zip(range(19_001)))
+    assert max(bag(unfolded.select(F.spark_partition_id())).values()) < 5000
+
+
+def test_folding_moves_nothing_where_no_row_is_frequent(spark):
+    rows = spark.range(1000).select((F.col("id") % 100).alias("key"))
+    assert "Exchange" not in physical_plan(unfold_repeats(fold_repeats(rows, ["key"])))
+
+
 def test_banded_totals_equal_those_of_one_window(spark):
     rows = spark.range(-500, 500).withColumns({"group": F.col("id") % 3, "size": F.abs("id")})
     plain = F.sum("size").over(Window.partitionBy("group").orderBy("id")) - F.col("size")

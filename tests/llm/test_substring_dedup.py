@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import bag, documents, identical_rows, odd_rows, prose, with_clashing_columns
 from tickertide.llm import bwt, queries
 from tickertide.llm.documents import read_corpus_table
 from tickertide.llm.substring_dedup import SubstringSettings, remove_repeated_substrings
@@ -59,6 +59,10 @@ def test_odd_rows_overlaps_and_the_shortest_repeat(spark):
     assert_plain_result(with_clashing_columns(documents(spark, rows)), rows)
 
 
+def test_many_identical_rows_are_copies_of_each_other(spark):
+    assert_plain_result(documents(spark, identical_rows()), identical_rows())
+
+
 def test_crowded_anchors_are_split_without_loss(spark):
     chance, passage = random.Random(3), prose(3, 12)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.llm.documents import KEY, id_of, keep_documents, key_columns, whole_text
-from tickertide.llm.skew import salted_join
+from tickertide.llm.skew import fold_repeats, salted_join
 from tickertide.operators.distribution import broadcast_if_small, spread_if_small
 from tickertide.sources.storage import materialize
 
@@ -113,8 +113,9 @@ def _verdicts(docs: DataFrame, fan_in: int) -> DataFrame:
 def _verified(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare each copy with its keeper. Those that only share its hashes are grouped by text."""
     copies = members.filter("group_size > 1")
-    rows_per_key = broadcast_if_small(materialize(copies.groupBy(*KEY).count(), "copy-keys"))
-    normals = texts.join(rows_per_key, KEY).select(*KEY, "count", _normal()).distinct()
+    rows_per_key = materialize(copies.groupBy(*KEY).count(), "copy-keys")
+    copied = fold_repeats(texts, KEY, rows_per_key).join(broadcast_if_small(rows_per_key), KEY)
+    normals = copied.select(*KEY, "count", _normal()).distinct()
     copies = salted_join(copies, materialize(normals, "copy-texts"), KEY, "count", ["row_no"])
     keepers = copies.filter("row_no = best.row_no").select(
         *_IDENTITY, F.col("group_size").alias("n_copies"), F.col("normal").alias("kept_text")

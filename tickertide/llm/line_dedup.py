@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickertide.llm.cuts import kept_parts, merge_cuts
 from tickertide.llm.documents import KEY, id_of, key_columns, whole_text
-from tickertide.llm.skew import salted_join, with_total_before
+from tickertide.llm.skew import fold_repeats, salted_join, unfold_repeats, with_total_before
 from tickertide.llm.suffix_array import RANK_BAND_BITS, suffix_array
 from tickertide.operators.distribution import spread_if_small
 from tickertide.sources.storage import materialize
@@ -35,7 +35,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    split = docs.select(*key_columns(), F.split(whole_text(), "\n").alias("lines"))
+    texts = fold_repeats(docs.select(*key_columns(), whole_text()), KEY)
+    split = texts.select(*KEY, "copies", F.split("text", "\n").alias("lines"))
     stretches = materialize(_stretches(spread_if_small(split, *KEY), min_lines), "stretches")
     first = F.min(F.struct(*KEY, "line_nos", "sequence", "symbols")).alias("first")
     firsts = materialize(stretches.groupBy("digest").agg(first).select("first.*"), "firsts")
@@ -46,7 +47,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
 
     rows = split.join(cuts, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = kept_parts("spans", F.size("lines"), lambda at, n: F.slice("lines", at, n))
-    return rows.select(
+    return unfold_repeats(rows).select(
         id_of().alias("doc_id"),
         F.array_join(F.flatten(kept), "\n").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),

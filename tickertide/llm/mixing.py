@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.llm.documents import key_columns, whole_text
-from tickertide.llm.skew import with_total_before
+from tickertide.llm.skew import fold_repeats, unfold_repeats, with_total_before
 from tickertide.sources.tables import local_table
 
 MAX_SOURCES = 100_000
@@ -93,8 +93,9 @@ def mix_sources(
         spark, schedule, "source int, turn long, release long, deadline long, slot long"
     )
 
+    rows = fold_repeats(rows, ["order"])
     rows = rows.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("known")))
-    rows = with_total_before(rows, ["source"], ["order"], "size", _ORDER_BAND_BITS)
+    rows = _with_offsets(rows)
     uses = _uses(rows, settings.block_size).join(F.broadcast(schedule), ["source", "turn"])
     elapsed = F.expr("block DIV share") * period
     return uses.select(
@@ -137,6 +138,13 @@ def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     return dict(totals)
 
 
+def _with_offsets(rows: DataFrame) -> DataFrame:
+    """Each document with the size of all ``before`` it in its source; copies follow each other."""
+    rows = rows.withColumn("extent", F.col("size") * F.col("copies"))
+    rows = with_total_before(rows, ["source"], ["order"], "extent", _ORDER_BAND_BITS)
+    return unfold_repeats(rows).withColumn("before", F.expr("before + copy * size"))
+
+
 def _uses(rows: DataFrame, block_size: int) -> DataFrame:
     """Each document once for every pass over its source that reaches it within the mix."""
     rows = rows.withColumn("room", F.col("n_blocks") * block_size - F.col("before"))

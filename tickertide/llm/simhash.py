@@ -62,7 +62,7 @@ def near_duplicate_groups(
     an empty result.
     """
     prints, classes = _classified(docs, settings)
-    return salted_join(prints, classes, ["bits"], "n_docs", KEY).select(
+    return salted_join(prints, classes, ["bits"], "n_docs", ["row_no"]).select(
         id_of().alias("doc_id"),
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         id_of("first.key_id").alias("component_id"),
@@ -118,7 +118,8 @@ def _classified(docs: DataFrame, settings: SimHashSettings) -> tuple[DataFrame,
 
     texts = docs.select(*key_columns(), whole_text().cast("binary").alias("text"))
     schema = "key_id long, key_text long, bits long"
-    prints = materialize(spread_if_small(texts, *KEY).mapInArrow(hash_texts, schema), "simhashes")
+    prints = spread_if_small(texts, *KEY).mapInArrow(hash_texts, schema)
+    prints = materialize(prints.withColumn("row_no", F.monotonically_increasing_id()), "simhashes")
     distinct = prints.groupBy("bits").agg(
         F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("n_docs")
     )

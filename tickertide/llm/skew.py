@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertide.sources.storage import materialize
+
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SLICE = 128
 MAX_REPLICAS = 128
@@ -29,15 +31,9 @@ def salted_join(
     ``counts`` is given, the lookup need not be stored and may have several rows per key.
     """
     on = list(on)
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = F.least(F.ceil(F.col(count) / ROWS_PER_SLICE), F.lit(4 * width))
-    hot = (
-        (lookup if counts is None else counts)
-        .filter(F.col(count) > ROWS_PER_SLICE)
-        .orderBy(F.desc(count), *on)
-        .limit(MAX_HOT_KEYS)
-        .select(*on, wanted.alias("_slices"))
-    )
+    wanted = F.least(F.ceil(F.col(count) / ROWS_PER_SLICE), F.lit(4 * _shuffle_width(rows)))
+    hot = _hottest(lookup if counts is None else counts, on, count)
+    hot = hot.select(*on, wanted.alias("_slices"))
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_no: Column) -> DataFrame:
@@ -56,12 +52,46 @@ def replicated_join(
 
     The rows of every key are hashed on ``spread_by`` into slices, and each gets the whole lookup.
     """
-    slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_REPLICAS)
+    slices = min(_shuffle_width(rows), MAX_REPLICAS)
     rows = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))
     lookup = lookup.withColumn("_slice", F.explode(F.lit(list(range(slices)))))
     return rows.join(lookup, [on, "_slice"], how).drop("_slice")
 
 
+def fold_repeats(rows: DataFrame, key: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """Add ``copies``, the number of equal rows that each row stands for.
+
+    Equal rows differ in nothing that could salt them. Those of the most frequent keys are merged
+    in the tasks that read them; all others stay in place, with 1. A table with the ``count`` of
+    each key saves the pass that finds these keys, of which at most ``MAX_HOT_KEYS`` are broadcast.
+    """
+    key = list(key)
+    counts = rows.groupBy(*key).count() if counts is None else counts
+    hot = materialize(_hottest(counts, key, "count").select(*key), "repeated-keys")
+    singles = rows.withColumn("copies", F.lit(1).cast("long"))
+    if hot.isEmpty():
+        return singles
+    repeats = rows.join(F.broadcast(hot), key, "left_semi")
+    folded = repeats.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    singles = singles.join(F.broadcast(hot), key, "left_anti")
+    return materialize(folded, "folded-rows").unionByName(singles)
+
+
+def unfold_repeats(rows: DataFrame) -> DataFrame:
+    """Each row ``copies`` times, numbered from 0 as ``copy``; many tasks share one row's copies."""
+    step = F.ceil(F.sqrt("copies"))
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, step)
+    following = F.sequence("copy", F.least(F.col("copy") + step, "copies") - 1)
+    repeats = (
+        rows.filter("copies > 1")
+        .withColumn("copy", F.explode(firsts))
+        .repartition(_shuffle_width(rows), "copies", "copy")
+        .withColumn("copy", F.explode(following))
+    )
+    singles = rows.filter("copies = 1").withColumn("copy", F.lit(0).cast("long"))
+    return singles.unionByName(repeats).drop("copies")
+
+
 def with_total_before(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str, band_bits: int
 ) -> DataFrame:
@@ -81,3 +111,12 @@ def with_total_before(
     starts = totals.select(*cell, earlier("_total", group, ["_band"]).alias("_start"))
     before = F.col("_start") + earlier(weight, cell, order)
     return banded.join(starts, cell).select(*rows.columns, before.alias("before"))
+
+
+def _hottest(counts: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    frequent = counts.filter(F.col(count) > ROWS_PER_SLICE)
+    return frequent.orderBy(F.desc(count), *key).limit(MAX_HOT_KEYS)
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

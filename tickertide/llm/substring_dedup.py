@@ -29,7 +29,7 @@ from tickertide.llm import bwt
 from tickertide.llm.batches import count_up, portions, run_starts, small_batches, whole_groups
 from tickertide.llm.cuts import merge_cuts
 from tickertide.llm.documents import KEY, id_of, key_columns, whole_text
-from tickertide.llm.skew import salted_join
+from tickertide.llm.skew import fold_repeats, salted_join, unfold_repeats
 from tickertide.operators.distribution import broadcast_if_small, spread_if_small, task_count
 from tickertide.sources.storage import materialize
 
@@ -74,8 +74,9 @@ def remove_repeated_substrings(
     an empty result.
     """
     strings = docs.select(*key_columns(), whole_text().cast("binary").alias("data"))
-    cuts = _repeats(strings.withColumn("copies", F.lit(1)), settings.anchor_lengths(), settings)
-    rows = strings.join(merge_cuts(cuts), KEY, "left").select(
+    strings = fold_repeats(strings, KEY)
+    cuts = _repeats(strings, settings.anchor_lengths(), settings)
+    rows = unfold_repeats(strings.join(merge_cuts(cuts), KEY, "left")).select(
         id_of().alias("doc_id"),
         F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
