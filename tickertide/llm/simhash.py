@@ -8,6 +8,7 @@ Tasks compare within tiles on bit planes and pass on only a spanning forest of w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, repeat
@@ -29,27 +30,40 @@ from tickertide.sources.storage import materialize
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _FINGERPRINTS_AT_ONCE = 1 << 16
+# Shuffling a fingerprint is taken to cost as much as comparing it within a bucket of this size.
+_BUCKET_ROWS_PER_SHUFFLE = 256
 
 
 @dataclass(frozen=True)
 class SimHashSettings:
     """What counts as near, and how the search is cut up; the latter never changes the result.
 
-    More ``key_blocks`` mean more tables with smaller buckets: 2 gives 15 tables with keys of
-    21 bits, and 3 gives 35 with 27 bits, which suits corpora of over a billion distinct texts.
+    More ``key_blocks`` mean more tables with smaller buckets: at radius 4, 2 gives 15 tables with
+    keys of 21 bits, and 3 gives 35 with 27 bits. By default the size of the corpus decides.
     """
 
     shingle_words: int = 4
     radius: int = 4
-    key_blocks: int = 2
+    key_blocks: int | None = None
     tile_rows: int = 8192
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.key_blocks, self.tile_rows) < 1:
+        key_blocks = 2 if self.key_blocks is None else self.key_blocks
+        if min(self.shingle_words, key_blocks, self.tile_rows) < 1:
             raise ValueError("shingle_words, key_blocks and tile_rows must be positive")
-        if not 0 <= self.radius <= 64 - self.key_blocks:
+        if not 0 <= self.radius <= 64 - key_blocks:
             raise ValueError("radius must be from 0 to 64 - key_blocks")
 
+    def key_blocks_for(self, n_fingerprints: int) -> int:
+        """The number that was set, or the one from 2 up with the least shuffling and comparing."""
+
+        def cost(key_blocks: int) -> float:
+            n_blocks = self.radius + key_blocks
+            bucket_rows = n_fingerprints / 2 ** (64 * key_blocks / n_blocks)
+            return math.comb(n_blocks, key_blocks) * (_BUCKET_ROWS_PER_SHUFFLE + bucket_rows)
+
+        return self.key_blocks or min(range(2, 65 - self.radius), key=cost)
+
 
 def near_duplicate_groups(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings()
@@ -137,10 +151,8 @@ def _classified(docs: DataFrame, settings: SimHashSettings) -> tuple[DataFrame,
 
 def _tiles(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Each fingerprint once per table; in a crowded bucket, once per pairing of its slice."""
-    keys = [
-        F.xxhash64(F.lit(table), F.col("bits").bitwiseAND(mask))
-        for table, mask in enumerate(_table_masks(settings))
-    ]
+    masks = _table_masks(settings.radius, settings.key_blocks_for(distinct.count()))
+    keys = [F.xxhash64(F.lit(at), F.col("bits").bitwiseAND(mask)) for at, mask in enumerate(masks)]
     entries = distinct.select("bits", F.explode(F.array(*keys)).alias("bucket"))
     sizes = entries.groupBy("bucket").count()
     crowded = materialize(sizes.filter(F.col("count") > settings.tile_rows), "crowded-buckets")
@@ -154,9 +166,9 @@ def _tiles(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
     return paired.select(tile.alias("tile"), "bits")
 
 
-def _table_masks(settings: SimHashSettings) -> list[int]:
+def _table_masks(radius: int, key_blocks: int) -> list[int]:
     """Blocks take every n-th bit, so the planes that a bucket shares do not come in a row."""
-    n_blocks = settings.radius + settings.key_blocks
+    n_blocks = radius + key_blocks
     blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
-    masks = [sum(chosen) for chosen in combinations(blocks, settings.key_blocks)]
+    masks = [sum(chosen) for chosen in combinations(blocks, key_blocks)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
