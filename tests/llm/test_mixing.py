@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, documents, identical_rows, odd_rows, with_clashing_columns
-from tickertide.llm import queries
+from tickertide.llm import mixing, queries
 from tickertide.llm.documents import read_corpus_table
 from tickertide.llm.mixing import MixSettings, mix_sources, pfair_period, whole_shares
 
@@ -59,6 +59,15 @@ def test_query_lays_each_source_end_to_end_at_its_weight(spark, small):
         assert starts.max() / 8192 - 1 < due < uses["size"].sum() / 8192 + 1
 
 
+def test_a_huge_source_gets_more_bands_and_the_same_order(spark, tiny, monkeypatch):
+    huge = 33 * 10**12
+    bits = mixing.band_bits(huge)
+    assert huge >> bits < 16 << 20
+    usual = bag(queries.source_mix(spark, tiny))
+    monkeypatch.setattr(mixing, "band_bits", lambda size: bits)
+    assert bag(queries.source_mix(spark, tiny)) == usual
+
+
 def test_odd_rows_are_each_used(spark):
     docs = with_clashing_columns(documents(spark, odd_rows())).withColumn("source", F.lit(None))
     first_pass = mix_sources(docs).filter("epoch = 0")

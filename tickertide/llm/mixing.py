@@ -27,7 +27,8 @@ from tickertide.sources.tables import local_table
 MAX_SOURCES = 100_000
 # Weights are rounded to this many parts, which holds thousandths and 1/2 to 1/10 exactly.
 WEIGHT_PARTS = 126_000
-_ORDER_BAND_BITS = 52
+# A source is ordered in bands of about this size, and in 2**12 to 2**22 of them.
+_BAND_SIZE, _LEAST_BAND_BITS, _MOST_BAND_BITS = 1 << 22, 12, 22
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def mix_sources(
 
     rows = fold_repeats(rows, ["order"])
     rows = rows.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("known")))
-    rows = _with_offsets(rows)
+    rows = _with_offsets(rows, band_bits(max(totals.values(), default=0)))
     uses = _uses(rows, settings.block_size).join(F.broadcast(schedule), ["source", "turn"])
     elapsed = F.expr("block DIV share") * period
     return uses.select(
@@ -131,6 +132,12 @@ def pfair_period(shares: Sequence[int]) -> Iterator[tuple[int, int, int, int, in
         heapq.heappush(waiting, ((turn + 1) * period // shares[source], source, turn + 1))
 
 
+def band_bits(source_size: int) -> int:
+    """How many leading bits of the order cut a source into bands that one task can hold."""
+    wanted = (source_size // _BAND_SIZE).bit_length()
+    return min(max(wanted, _LEAST_BAND_BITS), _MOST_BAND_BITS)
+
+
 def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     totals = rows.groupBy("name").agg(F.sum("size")).orderBy("name").take(MAX_SOURCES + 1)
     if len(totals) > MAX_SOURCES:
@@ -138,10 +145,10 @@ def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     return dict(totals)
 
 
-def _with_offsets(rows: DataFrame) -> DataFrame:
+def _with_offsets(rows: DataFrame, leading_bits: int) -> DataFrame:
     """Each document with the size of all ``before`` it in its source; copies follow each other."""
     rows = rows.withColumn("extent", F.col("size") * F.col("copies"))
-    rows = with_total_before(rows, ["source"], ["order"], "extent", _ORDER_BAND_BITS)
+    rows = with_total_before(rows, ["source"], ["order"], "extent", 64 - leading_bits)
     return unfold_repeats(rows).withColumn("before", F.expr("before + copy * size"))
 
 
