@@ -3,6 +3,8 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, with_clashing_columns
 from tickertide.llm import queries
@@ -12,6 +14,9 @@ from tickertide.sources.tables import local_table
 
 PAGES = "page_id long, url string, html string"
 STORY = "The mill stood by the river, old and grey, for many years. Nobody, it seems, came there."
+TEXT = f"<h1>Title</h1><p>{STORY}</p><p>{STORY}</p>"
+# A reader's comment, made up for the tests.
+REMARK = "<p>I read this twice, and I must say, it is wrong. The mill, as I recall, was red.</p>"
 MENU = "".join(f'<li><a href="/{at}">Section {at}, and more.</a>' for at in range(30))
 
 
@@ -44,6 +49,36 @@ def test_marked_furniture_goes_however_long_it_is():
     assert main_text(page) == "Title Brief. End"
 
 
+LAYOUTS = {
+    "named for its sidebar": (
+        f"<div class=content-sidebar-wrap><article>{TEXT}</article><div class=sidebar>{REMARK}"
+    ),
+    "two wrappers": f"<div class=nav-open><div class=sidebar-right>{TEXT}</div></div><div>2020.",
+    "named for its state": f'<article class="post comments-open">{TEXT}</article>',
+    "all in a form": f"<form><div class=menu>{REMARK}</div><div>{TEXT}</div></form>",
+    "layout table": f"<table><tr><td><a href=/>Home</a><td>{TEXT}<td>Buy now!</table>",
+    "title apart": f"<div class=post-header><h1>Title</h1></div><div><p>{STORY}<p>{STORY}</div>",
+    "comments under a heading": f"<div>{TEXT}<h3><b>2 Comments</b></h3>{REMARK * 2}</div>",
+    "comment count under the title": TEXT.replace("</h1>", "</h1><h4>2 Comments</h4>"),
+    "comments as inner articles": f"<article>{TEXT}<div>{f'<article>{REMARK}</article>' * 2}",
+    "comments with a title": f"<div>{TEXT}</div><div id=comments><h1>Talk</h1>{REMARK * 9}</div>",
+    "site name in the sidebar": f"<div id=side><h1>Site</h1>{REMARK * 9}</div><article>{TEXT}",
+    "embedded extras": f"<article>{TEXT}<div class=advertising>Buy!</div><video>Too old.</video>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_common_layouts_give_the_article_alone(layout):
+    assert main_text(LAYOUTS[layout]) == f"Title {STORY} {STORY}"
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]+", "<main>".join(LAYOUTS.values())))))
+def test_any_jumble_of_markup_gives_tidy_text(pieces):
+    text = main_text("".join(pieces))
+    assert text == " ".join(text.split()) and "<" not in text
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

@@ -2,6 +2,9 @@
 
 The scan takes any input in one pass: elements may be left open, closed out of order or cut off.
 Inline markup does not end a block and is not part of a path.
+
+A name such as ``sidebar`` may mark a sidebar, or the layout of an element around the whole page.
+Such an element is left out unless it holds the title and more text than the rest of the page.
 """
 
 from __future__ import annotations
@@ -12,7 +15,9 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # What the markup says about a region. Content may lie in a form, and a main element anywhere.
-PLAIN, CONTENT, ARTICLE, FORM, FURNITURE = range(5)
+PLAIN, CONTENT, ARTICLE, FORM, DOUBTFUL, FURNITURE = range(6)
+# A page is read once more for each misleading name around its article, up to this many.
+_MAX_WRAPPERS = 8
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -25,6 +30,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_COMMENTS_HEADING = re.compile(
+    r"\d* ?(?:readers?'? )?(?:comments|commentaires|comentarios|kommentare|replies)[ :(\d)]*"
+    r"|\d+ (?:comment|reply|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 # HTML elements by how they lay out text.
 _BLOCKS = frozenset(
@@ -32,6 +42,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that the start of another one closes, besides a paragraph.
 _CLOSES = {
@@ -43,15 +54,21 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 # Elements, and words in classes, ids and roles, that mark what surrounds an article or the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav select svg template video".split()
+)
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment commentlist complementary consent contentinfo cookie cookies copyright "
+    "dialog disqus foot footer gdpr login masthead modal newsletter notice pager pagination popup "
+    "promo recommended related replies reply respond search signup sponsor sponsored subscribe "
+    "toolbar topbar".split()
+)
+_DOUBTFUL_WORDS = frozenset(
+    "comments menu nav navbar navigation share sharing side sidebar social widget".split()
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 
 
 @dataclass(eq=False)
@@ -81,47 +98,99 @@ class Page:
     paths: list[TagPath] = field(default_factory=lambda: [TagPath(None, "", PLAIN, elements=1)])
 
 
+@dataclass
+class _Doubt:
+    """A form or doubtfully named element that was left out, by its number in the page."""
+
+    element_no: int
+    has_title: bool = False
+    chars: int = 0
+
+
 def read_page(html: str) -> Page:
     """The blocks of a page, without scripts, styles, hidden text and marked furniture."""
-    reader = _Reader()
-    first, *pieces = _MARKUP.split(html.removeprefix("\ufeff"))
-    reader.add_text(first)
-    for _, slash, tag, attributes, text in zip(*[iter(pieces)] * 5):
-        if tag and slash:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-        if text:
-            reader.add_text(text)
-    reader.end_block()
-    return reader.page
+    pieces, wrappers = _MARKUP.split(html.removeprefix("\ufeff")), set()
+    while True:
+        reader = _Reader(wrappers)
+        reader.read(*pieces)
+        wrapper = reader.likely_wrapper()
+        if wrapper is None or len(wrappers) == _MAX_WRAPPERS:
+            return reader.page
+        wrappers.add(wrapper)
 
 
 class _Reader:
     """The open elements, each with its block's path and its region, and the text since a border."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]) -> None:
         self.page = Page()
+        self._wrappers = wrappers
+        self._doubts: list[_Doubt] = []
+        self._n_elements = 0
+        self._has_title = self._in_article_text = False
         self._stack = [("", self.page.paths[0], PLAIN)]
         self._open: Counter[str] = Counter()
+        self._cells: Counter[tuple[TagPath, int]] = Counter()
         self._known: dict[tuple, TagPath] = {}
         self._texts: list[str] = []
         self._link_chars = 0
 
+    def read(self, first: str, *pieces: str | None) -> None:
+        self.add_text(first)
+        for _, slash, tag, attributes, text in zip(*[iter(pieces)] * 5):
+            if tag and slash:
+                self.close(tag.lower())
+            elif tag:
+                self.open(tag.lower(), attributes)
+            if text:
+                self.add_text(text)
+        self.end_block()
+
+    def likely_wrapper(self) -> int | None:
+        """The element that was left out although the page's title and most text lie in it."""
+        titled, blocks = [doubt for doubt in self._doubts if doubt.has_title], self.page.blocks
+        if not titled or any(block.path.region == ARTICLE for block in blocks):
+            return None
+        fullest = max(titled, key=lambda doubt: doubt.chars)
+        elsewhere = sum(len(block.text) - block.link_chars for block in blocks)
+        return fullest.element_no if fullest.chars > elsewhere else None
+
     def add_text(self, text: str) -> None:
-        if self._stack[-1][2] < FORM:
+        region = self._stack[-1][2]
+        if region < FORM:
             if "&" in text:
                 text = unescape(_HUGE_REFERENCE.sub(r"&#\1", text))
             self._texts.append(text)
             if self._open["a"]:
                 self._link_chars += len(text.strip())
+        elif region != FURNITURE and self._open["h1"]:
+            self._doubts[-1].has_title = not self._has_title
+        elif region != FURNITURE and not self._open["a"]:
+            self._doubts[-1].chars += len(text.strip())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            linked = min(self._link_chars, len(text))
-            self.page.blocks.append(Block(self._stack[-1][1], text, linked))
+            path = self._stack[-1][1]
+            if path.tag not in _SUBHEADINGS or not _COMMENTS_HEADING.fullmatch(text):
+                self.page.blocks.append(Block(path, text, min(self._link_chars, len(text))))
+                self._has_title |= path.tag == "h1"
+                self._in_article_text |= path.tag == "p" and path.region == ARTICLE
+            elif not self._link_chars and self._follows_sentence():
+                self._skip_rest_of(path.parent)
         self._texts, self._link_chars = [], 0
 
+    def _follows_sentence(self) -> bool:
+        """Comments come after the article's text, while their count may stand under its title."""
+        last = self.page.blocks[-1:]
+        return any(block.path.tag != "h1" and block.text[-1] in '.!?"”。' for block in last)
+
+    def _skip_rest_of(self, parent: TagPath) -> None:
+        for at in reversed(range(len(self._stack))):
+            tag, path, _ = self._stack[at]
+            self._stack[at] = tag, path, FURNITURE
+            if path is parent and tag == parent.tag:
+                return
+
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
@@ -138,8 +207,9 @@ class _Reader:
 
         _, path, region = self._stack[-1]
         name = ""
-        if region != FURNITURE or tag == "main":
-            name, region = _describe(tag, attributes, region)
+        self._n_elements += 1
+        if region <= FORM or tag == "main":
+            name, region = self._judge(tag, attributes, path, region)
         if tag in _BLOCKS:
             step = (path, tag, name, region)
             if step not in self._known:
@@ -150,6 +220,21 @@ class _Reader:
         self._stack.append((tag, path, region))
         self._open[tag] += 1
 
+    def _judge(self, tag: str, attributes: str, parent: TagPath, around: int) -> tuple[str, int]:
+        """An element's name and region, given what has been read before it."""
+        name, region = _describe(tag, attributes, around, self._n_elements in self._wrappers)
+        if region in (FORM, DOUBTFUL) and around < FORM:
+            self._doubts.append(_Doubt(self._n_elements))
+        if tag == "article":
+            # An article that follows the text of the one around it is a comment on that one.
+            self._in_article_text &= around == ARTICLE
+            region = FURNITURE if self._in_article_text else region
+        elif tag == "td" and region == PLAIN:
+            # The columns of a table that lays out the page are paths of their own.
+            self._cells[parent, parent.elements] += 1
+            name += str(self._cells[parent, parent.elements])
+        return name, region
+
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
@@ -161,7 +246,7 @@ class _Reader:
             self._open[closed] -= 1
 
 
-def _describe(tag: str, attributes: str, around: int) -> tuple[str, int]:
+def _describe(tag: str, attributes: str, around: int, is_wrapper: bool) -> tuple[str, int]:
     """The word that tells an element from others of its tag, and the region it begins."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[key] for key in ("class", "id", "role", "itemprop") if key in values)
@@ -175,9 +260,12 @@ def _describe(tag: str, attributes: str, around: int) -> tuple[str, int]:
         return name, FURNITURE
     if tag != "main" and not _FURNITURE_WORDS.isdisjoint(words):
         return name, FURNITURE
-    if "header" in (tag, *words) and around not in (CONTENT, ARTICLE):
+    of_content = around in (CONTENT, ARTICLE) or not _ARTICLE_WORDS.isdisjoint(words)
+    if "header" in (tag, *words) and not of_content:
         return name, FURNITURE
-    if tag == "form":
+    if tag != "main" and not is_wrapper and not _DOUBTFUL_WORDS.isdisjoint(words):
+        return name, DOUBTFUL
+    if tag == "form" and not is_wrapper:
         return name, FORM
     if tag == "article" or around == ARTICLE:
         return name, ARTICLE
