@@ -4,7 +4,7 @@ from os.path import commonprefix
 
 import pytest
 
-from tests.llm.corpora import bag, documents, identical_rows, odd_rows, with_clashing_columns
+from tests.llm.corpora import bag, documents, identical_rows, odd_rows, prose, with_clashing_columns
 from tickertide.llm import queries, suffix_array
 from tickertide.llm.documents import read_corpus_table
 from tickertide.llm.line_dedup import remove_repeated_lines
@@ -18,7 +18,9 @@ def plain_removal(rows, min_lines):
     for doc_id, text in sorted(set(map(tuple, rows)), key=lambda row: (row[0] is None, row[0])):
         lines, gone = (text or "").split("\n"), set()
         filled = [at for at, line in enumerate(lines) if line.strip()]
-        for run in zip(*(filled[step:] for step in range(min_lines))):
+        # The shortest run that can enclose a blank line has two lines.
+        lengths = {min_lines, max(min_lines, 2)}
+        for run in (run for n in lengths for run in zip(*(filled[step:] for step in range(n)))):
             content = tuple(lines[at].strip() for at in run)
             if content in seen:
                 gone.update(range(run[0], run[-1] + 1))
@@ -30,10 +32,26 @@ def plain_removal(rows, min_lines):
 
 def test_query_agrees_with_brute_force(spark, tiny):
     rows = read_corpus_table(spark, tiny).select("doc_id", "text").collect()
-    assert bag(queries.repeated_lines(spark, tiny).select(*COMPARED)) == plain_removal(rows, 2)
-
-
-@pytest.mark.parametrize("min_lines", [1, 3])
+    assert bag(queries.repeated_lines(spark, tiny).select(*COMPARED)) == plain_removal(rows, 1)
+
+
+def test_query_deletes_lone_lines_and_the_blanks_inside_repeated_runs(spark, tmp_path):
+    line = prose(1, 680)
+    kept_of = {
+        line: line,
+        f"{line} ": "",
+        f"before\n{line}\nafter": "before\nafter",
+        "ok\nown\nok": "ok\nown",
+        "a\nb\nc": "a\nb\nc",
+        "a\n\nb\nnew": "new",
+        "a\n\nc\nother": "\nother",
+    }
+    documents(spark, enumerate(kept_of)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == list(kept_of.values())
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_odd_rows_blank_lines_and_a_hot_run(spark, min_lines):
     chance, lines = random.Random(4), ["a", "b", " b\r", "c", "", "d"]
     mixed = [(100 + at, "\n".join(chance.choices(lines, k=at % 15))) for at in range(90)]

@@ -21,12 +21,13 @@ from tickertide.sources.storage import materialize
 _PADDING = " \t\v\f\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``n_lines, n_removed, spans``.
 
     A line goes if it lies in a run of ``min_lines`` lines that also starts earlier: in a document
-    with a smaller id, or further up in the same one. Lines are compared without their outer white
-    space. Blank lines neither count in a run nor break it, and go only from inside a deleted run.
+    with a smaller id, or further up in the same one. By default that is every later copy of a line,
+    however short. Lines are compared without their outer white space. Blank lines neither count in
+    a run nor break it, and go only from inside a deleted run.
     ``spans`` lists the deleted line numbers, from 0, as ``start`` and exclusive ``end``.
 
     A null text counts as one empty line, and null ids come last. Rows with the same id and text
@@ -43,7 +44,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     copies = stretches.join(firsts, "sequence", "left_anti").select(
         *KEY, F.array_min("line_nos").alias("start"), (F.array_max("line_nos") + 1).alias("end")
     )
-    cuts = merge_cuts(copies.unionByName(_later_runs(firsts, min_lines)))
+    suffixes = materialize(suffix_array(firsts), "suffix-array")
+    runs = _later_runs(firsts, suffixes, min_lines)
+    if min_lines == 1:
+        # Cutting a repeated passage line by line would leave its blank lines behind.
+        runs = runs.unionByName(_later_runs(firsts, suffixes, 2))
+    cuts = merge_cuts(copies.unionByName(runs))
 
     rows = split.join(cuts, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = kept_parts("spans", F.size("lines"), lambda at, n: F.slice("lines", at, n))
@@ -87,9 +93,8 @@ def _stretches(split: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _later_runs(stretches: DataFrame, min_lines: int) -> DataFrame:
+def _later_runs(stretches: DataFrame, suffixes: DataFrame, min_lines: int) -> DataFrame:
     """The line ranges of all occurrences but the first of each run that stretches share."""
-    suffixes = materialize(suffix_array(stretches), "suffix-array")
     suffixes = suffixes.withColumn("opens", (F.col("common") < min_lines).cast("long"))
     numbered = with_total_before(suffixes, [], ["rank"], "opens", RANK_BAND_BITS)
     start = F.col("line_nos")[F.col("offset")].alias("start")

@@ -40,7 +40,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that have occurred before."""
+    """Each document without the lines and runs of lines that have occurred before."""
     return line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir))
 
 
