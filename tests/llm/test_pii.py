@@ -12,7 +12,7 @@ from tickertide.llm import queries
 from tickertide.llm.documents import read_corpus_table, whole_text
 from tickertide.llm.pii import SPANS, find_personal_data, pattern_labels, train_tagger
 from tickertide.llm.pii_patterns import checked_spans, plausible_spans
-from tickertide.llm.span_tagger import CORE_CHARS, TaggerTraining
+from tickertide.llm.span_tagger import CORE_CHARS, TaggerTraining, fit_tagger
 from tickertide.sources.tables import local_table
 
 PLAIN_PATTERNS = {
@@ -93,6 +93,13 @@ def test_any_labelled_kind_can_be_learned(spark):
     assert learned.tag(["abc ID#987654 dec"]) == [[("badge", 4, 13)]]
 
 
+def test_short_spans_are_found():
+    texts = [f"{prose(at, 20)} {('Zoy', 'Zozy')[at % 2]} {prose(at + 1, 20)}" for at in range(30)]
+    examples = [(text, [("name", *re.search(r"Z\w+", text).span())]) for text in texts]
+    learned = fit_tagger(examples, TaggerTraining(steps=80))
+    assert learned.tag(["abc Zozy dec", "abc Zoy dec"]) == [[("name", 4, 8)], [("name", 4, 7)]]
+
+
 def test_odd_rows(spark, tagger):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (20, "a" * 1_500_000)]))
     found = find_personal_data(docs, tagger).select("doc_id", "redacted")

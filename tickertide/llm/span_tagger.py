@@ -18,7 +18,6 @@ from tickertide.llm.pii_patterns import Span
 Example = tuple[str, Sequence[Span]]
 
 CORE_CHARS, MARGIN_CHARS = 448, 32
-MIN_SPAN_CHARS = 7
 _WINDOWS_PER_BATCH, _WINDOWS_PER_DECODING = 512, 2560
 _TRAINING_CHARS, _TRAINING_WINDOWS = 64, 48
 _OTHER_SCRIPT = 128
@@ -64,6 +63,7 @@ class SpanTagger:
         Windows overlap by two margins and are decoded alone. Each character then takes its label
         from the window in whose core it lies. Labelled characters that touch are joined across
         windows into one span, of the kind that most of them have, and widened to whole words.
+        A span may have any length, but must make up two thirds of the words that it lies in.
         """
         spans: list[list[Span]] = [[] for _ in texts]
         if not self.kinds:
@@ -82,10 +82,9 @@ class SpanTagger:
 
         origins = (n_windows.cumsum() - n_windows) * CORE_CHARS
         for start, end in np.flatnonzero(np.diff(labels != 0, prepend=False)).reshape(-1, 2):
-            if end - start >= MIN_SPAN_CHARS:
-                text = owner[start // CORE_CHARS]
-                kind = self.kinds[np.bincount(labels[start:end]).argmax() - 1]
-                spans[text].append((kind, int(start - origins[text]), int(end - origins[text])))
+            text = owner[start // CORE_CHARS]
+            kind = self.kinds[np.bincount(labels[start:end]).argmax() - 1]
+            spans[text].append((kind, int(start - origins[text]), int(end - origins[text])))
         return [list(_on_word_borders(text, found)) for text, found in zip(texts, spans)]
 
     def _core_labels(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
