@@ -49,6 +49,21 @@ def test_marked_furniture_goes_however_long_it_is():
     assert main_text(page) == "Title Brief. End"
 
 
+@pytest.mark.parametrize("box", ["Buy shoes now!", "<p>Buy shoes now!</p>", "<div>Read on</div>"])
+def test_ratios_reject_a_sparse_unnamed_box_inside_the_article(box):
+    page = f"<article>{TEXT}<div class=x>{box}</div><p>{STORY}</p></article>"
+    assert main_text(page) == f"Title {STORY} {STORY} {STORY}"
+
+
+def test_short_parts_of_the_article_itself_stay():
+    code = "a.b; " * 500
+    page = f"""<article><h1>Title</h1><div class=a>Lead</div><p>{STORY}<p>Short<p class=b>End</p>
+        <div class=c><h2>Part</h2></div><div class=d><table><tr><td><div>x</div><td>y</table></div>
+        <ul><li>{STORY}<div>one</div></ul><div class=e><pre>f()</pre></div></article>"""
+    assert main_text(page) == f"Title Lead {STORY} Short End Part x y {STORY} one f()"
+    assert main_text(f"<article><pre>{code}</pre><div><p>{STORY}</div>") == code + STORY
+
+
 LAYOUTS = {
     "named for its sidebar": (
         f"<div class=content-sidebar-wrap><article>{TEXT}</article><div class=sidebar>{REMARK}"

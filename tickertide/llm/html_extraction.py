@@ -3,7 +3,8 @@
 The paragraphs of an article share their tag path, and are longer and richer in punctuation than
 menus and teasers. Text and punctuation are therefore added up per path, and their ratios per block
 are fused into one score. Smoothing then lifts the headings, lists and tables that lie among good
-paragraphs, and every path near the best is kept with all its blocks, however short.
+paragraphs, and every path near the best is kept with all its blocks, however short. A box of loose
+text inside an article is lifted only as far as its own ratios allow, so a short notice goes.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ _REGION_WEIGHTS = {PLAIN: 1.0, CONTENT: 8.0, ARTICLE: 64.0}
 _TREE_DECAY, _PAGE_DECAY = 0.97, 0.9
 # How many blocks ahead a heading looks for its text; a lead paragraph may follow the title.
 _HEADING_REACH = {"h1": 3, "h2": 1, "h3": 1}
+# Elements that say nothing about their text, unlike headings, lists, tables, quotes and code.
+_LOOSE_TAGS = frozenset("article center div hr main p section".split())
+# The density of 150 characters with three marks. Such text is never sparse, whatever is beside it.
+_PROSE_DENSITY = 25.0
 THRESHOLD = 0.6
 
 
@@ -59,17 +64,21 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     return " ".join(block.text for block in page.blocks if 0 < scores[block.path] >= bar)
 
 
+def _density(blocks: list[Block]) -> float:
+    """The geometric mean of both ratios."""
+    length = sum(len(block.text) - block.link_chars for block in blocks)
+    marks = sum(map("".join(block.text for block in blocks).count, _PUNCTUATION))
+    text_ratio, punctuation_ratio = length / len(blocks), marks / len(blocks)
+    return math.sqrt(text_ratio * (1 + punctuation_ratio))
+
+
 def _fused(path: TagPath, blocks: list[Block]) -> float:
-    """The geometric mean of both ratios, growing with the blocks that stand side by side.
+    """The density, growing with the blocks that stand side by side.
 
     An article's paragraphs share one parent, while each comment or teaser has its own.
     """
-    length = sum(len(block.text) - block.link_chars for block in blocks)
-    marks = sum(map("".join(block.text for block in blocks).count, _PUNCTUATION))
-    text_ratio, punctuation_ratio = length / len(blocks), marks / len(blocks)
     side_by_side = len(blocks) / (path.parent or path).elements
-    fused = math.sqrt(text_ratio * (1 + punctuation_ratio) * side_by_side)
-    return fused * _REGION_WEIGHTS[path.region]
+    return _density(blocks) * math.sqrt(side_by_side) * _REGION_WEIGHTS[path.region]
 
 
 def _unlinked(path: TagPath, blocks: list[Block]) -> float:
@@ -78,6 +87,25 @@ def _unlinked(path: TagPath, blocks: list[Block]) -> float:
     return 1.0 if path.tag == "h1" else min(1.0, 2 * (1 - linked))
 
 
+def _box_shares(by_path: dict[TagPath, list[Block]], page: Page) -> dict[TagPath, float]:
+    """How much each ``div`` of loose text in an article inherits, by its density and its parent's.
+
+    Headings, lists and the like are short by nature, so boxes in or around them are not judged.
+    """
+    inner = [path for path in page.paths[1:] if path.parent.region == ARTICLE]
+    densities, around, within = defaultdict(float), set(), set()
+    densities.update((path, min(_density(by_path[path]), _PROSE_DENSITY)) for path in by_path)
+    for path in reversed(inner):
+        densities[path.parent] = max(densities[path.parent], densities[path])
+        if densities[path] and (path.tag not in _LOOSE_TAGS or path in around):
+            around.add(path.parent)
+    for path in inner:
+        if path.tag not in _LOOSE_TAGS or path.parent in within:
+            within.add(path)
+    boxes = {path for path in inner if path.tag == "div" and densities[path]} - around - within
+    return {box: math.sqrt(densities[box] / densities[box.parent]) for box in boxes}
+
+
 def _smoothed(by_path: dict[TagPath, list[Block]], page: Page) -> dict[TagPath, float]:
     """Spread scores to the enclosing element and down from there, then to the headings above."""
     fused = {path: _fused(path, blocks) for path, blocks in by_path.items()}
@@ -89,13 +117,14 @@ def _smoothed(by_path: dict[TagPath, list[Block]], page: Page) -> dict[TagPath,
             scores[parent] = max(scores[parent], scores[path])
         elif path.region == parent.region and (path.tag == "p" or len(by_path.get(path, ())) > 1):
             scores[parent] = max(scores[parent], fused.get(path, 0.0))
+    shares = _box_shares(by_path, page)
     for path in page.paths[1:]:
-        scores[path] = max(scores[path], scores[path.parent] * _TREE_DECAY)
+        scores[path] = max(scores[path], scores[path.parent] * _TREE_DECAY * shares.get(path, 1.0))
 
     paths = [block.path for block in page.blocks]
     for at in reversed(range(len(paths))):
         nearby = paths[at : at + 1 + _HEADING_REACH.get(paths[at].tag, 0)]
-        best = max(nearby, key=scores.get)
+        best = max(nearby[1:] or nearby, key=scores.get)
         for path in nearby[: nearby.index(best)]:
             scores[path] = max(scores[path], scores[best] * _PAGE_DECAY)
     return scores
