@@ -1,11 +1,24 @@
 """The price queries whose results or stored reports no single SQL statement covers."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, day, stated, stored, tuples
+from tests.support import (
+    add_files,
+    assert_same_rows,
+    bar_rows,
+    day,
+    physical_plan,
+    random_walk,
+    stated,
+    stored,
+    tuples,
+)
 from tickertide.plans import prices
 from tickertide.settings import Period
+from tickertide.sources.outputs import JobOutput
 
 
 @pytest.mark.parametrize("folder", ["odd", "small"])
@@ -49,6 +62,23 @@ def test_a_list_is_audited_on_its_own_calendar(spark, odd, tmp_path):
     assert tuples(volumes, "symbol", "missing_count") == [("ONE", 1), ("VOID", 1)]
 
 
+def test_list_panels_are_written_by_the_tasks_that_make_their_cells(spark, tmp_path):
+    bars = [
+        *bar_rows("DAILY", random_walk(0, 200)),
+        *bar_rows("A:GAPS", random_walk(1, 260), first=-30)[::3],
+        *bar_rows("", [None] * 70 + random_walk(2, 40) + [None], first=20),
+        *bar_rows("VOID", [None] * 3, first=400),
+    ]
+    lists = [(-1, ["", "DAILY", None]), (1, ["A:GAPS", "VOID", ""]), (10, ["A:GAPS"]), (11, [])]
+    data = add_files(tmp_path, daily_bars=bars, watchlists=lists)
+    spy = mock.patch.object(JobOutput, "publish", autospec=True, side_effect=JobOutput.publish)
+    with spy as publish:
+        panels = prices.watchlist_price_analysis(spark, data)
+    assert_same_rows(panels, stated(data, "watchlist_price_analysis"))
+    last_stage = physical_plan(publish.call_args.args[2]).partition("Exchange")[0]
+    assert "Window" in last_stage and "Generate" in last_stage
+
+
 def test_the_close_table_shows_the_most_followed_symbols_or_the_named_ones(spark, odd):
     assert prices.close_table(spark, odd, count=3).columns == ["trade_date", "HALT", "JUST", "ZERO"]
     named = prices.close_table(spark, odd, Period(day(1), day(3)), ["ONE", "FLAT"])
