@@ -69,3 +69,10 @@ def test_impossible_shapes_are_refused(layout):
 def test_a_huge_network_is_not_sent_to_tasks():
     with pytest.raises(ValueError, match="too many"):
         outputs(Model(Architecture(lstm_units=(2000, 2000)), np.empty(0)))
+
+
+def test_no_gradient_is_computed_for_the_samples_themselves():
+    weights, x, y = random_case(SHAPES[0])
+    network = Network(SHAPES[0], weights)
+    network.loss_and_gradient(x, y, np.random.default_rng(1))
+    assert [layer._d_operands.any() for layer in network._layers] == [False, True]
