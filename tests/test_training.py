@@ -146,3 +146,16 @@ def test_tensors_that_do_not_fit_are_refused(spark):
     for tensors, shape in cases:
         with pytest.raises(ValueError, match="tensor"):
             store.from_tensors(table(spark, "network_weights", tensors), shape)
+
+
+def test_no_core_waits_for_a_last_wave_of_long_tasks(segments, monkeypatch):
+    monkeypatch.setattr(training, "AVERAGING_FAN_IN", 3)
+    settings, weights, loads = replace(SETTINGS, epochs=1, shard_samples=130), {}, {}
+    for cores in (3, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with sharded(segments, "train", settings) as data:
+            placed = data.segments.selectExpr("spark_partition_id() AS task", "shard").toPandas()
+            loads[cores] = placed.groupby("task").shard.nunique().tolist()
+            weights[cores] = train(data, START, settings).model.weights
+    assert max(loads[3][:3]) > 1 and set(loads[3][3:]) == {1}
+    np.testing.assert_array_equal(weights[3], weights[64])
