@@ -1,5 +1,7 @@
 """The network's arithmetic, against the textbook equations and finite differences."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -51,6 +53,16 @@ def test_huge_inputs_give_finite_outputs():
     assert np.isfinite(Network(SHAPES[0], weights).predict(x * 1e12)).all()
 
 
+def test_double_precision_needs_no_tanh_and_is_exact_for_saturated_gates():
+    weights, x, _ = random_case(SHAPES[0])
+    x *= np.logspace(-3, 4, len(x))[:, None, None]
+    with np.errstate(over="ignore"):
+        expected = plain.network_outputs(named_tensors(Model(SHAPES[0], weights)), x)
+    with mock.patch.object(np, "tanh", side_effect=AssertionError), np.errstate(over="raise"):
+        found = Network(SHAPES[0], weights).predict(x)
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
+
+
 def test_fresh_weights():
     model = Model.untrained(Architecture(inputs=12))
     tensors = named_tensors(model)

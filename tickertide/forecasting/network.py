@@ -122,6 +122,8 @@ class Network:
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Outputs, without dropout, for inputs of shape ``[sample, step, feature]``."""
         signal = x.transpose(1, 2, 0)
+        if self._weights.dtype == np.float64:
+            return self._head(_last_output(self._recurrent, signal).T)[-1][:, 0]
         for layer in self._lstm_layers(x, remember=False):
             signal = layer.forward(signal)
         return self._head(signal[-1].T)[-1][:, 0]
@@ -254,6 +256,41 @@ class _LstmLayer:
         return self._d_operands[:-1, : self._width] if to_inputs else None
 
 
+def _last_output(matrices: list[np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    """The final output of stacked LSTM layers in double precision, keeping only the current step.
+
+    All layers share one array of ``[input, 1, first output, 1, second output, ...]``, in which the
+    operand of each is a run of rows. At this precision a power of two costs half as much as tanh.
+    With ``k = -2 / ln 2``, a gate therefore divides by ``1 + 2**(k * z / 2)``, and ``tanh(z)`` is
+    ``2 / (1 + 2**(k * z)) - 1``. Cells are held times ``k``. An overflow gives the right limit.
+    """
+    (_, width, samples), zeros = inputs.shape, partial(_aligned, matrices[0].dtype)
+    state = zeros(width + sum(matrix.shape[1] // 4 + 1 for matrix in matrices), samples)
+    layers, start, k = [], 0, -2 / math.log(2)
+    for matrix in matrices:
+        units, operand = matrix.shape[1] // 4, state[start : start + len(matrix)]
+        factors = np.repeat([k / 2, k / 2, k, k / 2], units)
+        kernel, recurrent, bias = np.split(matrix * factors, [-units - 1, -1])
+        scaled, gates = np.vstack([kernel, bias, recurrent]).T.copy(), zeros(4 * units, samples)
+        operand[len(kernel)], start = 1, start + len(kernel) + 1
+        cell, output = zeros(units, samples), operand[-units:]
+        layers.append((scaled, operand, gates, *np.split(gates, 4), cell, output))
+
+    with np.errstate(over="ignore"):
+        for step in inputs:
+            state[:width] = step
+            for scaled, operand, gates, admit, forget, candidate, emit, cell, output in layers:
+                np.exp2(np.matmul(scaled, operand, out=gates), out=gates)
+                gates += 1.0
+                np.subtract(np.divide(2 * k, candidate, out=candidate), k, out=candidate)
+                cell /= forget
+                cell += np.divide(candidate, admit, out=candidate)
+                np.add(np.exp2(cell, out=output), 1.0, out=output)
+                np.subtract(np.divide(2.0, output, out=output), 1.0, out=output)
+                output /= emit
+    return state[start:]
+
+
 def _aligned(dtype: np.dtype, *shape: int) -> np.ndarray:
     """Zeros that start on a cache line, where vector instructions read them fastest."""
     size = math.prod(shape) * dtype.itemsize

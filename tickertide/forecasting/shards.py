@@ -13,7 +13,7 @@ from tickertide.forecasting.network import Architecture, Model, Network
 
 # Adam's decay rates for the two moments, and the term that keeps its denominator above 0.
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-7
-INFERENCE_BATCH = 48
+INFERENCE_BATCH = 96
 
 STATE_SCHEMA = "shard bigint, vectors binary, updates bigint, samples bigint, loss double"
 
