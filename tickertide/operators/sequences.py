@@ -16,6 +16,7 @@ split that share their rows. A segment has these columns:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,9 @@ from tickertide.sources.storage import materialize
 from tickertide.sources.tables import local_table
 
 SEGMENT_SAMPLES = 128
+# Written out, these are about 40 MB. Their distinct values still fit the dictionary of a Parquet
+# file, which then stores a value once and not for every sample that reads it.
+SAMPLES_PER_TASK = 10_000
 TARGET_COLUMNS = ("trade_date", "close_price", "close_min", "close_range")
 
 
@@ -89,12 +93,19 @@ def deal(segments: DataFrame, shards: int | None = None) -> DataFrame:
     return segments.repartitionById(shards, shard_of(shards))
 
 
-def to_samples(segments: DataFrame) -> DataFrame:
-    """One row per sample: its input ``x`` as ``[step][feature]`` and its scaled close ``y``."""
+def to_samples(segments: DataFrame, expected: float | None = None) -> DataFrame:
+    """One row per sample: its input ``x`` as ``[step][feature]`` and its scaled close ``y``.
+
+    The number of tasks follows that of the samples. They are counted unless a rough ``expected``
+    number is given, which saves a pass over segments that are not stored.
+    """
+    if expected is None:
+        expected = segments.agg(F.sum("samples")).collect()[0][0] or 0
+    tasks = max(task_count(segments), math.ceil(expected / SAMPLES_PER_TASK))
     length, index = F.size("steps") - F.col("samples"), F.col("index")
     dates = F.col("targets.trade_date").alias("dates")
     return (
-        deal(segments.select("symbol", "segment_no", "samples", "steps", dates))
+        deal(segments.select("symbol", "segment_no", "samples", "steps", dates), tasks)
         .select("*", F.posexplode("dates").alias("index", "trade_date"))
         .select(
             "symbol",

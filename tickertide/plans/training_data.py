@@ -95,7 +95,8 @@ def train_sequences(spark: SparkSession, data_dir: str, study: Study = Study())
     All symbols are pooled, but a sample never mixes symbols or touches a test row.
     """
     segments = sequences.to_segments(inputs.scaled_rows(spark, data_dir, study))
-    return sequences.to_samples(sequences.of_split(segments, "train"))
+    expected = _bar_count(spark, data_dir, study) * TRAIN_RATIO
+    return sequences.to_samples(sequences.of_split(segments, "train"), expected)
 
 
 def holdout_sequences(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
@@ -104,7 +105,8 @@ def holdout_sequences(spark: SparkSession, data_dir: str, study: Study = Study()
     Symbols with fewer than 60 train rows have none.
     """
     segments = sequences.to_segments(inputs.scaled_rows(spark, data_dir, study))
-    return sequences.to_samples(sequences.of_split(segments, "test"))
+    expected = _bar_count(spark, data_dir, study) * (1 - TRAIN_RATIO)
+    return sequences.to_samples(sequences.of_split(segments, "test"), expected)
 
 
 def sequence_counts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
@@ -144,3 +146,10 @@ def prepare_training_data(
     totals = sequences.control_totals(train_set.unionByName(test_set))
     sizes = features.split_summary(features.long_enough(rows, length))
     return sizes.join(totals, "symbol", "left").fillna(0, totals.columns)
+
+
+def _bar_count(spark: SparkSession, data_dir: str, study: Study) -> int:
+    """About how many distinct bars the study has, each of which gives at most one sample."""
+    raw_bars = inputs.raw_bars(spark, data_dir, study.symbols)
+    within = raw_bars.filter(study.period.contains("trade_date"))
+    return within.agg(F.approx_count_distinct(F.xxhash64(*BAR_KEY))).collect()[0][0]
