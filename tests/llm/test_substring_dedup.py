@@ -4,14 +4,16 @@ import re
 from collections import Counter
 from itertools import compress
 from os.path import commonprefix
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, documents, identical_rows, odd_rows, prose, with_clashing_columns
-from tickertide.llm import bwt, queries
+from tickertide.llm import bwt, queries, substring_dedup
 from tickertide.llm.documents import read_corpus_table
+from tickertide.llm.skew import salted_join
 from tickertide.llm.substring_dedup import SubstringSettings, remove_repeated_substrings
 
 
@@ -74,6 +76,18 @@ def test_crowded_anchors_are_split_without_loss(spark):
     assert_plain_result(documents(spark, rows), rows, sizes)
 
 
+def test_a_common_piece_reaches_its_copies_as_one_row(spark):
+    # Made up for the test: one passage between random letters, and one row many times over.
+    chance, passage = random.Random(4), prose(4, 12)
+    rows = [(at, f"{chance.getrandbits(48):x}{passage}{at:x}") for at in range(60)]
+    rows += rows[:1] * 20
+    sizes = SubstringSettings(min_bytes=15, crowded_bytes=70)
+    with mock.patch.object(substring_dedup, "salted_join", wraps=salted_join) as join:
+        assert_plain_result(documents(spark, rows), rows, sizes)
+    _, ranges, piece, *_ = join.call_args.args
+    assert set(bag(ranges.select(*piece)).values()) == {1}
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", max_size=60), min_size=1, max_size=4), st.integers(1, 40))
 def test_merged_transforms_give_the_order_and_common_prefixes_of_all_rotations(texts, depth):
