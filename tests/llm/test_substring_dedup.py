@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, documents, identical_rows, odd_rows, prose, with_clashing_columns
 from tickertide.llm import bwt, queries, substring_dedup
+from tickertide.llm.cuts import merge_cuts
 from tickertide.llm.documents import read_corpus_table
 from tickertide.llm.skew import salted_join
 from tickertide.llm.substring_dedup import SubstringSettings, remove_repeated_substrings
@@ -88,6 +89,20 @@ def test_a_common_piece_reaches_its_copies_as_one_row(spark):
     assert set(bag(ranges.select(*piece)).values()) == {1}
 
 
+def test_a_common_passage_is_not_cut_up_again_for_every_text_that_quotes_it(spark):
+    # Made up for the test: one passage between random digits, few enough to recur across lots.
+    chance, passage = random.Random(5), prose(5, 200)
+
+    def noise():
+        return "".join(chance.choices("0123456789", k=300))
+
+    rows = [(at, noise() + passage + noise()) for at in range(300)]
+    sizes = SubstringSettings(shard_bytes=1 << 14, crowded_bytes=1 << 16)
+    with mock.patch.object(substring_dedup, "merge_cuts", wraps=merge_cuts) as merge:
+        assert_plain_result(documents(spark, rows), rows, sizes)
+    assert max(call.args[0].count() for call in merge.call_args_list) < 12 * len(rows)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", max_size=60), min_size=1, max_size=4), st.integers(1, 40))
 def test_merged_transforms_give_the_order_and_common_prefixes_of_all_rotations(texts, depth):
