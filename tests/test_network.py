@@ -88,3 +88,16 @@ def test_no_gradient_is_computed_for_the_samples_themselves():
     network = Network(SHAPES[0], weights)
     network.loss_and_gradient(x, y, np.random.default_rng(1))
     assert [layer._d_operands.any() for layer in network._layers] == [False, True]
+
+
+def test_outputs_that_nothing_reads_need_no_gradient():
+    weights, x, y = random_case(SHAPES[0])
+    network = Network(SHAPES[0], weights)
+    network.loss_and_gradient(x, y, np.random.default_rng(1))
+    layer = network._layers[-1]
+    padded = np.zeros_like(layer._outputs)
+    padded[-1] = np.random.default_rng(2).normal(size=padded[-1].shape)
+    expected, found = np.empty((2, *layer._matrix.shape))
+    d_inputs = layer.backward(padded, expected, to_inputs=True).copy()
+    np.testing.assert_array_equal(layer.backward(padded[-1:], found, to_inputs=True), d_inputs)
+    np.testing.assert_array_equal(found, expected)
