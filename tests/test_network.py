@@ -1,5 +1,6 @@
 """The network's arithmetic, against the textbook equations and finite differences."""
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -101,3 +102,18 @@ def test_outputs_that_nothing_reads_need_no_gradient():
     d_inputs = layer.backward(padded, expected, to_inputs=True).copy()
     np.testing.assert_array_equal(layer.backward(padded[-1:], found, to_inputs=True), d_inputs)
     np.testing.assert_array_equal(found, expected)
+
+
+def test_dropout_between_layers_holds_its_mask_but_no_copy_of_the_outputs():
+    shape = Architecture(time_steps=200)
+    weights, x, y = (values.astype(np.float32) for values in random_case(shape, samples=32))
+    network = Network(shape, weights / 10)
+    network.loss_and_gradient(x, y, np.random.default_rng(1))
+    tracemalloc.start()
+    try:
+        network.loss_and_gradient(x, y, np.random.default_rng(1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    mask_bytes = shape.time_steps * shape.lstm_units[0] * len(x) * weights.itemsize
+    assert peak < 1.5 * mask_bytes
