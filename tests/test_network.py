@@ -9,6 +9,7 @@ import pytest
 from tests import plain
 from tickertide.forecasting.inference import outputs
 from tickertide.forecasting.network import Architecture, Model, Network
+from tickertide.forecasting.shards import INFERENCE_BATCH
 from tickertide.forecasting.store import tensor_rows
 
 SHAPES = [
@@ -117,3 +118,15 @@ def test_dropout_between_layers_holds_its_mask_but_no_copy_of_the_outputs():
         tracemalloc.stop()
     mask_bytes = shape.time_steps * shape.lstm_units[0] * len(x) * weights.itemsize
     assert peak < 1.5 * mask_bytes
+
+
+def test_double_precision_products_are_small_enough_to_be_computed_in_place():
+    shape = Architecture()
+    weights, x, _ = random_case(shape, samples=INFERENCE_BATCH)
+    model = Model(shape, weights / 10)
+    with mock.patch.object(np, "matmul", wraps=np.matmul) as matmul:
+        found = Network(shape, model.weights).predict(x)
+    np.testing.assert_allclose(found, plain.network_outputs(named_tensors(model), x), atol=1e-12)
+    # OpenBLAS copies the operands of a product of more than a million multiplications.
+    operands = [call.args for call in matmul.call_args_list]
+    assert max(left.shape[-2] * right.size for left, right in operands) <= 1_000_000
